@@ -4,7 +4,7 @@ Left alone, ``from_json`` accepts single quotes and ``NaN``, ignores whatever fo
 value, and respells numbers. A landing layer may do none of that.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ _STANDARD_JSON = {
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_RESPELLED_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
+_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE])[\d.eE+-]*+\s*+[,}]"
 _NESTING_SKIPPED = 8
 
 
@@ -38,40 +38,52 @@ def _quote_numbers(text: Column) -> Column:
     return F.when(text.rlike(_RESPELLED_NUMBER), quoted).otherwise(text)
 
 
-def _single_value(text: Column, value_type: str) -> Column:
-    """An array holding the one JSON value that the text is, or null if it is anything else.
+def _parse_sealed(text: Column, members: Sequence[str] = ()) -> Column:
+    """An array with the text's one JSON value in the middle, or null if it is anything else.
 
-    The text is parsed as the content of an array that is followed by the text's own hash.
-    Trailing text then breaks the syntax, and a text that closes the array itself cannot also
-    supply the hash.
+    The text is parsed as part of an array, between two seals that hold its own hash. Trailing
+    text then breaks the syntax, and a text that closes the array itself cannot supply the seals.
+    With ``members`` the value must be an object and becomes a struct; without, it stays text.
     """
-    seal = F.xxhash64(text).cast("string")
-    document = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"seal":"'), seal, F.lit('"}')),
-        f"items array<{value_type}>, seal string, corrupt string",
-        _STANDARD_JSON,
-    )
+    fields = ", ".join(f"`{name}`: string" for name in members)
+    schema = f"items array<{f'struct<{fields}>' if members else 'string'}>, corrupt string"
+    carrier = members[0] if members else "seal"
 
-    def items_if_whole(parsed: Column) -> Column:
-        is_whole = parsed["corrupt"].isNull() & (parsed["seal"] == seal)
-        return F.when(is_whole & (F.size(parsed["items"]) == 1), parsed["items"])
+    def parse(body: Column) -> Column:
+        digest = F.xxhash64(body).cast("string")
+        seal = F.concat(F.lit(f'{{"{carrier}":'), digest, F.lit("}"))
+        document = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, body, seal), F.lit("]}"))
 
-    return F.transform(F.array(document), items_if_whole)[0]
+        def is_seal(item: Column) -> Column:
+            return (item[carrier] if members else item).contains(digest)
+
+        def items_if_whole(parsed: Column) -> Column:
+            items = parsed["items"]
+            is_sealed = is_seal(F.get(items, 0)) & is_seal(F.get(items, 2))
+            return F.when(parsed["corrupt"].isNull() & is_sealed, items)
+
+        return _with_value(F.from_json(document, schema, _STANDARD_JSON), items_if_whole)
+
+    return _with_value(text, parse)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute the value once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value with only white space around it."""
-    return _single_value(text, "string").isNotNull()
+    return _parse_sealed(text).isNotNull()
 
 
-def decode_object(text: Column, names: Iterable[str]) -> Column:
+def decode_object(text: Column, names: Sequence[str]) -> Column:
     """The named members of a JSON object as a struct of strings; null for any other text.
 
     Names match exactly and the last of a repeated name wins. A value that is no string gives
     its JSON text.
     """
-    members = ", ".join(f"`{name}`: string" for name in names)
-    return _single_value(_quote_numbers(text), f"struct<{members}>")[0]
+    return _parse_sealed(_quote_numbers(text), names)[1]
 
 
 def encode_object(members: Column | str) -> Column:

@@ -13,6 +13,7 @@ _MINUTES = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _WALL_CLOCK = rf"\A *+({_DATE}(?:{_MINUTES}{_SECONDS}(?={_ZONE}? *+\z)|(?:{_MINUTES})?(?= *+\z)))"
+_PLAIN_ISO = r"\A[12]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
 
 
 def parse_amount(text: Column) -> Column:
@@ -30,8 +31,10 @@ def parse_timestamp(text: Column) -> Column:
     Dates are ``yyyy-MM-dd`` or ``yyyy/MM/dd``. A ``Z`` or an offset after the seconds is
     ignored, so the sender's wall-clock time is kept in every session time zone.
     """
-    wall_clock = F.regexp_extract(text, _WALL_CLOCK, 1)
-    return F.replace(wall_clock, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
+    wall_clock = F.replace(F.regexp_extract(text, _WALL_CLOCK, 1), F.lit("/"), F.lit("-"))
+    # Nearly all senders write plain ISO, which needs no rewriting, and a failing cast is slow.
+    accepted = F.when(text.rlike(_PLAIN_ISO), text).when(text.rlike(_WALL_CLOCK), wall_clock)
+    return accepted.try_cast("timestamp_ntz")
 
 
 def to_money(amount: Column) -> Column:

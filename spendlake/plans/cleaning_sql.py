@@ -16,6 +16,12 @@ GOLD_QUARANTINE = f"""{FROM_BRONZE}
 SELECT arrival_seq, transaction_id, user_id, raw_amount, reason FROM silver WHERE reason IS NOT NULL
 """
 
+PENDING_FILE_ROWS = f"""{FROM_BRONZE}
+SELECT source_file, count(*) AS rows_read, count(*) FILTER (is_silver) AS rows_written
+FROM checked WHERE source_file NOT IN (SELECT file_path FROM file_ledger) GROUP BY source_file
+"""
+"""The ledger entries that ``incremental_silver`` adds, without their times."""
+
 PENDING_FILES = """
 SELECT 's3://lake.example/' || object_key AS file_path, split_part(object_key, '/', 1) AS layer,
        size_bytes, modified_at

@@ -12,7 +12,7 @@ from spendlake.operators.files import rows_of_files
 from spendlake.operators.star import Star, derive_star
 from spendlake.sources.scratch import scratch_folder
 from spendlake.sources.table_set import replace_table
-from spendlake.sources.tables import read_table
+from spendlake.sources.tables import read_table, table_path
 
 
 class Inputs:
@@ -48,8 +48,9 @@ class Inputs:
 
     @cached_property
     def taxonomy(self) -> Taxonomy:
-        """The categories in use."""
-        return Taxonomy.from_table(self.table("taxonomy"))
+        """The categories in use, with their prototypes if the table has them."""
+        path = table_path(self._tables_dir, "taxonomy")
+        return Taxonomy.from_table(self._spark.read.parquet(path))
 
     @cached_property
     def classifier(self) -> KeywordClassifier:

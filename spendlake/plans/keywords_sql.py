@@ -49,18 +49,21 @@ JOIN matches USING (text) WHERE is_label
 GROUP BY source_file, category QUALIFY category_rank <= 5
 """
 
-KEYWORD_HIT_AUDIT = rf"""{FROM_BRONZE},
+
+def _fenced(text: str) -> str:
+    """SQL for the text with a mark at both ends and around each character outside a word."""
+    marked = rf"regexp_replace({text}, '[^\pL\p{{Nd}}]', chr(1) || '\0' || chr(1), 'g')"
+    return f"chr(1) || {marked} || chr(1)"
+
+
+KEYWORD_HIT_AUDIT = f"""{FROM_BRONZE},
 hits AS (
     SELECT *, unnest(matched) AS keyword
     FROM (SELECT text, count(*) AS n FROM parsed GROUP BY text) JOIN matches USING (text)
 )
 SELECT category, keyword, coalesce(sum(n), 0)::BIGINT AS hit_rows,
-       coalesce(sum(n) FILTER (list_bool_or([
-           substr(text, start, length(keyword)) = keyword
-           AND NOT regexp_matches(substr(' ' || text, start, 1)
-                                  || substr(text, start + length(keyword), 1), '[\pL\p{{Nd}}]')
-           FOR start IN range(1, length(text) + 1)
-       ])), 0)::BIGINT AS whole_word_rows,
+       coalesce(sum(n) FILTER (contains({_fenced("text")}, {_fenced("keyword")})), 0)::BIGINT
+           AS whole_word_rows,
        coalesce(sum(n) FILTER (is_label), 0)::BIGINT AS labelled_rows,
        coalesce(sum(n) FILTER (score = 1), 0)::BIGINT AS sole_hit_rows
 FROM (SELECT DISTINCT category, unnest(keywords) AS keyword FROM taxonomy)

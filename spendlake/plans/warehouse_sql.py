@@ -123,3 +123,19 @@ UNION ALL SELECT 'silver', 'silver', count(*), NULL FROM silver
     f"UNION ALL SELECT 'gold', '{name}', count(*), NULL FROM {_CURRENT.get(name, name)}\n"
     for name in GOLD_TABLES
 )
+
+_PREVIEWED = {
+    "bronze": ("raw", "arrival_seq"),
+    "silver": ("silver", "arrival_seq"),
+    **{name: (_CURRENT.get(name, name), ", ".join(each.key)) for name, each in GOLD_TABLES.items()},
+}
+
+PREVIEWED_KEYS = FROM_BRONZE + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, row_number() OVER (ORDER BY {key}) AS row_no,
+       concat_ws('|', {key}) AS row_key
+FROM {rows} QUALIFY row_no <= 5
+"""
+    for name, (rows, key) in _PREVIEWED.items()
+)
+"""The rows that ``layer_previews`` shows, without their JSON."""

@@ -4,12 +4,13 @@ import io
 import threading
 import zipfile
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
 from spendlake.sources.filesystem import Folder
-from spendlake.sources.scratch import scratch_folder
+from spendlake.sources.scratch import shared_folder
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "spendlake-tasks.zip"
@@ -32,7 +33,8 @@ def ship_package(spark: SparkSession) -> None:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 name = source.relative_to(_PACKAGE.parent).as_posix()
                 archive.writestr(name, source.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "code"))
+        # Executors that join later fetch it too, so it is not among the releasable scratch.
+        folder = Folder(spark, f"{shared_folder(spark)}/spendlake-code-{uuid4().hex}")
         folder.write_new(_ARCHIVE, content.getvalue())
         context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
         _served_contexts.add(context)

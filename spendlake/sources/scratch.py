@@ -13,7 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _made_in_this_run: set[str] = set()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -26,7 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of a new folder that all executors can reach and that outlives any of them."""
-    folder = f"{_shared_folder(spark)}/spendlake-{purpose}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/spendlake-{purpose}-{uuid4().hex}"
     _made_in_this_run.add(folder)
     return folder
 
@@ -37,10 +38,18 @@ def _release(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Call it once all results are saved."""
-    for folder in list(_made_in_this_run):
-        _release(spark, folder)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the ``with`` block ends, the scratch folders that this process made in it.
+
+    Results are lazy and may read from scratch, so save them inside the block.
+    """
+    earlier = set(_made_in_this_run)
+    try:
+        yield
+    finally:
+        for folder in _made_in_this_run - earlier:
+            _release(spark, folder)
 
 
 def write_parquet(rows: DataFrame, folder: str, **options: object) -> int:

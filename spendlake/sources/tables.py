@@ -18,7 +18,7 @@ INPUT_TABLES: dict[str, Columns] = {
         "modified_at": "timestamp_ntz",
     },
     "file_ledger": schemas.LEDGER,
-    "taxonomy": {**schemas.TAXONOMY, "prototype": "array<float>"},
+    "taxonomy": schemas.TAXONOMY,
     "taxonomy_next": schemas.TAXONOMY,
     "text_vectors": {
         "text_id": "bigint",
@@ -47,9 +47,14 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return conform(spark.read.parquet(path), columns, path)
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where an input table lies. It may be one Parquet file or a folder of them."""
+    return f"{tables_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of :data:`INPUT_TABLES` from ``<tables_dir>/<name>.parquet``."""
-    return read_parquet(spark, f"{tables_dir}/{name}.parquet", INPUT_TABLES[name])
+    """Read one of :data:`INPUT_TABLES`."""
+    return read_parquet(spark, table_path(tables_dir, name), INPUT_TABLES[name])
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
