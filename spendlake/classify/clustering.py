@@ -58,7 +58,7 @@ def refine_prototypes(
         sums, members = _sum_members(vectors, centres, threshold)
         centres = np.where(members[:, None] > 0, unit_rows(sums), centres)
 
-    known = {each.name: (place, list(each.keywords)) for place, each in enumerate(taxonomy.categories)}
+    known = {each.name: (place, each.keywords) for place, each in enumerate(taxonomy.categories)}
     rows = [
         [name, *known[name], int(count), centre.tolist(), float(centre @ origin)]
         for name, count, centre, origin in zip(names, members, centres, start)

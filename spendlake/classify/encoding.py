@@ -16,7 +16,7 @@ from spendlake.classify.keywords import KeywordClassifier
 from spendlake.classify.similarity import LabelRule, Prototypes, with_embedding_labels
 from spendlake.classify.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 from spendlake.functions.text import search_text
-from spendlake.operators.keyed import lookup
+from spendlake.operators.keyed import salted_lookup
 from spendlake.shipping import ship_package
 from spendlake.sources.tables import small_table
 
@@ -91,7 +91,7 @@ class EncoderClassifier:
         vector = encoders.embedding(rows.sparkSession, "_text", self.load_encoder, self.batch_size)
         texts = with_text.select("_text").distinct()
         labelled_texts = with_embedding_labels(texts, self.prototypes, self.rule, vector)
-        labelled = lookup(with_text, labelled_texts, ["_text"])
+        labelled = salted_lookup(with_text, labelled_texts, ["_text"], "arrival_seq")
         return labelled.drop("_text").withColumn("method", F.lit("embedding"))
 
 

@@ -118,7 +118,9 @@ def _nearest_cells(cells: Broadcast, count: int) -> Column:
     return nearest_cells("text_id", "embedding")
 
 
-def _probes_needed(members: DataFrame, trial: np.ndarray, cells: Broadcast, goal: SearchGoal) -> int:
+def _probes_needed(
+    members: DataFrame, trial: np.ndarray, cells: Broadcast, goal: SearchGoal
+) -> int:
     """The power of two of nearest cells with which the trial texts meet the goal.
 
     The trial is of fixed size, so comparing it with every reviewed text is one linear scan.

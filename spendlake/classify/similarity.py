@@ -24,7 +24,7 @@ from spendlake.functions.vectors import (
     to_matrix,
     unit_rows,
 )
-from spendlake.operators.keyed import lookup, with_pinned
+from spendlake.operators.keyed import salted_lookup, with_pinned
 from spendlake.shipping import ship_package
 
 
@@ -158,7 +158,8 @@ class StoredVectorClassifier:
         keyed = rows.selectExpr(
             "*", "coalesce(description, '') AS _description", "coalesce(merchant, '') AS _merchant"
         )
-        joined = lookup(keyed, self._stored_labels(), ["_description", "_merchant"], "left")
+        text_key = ["_description", "_merchant"]
+        joined = salted_lookup(keyed, self._stored_labels(), text_key, "arrival_seq", "left")
         text_without_vector = F.when(F.isnull("_stored"), search_text()).otherwise("")
         return (
             KeywordClassifier(self.taxonomy)

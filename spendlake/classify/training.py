@@ -34,7 +34,7 @@ class CategoryModel(ABC):
 
     @abstractmethod
     def with_input(self, texts: DataFrame) -> DataFrame:
-        """The texts that the model can judge, with all it may see of them in ``input``."""
+        """The texts that the model can score, with all it may see of them in ``input``."""
 
     @abstractmethod
     def stages(self) -> list[Estimator | Transformer]:

@@ -4,11 +4,13 @@ Left alone, ``from_json`` accepts single quotes and ``NaN``, ignores whatever fo
 value, and respells numbers. A landing layer may do none of that.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendlake.functions.binding import with_value
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -62,14 +64,9 @@ def _parse_sealed(text: Column, members: Sequence[str] = ()) -> Column:
             is_sealed = is_seal(F.get(items, 0)) & is_seal(F.get(items, 2))
             return F.when(parsed["corrupt"].isNull() & is_sealed, items)
 
-        return _with_value(F.from_json(document, schema, _STANDARD_JSON), items_if_whole)
-
-    return _with_value(text, parse)
-
+        return with_value(F.from_json(document, schema, _STANDARD_JSON), items_if_whole)
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute the value once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    return with_value(text, parse)
 
 
 def is_json(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.dates import utc_now
 from spendlake.operators.cleaning import clean_transactions, rejected_rows
-from spendlake.operators.keyed import union_all
+from spendlake.operators.keyed import lookup, union_all
 from spendlake.schemas import LEDGER, RAW_TRANSACTION, SILVER
 from spendlake.session import run_together
 from spendlake.sources import parquet_files
@@ -75,8 +75,8 @@ class SilverLayer:
             pending = files.join(load.before.read("ledger"), "file_path", "left_anti")
             new = pending.count()
             if new:
-                rows = bronze.join(pending, F.expr("source_file = file_path"), "left_semi")
-                self._clean(load, rows, pending)
+                names = pending.selectExpr("file_path AS source_file")
+                self._clean(load, lookup(bronze, names, ["source_file"], "left_semi"), pending)
         progress = FileProgress(total_files=total, processed_files=total - new, new_files=new)
         log.info("Silver: %s", progress)
         return progress

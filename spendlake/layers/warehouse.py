@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,7 +19,7 @@ from spendlake.operators.star import Classifier, Star
 from spendlake.schemas import BRIDGE, FACT, GOLD_TABLES, LEDGER, SILVER, Columns, require_columns
 from spendlake.session import run_together
 from spendlake.sources.merging import insert_absent
-from spendlake.sources.scratch import cached, staged
+from spendlake.sources.scratch import staged
 from spendlake.sources.table_set import LOAD_NO, Load, Snapshot, TableSet
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,11 @@ _SCHEMAS = {
     **{name: {**columns, **LOAD_NO} for name, columns in gold_columns(scored=True).items()},
     "quarantine": {**SILVER, "reason": "string", **LOAD_NO},
     "ledger": {**LEDGER, **LOAD_NO},
-    "bridge_changes": {**GOLD_TABLES[BRIDGE].columns, "category_type": "string", "action": "string"},
+    "bridge_changes": {
+        **GOLD_TABLES[BRIDGE].columns,
+        "category_type": "string",
+        "action": "string",
+    },
 }
 _KEYS = {
     **{name: table.key for name, table in GOLD_TABLES.items()},
@@ -167,10 +172,11 @@ class Warehouse:
             self._before_write(table)
             return lambda: insert_absent(load, table, build(rows), _KEYS[table])
 
-        # Labelling runs once, beside the tables that do not need it. The rest then reuse it.
-        with cached(self._label(loadable, load)) as labelled:
+        # Labels are written down once, while the tables that do not need them are being loaded.
+        with ExitStack() as scratch:
+            labels = staged(self._label(loadable, load), "labels")
             first_steps = {
-                "labels": lambda: dict(labelled.groupBy("method").count().collect()),
+                "labels": partial(scratch.enter_context, labels),
                 FACT: insert(FACT, star.transaction_fact, loadable),
                 "dim_user": insert("dim_user", star.dim_user, loadable),
                 "dim_date": insert("dim_date", star.dim_date, loadable),
@@ -178,14 +184,16 @@ class Warehouse:
                 "quarantine": insert("quarantine", quarantined_rows, silver),
             }
             inserted = run_together(self.spark, first_steps)
-            rows_by_method = inserted.pop("labels")
+            labelled, _ = inserted.pop("labels")
             links = star.explode_labels(labelled)
             last_steps = {
+                "methods": lambda: dict(labelled.groupBy("method").count().collect()),
                 "dim_category": insert("dim_category", star.dim_category, links),
                 BRIDGE: insert(BRIDGE, star.category_bridge, links),
                 "ledger": insert("ledger", _ledger_entries, silver),
             }
             inserted |= run_together(self.spark, last_steps)
+            rows_by_method = inserted.pop("methods")
         load.commit()
         report = LoadReport(inserted, rows_by_method)
         log.info("Warehouse load %d: %s", load.load_no, report)

@@ -20,6 +20,7 @@ from spendlake.schemas import (
     PAYMENT_ATTRIBUTES,
     TRANSACTION_FIELDS,
 )
+from spendlake.sources.tables import small_table
 
 
 def staged_candidates(silver: DataFrame, classifier: Classifier) -> Star:
@@ -182,8 +183,13 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = TRANSACTION_FIELDS)
         .groupBy("column_name", "value")
         .agg(F.expr("count(*) AS rows"))
     )
+    # A value that no row has keeps each column in the profile of an empty table.
+    unused = small_table(
+        rows.sparkSession, [[name, None, 0] for name in columns], dict(values.dtypes)
+    )
     top = "min(IF(value IS NULL, NULL, struct(-rows AS order, value)))"
-    return values.groupBy("column_name").agg(
+    by_column = values.unionByName(unused).groupBy("column_name")
+    return by_column.agg(
         F.expr("sum(IF(value IS NULL, rows, 0)) AS null_rows"),
         F.expr("sum(IF(value = '', rows, 0)) AS empty_rows"),
         F.expr(r"sum(IF(value != btrim(value, ' \t\r\n'), rows, 0)) AS padded_rows"),

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SAMPLED_SHARE = 0.002
+_HOT_KEYS = 32
+_SALTS = 1024
+
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once for each row.
@@ -51,6 +55,25 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(rekeyed.drop(*key).withColumnsRenamed(fresh_key), list(key), how)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` that also spreads the rows of the most frequent keys by their ``row_id``.
+
+    Adaptive execution measures skew in bytes and so underrates a key whose rows are all alike.
+    Here a sample names the hot keys, and only their rows of the table are repeated for each
+    salt. The sample costs a scan of ``rows``, which should be cheap to read. It decides where
+    the work is done, never the result.
+    """
+    key_hash = F.xxhash64(*key)
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count().where("count > 1")
+    is_hot = key_hash.isin([row[0] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)])
+    salt = F.when(is_hot, F.pmod(F.hash(row_id), _SALTS)).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    salted = rows.withColumn("_salt", salt)
+    return salted.join(table.withColumn("_salt", salts), [*key, "_salt"], how).drop("_salt")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

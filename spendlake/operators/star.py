@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from spendlake.functions.dates import date_key, date_parts
 from spendlake.functions.keys import category_key, payment_key
 from spendlake.functions.parsing import to_money
-from spendlake.operators.keyed import first_per_key, lookup
+from spendlake.operators.keyed import first_per_key, lookup, salted_lookup
 from spendlake.schemas import BRIDGE, FACT, GOLD_TABLES, PAYMENT_ATTRIBUTES, USER_ATTRIBUTES
 
 
 class Classifier(Protocol):
-    """Anything that gives spending categories to rows with ``description`` and ``merchant``."""
+    """Gives spending categories to rows with ``arrival_seq``, ``description`` and ``merchant``."""
 
     def label(self, rows: DataFrame) -> DataFrame:
         """The same rows with ``labels``, an array that is never null, and ``method``.
@@ -149,6 +149,12 @@ def categorized_bridge(star: Star) -> DataFrame:
     return lookup(star[BRIDGE], star["dim_category"], ["category_id"])
 
 
+def with_user_address(facts: DataFrame, users: DataFrame) -> DataFrame:
+    """Stored facts with the ``address`` of their user, who may well hold a large share of them."""
+    addresses = users.select("user_id", "address")
+    return salted_lookup(facts, addresses, ["user_id"], "transaction_id", "left")
+
+
 def flatten_star(star: Star) -> DataFrame:
     """One row for each fact, with an attribute of each dimension and its sorted categories."""
     categories = (
@@ -159,14 +165,15 @@ def flatten_star(star: Star) -> DataFrame:
             F.expr("sort_array(collect_set(category_type)) AS category_types"),
         )
     )
-    attributes = {"dim_date": "weekday", "dim_user": "address", "dim_payment": "payment_currency"}
-    facts = star[FACT]
-    for table, attribute in attributes.items():
+    facts = with_user_address(star[FACT], star["dim_user"])
+    for table, attribute in [("dim_date", "weekday"), ("dim_payment", "payment_currency")]:
         key = GOLD_TABLES[table].key
         facts = lookup(facts, star[table].select(*key, attribute), key, "left")
     return facts.join(categories, "transaction_id", "left").selectExpr(
         *GOLD_TABLES[FACT].columns,
-        *attributes.values(),
+        "weekday",
+        "address",
+        "payment_currency",
         "coalesce(category_ids, array()) AS category_ids",
         "coalesce(category_types, array()) AS category_types",
     )

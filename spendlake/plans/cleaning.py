@@ -36,7 +36,9 @@ def gold_quarantine(spark: SparkSession, tables_dir: str, output: str | None = N
     )
 
 
-def incremental_silver(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def incremental_silver(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Clean the bronze files that are not in the ledger, and return the entries added for them.
 
     The load is repeated until it finds nothing pending.

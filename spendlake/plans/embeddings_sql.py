@@ -4,7 +4,8 @@ from spendlake.plans.common_sql import FROM_BRONZE, FROM_BRONZE_AND_VECTORS, FRO
 
 _HASHED = rf"""{FROM_BRONZE},
 category_texts AS (
-    SELECT category, category_pos, array_to_string([category] || keywords, ' ') AS text FROM taxonomy
+    SELECT category, category_pos, array_to_string([category] || keywords, ' ') AS text
+    FROM taxonomy
 ),
 inputs AS (
     SELECT 'transaction' AS kind, text FROM parsed UNION SELECT 'category', text FROM category_texts

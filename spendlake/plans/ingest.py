@@ -56,10 +56,10 @@ def union_drifting_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the uploads as Parquet with their own columns, and show how well each is filled."""
     root = scratch_folder(spark, "drifting")
     records = csv_files.upload_records(read_table(spark, tables_dir, "csv_uploads"))
-    has_records = parquet_files.write_own_columns(records, f"{root}/layer") > 0
-    layer = parquet_files.read_all_columns(spark, f"{root}/layer") if has_records else records.select()
+    if not parquet_files.write_own_columns(records, f"{root}/layer"):
+        return overview.column_fill(records.select())
     # The layer is read in a session of its own, so the result comes back through storage.
-    fill = overview.column_fill(layer)
+    fill = overview.column_fill(parquet_files.read_all_columns(spark, f"{root}/layer"))
     fill.write.parquet(f"{root}/fill")
     return spark.read.schema(fill.schema).parquet(f"{root}/fill")
 
@@ -78,7 +78,9 @@ def ingest_bronze_stream(
     return bronze.tables.read("records").select("msg_offset", "sent_at", *TRANSACTION_FIELDS)
 
 
-def malformed_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def malformed_messages(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a dead-letter table of the messages that cannot be landed, with reason and bytes."""
     decoded = messages.decode_messages(read_table(spark, tables_dir, "topic_messages"))
     return store(messages.dead_letters(decoded), "dead_letters", output).selectExpr(

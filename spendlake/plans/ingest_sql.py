@@ -7,7 +7,8 @@ READ_CSV_UPLOADS = f"{FROM_UPLOADS} SELECT file_id, record_no, {FIELDS} FROM raw
 SCHEMA_GATE = f"""{FROM_UPLOADS},
 shapes AS (
     SELECT file_id, greatest(len(lines) - 1, 0) AS records,
-           coalesce((SELECT list(field_name) FROM headers h WHERE h.file_id = f.file_id), []) AS names
+           coalesce((SELECT list(field_name) FROM headers h WHERE h.file_id = f.file_id), [])
+               AS names
     FROM files f
 )
 SELECT file_id, records,

@@ -10,7 +10,8 @@ from spendlake.classify.taxonomy import Taxonomy
 from spendlake.operators.cleaning import clean_transactions, loadable_rows
 from spendlake.operators.files import rows_of_files
 from spendlake.operators.star import Star, derive_star
-from spendlake.sources.scratch import scratch_folder
+from spendlake.schemas import SILVER
+from spendlake.sources.scratch import materialize, scratch_folder
 from spendlake.sources.table_set import replace_table
 from spendlake.sources.tables import read_table, table_path
 
@@ -26,6 +27,10 @@ class Inputs:
         """One input table, with its declared columns."""
         return read_table(self._spark, self._tables_dir, name)
 
+    def ledgered(self, rows: DataFrame) -> DataFrame:
+        """The rows of the files that ``file_ledger`` lists as processed."""
+        return rows_of_files(rows, self.table("file_ledger"), ledgered=True)
+
     @cached_property
     def bronze(self) -> DataFrame:
         """All landed rows."""
@@ -37,9 +42,9 @@ class Inputs:
         return clean_transactions(self.bronze)
 
     @cached_property
-    def ledgered_silver(self) -> DataFrame:
-        """The silver rows of the files that ``file_ledger`` lists as processed."""
-        return rows_of_files(self.silver, self.table("file_ledger"), ledgered=True)
+    def stored_silver(self) -> DataFrame:
+        """The silver rows written down, for jobs that would otherwise clean them many times."""
+        return materialize(self.silver.select(*SILVER), "silver")
 
     @cached_property
     def loadable(self) -> DataFrame:

@@ -17,19 +17,22 @@ def check_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.key_violations(audits.staged_candidates(inputs.silver, inputs.classifier))
 
 
-def check_foreign_keys(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def check_foreign_keys(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
     """List the orphan keys that an export leaves if it replaces only the child tables.
 
     The children hold all rows, and the parents only those of the ledgered files.
     """
     inputs, root = Inputs(spark, tables_dir), output_root(spark, output)
-    classifier = inputs.classifier
-    old = derive_star(loadable_rows(inputs.ledgered_silver), lambda: classifier)
+    classifier, loadable = inputs.classifier, loadable_rows(inputs.stored_silver)
+    old = derive_star(inputs.ledgered(loadable), lambda: classifier)
+    new = derive_star(loadable, lambda: classifier)
     parents = {key.parent for key in FOREIGN_KEYS.values()}
     children = {key.child for key in FOREIGN_KEYS.values()}
     exports = {
         "old": lambda: export_star(old, f"{root}/old", parents),
-        "new": lambda: export_star(inputs.star, f"{root}/new", children),
+        "new": lambda: export_star(new, f"{root}/new", children),
     }
     run_together(spark, exports)
     return audits.orphan_keys(open_export(spark, f"{root}/new"), open_export(spark, f"{root}/old"))

@@ -168,7 +168,9 @@ contacts AS (
     UNION ALL
     SELECT user_id, 'phone ' || digits FROM details WHERE length(digits) >= 7
 ),
-edges AS (SELECT DISTINCT a.user_id, b.user_id AS other FROM contacts a JOIN contacts b USING (contact)),
+edges AS (
+    SELECT DISTINCT a.user_id, b.user_id AS other FROM contacts a JOIN contacts b USING (contact)
+),
 reach (user_id, other) AS (
     SELECT user_id, user_id FROM details
     UNION

@@ -12,7 +12,7 @@ from spendlake.layers.warehouse import Warehouse
 from spendlake.operators import overview, star
 from spendlake.operators.cleaning import loadable_rows
 from spendlake.operators.files import rows_of_files
-from spendlake.operators.keyed import lookup, union_all
+from spendlake.operators.keyed import union_all
 from spendlake.plans.inputs import Inputs, output_root, store
 from spendlake.schemas import BRIDGE, FACT, GOLD_TABLES, SILVER
 from spendlake.sources.csv_files import upload_records
@@ -57,7 +57,7 @@ def silver_to_gold(spark: SparkSession, tables_dir: str, output: str | None = No
     """Label the silver rows, load and export the star schema, and return it flattened."""
     inputs, root = Inputs(spark, tables_dir), output_root(spark, output)
     warehouse = Warehouse(spark, f"{root}/warehouse", inputs.classifier)
-    warehouse.load_new_files(inputs.silver)
+    warehouse.load_new_files(inputs.stored_silver)
     return star.flatten_star(warehouse.export(f"{root}/gold"))
 
 
@@ -71,7 +71,7 @@ def silver_to_gold_by_embedding(
     inputs, root = Inputs(spark, tables_dir), output_root(spark, output)
     classifier = StoredVectorClassifier(inputs.taxonomy, inputs.table("text_vectors"))
     warehouse = Warehouse(spark, f"{root}/warehouse", classifier)
-    warehouse.load_new_files(inputs.silver)
+    warehouse.load_new_files(inputs.stored_silver)
     return star.categorized_bridge(warehouse.export(f"{root}/gold")).select(
         "transaction_id", "category_id", "category_type", "merchant", "similarity"
     )
@@ -84,17 +84,18 @@ def incremental_gold(spark: SparkSession, tables_dir: str, output: str | None =
     """
     inputs, root = Inputs(spark, tables_dir), output_root(spark, output)
     warehouse = Warehouse(spark, f"{root}/warehouse", inputs.classifier)
-    warehouse.load_new_files(inputs.ledgered_silver)
-    warehouse.load_new_files(inputs.silver)
+    warehouse.load_new_files(inputs.ledgered(inputs.stored_silver))
+    warehouse.load_new_files(inputs.stored_silver)
     warehouse.export(f"{root}/gold")
 
     stored = warehouse.tables.snapshot()
-    links = stored.read(BRIDGE).groupBy("transaction_id").agg(
-        F.expr("count(*) AS bridge_rows"), F.expr("count_if(load_no > 1) AS new_bridge_rows")
+    links = (
+        stored.read(BRIDGE)
+        .groupBy("transaction_id")
+        .agg(F.expr("count(*) AS bridge_rows"), F.expr("count_if(load_no > 1) AS new_bridge_rows"))
     )
-    addresses = stored.read("dim_user").select("user_id", "address")
     return (
-        lookup(stored.read(FACT), addresses, ["user_id"], "left")
+        star.with_user_address(stored.read(FACT), stored.read("dim_user"))
         .join(links, "transaction_id", "left")
         .fillna(0, ["bridge_rows", "new_bridge_rows"])
         .select(*GOLD_TABLES[FACT].columns, "load_no", "address", "bridge_rows", "new_bridge_rows")
@@ -107,11 +108,11 @@ def warehouse_full_refresh(
     """Drop and reload a loaded warehouse under ``taxonomy_next``, and return its catalog."""
     inputs, root = Inputs(spark, tables_dir), output_root(spark, output)
     old = Warehouse(spark, f"{root}/warehouse", inputs.classifier)
-    old.load_new_files(inputs.silver)
+    old.load_new_files(inputs.stored_silver)
     old.export(f"{root}/gold")
 
     refreshed = Warehouse(spark, f"{root}/warehouse", inputs.next_classifier)
-    refreshed.full_refresh(inputs.silver)
+    refreshed.full_refresh(inputs.stored_silver)
     refreshed.export(f"{root}/gold")
     return overview.catalog({name: spark.table(name) for name in refreshed.register_views()})
 
@@ -121,8 +122,8 @@ def relabel_after_taxonomy_change(
 ) -> DataFrame:
     """Relabel a loaded warehouse under ``taxonomy_next``, and return the bridge rows changed."""
     inputs, root = Inputs(spark, tables_dir), f"{output_root(spark, output)}/warehouse"
-    Warehouse(spark, root, inputs.classifier).load_new_files(inputs.silver)
-    return Warehouse(spark, root, inputs.next_classifier).relabel(inputs.silver)
+    Warehouse(spark, root, inputs.classifier).load_new_files(inputs.stored_silver)
+    return Warehouse(spark, root, inputs.next_classifier).relabel(inputs.stored_silver)
 
 
 class _DrillFailure(Exception):
@@ -140,19 +141,18 @@ def recover_gold_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         if table == BRIDGE:
             raise _DrillFailure
 
-    reader = Warehouse(spark, root)
-    Warehouse(spark, root, inputs.classifier).load_new_files(inputs.ledgered_silver)
-    before = reader.star()
+    silver, reader = inputs.stored_silver, Warehouse(spark, root)
+    Warehouse(spark, root, inputs.classifier).load_new_files(inputs.ledgered(silver))
+    seen = {"before": reader.star()}
     with suppress(_DrillFailure):
-        Warehouse(spark, root, inputs.classifier, fail_at_bridge).load_new_files(inputs.silver)
-    stopped = reader.star()
-    Warehouse(spark, root, inputs.classifier).load_new_files(inputs.silver)
-    after = reader.star()
+        Warehouse(spark, root, inputs.classifier, fail_at_bridge).load_new_files(silver)
+    seen["stopped"] = reader.star()
+    Warehouse(spark, root, inputs.classifier).load_new_files(silver)
+    seen["after"] = reader.star()
 
     def counts(name: str) -> DataFrame:
-        moments = {"before": before, "stopped": stopped, "after": after}
         key = f"struct({', '.join(GOLD_TABLES[name].key)}) AS key"
-        rows = union_all(seen[name].selectExpr(f"'{at}' AS at", key) for at, seen in moments.items())
+        rows = union_all(gold[name].selectExpr(f"'{at}' AS at", key) for at, gold in seen.items())
         return rows.selectExpr(
             f"'{name}' AS table_name",
             "count_if(at = 'before') AS rows_before",
@@ -197,7 +197,8 @@ def layer_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the first five rows by key of bronze, silver and each gold table."""
     inputs = Inputs(spark, tables_dir)
     silver = inputs.silver.drop("source_file", "received_at")
-    return overview.previews(overview.lake_tables(lambda: inputs.bronze, lambda: silver, inputs.star))
+    tables = overview.lake_tables(lambda: inputs.bronze, lambda: silver, inputs.star)
+    return overview.previews(tables)
 
 
 def csv_to_gold(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.functions.binding import with_value
 from spendlake.functions.csv_text import ends_inside_quotes, header_line, record_lines, split_fields
 from spendlake.operators.keyed import lookup, with_pinned
 from spendlake.operators.ordered import BlockWindow, Previous, RunningMax, RunningSum
@@ -117,9 +118,11 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    texts = with_pinned(lines, texts=split_fields(F.col("line")))
-    fields = F.expr("map_from_arrays(names, transform(places, place -> get(texts, place)))")
-    return with_pinned(texts, fields=fields).select("file_id", "record_no", "fields")
+    values = with_value(
+        split_fields(F.col("line")),
+        lambda texts: F.transform("places", lambda place: F.get(texts, place)),
+    )
+    return lines.select("file_id", "record_no", F.map_from_arrays("names", values).alias("fields"))
 
 
 def _join_physical_lines(physical_lines: DataFrame) -> DataFrame:

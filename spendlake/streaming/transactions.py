@@ -54,7 +54,7 @@ class HourlyCategorySpend(StreamJob):
         "description": "string",
     }
     schemas = {
-        "counted": {"transaction_id": "string", **_COUNTED},
+        "counted": {"transaction_id": "string", "arrival_seq": "bigint", **_COUNTED},
         "totals": {
             "hour_start": "timestamp_ntz",
             "category": "string",

@@ -101,7 +101,9 @@ class UserSessions(StreamJob):
     }
     table = UpsertTable("sessions", ["user_id", "session_start"], is_live="session_end IS NOT NULL")
 
-    def __init__(self, spark: SparkSession, root: str, max_pause: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self, spark: SparkSession, root: str, max_pause: timedelta = timedelta(minutes=30)
+    ):
         super().__init__(spark, root)
         self.max_pause = max_pause
 

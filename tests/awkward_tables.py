@@ -24,7 +24,8 @@ def _at(start, **delay):
 def _transactions():
     # Code point order puts the first of these merchants first, and UTF-16 order the second.
     texts = [("espresso", "\uff5e"), ("espresso", "🙂"), ("espresso", None), ("espresso", "None")]
-    texts += [(None, None), ("", " "), ("\xa0CAFÉ\t", ""), ("first", "Aid"), ("oil vet ski ssd", "")]
+    texts += [(None, None), ("", " "), ("\xa0CAFÉ\t", "")]
+    texts += [("first", "Aid"), ("oil vet ski ssd", "")]
     yield from ({"description": text, "merchant": merchant} for text, merchant in texts)
     yield {"description": "filler " * 5_000 + "kennel"}
 
@@ -42,14 +43,15 @@ def _transactions():
 
     for seconds in (0, 0, 120, 240.000001):
         yield {"user_id": "doubled", **_at(_IN_CLOCK_GAP, seconds=seconds)}
-    for user, days in {"regular": (0, 27, 60), "slow": (0, 30, 64), "twice": (0, 30, 30, 60)}.items():
+    rhythms = {"regular": (0, 27, 60), "slow": (0, 30, 64), "twice": (0, 30, 30, 60)}
+    for user, days in rhythms.items():
         yield from ({"user_id": user, **_at(datetime(2023, 12, 31, 23), days=day)} for day in days)
     for delay in (-1e-6, 0, 3600, 3600.000001, 86_400, 86_400.000001):
         yield {"received_at": _IN_CLOCK_GAP, **_at(_IN_CLOCK_GAP, seconds=-delay)}
     for day, city in [(3, "B"), (1, "A"), (3, None), (3, ""), (2, "A"), (4, "A")]:
         yield {"user_id": "mover", "city": city, **_at(NOON, days=day)}
     for place in range(6):
-        email = f" Chain{place // 2}@mail.example" if place % 2 else f"chain{place // 2}@mail.example"
+        email = (" Chain" if place % 2 else "chain") + f"{place // 2}@mail.example"
         yield {"user_id": f"chain{place}", "email": email, "phone": f"555-000{(place + 1) // 2}"}
     yield from ({"transaction_date": day} for day in ("0001-01-01", "1582-10-10", "9999-12-01"))
 
@@ -67,7 +69,7 @@ def _messages():
         message(0, user_id="other", amount="99"),
     ]
     burst = [
-        message(10 + place, merchant=None if place % 2 else "Inn", **_at(_IN_CLOCK_GAP, seconds=place))
+        message(10 + place, merchant=["Inn", None][place % 2], **_at(_IN_CLOCK_GAP, seconds=place))
         for place in range(301)
     ]
     for offset, value in [*enumerate(early), *enumerate(late + burst, start=2**62)]:
@@ -76,7 +78,8 @@ def _messages():
 
 def _uploads():
     header, record = ",".join(VALID), ",".join(VALID.values())
-    texts = ["", header, f"{header}\r\n\r\n{record},surplus\r\nshort,\r\n", 'email,Email,email\n1,"",3']
+    texts = ["", header, f"{header}\r\n\r\n{record},surplus\r\nshort,\r\n"]
+    texts += ['email,Email,email\n1,"",3']
     return [{"file_id": -place, "csv_text": text} for place, text in enumerate(texts)]
 
 
@@ -89,6 +92,7 @@ def _vectors():
 
 
 def write_awkward_tables(sample_dir: Path, target: Path) -> None:
+    reviews = [(0, "unknown"), (1, "pets"), (3, "pets"), (3, None), (-1, "pets")]
     additions = {
         "bronze_transactions": bronze_records(_transactions()),
         "topic_messages": list(_messages()),
@@ -105,7 +109,7 @@ def write_awkward_tables(sample_dir: Path, target: Path) -> None:
         "text_vectors": _vectors(),
         "text_reviews": [
             {"text_id": text_id, "category": category, "reviewed_at": NOON}
-            for text_id, category in [(0, "unknown"), (1, "pets"), (3, "pets"), (3, None), (-1, "pets")]
+            for text_id, category in reviews
         ],
     }
     for name in INPUT_TABLES:

@@ -18,7 +18,7 @@ from tests.support import upload_table
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(3)
-    names = ["transaction_id", "email", "Email", "a.b", "with space", 'quo"te', "two\nlines", "email"]
+    names = ["transaction_id", "email", "Email", "a.b", "a b", 'quo"te', "two\nlines", "email"]
     pieces = ["a", "Ж🙂", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "\u2028", "\x85"]
     files = ["", "email", "email,name\r\n", "\nno,header\n", 'size,note\n5" disk,"a\nb"\n"x"y,z']
     for _ in range(30):
@@ -30,8 +30,8 @@ def texts():
         )
         writer.writerow(chance.sample(names, chance.randint(1, 5)))
         for _ in range(chance.randint(0, 25)):
-            width = chance.randint(0, 6)
-            writer.writerow("".join(chance.choices(pieces, k=chance.randint(0, 3))) for _ in range(width))
+            lengths = [chance.randint(0, 3) for _ in range(chance.randint(0, 6))]
+            writer.writerow("".join(chance.choices(pieces, k=length)) for length in lengths)
         files.append(file.getvalue())
     return files
 
@@ -104,4 +104,5 @@ def test_files_with_their_own_columns_read_back_as_one_table(spark, tmp_path, te
     assert {row.column_name for row in fill} == set().union(*expected.values())
     for name, filled, empty, null in fill:
         values = [record.get(name) for record in expected.values()]
-        assert (filled, empty, null) == (sum(map(bool, values)), values.count(""), values.count(None))
+        assert filled == sum(map(bool, values))
+        assert (empty, null) == (values.count(""), values.count(None))

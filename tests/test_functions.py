@@ -16,8 +16,10 @@ from tests.support import evaluate
 
 
 def test_amounts_are_plain_decimal_numbers(spark):
-    numbers = ["12.5", " 12.5 ", "+7", "-0.5", ".5", "5.", "1e3", "1.5E-2", "1e999", "-inf", "Infinity"]
-    others = ["", " ", None, "1,000", "5d", "5f", "0x1p3", "1_000", "€5", "\t5", "5\n", "٥", "1e", "."]
+    numbers = ["12.5", " 12.5 ", "+7", "-0.5", ".5", "5.", "1e3", "1.5E-2"]
+    numbers += ["1e999", "-inf", "Infinity"]
+    others = ["", " ", None, "1,000", "5d", "5f", "0x1p3", "1_000", "€5"]
+    others += ["\t5", "5\n", "٥", "1e", "."]
 
     assert evaluate(spark, parse_amount, numbers) == [float(text) for text in numbers]
     assert evaluate(spark, parse_amount, others) == [None] * len(others)
@@ -39,7 +41,8 @@ def test_timestamps_keep_the_wall_clock(spark):
 def test_partial_or_impossible_dates_are_refused(spark):
     texts = [None, "", "2024", "2024-03", "2024-3-1", "2024-03/10", "2023-02-29", "0000-01-01"]
     texts += ["12:30:00", "epoch", "2024-03-10T", "2024-03-10T02", "2024-03-10T02:30Z"]
-    texts += ["2024-03-10T24:00:00", "2024-03-10T02:30:60", "2024-03-10 02:30:00 UTC", "2024-03-10\n"]
+    texts += ["2024-03-10T24:00:00", "2024-03-10T02:30:60"]
+    texts += ["2024-03-10 02:30:00 UTC", "2024-03-10\n"]
     assert evaluate(spark, parse_timestamp, texts) == [None] * len(texts)
 
 

@@ -45,7 +45,10 @@ def test_thousands_of_overlapping_keywords_match_a_plain_search(spark):
     expected = {}
     for arrival_seq, pair in enumerate(pairs, start=1):
         text = " ".join(pair).strip().lower()
-        found = {name: sorted({k for k in words if k and k in text}) for name, words in keywords.items()}
+        found = {
+            name: sorted({each for each in words if each and each in text})
+            for name, words in keywords.items()
+        }
         top_score = max(map(len, found.values()))
         for name, matched in found.items():
             if matched:
@@ -53,8 +56,8 @@ def test_thousands_of_overlapping_keywords_match_a_plain_search(spark):
 
     evidence = KeywordClassifier(Taxonomy.from_keywords(keywords)).explain(_texts(spark, pairs))
 
-    rows = evidence.collect()
-    assert {(row.arrival_seq, row.category): (row.matched, row.is_label) for row in rows} == expected
+    rows = evidence.select("arrival_seq", "category", "matched", "is_label").collect()
+    assert {row[:2]: row[2:] for row in rows} == expected
 
 
 def test_whole_words_need_one_free_occurrence(spark):

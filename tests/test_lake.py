@@ -106,10 +106,10 @@ def command(spark, monkeypatch, capsys):
 
 
 def test_the_command_line_loads_a_csv_file_and_queries_it(command, tmp_path):
-    (tmp_path / "export.csv").write_text(_csv({}, {"transaction_id": "T2", "amount": "2.5"}))
-    lake = tmp_path / "lake"
+    export, lake = tmp_path / "export.csv", tmp_path / "lake"
+    export.write_text(_csv({}, {"transaction_id": "T2", "amount": "2.5"}))
 
-    assert "transaction_fact: 2 rows" in command("run", "--lake", lake, "--csv", tmp_path / "export.csv")
+    assert "transaction_fact: 2 rows" in command("run", "--lake", lake, "--csv", export)
     assert "12.50" in command("sql", "--lake", lake, f"SELECT sum(transaction_amount) FROM {FACT}")
 
 

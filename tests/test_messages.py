@@ -52,7 +52,8 @@ def _parse(payload):
 @pytest.fixture(scope="module")
 def payloads():
     chance = random.Random(1)
-    pieces = [bytes([each]) for each in b"{}[]\",:'\\ \t\x0c0-.e\xff"] + [b"", b"NaN", b"/**/", b"{}"]
+    pieces = [bytes([each]) for each in b"{}[]\",:'\\ \t\x0c0-.e\xff"]
+    pieces += [b"", b"NaN", b"/**/", b"{}"]
     cases = [None, b"", b" ", b"\xef\xbb\xbf{}", b"\xed\xa0\x80", *map(str.encode, PAYLOADS)]
     for _ in range(4_000):
         damaged = bytearray(chance.choice(PAYLOADS).encode())

@@ -102,9 +102,10 @@ def test_bad_files_stay_pending_until_repaired(silver, tmp_path):
 
 @pytest.mark.parametrize("sizes", [[9, 1, 5, 9, 9, 2, 10, 7, 3, 8, 9, 1], [2, 3], [10]])
 def test_compaction_leaves_no_small_file_and_loses_no_row(spark, tmp_path, many_partitions, sizes):
-    rows = ({"source_file": f"f{place:02}"} for place, size in enumerate(sizes) for _ in range(size))
+    files = {f"f{place:02}": size for place, size in enumerate(sizes)}
+    rows = ({"source_file": name} for name, size in files.items() for _ in range(size))
     bronze = bronze_table(spark, *rows)
-    small = {f"f{place:02}": size for place, size in enumerate(sizes) if size < 10}
+    small = {name: size for name, size in files.items() if size < 10}
 
     moved = compact_small_files(bronze, f"{tmp_path}/new", target_rows=20).collect()
 

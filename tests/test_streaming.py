@@ -86,13 +86,13 @@ def test_sessions_built_batch_by_batch_equal_those_built_at_once(spark, tmp_path
 
 def test_merchant_counters_stay_few_and_within_their_bound(spark, tmp_path):
     # The steady merchant leads in no batch, and is still among the heavy ones overall.
-    merchants = [
-        merchant
-        for batch in range(4)
-        for merchant in ["steady"] * 20 + [f"burst{batch}"] * 30 + [f"{batch}-{n // 2}" for n in range(50)]
-    ]
+    merchants = []
+    for batch in range(4):
+        merchants += ["steady"] * 20 + [f"burst{batch}"] * 30
+        merchants += [f"rare{batch}-{number // 2}" for number in range(50)]
+    log = message_table(spark, [json.dumps({"merchant": name}) for name in merchants])
     job = HeavyMerchants(spark, str(tmp_path), counters=9)
-    _apply_in_batches(job, message_table(spark, [json.dumps({"merchant": m}) for m in merchants]), 100)
+    _apply_in_batches(job, log, size=100)
 
     counters = dict(job.tables.read("counters").collect())
     assert len(counters) <= 9
@@ -107,7 +107,8 @@ def test_heavy_merchants_of_the_sample_stream(spark, data_dir):
 
     listed = streams.approx_heavy_merchants(spark, str(folder)).collect()
 
-    assert {name for name in exact if exact[name] > 0.005 * total} <= {row.merchant for row in listed}
+    heavy = {name for name in exact if exact[name] > 0.005 * total}
+    assert heavy <= {row.merchant for row in listed}
     for merchant, estimate, messages_seen in listed:
         assert exact[merchant] >= 0.004 * total
         assert abs(estimate - exact[merchant]) <= 0.001 * total

@@ -33,11 +33,12 @@ DRINKS = KeywordClassifier(Taxonomy.from_keywords({"drinks": ["coffee"], "travel
 def silver(spark):
     """Two files. The second resends T1 from another merchant, moves the user and is partly late."""
     later = {"source_file": "b.parquet", "street_address": "2 New Road"}
+    hotel = {"description": "Hotel", "merchant": "Inn"}
     return silver_table(
         spark,
         {},
         {"amount": "NaN"},
-        {**later, "transaction_id": "T1", "amount": "99", "description": "Hotel", "merchant": "Inn"},
+        {**later, **hotel, "transaction_id": "T1", "amount": "99"},
         {**later, "transaction_id": "T2", "amount": "5"},
         {**later, "transaction_date": "2001-01-01", "description": None, "merchant": None},
     )
@@ -95,7 +96,7 @@ def test_relabelling_merges_the_differences_once(spark, warehouse, silver):
 
     changes = revised.relabel(silver).select("transaction_id", "category_type", "action")
 
-    assert sorted(changes.collect()) == [("T1", "drinks", "insert"), ("T1", "restaurants", "delete")]
+    assert bag(changes) == bag([("T1", "drinks", "insert"), ("T1", "restaurants", "delete")])
     assert column(categorized_bridge(revised.star()), "category_type") == ["drinks"]
     assert revised.star()[BRIDGE].count() == 1
     assert revised.tables.snapshot().folders(FACT) == fact_folders
