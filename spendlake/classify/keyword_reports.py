@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from spendlake.classify.evaluation import review_categories
 from spendlake.classify.keywords import KeywordClassifier
 from spendlake.classify.taxonomy import Taxonomy
-from spendlake.functions.text import search_text
+from spendlake.functions.parsing import money_sum
+from spendlake.functions.text import primary_category, search_text
 from spendlake.operators.keyed import top_ranked, top_ranked_per_group
+from spendlake.operators.star import Classifier, winning_rows
 
 
 def category_counts(silver: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -91,6 +93,18 @@ def uncategorized_merchants(loadable: DataFrame, taxonomy: Taxonomy, size: int =
     return ranked.select("merchant_rank", *merchants.columns)
 
 
+def category_moves(loadable: DataFrame, old: Classifier, new: Classifier) -> DataFrame:
+    """The transactions and spend that a change of classifier moves between primary categories."""
+    rows = winning_rows(loadable, "description", "merchant", "currency", "transaction_amount")
+    for name, classifier in [("old_category", old), ("new_category", new)]:
+        rows = classifier.label(rows).select(*rows.columns, primary_category().alias(name))
+    return (
+        rows.where("old_category != new_category")
+        .groupBy("old_category", "new_category", "currency")
+        .agg(F.expr("count(*) AS transactions"), money_sum("transaction_amount").alias("spend"))
+    )
+
+
 def suggest_keywords(
     texts: DataFrame,
     reviews: DataFrame,

@@ -140,6 +140,24 @@ def embedding_labels(
     )
 
 
+def vector_store_gaps(
+    transactions: DataFrame, text_vectors: DataFrame, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """The texts whose stored vector is ``missing`` or ``unusable``, with the rows affected."""
+    texts = transactions.groupBy(
+        F.expr("coalesce(description, '') AS description"),
+        F.expr("coalesce(merchant, '') AS merchant"),
+    ).agg(F.expr("count(*) AS affected_rows"))
+    stored = text_vectors.groupBy("description", "merchant").agg(
+        F.bool_or(is_usable("embedding", dimensions)).alias("is_usable")
+    )
+    return (
+        texts.join(stored, ["description", "merchant"], "left")
+        .where("is_usable IS NOT TRUE")
+        .selectExpr(*texts.columns, "IF(is_usable IS NULL, 'missing', 'unusable') AS problem")
+    )
+
+
 @dataclass(frozen=True)
 class StoredVectorClassifier:
     """Labels by embedding where a store has a usable vector for the text, and else by keywords.

@@ -88,25 +88,63 @@ class Taxonomy:
 
 # The built-in vocabulary: 17 everyday spending categories in tie-breaking order, with keywords.
 _BUILT_IN_VOCABULARY = {
-    "electronics": "computer, phone, laptop, tablet, tv, television, audio, camera, gaming, tech",
-    "restaurants": "restaurant, cafe, coffee, food, dining, pizza, burger, bar, pub",
-    "travel": "hotel, flight, airline, travel, trip, vacation, car rental, taxi, uber",
-    "entertainment": "movie, cinema, theater, concert, show, game, streaming, netflix",
-    "clothing": "clothing, apparel, fashion, shoes, shirt, pants, dress, jacket",
-    "groceries": "grocery, supermarket, walmart, target, costco, safeway",
-    "healthcare": "hospital, clinic, doctor, pharmacy, medical, health, dental",
-    "utilities": "electric, water, gas, utility, internet, phone, cable",
-    "gas_station": "gas, fuel, petrol, station, shell, bp, exxon",
-    "pharmacy": "pharmacy, cvs, walgreens, rite aid, drugstore",
-    "education": "school, university, college, tuition, education, course",
-    "sports": "gym, fitness, sport, athletic, nike, adidas",
-    "home_improvement": "home depot, lowes, hardware, furniture, ikea",
-    "automotive": "car, auto, vehicle, tire, repair, mechanic",
-    "banking": "bank, atm, withdrawal, deposit, transfer, financial",
-    "insurance": "insurance, premium, coverage",
-    "subscription": "subscription, monthly, recurring, membership",
+    "electronics": [
+        "computer",
+        "phone",
+        "laptop",
+        "tablet",
+        "tv",
+        "television",
+        "audio",
+        "camera",
+        "gaming",
+        "tech",
+    ],
+    "restaurants": [
+        "restaurant",
+        "cafe",
+        "coffee",
+        "food",
+        "dining",
+        "pizza",
+        "burger",
+        "bar",
+        "pub",
+    ],
+    "travel": [
+        "hotel",
+        "flight",
+        "airline",
+        "travel",
+        "trip",
+        "vacation",
+        "car rental",
+        "taxi",
+        "uber",
+    ],
+    "entertainment": [
+        "movie",
+        "cinema",
+        "theater",
+        "concert",
+        "show",
+        "game",
+        "streaming",
+        "netflix",
+    ],
+    "clothing": ["clothing", "apparel", "fashion", "shoes", "shirt", "pants", "dress", "jacket"],
+    "groceries": ["grocery", "supermarket", "walmart", "target", "costco", "safeway"],
+    "healthcare": ["hospital", "clinic", "doctor", "pharmacy", "medical", "health", "dental"],
+    "utilities": ["electric", "water", "gas", "utility", "internet", "phone", "cable"],
+    "gas_station": ["gas", "fuel", "petrol", "station", "shell", "bp", "exxon"],
+    "pharmacy": ["pharmacy", "cvs", "walgreens", "rite aid", "drugstore"],
+    "education": ["school", "university", "college", "tuition", "education", "course"],
+    "sports": ["gym", "fitness", "sport", "athletic", "nike", "adidas"],
+    "home_improvement": ["home depot", "lowes", "hardware", "furniture", "ikea"],
+    "automotive": ["car", "auto", "vehicle", "tire", "repair", "mechanic"],
+    "banking": ["bank", "atm", "withdrawal", "deposit", "transfer", "financial"],
+    "insurance": ["insurance", "premium", "coverage"],
+    "subscription": ["subscription", "monthly", "recurring", "membership"],
 }
 
-DEFAULT_TAXONOMY = Taxonomy.from_keywords(
-    {name: keywords.split(", ") for name, keywords in _BUILT_IN_VOCABULARY.items()}
-)
+DEFAULT_TAXONOMY = Taxonomy.from_keywords(_BUILT_IN_VOCABULARY)

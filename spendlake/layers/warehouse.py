@@ -151,11 +151,13 @@ class Warehouse:
         return open_export(self.spark, root)
 
     def register_views(self, prefix: str = "") -> list[str]:
-        """Make the gold tables queryable by name in SQL, and return the names in order."""
+        """Make the gold tables queryable by name, and list them in order from Spark's catalog."""
         tables = self.star()
         for name in GOLD_TABLES:
             tables[name].createOrReplaceTempView(prefix + name)
-        return sorted(prefix + name for name in GOLD_TABLES)
+        pattern = "|".join(prefix + name for name in GOLD_TABLES)
+        listed = self.spark.sql(f"SHOW TABLES LIKE '{pattern}'").collect()
+        return sorted(table.tableName for table in listed if table.isTemporary)
 
     def _label(self, loadable: DataFrame, load: Load) -> DataFrame:
         labelled = self.classifier.label(loadable.select(*_LABELLED_FIELDS)).drop("description")

@@ -47,6 +47,21 @@ def loadable_messages(messages: DataFrame) -> DataFrame:
     return loadable_rows(clean_transactions(bronze))
 
 
+def miskeyed_messages(messages: DataFrame) -> DataFrame:
+    """The good messages that have a transaction id but not that id as their key.
+
+    On a topic with several partitions, such a message may overtake another with the same id
+    and so change which of them the warehouse keeps.
+    """
+    identified = good_messages(decode_messages(messages)).where("transaction_id != ''")
+    return identified.where("NOT msg_key <=> binary(transaction_id)").selectExpr(
+        "msg_offset",
+        "transaction_id",
+        "hex(msg_key) AS key_hex",
+        "IF(length(msg_key) > 0, 'wrong_key', 'no_key') AS problem",
+    )
+
+
 def schema_profile(messages: DataFrame) -> DataFrame:
     """For each member name and JSON type, how many good messages have it, and since when.
 

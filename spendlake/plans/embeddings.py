@@ -80,6 +80,12 @@ def classify_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def vector_store_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the texts that fall back to keywords for want of a vector, as work for the encoder."""
+    inputs = Inputs(spark, tables_dir)
+    return similarity.vector_store_gaps(inputs.bronze, inputs.table("text_vectors"))
+
+
 def classifier_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show where keyword and embedding labels disagree, before switching between them."""
     inputs = Inputs(spark, tables_dir)

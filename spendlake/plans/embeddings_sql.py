@@ -63,6 +63,16 @@ LEFT JOIN usable ON usable.description = coalesce(parsed.description, '')
 LEFT JOIN embedded_labels e USING (text_id)
 """
 
+VECTOR_STORE_GAPS = f"""{FROM_VECTORS}
+SELECT description, merchant, affected_rows,
+       IF((description, merchant) IN (SELECT (description, merchant) FROM texts),
+          'unusable', 'missing') AS problem
+FROM (SELECT coalesce(description, '') AS description, coalesce(merchant, '') AS merchant,
+             count(*) AS affected_rows
+      FROM bronze_transactions GROUP BY 1, 2)
+ANTI JOIN usable USING (description, merchant)
+"""
+
 CLASSIFIER_AGREEMENT = f"""{FROM_VECTORS}
 SELECT coalesce(k.labels[1], 'other') AS keyword_category, e.labels[1] AS embedding_category,
        count(*) AS texts, count(*) FILTER (list_has_any(k.labels, e.labels)) AS overlapping,

@@ -92,6 +92,11 @@ def malformed_messages(
     )
 
 
+def miskeyed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the messages whose key is not their transaction id, before partitioning the topic."""
+    return messages.miskeyed_messages(read_table(spark, tables_dir, "topic_messages"))
+
+
 def message_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infer the schema of the messages, and show when each member and type appeared."""
     return messages.schema_profile(read_table(spark, tables_dir, "topic_messages"))

@@ -40,6 +40,13 @@ SELECT msg_offset, sent_at, fault AS reason, hex(msg_value) AS payload_hex,
 FROM judged WHERE fault IS NOT NULL
 """
 
+MISKEYED_MESSAGES = f"""{FROM_MESSAGES}
+SELECT msg_offset, transaction_id, hex(msg_key) AS key_hex,
+       IF(coalesce(key_hex, '') = '', 'no_key', 'wrong_key') AS problem
+FROM raw JOIN topic_messages ON msg_offset = arrival_seq
+WHERE transaction_id <> '' AND msg_key IS DISTINCT FROM encode(transaction_id)
+"""
+
 MESSAGE_SCHEMA_PROFILE = f"""{FROM_MESSAGES}
 SELECT field_name,
        CASE WHEN type = 'VARCHAR' THEN 'string'

@@ -72,6 +72,14 @@ def uncategorized_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyword_reports.uncategorized_merchants(inputs.loadable, inputs.taxonomy)
 
 
+def taxonomy_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how much spend ``taxonomy_next`` would move between categories, before adopting it."""
+    inputs = Inputs(spark, tables_dir)
+    return keyword_reports.category_moves(
+        inputs.loadable, inputs.classifier, inputs.next_classifier
+    )
+
+
 def suggest_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mine the reviewed texts for words that point to a category but are not its keywords."""
     inputs = Inputs(spark, tables_dir)

@@ -78,6 +78,15 @@ FROM (SELECT *, transaction_id NOT IN (SELECT transaction_id FROM bridge) AS is_
 WHERE merchant IS NOT NULL GROUP BY merchant HAVING uncategorized > 0 QUALIFY merchant_rank <= 100
 """
 
+TAXONOMY_CHANGE_IMPACT = f"""{FROM_BRONZE},
+{keyword_matches("revised", "winners", "taxonomy_next")}
+SELECT coalesce(a.labels[1], 'other') AS old_category,
+       coalesce(b.labels[1], 'other') AS new_category, currency, count(*) AS transactions,
+       sum(transaction_amount) AS spend
+FROM winners LEFT JOIN matches_labels a USING (text) LEFT JOIN revised_labels b USING (text)
+WHERE old_category <> new_category GROUP BY ALL
+"""
+
 SUGGEST_KEYWORDS = rf"""{FROM_VECTORS},
 words AS (
     SELECT DISTINCT text_id, unnest(regexp_extract_all(text, '\pL{{3,}}')) AS word

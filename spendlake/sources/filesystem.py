@@ -50,11 +50,12 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name} was written by someone else")
 
     def for_tasks(self) -> "TaskFolder":
-        """The same folder in a form that Python code on executors can open."""
-        parts = urlsplit(self.uri)
-        if parts.scheme == "file":
-            return TaskFolder(arrow_fs.LocalFileSystem(), self.uri.removeprefix("file:"))
-        if parts.scheme in ("s3", "s3a"):
+        """The same folder, which must exist, in a form that Python code on executors can open."""
+        uri = self._filesystem.resolvePath(self._path("")).toString()
+        scheme = urlsplit(uri).scheme
+        if scheme == "file":
+            return TaskFolder(arrow_fs.LocalFileSystem(), uri.removeprefix("file:"))
+        if scheme in ("s3", "s3a"):
             option = self._configuration.get
             store = arrow_fs.S3FileSystem(
                 access_key=option("fs.s3a.access.key"),
@@ -63,8 +64,8 @@ class Folder:
                 region=option("fs.s3a.endpoint.region"),
                 endpoint_override=option("fs.s3a.endpoint"),
             )
-            return TaskFolder(store, self.uri.removeprefix(f"{parts.scheme}://"))
-        return TaskFolder(*arrow_fs.FileSystem.from_uri(quote(self.uri, safe=":/@")))
+            return TaskFolder(store, uri.removeprefix(f"{scheme}://"))
+        return TaskFolder(*arrow_fs.FileSystem.from_uri(quote(uri, safe=":/@")))
 
 
 @dataclass(frozen=True)

@@ -44,7 +44,8 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     The stored schema is checked first, because Spark would read a missing column as nulls and
     cleaning would then reject every row without a word.
     """
-    return conform(spark.read.parquet(path), columns, path)
+    require_columns(spark.read.parquet(path).columns, columns, path)
+    return spark.read.schema(ddl(columns)).parquet(path)
 
 
 def table_path(tables_dir: str, name: str) -> str:

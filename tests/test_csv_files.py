@@ -18,7 +18,7 @@ from tests.support import upload_table
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(3)
-    names = ["transaction_id", "email", "Email", "a.b", "a b", 'quo"te', "two\nlines", "email"]
+    names = ["transaction_id", "email", "Email", "a.b", "a b", "", 'quo"te', "two\nlines", "email"]
     pieces = ["a", "Ж🙂", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "\u2028", "\x85"]
     files = ["", "email", "email,name\r\n", "\nno,header\n", 'size,note\n5" disk,"a\nb"\n"x"y,z']
     for _ in range(30):

@@ -7,7 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendlake.operators.components import connected_components
-from spendlake.operators.keyed import first_per_key, last_per_key, lookup, top_ranked_per_group
+from spendlake.operators.keyed import (
+    first_per_key,
+    last_per_key,
+    lookup,
+    salted_lookup,
+    top_ranked_per_group,
+)
 from spendlake.operators.ordered import (
     BLOCK,
     BlockWindow,
@@ -17,7 +23,7 @@ from spendlake.operators.ordered import (
     RunningSum,
 )
 from spendlake.sources.tables import small_table
-from tests.support import bag, physical_plan
+from tests.support import bag, column, physical_plan
 
 
 @pytest.fixture
@@ -82,6 +88,17 @@ def test_a_lookup_in_a_grouped_table_splits_the_hot_key(spark, configure):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_salted_lookup_spreads_the_hot_key_and_loses_no_row(spark, configure, many_partitions):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 10 = 0, nullif(id, 50), 0) AS key")
+    table = spark.range(0, 30_000, 20).selectExpr("id AS key", "-id AS value")
+
+    joined = salted_lookup(rows, table, ["key"], "id", "left")
+
+    assert bag(joined) == bag(rows.join(table, "key", "left"))
+    assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 30_000 / 4
+
+
 def test_components_of_chains_and_hubs_across_many_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     nodes = random.Random(7).sample(range(10_000), 330)
