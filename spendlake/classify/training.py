@@ -121,5 +121,5 @@ class VectorModel(CategoryModel):
     def stages(self) -> list[Estimator | Transformer]:
         return [
             Normalizer(inputCol="input", outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=0.05, maxIter=20, tol=1e-4),
+            LogisticRegression(family="multinomial", regParam=0.05, maxIter=10),
         ]

@@ -18,7 +18,7 @@ from spendlake.operators.keyed import lookup
 from spendlake.operators.star import Classifier, Star
 from spendlake.schemas import BRIDGE, FACT, GOLD_TABLES, LEDGER, SILVER, Columns, require_columns
 from spendlake.session import run_together
-from spendlake.sources.merging import insert_absent
+from spendlake.sources.merging import compact_tables, insert_absent
 from spendlake.sources.scratch import staged
 from spendlake.sources.table_set import LOAD_NO, Load, Snapshot, TableSet
 
@@ -130,18 +130,6 @@ class Warehouse:
                 self._merge_changes(load, bridge, categories)
         return load.written("bridge_changes")
 
-    def compact(self) -> None:
-        """Rewrite each table that many small loads have built as one folder of large files."""
-        load = self.tables.begin()
-        rewrites = {
-            table: partial(load.replace, table, load.before.read(table).hint("rebalance"))
-            for table in _KEYS
-            if len(load.before.folders(table)) > 1
-        }
-        if rewrites:
-            run_together(self.spark, rewrites)
-            load.commit()
-
     def export(self, root: str) -> Star:
         """Replace the snapshot under ``root``, unless it is up to date, and return it."""
         snapshot = self.tables.snapshot()
@@ -197,6 +185,7 @@ class Warehouse:
             inserted |= run_together(self.spark, last_steps)
             rows_by_method = inserted.pop("methods")
         load.commit()
+        compact_tables(self.tables, _KEYS)
         report = LoadReport(inserted, rows_by_method)
         log.info("Warehouse load %d: %s", load.load_no, report)
         return report

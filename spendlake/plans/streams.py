@@ -62,7 +62,7 @@ def stream_velocity_alerts(
     """Flag the users who make five or more transactions within ten minutes."""
     job = VelocityAlerts(spark, output_root(spark, output))
     _run(job, Inputs(spark, tables_dir), segments)
-    job.table.fold(job.tables.snapshot())
+    job.table.fold(job.tables)
     return job.alerts()
 
 
@@ -72,7 +72,7 @@ def stream_user_sessions(
     """Group each user's streamed transactions into sessions that end after 30 idle minutes."""
     job = UserSessions(spark, output_root(spark, output))
     _run(job, Inputs(spark, tables_dir), segments)
-    job.table.fold(job.tables.snapshot())
+    job.table.fold(job.tables)
     return job.sessions()
 
 

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One warehouse load compiles more classes than Spark keeps by default for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for each column expression slows down every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
-"""Insert-if-absent and upsert for stored tables, at a write cost that follows the batch."""
+"""Insert-if-absent, upsert and compaction, at a write cost that follows the batch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlake.operators.keyed import last_per_key
 from spendlake.sources.scratch import staged
-from spendlake.sources.table_set import Load, Snapshot
+from spendlake.sources.table_set import Load, Part, Snapshot, TableSet
 
 MAX_BROADCAST_KEYS = 2_000_000
 """Up to this many keys of a batch are broadcast, as hashes of eight bytes each."""
@@ -16,6 +16,9 @@ MAX_BROADCAST_KEYS = 2_000_000
 LARGE_TABLE_ROWS = 10_000_000
 """Below this size, shuffling a table's keys costs less than the extra steps that avoid it."""
 
+MAX_FOLDERS = 16
+"""How many small folders a table may gather before they are rewritten as one."""
+
 
 def insert_absent(
     load: Load,
@@ -29,7 +32,7 @@ def insert_absent(
     The batch has one row for each key, and no stored row ever changes. A large table's keys are
     filtered where they lie if the batch proves small, so a micro-batch never shuffles history.
     """
-    stored_rows = load.rows_kept(table)
+    stored_rows = load.row_count(table)
     if not stored_rows:
         return load.append(table, batch)
     stored = load.before.read(table).select(*key)
@@ -43,6 +46,30 @@ def insert_absent(
         return load.append(table, rows.join(stored, list(key), "left_anti"))
 
 
+def compact_tables(tables: TableSet, names: Iterable[str], max_folders: int = MAX_FOLDERS) -> None:
+    """Rewrite the small folders that many loads have added to the named tables, if it is due.
+
+    An older folder is taken along only if the newer ones together are as large. A row is
+    therefore rewritten a logarithmic number of times, and most calls write nothing.
+    """
+    load = tables.begin()
+    small = {name: _small_parts(load.before.parts(name)) for name in names}
+    due = {name: parts for name, parts in small.items() if len(parts) >= max_folders}
+    for name, parts in due.items():
+        load.compact(name, parts)
+    if due:
+        load.commit()
+
+
+def _small_parts(newest_first: list[Part]) -> list[Part]:
+    newer_rows, count = 0, 0
+    for place, part in enumerate(newest_first, start=1):
+        if part.rows <= newer_rows:
+            count = place
+        newer_rows += part.rows
+    return newest_first[:count]
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A stored table with one current row for each key: the last by ``order``.
@@ -56,12 +83,12 @@ class UpsertTable:
     key: Sequence[str]
     order: Sequence[str] = ("load_no",)
     is_live: str = "true"
-    max_folders: int = 16
+    max_folders: int = MAX_FOLDERS
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current rows."""
         rows = snapshot.read(self.name)
-        is_layered = len(snapshot.folders(self.name)) > 1
+        is_layered = len(snapshot.parts(self.name)) > 1
         return self.current(rows) if is_layered else rows.where(self.is_live)
 
     def current(self, versions: DataFrame) -> DataFrame:
@@ -70,16 +97,15 @@ class UpsertTable:
 
     def upsert(self, load: Load, changes: DataFrame) -> None:
         """Write changes that have one row for each key."""
-        if len(load.before.folders(self.name)) < self.max_folders:
+        if len(load.before.parts(self.name)) < self.max_folders:
             load.append(self.name, changes)
             return
         stamped = changes.withColumn("load_no", F.lit(load.load_no))
         load.replace(self.name, self.current(load.before.read(self.name).unionByName(stamped)))
 
-    def fold(self, snapshot: Snapshot) -> Snapshot:
+    def fold(self, tables: TableSet) -> None:
         """Rewrite the table as one folder that holds the current rows and nothing else."""
-        if len(snapshot.folders(self.name)) <= 1:
-            return snapshot
-        load = Load(snapshot)
-        load.replace(self.name, self.read(snapshot))
-        return load.commit()
+        load = tables.begin()
+        if len(load.before.parts(self.name)) > 1:
+            load.replace(self.name, self.read(load.before))
+            load.commit()

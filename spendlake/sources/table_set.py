@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
 
@@ -27,7 +28,18 @@ from spendlake.sources.scratch import write_parquet
 from spendlake.sources.tables import conform, empty_table
 
 LOAD_NO = {"load_no": "int"}
-"""Declare this column on a table to have each row stamped with the load that wrote it."""
+"""Declare this column on a table to have each row stamped with the load that first wrote it."""
+
+
+@dataclass(frozen=True)
+class Part:
+    """One folder of a table. The table's older folders are those it had after load ``base``."""
+
+    folder: str
+    load_no: int
+    base: int
+    rows: int
+    table_rows: int
 
 
 class TableSet:
@@ -38,28 +50,31 @@ class TableSet:
         self.root = root.rstrip("/")
         self.schemas = schemas
         self._markers = Folder(spark, f"{self.root}/_loads")
-        self._known: dict[int, dict] = {0: {"written": {}, "tables": {}, "notes": {}}}
+        self._snapshots = {0: Snapshot(self, load_no=0, newest={}, notes={})}
 
-    def snapshot(self) -> Snapshot:
-        """All tables as the newest finished load left them."""
-
-        def is_absent(load_no: int) -> bool:
-            return not self._markers.exists(_marker_name(load_no))
-
-        # Loads are numbered without gaps, so the newest is found without listing them all.
-        present, step = max(self._known), 1
-        while not is_absent(present + step):
-            present, step = present + step, step * 2
-        present += bisect_left(range(present + 1, present + step), True, key=is_absent)
-        return Snapshot(self, present)
+    def snapshot(self, load_no: int | None = None) -> Snapshot:
+        """All tables as that load left them, or else as the newest finished load did."""
+        load_no = self._last_load() if load_no is None else load_no
+        if load_no not in self._snapshots:
+            marker = json.loads(self._markers.read_text(_marker_name(load_no)))
+            newest = {table: Part(**part) for table, part in marker["newest"].items()}
+            self._snapshots[load_no] = Snapshot(self, load_no, newest, marker["notes"])
+        return self._snapshots[load_no]
 
     def read(self, table: str) -> DataFrame:
         """One table as the newest finished load left it."""
         return self.snapshot().read(table)
 
+    def read_parts(self, table: str, parts: Iterable[Part]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        folders = [f"{self.root}/{part.folder}" for part in parts if part.rows]
+        if not folders:
+            return empty_table(self.spark, self.schemas[table])
+        return self.spark.read.schema(ddl(self.schemas[table])).parquet(*folders)
+
     def begin(self) -> Load:
         """Start the next load."""
-        return Load(self.snapshot())
+        return Load(self.snapshot(), self._markers)
 
     def seed(self, table: str, rows: DataFrame) -> None:
         """Make these rows the first load. A set that has had a load already is left alone."""
@@ -68,49 +83,47 @@ class TableSet:
             load.append(table, rows)
             load.commit()
 
-    def _marker(self, load_no: int) -> dict:
-        if load_no not in self._known:
-            self._known[load_no] = json.loads(self._markers.read_text(_marker_name(load_no)))
-        return self._known[load_no]
+    def _last_load(self) -> int:
+        def is_absent(load_no: int) -> bool:
+            return not self._markers.exists(_marker_name(load_no))
 
-    def _scan(self, table: str, parts: list[dict]) -> DataFrame:
-        folders = [f"{self.root}/{part['folder']}" for part in parts if part["rows"]]
-        if not folders:
-            return empty_table(self.spark, self.schemas[table])
-        return self.spark.read.schema(ddl(self.schemas[table])).parquet(*folders)
+        # Loads are numbered without gaps, so the last is found without listing them all.
+        present, step = max(self._snapshots), 1
+        while not is_absent(present + step):
+            present, step = present + step, step * 2
+        return present + bisect_left(range(present + 1, present + step), True, key=is_absent)
 
 
+@dataclass(frozen=True)
 class Snapshot:
     """The tables of a set after one finished load. Later loads do not change it."""
 
-    def __init__(self, tables: TableSet, load_no: int):
-        self.tables = tables
-        self.load_no = load_no
-        self.notes: Mapping[str, Any] = tables._marker(load_no)["notes"]
-        self._totals: Mapping[str, dict] = tables._marker(load_no)["tables"]
+    tables: TableSet
+    load_no: int
+    newest: Mapping[str, Part]
+    notes: Mapping[str, Any]
+
+    def parts(self, table: str, after_load: int = 0) -> list[Part]:
+        """The table's folders, newest first, or only those written after a load."""
+        parts, part = [], self.newest.get(table)
+        while part and part.load_no > after_load:
+            parts.append(part)
+            part = self.tables.snapshot(part.base).newest.get(table)
+        return parts
 
     def read(self, table: str, after_load: int = 0) -> DataFrame:
-        """The table's rows, or only those written since load ``after_load``."""
-        return self.tables._scan(table, self._parts(table, after_load))
+        """The rows in :meth:`parts`."""
+        return self.tables.read_parts(table, self.parts(table, after_load))
 
     def row_count(self, table: str, after_load: int = 0) -> int:
         """How many rows :meth:`read` gives, taken from the markers alone."""
-        if after_load < self.first_load(table):
-            return self._totals.get(table, {}).get("rows", 0)
-        return sum(part["rows"] for part in self._parts(table, after_load))
+        if table in self.newest and not after_load:
+            return self.newest[table].table_rows
+        return sum(part.rows for part in self.parts(table, after_load))
 
     def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up the table, for tools other than this library."""
-        return [f"{self.tables.root}/{part['folder']}" for part in self._parts(table, 0)]
-
-    def first_load(self, table: str) -> int:
-        """The oldest load that still counts: the table was created or last replaced then."""
-        return self._totals.get(table, {}).get("since", self.load_no + 1)
-
-    def _parts(self, table: str, after_load: int) -> list[dict]:
-        loads = range(max(self.first_load(table), after_load + 1), self.load_no + 1)
-        written = (self.tables._marker(load_no)["written"] for load_no in loads)
-        return [parts[table] for parts in written if table in parts]
+        """The URIs of the table's Parquet folders, for tools other than this library."""
+        return [f"{self.tables.root}/{part.folder}" for part in self.parts(table)]
 
 
 class Load:
@@ -121,14 +134,14 @@ class Load:
     are committed with the rows and carried on to later loads.
     """
 
-    def __init__(self, before: Snapshot):
+    def __init__(self, before: Snapshot, markers: Folder):
         self.before = before
         self.load_no = before.load_no + 1
         self.notes = dict(before.notes)
         self._tables = before.tables
+        self._markers = markers
         self._attempt = uuid4().hex[:12]
-        self._written: dict[str, dict] = {}
-        self._cleared: set[str] = set()
+        self._newest = dict(before.newest)
 
     def append(self, table: str, rows: DataFrame, **writer_options: object) -> int:
         """Add rows to a table and return their number."""
@@ -138,37 +151,40 @@ class Load:
         folder = f"{table}/load-{self.load_no:06d}-{self._attempt}"
         target = f"{self._tables.root}/{folder}"
         count = write_parquet(conform(rows, columns, table), target, **writer_options)
-        self._written[table] = {"folder": folder, "rows": count}
+        base = self._newest[table].load_no if table in self._newest else 0
+        self._newest[table] = Part(folder, self.load_no, base, count, self.row_count(table) + count)
         return count
 
     def clear(self, table: str) -> None:
         """Take the rows of all earlier loads out of a table."""
-        self._cleared.add(table)
+        self._newest.pop(table, None)
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make these rows the whole table. They may be computed from its old content."""
         self.clear(table)
         return self.append(table, rows)
 
-    def rows_kept(self, table: str) -> int:
-        """How many rows of earlier loads the table still has after this one."""
-        return 0 if table in self._cleared else self.before.row_count(table)
+    def compact(self, table: str, newest_parts: Sequence[Part]) -> None:
+        """Rewrite a table's newest folders as one folder of large files."""
+        self.clear(table)
+        if kept := self._tables.snapshot(newest_parts[-1].base).newest.get(table):
+            self._newest[table] = kept
+        self.append(table, self._tables.read_parts(table, newest_parts).hint("rebalance"))
+
+    def row_count(self, table: str) -> int:
+        """How many rows the table would have if the load were committed now."""
+        return self._newest[table].table_rows if table in self._newest else 0
 
     def written(self, table: str) -> DataFrame:
-        """The rows that this load wrote to a table, read back."""
-        return self._tables._scan(table, [self._written[table]])
+        """The rows that this load has just written to a table, read back."""
+        return self._tables.read_parts(table, [self._newest[table]])
 
     def commit(self) -> Snapshot:
         """Show the load to readers. Fails if another writer has committed in the meantime."""
-        totals = dict(self.before._totals)
-        fresh = {"since": self.load_no, "rows": 0}
-        totals.update(dict.fromkeys(self._cleared, fresh))
-        for table, part in self._written.items():
-            total = totals.get(table, fresh)
-            totals[table] = {"since": total["since"], "rows": total["rows"] + part["rows"]}
-        marker = {"written": self._written, "tables": totals, "notes": self.notes}
-        self._tables._markers.write_new(_marker_name(self.load_no), json.dumps(marker).encode())
-        return Snapshot(self._tables, self.load_no)
+        newest = {table: asdict(part) for table, part in self._newest.items()}
+        marker = json.dumps({"newest": newest, "notes": self.notes})
+        self._markers.write_new(_marker_name(self.load_no), marker.encode())
+        return self._tables.snapshot(self.load_no)
 
 
 def replace_table(rows: DataFrame, root: str, table: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The common ground of all streaming jobs: each micro-batch takes effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlake.schemas import Columns
 from spendlake.sources.filesystem import Folder
+from spendlake.sources.merging import compact_tables
 from spendlake.sources.table_set import Load, TableSet
 
 
@@ -22,6 +23,8 @@ class StreamJob(ABC):
 
     schemas: ClassVar[Mapping[str, Columns]]
     output_mode: ClassVar[str] = "append"
+    compacted: ClassVar[Sequence[str]] = ()
+    """The tables that every batch both reads and extends, and whose folders must stay few."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.tables = TableSet(spark, root, self.schemas)
@@ -45,6 +48,7 @@ class StreamJob(ABC):
         self.write(batch, load)
         load.notes["batch_id"] = batch_id
         load.commit()
+        compact_tables(self.tables, self.compacted)
 
     def start(
         self,

@@ -23,6 +23,7 @@ class NewTransactions(StreamJob):
     """Appends to a fact table the streamed transactions whose id it has never held."""
 
     schemas = {FACT: {**GOLD_TABLES[FACT].columns, "msg_offset": "bigint"}}
+    compacted = (FACT,)
 
     def start_from(self, facts: DataFrame) -> None:
         """Store the facts that exist before the stream. They have no ``msg_offset``."""
@@ -63,6 +64,7 @@ class HourlyCategorySpend(StreamJob):
             "spend": MONEY_TOTAL,
         },
     }
+    compacted = ("counted",)
 
     def __init__(self, spark: SparkSession, root: str, classifier: Classifier | None = None):
         super().__init__(spark, root)

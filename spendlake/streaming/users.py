@@ -39,7 +39,7 @@ class LatestUserDetails(StreamJob):
     def changes_since(self, load_no: int) -> DataFrame:
         """The current rows, each ``inserted``, ``updated`` or ``unchanged`` since that load."""
         attributes = f"struct({', '.join(USER_ATTRIBUTES)})"
-        earlier = self.table.read(Snapshot(self.tables, load_no))
+        earlier = self.table.read(self.tables.snapshot(load_no))
         action = f"IF(was IS NULL, 'inserted', IF(was <=> {attributes}, 'unchanged', 'updated'))"
         return (
             self.users()
@@ -99,6 +99,7 @@ class UserSessions(StreamJob):
             **LOAD_NO,
         },
     }
+    compacted = ("visits",)
     table = UpsertTable("sessions", ["user_id", "session_start"], is_live="session_end IS NOT NULL")
 
     def __init__(

@@ -9,7 +9,7 @@ from spendlake.schemas import MESSAGE, MissingColumnsError
 from spendlake.session import object_store_settings
 from spendlake.sources import scratch
 from spendlake.sources.filesystem import Folder
-from spendlake.sources.merging import UpsertTable, insert_absent
+from spendlake.sources.merging import UpsertTable, compact_tables, insert_absent
 from spendlake.sources.table_set import LOAD_NO, TableSet
 from spendlake.sources.tables import read_parquet, small_table
 from spendlake.sources.topics import FolderTopic, from_kafka_records
@@ -82,7 +82,24 @@ def test_upserts_update_delete_and_fold(open_tables, pairs):
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert dict(table.read(snapshot).drop("load_no").collect()) == expected
         assert len(snapshot.folders("a")) <= 2
-    assert table.fold(snapshot).row_count("a") == len(expected)
+    table.fold(open_tables())
+    assert open_tables().snapshot().row_count("a") == len(expected)
+
+
+def test_compaction_merges_small_folders_and_leaves_a_large_one(open_tables, pairs):
+    tables = open_tables()
+    tables.seed("a", pairs(**{f"old{number}": 0 for number in range(50)}))
+    [large] = tables.snapshot().parts("a")
+    for sizes in [[1], [1, 1], [3], [1, 3], [1, 1, 3], [6], [1, 6]]:
+        load = tables.begin()
+        load.append("a", pairs(new=load.load_no))
+        load.commit()
+        compact_tables(tables, ["a", "b"], max_folders=3)
+
+        *small, oldest = open_tables().snapshot().parts("a")
+        assert ([part.rows for part in small], oldest) == (sizes, large)
+        assert tables.snapshot().row_count("a") == 50 + sum(sizes)
+    assert tables.read("a").where("value = load_no").count() == 7
 
 
 def test_missing_input_columns_are_named(spark, tmp_path, pairs):

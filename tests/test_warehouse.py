@@ -16,6 +16,7 @@ from spendlake.operators.star import categorized_bridge, derive_star
 from spendlake.plans import warehouse as jobs
 from spendlake.plans.warehouse_sql import PREVIEWED_KEYS
 from spendlake.schemas import BRIDGE, FACT, GOLD_TABLES, MissingColumnsError
+from spendlake.sources.merging import compact_tables
 from tests.support import (
     bag,
     column,
@@ -113,7 +114,7 @@ def test_daily_spend_follows_loads_compaction_and_a_refresh(spark, warehouse, si
 
     assert merged_spend() == [Decimal(10)]
     warehouse.load_new_files(silver)
-    warehouse.compact()
+    compact_tables(warehouse.tables, [FACT], max_folders=2)
     assert len(warehouse.tables.snapshot().folders(FACT)) == 1
     assert merged_spend() == [Decimal(10), Decimal(15)]
 
