@@ -58,6 +58,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     lake.export()
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Lake(spark, args.lake).unused_folders():
+        print(folder)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     Lake(spark, args.lake).warehouse.register_views()
     _deliver(spark.sql(args.statement), args.result)
@@ -134,6 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[lake], help="rebuild gold from silver")
     refresh.set_defaults(action=_refresh)
 
+    unused = commands.add_parser("unused", parents=[place], help="list folders no table needs")
+    unused.set_defaults(action=_unused)
+
     sql = commands.add_parser("sql", parents=[place, result], help="query the gold tables")
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)

@@ -18,7 +18,9 @@ def surrogate_key(*parts: Column | str) -> Column:
     """
     null = F.lit(NULL_SPELLING)
     digest = F.md5(F.concat(*(F.coalesce(part, null) for part in parts)))
-    return F.conv(F.substring(digest, 1, KEY_HEX_DIGITS), 16, 10).cast("bigint")
+    key = F.conv(F.substring(digest, 1, KEY_HEX_DIGITS), 16, 10).cast("bigint")
+    # The key is never null. Saying so keeps a join from hashing once more just to check.
+    return F.coalesce(key, F.lit(0))
 
 
 def payment_key() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlake.layers.bronze import RECORDS_PER_FILE, BronzeLayer, BronzeTotals, landed_transactions
 from spendlake.layers.publisher import Publisher
 from spendlake.layers.silver import SilverLayer
-from spendlake.layers.warehouse import LoadReport, Warehouse, open_export
+from spendlake.layers.warehouse import LoadReport, Warehouse, exported_tables, open_export
 from spendlake.operators import overview
 from spendlake.operators.star import Classifier, Star
 from spendlake.sources.topics import FolderTopic, Topic
@@ -135,3 +135,9 @@ class Lake:
         report = LakeReport(sizes, overview.previews(readable).collect() if readable else [])
         log.info("Lake: %s", {row.table_name: row.row_count for row in sizes})
         return report
+
+    def unused_folders(self) -> list[str]:
+        """The folders in all layers that no current table needs. The lake never removes any."""
+        layers = (self.publisher, self.bronze, self.silver, self.warehouse)
+        sets = [*(layer.tables for layer in layers), exported_tables(self.spark, self.export_root)]
+        return [folder for tables in sets for folder in tables.unused_folders()]

@@ -38,9 +38,14 @@ class Publisher:
     def publish(self, records: DataFrame) -> int:
         """Send the records of all files that were not sent before, and return their number."""
         records = records.withColumn("file", F.col("file_id").cast("string"))
-        sent = self._send_listed(records)
+        sent = 0
+        if interrupted := self._unsent_offsets():
+            if self._unsent_messages(records).count() != len(interrupted):
+                raise ValueError("The files of an interrupted run must be given again, unchanged")
+            sent += self._send(records)
         self._list_new_files(records)
-        sent += self._send_listed(records)
+        if self._unsent_offsets():
+            sent += self._send(records)
         log.info("Published %d messages", sent)
         return sent
 
@@ -58,13 +63,14 @@ class Publisher:
         load.notes["listed"] = start + total
         load.commit()
 
-    def _send_listed(self, records: DataFrame) -> int:
-        load = self.tables.begin()
-        start, end = load.notes.get("sent", 0), load.notes.get("listed", 0)
-        if start == end:
-            return 0
-        unsent = load.before.read("files", after_load=load.before.load_no - 1)
-        messages = to_messages(records.join(unsent, "file")).select(
+    def _unsent_offsets(self) -> range:
+        notes = self.tables.snapshot().notes
+        return range(notes.get("sent", 0), notes.get("listed", 0))
+
+    def _unsent_messages(self, records: DataFrame) -> DataFrame:
+        snapshot = self.tables.snapshot()
+        last_listed = snapshot.read("files", after_load=snapshot.load_no - 1)
+        return to_messages(records.join(last_listed, "file")).select(
             F.expr("first_offset + record_no - 1 AS msg_offset"),
             "msg_key",
             "msg_value",
@@ -72,7 +78,11 @@ class Publisher:
             "file_id",
             "record_no",
         )
-        sent = self.topic.publish(messages, f"offsets-{start}-{end - 1}")
-        load.notes["sent"] = end
+
+    def _send(self, records: DataFrame) -> int:
+        load, offsets = self.tables.begin(), self._unsent_offsets()
+        batch = f"offsets-{offsets[0]}-{offsets[-1]}"
+        sent = self.topic.publish(self._unsent_messages(records), batch)
+        load.notes["sent"] = offsets.stop
         load.commit()
         return sent

@@ -134,7 +134,7 @@ class Warehouse:
         """Replace the snapshot under ``root``, unless it is up to date, and return it."""
         snapshot = self.tables.snapshot()
         source = f"{self.tables.root}@{snapshot.load_no}"
-        if _export_snapshot(self.spark, root).notes.get("source") != source:
+        if exported_tables(self.spark, root).snapshot().notes.get("source") != source:
             export_star(_star_of(snapshot), root, source=source)
         return open_export(self.spark, root)
 
@@ -222,7 +222,7 @@ def export_star(
 
 def open_export(spark: SparkSession, root: str) -> Star:
     """The newest exported tables. Opening one that was never exported fails."""
-    snapshot = _export_snapshot(spark, root)
+    snapshot = exported_tables(spark, root).snapshot()
     tables = _star_of(snapshot)
 
     def open_table(name: str) -> DataFrame:
@@ -233,8 +233,9 @@ def open_export(spark: SparkSession, root: str) -> Star:
     return Star(open_table)
 
 
-def _export_snapshot(spark: SparkSession, root: str) -> Snapshot:
-    return TableSet(spark, root, gold_columns(scored=True)).snapshot()
+def exported_tables(spark: SparkSession, root: str) -> TableSet:
+    """The stored tables of an export."""
+    return TableSet(spark, root, gold_columns(scored=True))
 
 
 def _star_of(snapshot: Snapshot) -> Star:

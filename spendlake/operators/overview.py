@@ -69,7 +69,10 @@ def previews(openers: Openers, size: int = 5) -> DataFrame:
     """Each table's first rows by key, as JSON. The same data always gives the same preview."""
 
     def preview(name: str, rows: DataFrame) -> DataFrame:
-        key = GOLD_TABLES[name].key if name in GOLD_TABLES else ("arrival_seq",)
+        if name in GOLD_TABLES:
+            key = GOLD_TABLES[name].key
+        else:
+            key, rows = ("arrival_seq",), _first_arrivals(rows, size)
         return top_ranked(rows, key, size, "row_no").select(
             F.lit(name).alias("table_name"),
             "row_no",
@@ -80,6 +83,12 @@ def previews(openers: Openers, size: int = 5) -> DataFrame:
     return union_all(preview(name, open_table()) for name, open_table in openers.items())
 
 
+def _first_arrivals(rows: DataFrame, size: int) -> DataFrame:
+    """Find the first rows of a wide layer by their key alone, so that the scan can skip others."""
+    keys = rows.select("arrival_seq").orderBy("arrival_seq").take(size)
+    return rows.where(F.col("arrival_seq").isin([key for [key] in keys]))
+
+
 def catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each column of each table: its place, its type, and the rows and nulls."""
 

@@ -19,10 +19,13 @@ from spendlake.sources.scratch import materialize
 from spendlake.sources.tables import small_table
 
 
-def _paid_facts(star: Star) -> DataFrame:
-    """The facts with their payment's attributes, its currency as ``currency``."""
+def _with_payment(rows: DataFrame, star: Star) -> DataFrame:
+    """Add the payment's attributes, with its currency as ``currency``.
+
+    This comes after any join by transaction, so that the facts keep their partitioning for it.
+    """
     payments = star["dim_payment"].withColumnRenamed("payment_currency", "currency")
-    return lookup(star[FACT], payments, ["payment_id"])
+    return lookup(rows, payments, ["payment_id"])
 
 
 def _with_categories(facts: DataFrame, star: Star, how: str = "inner") -> DataFrame:
@@ -37,7 +40,7 @@ def _with_categories(facts: DataFrame, star: Star, how: str = "inner") -> DataFr
 
 def _facts_by_category(star: Star) -> DataFrame:
     """Each fact once for each ``category_type``, even if it gets there through two merchants."""
-    facts = _with_categories(_paid_facts(star), star)
+    facts = _with_payment(_with_categories(star[FACT], star), star)
     return facts.withColumn("category_type", F.explode("categories"))
 
 
@@ -63,7 +66,7 @@ def allocated_category_spend(star: Star) -> DataFrame:
     A fact is split equally among its categories, with leftover cents going to the first names,
     and one without categories goes to ``other``.
     """
-    facts = _with_categories(_paid_facts(star), star, "left").select(
+    facts = _with_payment(_with_categories(star[FACT], star, "left"), star).select(
         month_of_key(F.col("date_id")).alias("month_start"),
         "currency",
         labels_or_other("categories").alias("categories"),
@@ -81,7 +84,7 @@ def allocated_category_spend(star: Star) -> DataFrame:
 def calendar_spend_rollup(star: Star) -> DataFrame:
     """For each currency, the totals of every day, month, quarter and year, and of all time."""
     user_days = (
-        _paid_facts(star)
+        _with_payment(star[FACT], star)
         .groupBy("currency", "user_id", day_of_key(F.col("date_id")).alias("date"))
         .agg(F.expr("count(*) AS facts"), F.expr("sum(transaction_amount) AS amount"))
         .selectExpr(
@@ -114,7 +117,6 @@ def payment_mix_cube(star: Star) -> DataFrame:
     """
     sides = ["country", "payment_type", "payment_method"]
     countries = star["dim_user"].select("user_id", "country")
-    payments = star["dim_payment"].withColumnRenamed("payment_currency", "currency")
     merged_totals = [
         F.expr("sum(transactions) AS transactions"),
         money_sum("spend").alias("spend"),
@@ -122,7 +124,7 @@ def payment_mix_cube(star: Star) -> DataFrame:
     ]
     by_user = _totals(star[FACT], "user_id", "payment_id")
     finest = (
-        lookup(lookup(by_user, countries, ["user_id"]), payments, ["payment_id"])
+        _with_payment(lookup(by_user, countries, ["user_id"]), star)
         .groupBy("currency", *sides)
         .agg(*merged_totals)
     )
@@ -162,9 +164,10 @@ def weekday_hour_activity(star: Star) -> DataFrame:
 
 def top_merchants_per_category(star: Star, size: int = 10) -> DataFrame:
     """The merchants with the highest spend in each category and currency."""
-    credits = categorized_bridge(star).where("merchant IS NOT NULL")
+    links = categorized_bridge(star).where("merchant IS NOT NULL")
+    credited = _with_payment(lookup(links, star[FACT], ["transaction_id"]), star)
     group = ["category_type", "currency"]
-    merchants = _totals(lookup(credits, _paid_facts(star), ["transaction_id"]), *group, "merchant")
+    merchants = _totals(credited, *group, "merchant")
     order = [F.desc("spend"), "merchant"]
     ranked = top_ranked_per_group(merchants, group, order, size, "merchant_rank")
     return ranked.select(*group, "merchant_rank", "merchant", "transactions", "spend")
@@ -231,8 +234,8 @@ def category_affinity(star: Star, categories: Sequence[str]) -> DataFrame:
 
 def user_monthly_statement(star: Star) -> DataFrame:
     """Each user's totals by currency and month, the change from last month and the sum so far."""
-    facts = _paid_facts(star).withColumn("month_start", month_of_key(F.col("date_id")))
-    monthly = _totals(facts, "user_id", "currency", "month_start")
+    facts = star[FACT].withColumn("month_start", month_of_key(F.col("date_id")))
+    monthly = _totals(_with_payment(facts, star), "user_id", "currency", "month_start")
     named = monthly.join(star["dim_user"].select("user_id", "name"), "user_id")
     months = Window.partitionBy("user_id", "currency").orderBy("month_start")
     follows_on = F.add_months(F.lag("month_start").over(months), 1) == F.col("month_start")

@@ -32,6 +32,11 @@ class Folder:
         """Make the folder and its parents, if they are absent."""
         self._filesystem.mkdirs(self._path(""))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths of the entries that match a glob pattern."""
+        found = self._filesystem.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in found]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._filesystem.open(self._path(name))) as stream:

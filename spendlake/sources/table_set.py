@@ -83,6 +83,20 @@ class TableSet:
             load.append(table, rows)
             load.commit()
 
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced or that failed loads left, for their owner to remove.
+
+        A load that is still running is not among them. Readers of an older snapshot may still
+        be using a replaced folder.
+        """
+        snapshot = self.snapshot()
+        used = {part.folder for table in snapshot.newest for part in snapshot.parts(table)}
+        return [
+            f"{self.root}/{folder}"
+            for folder in Folder(self.spark, self.root).matches("*/load-*-*")
+            if folder not in used and int(folder.split("-")[-2]) <= snapshot.load_no
+        ]
+
     def _last_load(self) -> int:
         def is_absent(load_no: int) -> bool:
             return not self._markers.exists(_marker_name(load_no))

@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlake.schemas import Columns
+from spendlake.session import default_settings
 from spendlake.sources.filesystem import Folder
 from spendlake.sources.merging import compact_tables
 from spendlake.sources.table_set import Load, TableSet
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its checkpoint under one root.
@@ -23,6 +31,8 @@ class StreamJob(ABC):
 
     schemas: ClassVar[Mapping[str, Columns]]
     output_mode: ClassVar[str] = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
+    """Settings for this job's query, where the session has not set its own."""
     compacted: ClassVar[Sequence[str]] = ()
     """The tables that every batch both reads and extends, and whose folders must stay few."""
 
@@ -76,7 +86,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(max_wait_seconds * 1000)} milliseconds")
-        return writer.foreachBatch(handle).start(checkpointLocation=self._checkpoint.uri)
+        with default_settings(messages.sparkSession, self.settings):
+            return writer.foreachBatch(handle).start(checkpointLocation=self._checkpoint.uri)
 
     def drain(self, messages: DataFrame) -> None:
         """Consume all messages that are there now, however few, and stop."""

@@ -10,13 +10,16 @@ from spendlake.sources.merging import UpsertTable
 from spendlake.sources.scratch import cached
 from spendlake.sources.table_set import LOAD_NO, Load
 from spendlake.sources.tables import small_table
-from spendlake.streaming.job import StreamJob
-
-_FAILED_CHECKS = {
-    "bad_email": REJECT_RULES["bad_email"],
-    "bad_amount": f"{REJECT_RULES['bad_amount']} OR {REJECT_RULES['amount_not_positive']}",
-    "bad_date": REJECT_RULES["bad_date"],
-    "rejected": IS_REJECTED,
+from spendlake.streaming.job import STATE_ON_DISK, StreamJob
+
+_BAD_AMOUNT = f"{REJECT_RULES['bad_amount']} OR {REJECT_RULES['amount_not_positive']}"
+_QUALITY_COUNTS = {
+    "messages": "true",
+    "malformed": "NOT is_good",
+    "bad_email": f"is_good AND ({REJECT_RULES['bad_email']})",
+    "bad_amount": f"is_good AND ({_BAD_AMOUNT})",
+    "bad_date": f"is_good AND ({REJECT_RULES['bad_date']})",
+    "rejected": f"is_good AND ({IS_REJECTED})",
 }
 
 
@@ -29,13 +32,10 @@ class QualityAlerts(StreamJob):
     schemas = {
         "metrics": {
             "hour_start": "timestamp_ntz",
-            **dict.fromkeys(["messages", "malformed", *_FAILED_CHECKS], "bigint"),
+            **dict.fromkeys(_QUALITY_COUNTS, "bigint"),
             "alert": "boolean",
-            **LOAD_NO,
         }
     }
-    output_mode = "update"
-    table = UpsertTable("metrics", key=["hour_start"])
 
     def __init__(
         self, spark: SparkSession, root: str, min_messages: int = 10, max_lost_share: float = 0.2
@@ -47,35 +47,32 @@ class QualityAlerts(StreamJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         decoded = decode_messages(messages)
         records = decoded.selectExpr("sent_at", "record IS NOT NULL AS is_good", "record.*")
-        failures = (
-            F.expr(f"count_if(is_good AND ({condition})) AS {name}")
-            for name, condition in _FAILED_CHECKS.items()
+        return with_parsed_values(records).select(
+            hour_start("sent_at").alias("hour_start"),
+            *(F.expr(f"bigint({counted}) AS {name}") for name, counted in _QUALITY_COUNTS.items()),
         )
+
+    def write(self, batch: DataFrame, load: Load) -> None:
         hours = (
-            with_parsed_values(records)
-            .groupBy(hour_start("sent_at").alias("hour_start"))
-            .agg(
-                F.expr("count(*) AS messages"),
-                F.expr("count_if(NOT is_good) AS malformed"),
-                *failures,
-            )
+            batch.unionByName(load.before.read("metrics").drop("alert"))
+            .groupBy("hour_start")
+            .agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS))
         )
+        is_busy = F.col("messages") >= self.min_messages
         loses_too_many = F.expr("(malformed + rejected) / messages") > self.max_lost_share
-        return hours.withColumn("alert", (F.col("messages") >= self.min_messages) & loses_too_many)
-
-    def write(self, batch: DataFrame, load: Load) -> None:
-        self.table.upsert(load, batch)
+        load.replace("metrics", hours.withColumn("alert", is_busy & loses_too_many))
 
     def metrics(self) -> DataFrame:
-        """One current row for each hour."""
-        return self.table.read(self.tables.snapshot()).drop("load_no")
+        """One row for each hour."""
+        return self.tables.read("metrics")
 
 
 class VelocityAlerts(StreamJob):
     """Flags each user and sliding window with many distinct transaction ids.
 
     Streaming state has one small entry for each id or merchant seen in a window, instead of a
-    set for each user, so a very busy user is spread over all tasks.
+    set for each user, so a very busy user is spread over all tasks. Since no row is too late,
+    that state is never evicted, and it is kept on disk.
     """
 
     schemas = {
@@ -88,6 +85,7 @@ class VelocityAlerts(StreamJob):
         }
     }
     output_mode = "update"
+    settings = STATE_ON_DISK
     table = UpsertTable("alerts", key=["user_id", "window_start"])
 
     def __init__(

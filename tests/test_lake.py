@@ -58,7 +58,10 @@ def test_a_stop_while_publishing_sends_each_record_once(spark, tmp_path, monkeyp
     monkeypatch.setattr(lake.topic, "publish", stop)
     with pytest.raises(ConnectionError):
         lake.publisher.publish(records)
-    Lake(spark, str(tmp_path)).publisher.publish(records)
+    restarted = Lake(spark, str(tmp_path)).publisher
+    with pytest.raises(ValueError, match="given again"):
+        restarted.publish(records.where("file_id = 1"))
+    restarted.publish(records)
 
     assert column(lake.topic.read(), "msg_offset") == [0, 1, 2]
 
@@ -105,13 +108,18 @@ def command(spark, monkeypatch, capsys):
     return run
 
 
-def test_the_command_line_loads_a_csv_file_and_queries_it(command, tmp_path):
+def test_the_command_line_loads_queries_and_refreshes_a_lake(command, tmp_path):
     export, lake = tmp_path / "export.csv", tmp_path / "lake"
     export.write_text(_csv({}, {"transaction_id": "T2", "amount": "2.5"}))
 
     assert "transaction_fact: 2 rows" in command("run", "--lake", lake, "--csv", export)
     assert "12.50" in command("sql", "--lake", lake, f"SELECT sum(transaction_amount) FROM {FACT}")
 
+    assert command("unused", "--lake", lake) == ""
+    replaced = set(map(str, [*lake.glob("warehouse/*/load-*"), *lake.glob("gold/*/load-*")]))
+    command("refresh", "--lake", lake)
+    assert set(command("unused", "--lake", lake).splitlines()) == replaced
+
 
 def test_the_command_line_lists_and_runs_jobs(command, data_dir, tmp_path):
     assert len(command("jobs").splitlines()) == len(JOBS)
