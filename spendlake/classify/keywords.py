@@ -75,7 +75,8 @@ class KeywordClassifier:
         def find_keywords(texts: pa.Array) -> pa.Array:
             matcher = _matcher(terms)
             distinct = texts.dictionary_encode()
-            found = [describe(matcher, each) for each in distinct.dictionary.to_pylist()]
+            strings = distinct.dictionary.to_numpy(zero_copy_only=False)
+            found = [describe(matcher, each) for each in strings]
             return pa.array(found, result_type).take(distinct.indices)
 
         return with_pinned(rows, _found=find_keywords(search_text() if text is None else text))

@@ -7,6 +7,7 @@ a short record lacks. Both matter here, so records and fields are cut with patte
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Only a quote that begins a field opens it. Possessive repeats keep long fields off the stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+{_BARE_TEXT}'

@@ -19,15 +19,18 @@ _STANDARD_JSON = {
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# A member value that the parser would print differently. Most messages have none.
 _RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE])[\d.eE+-]*+\s*+[,}]"
 _NESTING_SKIPPED = 8
 
 
 def _nested_value(depth: int) -> str:
+    """A pattern for an array or object with up to ``depth`` levels."""
     inner = f"|{_nested_value(depth - 1)}" if depth > 1 else ""
     return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
 
 
+# Everything up to the object's next own number, past strings and nested values; then the number.
 _TOP_LEVEL_NUMBER = (
     rf'((?:\A\s*+\{{|\G(?!\A))(?:[^"\[\]{{}}\d-]++|{_STRING}|{_nested_value(_NESTING_SKIPPED)})*+)'
     rf"({_NUMBER})(?=\s*+[,}}])"
@@ -48,7 +51,8 @@ def _parse_sealed(text: Column, members: Sequence[str] = ()) -> Column:
     With ``members`` the value must be an object and becomes a struct; without, it stays text.
     """
     fields = ", ".join(f"`{name}`: string" for name in members)
-    schema = f"items array<{f'struct<{fields}>' if members else 'string'}>, corrupt string"
+    item_type = f"struct<{fields}>" if members else "string"
+    schema = f"items array<{item_type}>, corrupt string"
     carrier = members[0] if members else "seal"
 
     def parse(body: Column) -> Column:

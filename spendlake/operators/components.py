@@ -38,7 +38,7 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Replace each batch's edges by edges to the lowest node that the batch connects them to."""
     for batch in batches:
         parents = {}
-        for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
+        for ends in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
             low, high = sorted(_root(parents, end) for end in ends)
             if low != high:
                 parents[high] = low

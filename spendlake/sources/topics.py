@@ -56,6 +56,11 @@ class FolderTopic:
         reader = self._spark.read.schema(ddl(columns))
         return reader.parquet(self._folder.uri, recursiveFileLookup=True)
 
+    def last_offset(self) -> int | None:
+        """The highest offset published so far, if there is one."""
+        published = self.read()
+        return published.agg(F.max("msg_offset")).first()[0] if published.inputFiles() else None
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -69,6 +69,13 @@ def test_a_batch_handed_over_again_counts_once(spark, tmp_path, messages, job_ty
     assert bag(result(restarted)) == bag(result(undisturbed)) != Counter()
 
 
+def test_replaying_a_grown_log_takes_only_its_new_messages(spark, tmp_path, messages):
+    topic, job = FolderTopic(spark, f"{tmp_path}/topic"), QualityAlerts(spark, f"{tmp_path}/job")
+    replay(messages.where("msg_offset < 50"), topic, job.drain, segments=1)
+    replay(messages, topic, job.drain, segments=1)
+    assert job.metrics().first().messages == messages.count()
+
+
 def test_a_job_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, messages):
     job = QualityAlerts(spark, f"{tmp_path}/job")
     job.apply_batch(job.transform(messages), 0)
