@@ -6,6 +6,7 @@ never serialized.
 """
 
 import hashlib
+import textwrap
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import batched
@@ -26,6 +27,7 @@ Encoder = Callable[[list[str]], ArrayLike]
 EncoderLoader = Callable[[], Encoder]
 
 BATCH_SIZE = 32
+DEFAULT_MODEL = "all-MiniLM-L6-v2"
 
 
 class HashingEncoder:
@@ -45,8 +47,32 @@ class HashingEncoder:
         return vectors
 
 
+class SentenceTransformerEncoder:
+    """A pretrained model by name, through the optional ``sentence-transformers`` package.
+
+    Such a model ignores what is beyond its input length, so a long text is encoded piece by
+    piece and gets the mean of their vectors, weighted by length.
+    """
+
+    def __init__(self, name: str = DEFAULT_MODEL):
+        from sentence_transformers import SentenceTransformer
+
+        self._model = SentenceTransformer(name)
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        # A token has at least one character, and the model adds two tokens of its own.
+        width = self._model.max_seq_length - 2
+        wrapped = [textwrap.wrap(text, width) or [""] for text in texts]
+        vectors = iter(self._model.encode([piece for pieces in wrapped for piece in pieces]))
+        means = []
+        for pieces in wrapped:
+            weights = [max(len(piece), 1) for piece in pieces]
+            means.append(np.average([next(vectors) for _ in pieces], axis=0, weights=weights))
+        return np.array(means)
+
+
 class OnnxSentenceEncoder:
-    """A pretrained sentence model: the mean of a transformer's token vectors.
+    """A pretrained model exported to ONNX: the mean of a transformer's token vectors.
 
     ``model_dir`` must exist on every worker, for instance through ``--archives``, and hold
     ``model.onnx`` and ``tokenizer.json``. A text longer than ``max_tokens`` is encoded window by

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spendlake.classify.evaluation import review_categories
@@ -174,7 +174,7 @@ def _best_in_blocks(
     # One row for each cell, so MAX_CELLS at most.
     parts = F.broadcast(seeker_parts.join(member_parts, "cell"))
 
-    def blocks(side: str, other: str):
+    def blocks(side: str, other: str) -> GroupedData:
         return (
             sides[side]
             .join(parts, "cell")

@@ -8,14 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.classify.encoders import OnnxSentenceEncoder
+from spendlake.classify.encoders import OnnxSentenceEncoder, SentenceTransformerEncoder
 from spendlake.classify.encoding import choose_classifier
 from spendlake.classify.keywords import KeywordClassifier
 from spendlake.classify.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 from spendlake.layers.bronze import RECORDS_PER_FILE
 from spendlake.layers.lake import STAGES, Lake
 from spendlake.operators.star import Classifier
-from spendlake.plans.catalog import JOBS
+from spendlake.plans.catalog import JOBS, STAR_REPORTS
 from spendlake.session import build_session, object_store_settings
 from spendlake.sources.csv_files import read_csv_folder
 from spendlake.sources.scratch import scratch_scope
@@ -58,6 +58,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     lake.export()
 
 
+def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = _lake(spark, args)
+    lake.relabel().groupBy("action").count().show()
+    lake.export()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(STAR_REPORTS[args.name](Lake(spark, args.lake).warehouse.star()), args.result)
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     for folder in Lake(spark, args.lake).unused_folders():
         print(folder)
@@ -94,6 +104,8 @@ def _classifier(spark: SparkSession, args: argparse.Namespace) -> Classifier:
         taxonomy = Taxonomy.from_table(spark.read.parquet(args.taxonomy))
     if args.model_dir:
         return choose_classifier(spark, taxonomy, partial(OnnxSentenceEncoder, args.model_dir))
+    if args.model:
+        return choose_classifier(spark, taxonomy, partial(SentenceTransformerEncoder, args.model))
     return KeywordClassifier(taxonomy)
 
 
@@ -116,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
 
     lake = argparse.ArgumentParser(add_help=False, parents=[place])
     lake.add_argument("--taxonomy", help="a Parquet taxonomy, in place of the built-in one")
-    lake.add_argument("--model-dir", help="an ONNX sentence model to label with")
+    model = lake.add_mutually_exclusive_group()
+    model.add_argument("--model", help="the name of a sentence-transformers model to label with")
+    model.add_argument("--model-dir", help="the folder of an ONNX sentence model to label with")
     lake.add_argument("--kafka-servers", help="use Kafka, in place of a topic folder in the lake")
     lake.add_argument("--kafka-topic", default="transactions")
     lake.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE)
@@ -139,6 +153,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[lake], help="rebuild gold from silver")
     refresh.set_defaults(action=_refresh)
 
+    relabel = commands.add_parser("relabel", parents=[lake], help="label all history anew")
+    relabel.set_defaults(action=_relabel)
+
+    report = commands.add_parser("report", parents=[place, result], help="report on the warehouse")
+    report.add_argument("name", choices=STAR_REPORTS)
+    report.set_defaults(action=_report)
+
     unused = commands.add_parser("unused", parents=[place], help="list folders no table needs")
     unused.set_defaults(action=_unused)
 

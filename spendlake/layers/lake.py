@@ -119,6 +119,10 @@ class Lake:
         silver = self.silver.tables.snapshot()
         return self.warehouse.full_refresh(silver.read("transactions"), silver_load=silver.load_no)
 
+    def relabel(self) -> DataFrame:
+        """Bring all loaded history under this lake's classifier, and return what changed."""
+        return self.warehouse.relabel(self.silver.transactions())
+
     def export(self) -> Star:
         """Export the six gold tables and return them read back."""
         return self.warehouse.export(self.export_root)

@@ -1,14 +1,15 @@
 """Operators on keyed rows that hold up when one key has a large share of all rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SAMPLED_SHARE = 0.002
-_HOT_KEYS = 32
-_SALTS = 1024
+_MIN_SAMPLED_ROWS = 10
+_MAX_HOT_KEYS = 32
+_MAX_SALTS = 4096
 
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -21,7 +22,9 @@ def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     rank = order[0] if len(order) == 1 else F.struct(*order)
     picked = rows.groupBy(*key).agg(pick(F.struct(*others), rank).alias("_row"))
@@ -66,12 +69,15 @@ def salted_lookup(
     the work is done, never the result.
     """
     key_hash = F.xxhash64(*key)
-    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count().where("count > 1")
-    is_hot = key_hash.isin([row[0] for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)])
-    salt = F.when(is_hot, F.pmod(F.hash(row_id), _SALTS)).otherwise(0)
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(table.withColumn("_salt", salts), [*key, "_salt"], how).drop("_salt")
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
+    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
+    hot = dict(frequent.take(_MAX_HOT_KEYS))
+    if not hot:
+        return lookup(rows, table, key, how)
+    salts = F.when(key_hash.isin(*hot), min(max(hot.values()), _MAX_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ on totals whose number for each key is bounded by the calendar or the taxonomy,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.dates import WEEKDAYS, date_parts, day_of_key, month_of_key
@@ -188,8 +188,8 @@ def rolling_category_spend(star: Star, spans: Sequence[int] = (7, 30)) -> DataFr
     return daily.withColumns(trailing)
 
 
-def category_affinity(star: Star, categories: Sequence[str]) -> DataFrame:
-    """How often two of the ``categories`` share a basket, which is one user's month.
+def category_affinity(star: Star) -> DataFrame:
+    """How often two categories share a basket, which is one user's month.
 
     ``lift`` is above 1 for pairs that do so more often than chance. No basket is expanded into
     pairs: baskets are counted by content, and each category keeps one counter for every other.
@@ -201,15 +201,18 @@ def category_affinity(star: Star, categories: Sequence[str]) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(category)) AS basket"))
     )
     contents = materialize(baskets.groupBy("basket").agg(F.expr("count(*) AS copies")), "baskets")
-    all_baskets = contents.agg(F.sum("copies")).first()[0] or 0
+    items = contents.selectExpr("*", "posexplode(basket) AS (place, category_a)")
+    # The names come from a taxonomy, whose size is checked.
+    all_baskets, categories = items.selectExpr(
+        "coalesce(sum(IF(place = 0, copies, 0)), 0)", "sort_array(collect_set(category_a))"
+    ).first()
 
-    def shared_with(name: str):
+    def shared_with(name: str) -> Column:
         both = F.sum(F.when(F.array_contains("basket", name), F.col("copies")))
         return F.struct(F.lit(name).alias("category_b"), both.alias("baskets_both"))
 
     matrix = (
-        contents.withColumn("category_a", F.explode("basket"))
-        .groupBy("category_a")
+        items.groupBy("category_a")
         .agg(
             F.expr("sum(copies) AS baskets_a"),
             F.array(*(shared_with(name) for name in categories or [""])).alias("shared"),

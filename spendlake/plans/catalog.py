@@ -1,10 +1,12 @@
-"""All ready-made jobs by name, for the command line."""
+"""The ready-made jobs and the reports on a stored warehouse by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from spendlake.operators import audits, spend
+from spendlake.operators.star import Star
 from spendlake.plans import (
     cleaning,
     embeddings,
@@ -25,3 +27,21 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+STAR_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+    report.__name__: report
+    for report in (
+        spend.spend_by_category,
+        spend.allocated_category_spend,
+        spend.calendar_spend_rollup,
+        spend.payment_mix_cube,
+        spend.weekday_hour_activity,
+        spend.top_merchants_per_category,
+        spend.rolling_category_spend,
+        spend.category_affinity,
+        spend.user_monthly_statement,
+        spend.cohort_retention,
+        audits.key_violations,
+        audits.orphan_keys,
+    )
+}

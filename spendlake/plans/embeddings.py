@@ -10,6 +10,7 @@ from spendlake.classify.encoders import (
     EncoderLoader,
     HashingEncoder,
     OnnxSentenceEncoder,
+    SentenceTransformerEncoder,
 )
 from spendlake.classify.similarity import LabelRule, StoredVectorClassifier
 from spendlake.classify.taxonomy import Taxonomy
@@ -48,12 +49,13 @@ def pretrained_model_labels(
 ) -> DataFrame:
     """Label every bronze row with a pretrained sentence model that runs on the executors.
 
-    The ONNX model's folder is ``model_dir``, or else the setting ``spark.spendlake.model.dir``.
-    Without a model that loads, the rows get keyword labels, and ``method`` says so.
+    That is the ONNX model in ``model_dir`` or in the setting ``spark.spendlake.model.dir``, and
+    otherwise the default model of ``sentence-transformers``. If the model does not load, the
+    rows get keyword labels, and ``method`` says so.
     """
     model_dir = model_dir or spark.conf.get(MODEL_DIR_SETTING, None)
-    load_encoder = partial(OnnxSentenceEncoder, model_dir) if model_dir else None
-    return _label_by_encoder(spark, tables_dir, load_encoder, None, LabelRule())
+    loader = partial(OnnxSentenceEncoder, model_dir) if model_dir else SentenceTransformerEncoder
+    return _label_by_encoder(spark, tables_dir, loader, None, LabelRule())
 
 
 def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +113,7 @@ def similarity_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFram
 def _label_by_encoder(
     spark: SparkSession,
     tables_dir: str,
-    load_encoder: EncoderLoader | None,
+    load_encoder: EncoderLoader,
     taxonomy: Taxonomy | None,
     rule: LabelRule,
 ) -> DataFrame:

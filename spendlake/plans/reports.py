@@ -1,4 +1,8 @@
-"""Jobs that report on spending and on the users who spend."""
+"""Jobs that report on spending and on the users who spend.
+
+These derive the gold tables that they need from bronze. Where a warehouse is stored, give its
+star to the same operators instead, as the ``report`` command does.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,8 +50,7 @@ def rolling_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find which categories the same users buy from in the same month."""
-    inputs = Inputs(spark, tables_dir)
-    return spend.category_affinity(inputs.star, inputs.taxonomy.names)
+    return spend.category_affinity(Inputs(spark, tables_dir).star)
 
 
 def user_monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
@@ -50,16 +51,12 @@ class TableSet:
         self.root = root.rstrip("/")
         self.schemas = schemas
         self._markers = Folder(spark, f"{self.root}/_loads")
-        self._snapshots = {0: Snapshot(self, load_no=0, newest={}, notes={})}
+        self._last_seen = 0
+        self._read_marker = lru_cache(maxsize=1024)(self._read_marker)
 
     def snapshot(self, load_no: int | None = None) -> Snapshot:
         """All tables as that load left them, or else as the newest finished load did."""
-        load_no = self._last_load() if load_no is None else load_no
-        if load_no not in self._snapshots:
-            marker = json.loads(self._markers.read_text(_marker_name(load_no)))
-            newest = {table: Part(**part) for table, part in marker["newest"].items()}
-            self._snapshots[load_no] = Snapshot(self, load_no, newest, marker["notes"])
-        return self._snapshots[load_no]
+        return self._read_marker(self._last_load() if load_no is None else load_no)
 
     def read(self, table: str) -> DataFrame:
         """One table as the newest finished load left it."""
@@ -97,15 +94,24 @@ class TableSet:
             if folder not in used and int(folder.split("-")[-2]) <= snapshot.load_no
         ]
 
+    def _read_marker(self, load_no: int) -> Snapshot:
+        if load_no == 0:
+            return Snapshot(self, load_no, newest={}, notes={})
+        marker = json.loads(self._markers.read_text(_marker_name(load_no)))
+        newest = {table: Part(**part) for table, part in marker["newest"].items()}
+        return Snapshot(self, load_no, newest, marker["notes"])
+
     def _last_load(self) -> int:
         def is_absent(load_no: int) -> bool:
             return not self._markers.exists(_marker_name(load_no))
 
         # Loads are numbered without gaps, so the last is found without listing them all.
-        present, step = max(self._snapshots), 1
+        present, step = self._last_seen, 1
         while not is_absent(present + step):
             present, step = present + step, step * 2
-        return present + bisect_left(range(present + 1, present + step), True, key=is_absent)
+        present += bisect_left(range(present + 1, present + step), True, key=is_absent)
+        self._last_seen = present
+        return present
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,21 @@
 """Labels by similarity, and the encoders that feed them."""
 
 import os
+import sys
 from collections import Counter
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from spendlake.classify.encoders import HashingEncoder, OnnxSentenceEncoder, encode
+from spendlake.classify.encoders import (
+    HashingEncoder,
+    OnnxSentenceEncoder,
+    SentenceTransformerEncoder,
+    encode,
+)
 from spendlake.classify.encoding import choose_classifier, embed_texts
 from spendlake.classify.similarity import LabelRule, Prototypes, with_embedding_labels
 from spendlake.classify.taxonomy import Taxonomy
@@ -85,6 +92,19 @@ def test_keywords_take_over_when_the_encoder_does_not_load(spark, tmp_path, capl
     assert "cannot be loaded" in caplog.text
 
 
+def test_a_named_model_sees_every_piece_of_a_long_text(monkeypatch):
+    # A made-up stand-in for the optional package. It counts two letters, up to its input length.
+    model = SimpleNamespace(
+        max_seq_length=6, encode=lambda texts: [[t[:4].count("a"), t[:4].count("b")] for t in texts]
+    )
+    package = SimpleNamespace(SentenceTransformer=lambda name: model)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+
+    vectors = SentenceTransformerEncoder()(["ab", "", "aaaa aaaa aaaa bbbb"])
+
+    assert vectors.tolist() == [[1, 1], [0, 0], [3, 1]]
+
+
 def _proto(*fields):
     """A protocol buffer message of (field number, small integer or bytes) pairs."""
     message = b""

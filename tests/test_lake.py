@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -108,18 +109,24 @@ def command(spark, monkeypatch, capsys):
     return run
 
 
-def test_the_command_line_loads_queries_and_refreshes_a_lake(command, tmp_path):
+def test_the_command_line_loads_queries_and_maintains_a_lake(command, tmp_path):
     export, lake = tmp_path / "export.csv", tmp_path / "lake"
     export.write_text(_csv({}, {"transaction_id": "T2", "amount": "2.5"}))
 
     assert "transaction_fact: 2 rows" in command("run", "--lake", lake, "--csv", export)
     assert "12.50" in command("sql", "--lake", lake, f"SELECT sum(transaction_amount) FROM {FACT}")
+    assert "restaurants" in command("report", "spend_by_category", "--lake", lake)
 
     assert command("unused", "--lake", lake) == ""
     replaced = set(map(str, [*lake.glob("warehouse/*/load-*"), *lake.glob("gold/*/load-*")]))
     command("refresh", "--lake", lake)
     assert set(command("unused", "--lake", lake).splitlines()) == replaced
 
+    taxonomy = pa.table({"category": ["drinks"], "category_pos": [0], "keywords": [["coffee"]]})
+    pq.write_table(taxonomy, tmp_path / "taxonomy.parquet")
+    command("relabel", "--lake", lake, "--taxonomy", tmp_path / "taxonomy.parquet")
+    assert "drinks" in command("report", "spend_by_category", "--lake", lake)
+
 
 def test_the_command_line_lists_and_runs_jobs(command, data_dir, tmp_path):
     assert len(command("jobs").splitlines()) == len(JOBS)
