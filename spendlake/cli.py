@@ -14,6 +14,7 @@ from spendlake.classify.keywords import KeywordClassifier
 from spendlake.classify.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 from spendlake.layers.bronze import RECORDS_PER_FILE
 from spendlake.layers.lake import STAGES, Lake
+from spendlake.layers.warehouse import read_star
 from spendlake.operators.star import Classifier
 from spendlake.plans.catalog import JOBS, STAR_REPORTS
 from spendlake.session import build_session, object_store_settings
@@ -52,6 +53,10 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     _lake(spark, args).follow(args.max_wait).awaitTermination()
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(Lake(spark, args.lake).silver.load_folder(args.bronze), args.result)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = _lake(spark, args)
     lake.full_refresh()
@@ -65,7 +70,8 @@ def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(STAR_REPORTS[args.name](Lake(spark, args.lake).warehouse.star()), args.result)
+    star = read_star(spark, args.gold) if args.gold else Lake(spark, args.lake).warehouse.star()
+    _deliver(STAR_REPORTS[args.name](star), args.result)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,7 +96,7 @@ def _deliver(rows: DataFrame, result: str | None) -> None:
     if result:
         rows.write.parquet(result)
     else:
-        rows.show(truncate=40)
+        rows.show(truncate=120)
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
@@ -150,14 +156,23 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--max-wait", type=float, default=30, help="seconds between flushes")
     follow.set_defaults(action=_follow)
 
+    adopt = commands.add_parser(
+        "adopt", parents=[place, result], help="clean bronze files of another tool; list bad ones"
+    )
+    adopt.add_argument("--bronze", required=True, help="a folder of Parquet files")
+    adopt.set_defaults(action=_adopt)
+
     refresh = commands.add_parser("refresh", parents=[lake], help="rebuild gold from silver")
     refresh.set_defaults(action=_refresh)
 
     relabel = commands.add_parser("relabel", parents=[lake], help="label all history anew")
     relabel.set_defaults(action=_relabel)
 
-    report = commands.add_parser("report", parents=[place, result], help="report on the warehouse")
+    report = commands.add_parser("report", parents=[session, result], help="report on gold tables")
     report.add_argument("name", choices=STAR_REPORTS)
+    stored = report.add_mutually_exclusive_group(required=True)
+    stored.add_argument("--lake", help="the lake's root URI")
+    stored.add_argument("--gold", help="a folder that holds each gold table as <table>.parquet")
     report.set_defaults(action=_report)
 
     unused = commands.add_parser("unused", parents=[place], help="list folders no table needs")

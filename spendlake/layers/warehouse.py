@@ -21,6 +21,7 @@ from spendlake.session import run_together
 from spendlake.sources.merging import compact_tables, insert_absent
 from spendlake.sources.scratch import staged
 from spendlake.sources.table_set import LOAD_NO, Load, Snapshot, TableSet
+from spendlake.sources.tables import read_parquet, table_path
 
 log = logging.getLogger(__name__)
 
@@ -119,7 +120,7 @@ class Warehouse:
         load = self.tables.begin()
         stored = load.before
         history = loadable_rows(rows_of_files(silver, stored.read("ledger"), ledgered=True))
-        with staged(star.explode_labels(self._label(history, load)), "links") as (links, _):
+        with staged(star.category_links(self._label(history, load)), "links") as (links, _):
             bridge, categories = star.category_bridge(links), star.dim_category(links)
             names = categories.withColumn("action", F.lit("insert")).unionByName(
                 _star_of(stored)["dim_category"].withColumn("action", F.lit("delete"))
@@ -175,7 +176,7 @@ class Warehouse:
             }
             inserted = run_together(self.spark, first_steps)
             labelled, _ = inserted.pop("labels")
-            links = star.explode_labels(labelled)
+            links = star.category_links(labelled)
             last_steps = {
                 "methods": lambda: dict(labelled.groupBy("method").count().collect()),
                 "dim_category": insert("dim_category", star.dim_category, links),
@@ -184,6 +185,7 @@ class Warehouse:
             }
             inserted |= run_together(self.spark, last_steps)
             rows_by_method = inserted.pop("methods")
+        # Only now, with all six tables written, do the files count as entered in the ledger.
         load.commit()
         compact_tables(self.tables, _KEYS)
         report = LoadReport(inserted, rows_by_method)
@@ -233,6 +235,12 @@ def open_export(spark: SparkSession, root: str) -> Star:
     return Star(open_table)
 
 
+def read_star(spark: SparkSession, folder: str) -> Star:
+    """Six gold tables that any tool has stored as ``<folder>/<table>.parquet``."""
+    columns = gold_columns(scored=False)
+    return Star(lambda name: read_parquet(spark, table_path(folder, name), columns[name]))
+
+
 def exported_tables(spark: SparkSession, root: str) -> TableSet:
     """The stored tables of an export."""
     return TableSet(spark, root, gold_columns(scored=True))

@@ -23,10 +23,10 @@ from spendlake.schemas import (
 from spendlake.sources.tables import small_table
 
 
-def staged_candidates(silver: DataFrame, classifier: Classifier) -> Star:
-    """The row that each silver row would give each gold table, before any is held back."""
+def staged_candidates(silver: DataFrame) -> Star:
+    """The rows that labelled silver rows would give each gold table, before any is held back."""
     facts = star.fact_rows(silver)
-    links = star.category_links(silver, classifier)
+    links = star.category_links(silver)
     candidates = {
         "dim_user": star.user_rows(silver),
         "dim_date": star.date_rows(facts),
@@ -108,7 +108,7 @@ def key_collisions(loadable: DataFrame, classifier: Classifier) -> DataFrame:
             )
         )
 
-    links = star.category_links(loadable, classifier)
+    links = star.category_links(classifier.label(loadable))
     return (
         combinations("dim_payment", loadable, list(PAYMENT_ATTRIBUTES.values()))
         .unionByName(combinations("dim_category", links, ["category_type", "merchant"]))

@@ -40,18 +40,21 @@ class Star:
         return self._open_table(table)
 
 
-def derive_star(loadable: DataFrame, classifier: Callable[[], Classifier]) -> Star:
+def derive_star(
+    loadable: DataFrame, label: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Star:
     """The star schema as views on loadable rows, for jobs that need no stored warehouse.
 
-    ``classifier`` is called only if a category table is used.
+    Each table scans the rows. ``label`` adds ``labels`` to rows that have none yet, and is
+    called only if a category table is used.
     """
     builders = {
         "dim_user": dim_user,
         "dim_date": dim_date,
         "dim_payment": dim_payment,
-        "dim_category": lambda rows: dim_category(category_links(_texts(rows), classifier())),
+        "dim_category": lambda rows: dim_category(category_links(label(rows))),
         FACT: lambda rows: transaction_fact(rows).drop("arrival_seq"),
-        BRIDGE: lambda rows: category_bridge(category_links(rows, classifier())),
+        BRIDGE: lambda rows: category_bridge(category_links(label(rows))),
     }
     return Star(lambda table: builders[table](loadable))
 
@@ -116,12 +119,7 @@ def transaction_fact(loadable: DataFrame) -> DataFrame:
     return first_per_key(fact_rows(loadable), ["transaction_id"])
 
 
-def category_links(rows: DataFrame, classifier: Classifier) -> DataFrame:
-    """Label the rows and return :func:`explode_labels` of them."""
-    return explode_labels(classifier.label(rows))
-
-
-def explode_labels(labelled: DataFrame) -> DataFrame:
+def category_links(labelled: DataFrame) -> DataFrame:
     """Each row once for each label, with ``category_type``, ``category_id`` and any score."""
     links = labelled.select("*", F.posexplode("labels").alias("_place", "category_type"))
     if "similarities" in labelled.columns:
@@ -190,7 +188,3 @@ def bridge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def _first_seen(rows: DataFrame, *values: str) -> DataFrame:
     """Distinct values with their first arrival, so that hashing is paid once for each."""
     return rows.groupBy(*values).agg(F.expr("min(arrival_seq) AS arrival_seq"))
-
-
-def _texts(rows: DataFrame) -> DataFrame:
-    return _first_seen(rows, "description", "merchant")

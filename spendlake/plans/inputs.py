@@ -10,7 +10,7 @@ from spendlake.classify.taxonomy import Taxonomy
 from spendlake.operators.cleaning import clean_transactions, loadable_rows
 from spendlake.operators.files import rows_of_files
 from spendlake.operators.star import Star, derive_star
-from spendlake.schemas import SILVER
+from spendlake.schemas import FACT_FIELDS, SILVER
 from spendlake.sources.scratch import materialize, scratch_folder
 from spendlake.sources.table_set import replace_table
 from spendlake.sources.tables import read_table, table_path
@@ -46,6 +46,11 @@ class Inputs:
         """The silver rows written down, for jobs that would otherwise clean them many times."""
         return materialize(self.silver.select(*SILVER), "silver")
 
+    @cached_property
+    def labelled_silver(self) -> DataFrame:
+        """The same with their keyword ``labels``."""
+        return materialize(self.classifier.label(self.silver).select(*SILVER, "labels"), "silver")
+
     @cached_property
     def loadable(self) -> DataFrame:
         """The silver rows that the warehouse can hold."""
@@ -74,8 +79,15 @@ class Inputs:
 
     @cached_property
     def star(self) -> Star:
-        """The gold tables as views on bronze."""
-        return derive_star(self.loadable, lambda: self.classifier)
+        """The gold tables as views on bronze, for jobs that use few of them."""
+        return derive_star(self.loadable, lambda rows: self.classifier.label(rows))
+
+    @cached_property
+    def category_star(self) -> Star:
+        """All gold tables but ``dim_user``, on one narrow copy of the cleaned, labelled rows."""
+        fields = (name for name in FACT_FIELDS if name != "description")
+        labelled = self.classifier.label(self.loadable).select("arrival_seq", *fields, "labels")
+        return derive_star(materialize(labelled, "labelled"))
 
 
 def output_root(spark: SparkSession, output: str | None) -> str:

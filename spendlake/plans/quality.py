@@ -13,8 +13,8 @@ from spendlake.session import run_together
 
 def check_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit the rows staged for the warehouse, before a load hides repeated and null keys."""
-    inputs = Inputs(spark, tables_dir)
-    return audits.key_violations(audits.staged_candidates(inputs.silver, inputs.classifier))
+    candidates = audits.staged_candidates(Inputs(spark, tables_dir).labelled_silver)
+    return audits.key_violations(candidates)
 
 
 def check_foreign_keys(
@@ -25,9 +25,8 @@ def check_foreign_keys(
     The children hold all rows, and the parents only those of the ledgered files.
     """
     inputs, root = Inputs(spark, tables_dir), output_root(spark, output)
-    classifier, loadable = inputs.classifier, loadable_rows(inputs.stored_silver)
-    old = derive_star(inputs.ledgered(loadable), lambda: classifier)
-    new = derive_star(loadable, lambda: classifier)
+    loadable = loadable_rows(inputs.labelled_silver)
+    old, new = derive_star(inputs.ledgered(loadable)), derive_star(loadable)
     parents = {key.parent for key in FOREIGN_KEYS.values()}
     children = {key.child for key in FOREIGN_KEYS.values()}
     exports = {

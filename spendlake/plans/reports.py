@@ -12,12 +12,12 @@ from spendlake.plans.inputs import Inputs, store
 
 def spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report transactions, users and spend for each category and currency."""
-    return spend.spend_by_category(Inputs(spark, tables_dir).star)
+    return spend.spend_by_category(Inputs(spark, tables_dir).category_star)
 
 
 def allocated_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split facts among their categories, so that monthly totals add up to the cent."""
-    return spend.allocated_category_spend(Inputs(spark, tables_dir).star)
+    return spend.allocated_category_spend(Inputs(spark, tables_dir).category_star)
 
 
 def calendar_spend_rollup(
@@ -40,17 +40,17 @@ def weekday_hour_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_merchants_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the ten merchants with the highest spend in each category and currency."""
-    return spend.top_merchants_per_category(Inputs(spark, tables_dir).star)
+    return spend.top_merchants_per_category(Inputs(spark, tables_dir).category_star)
 
 
 def rolling_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow each category's daily spend with its trailing 7-day and 30-day totals."""
-    return spend.rolling_category_spend(Inputs(spark, tables_dir).star)
+    return spend.rolling_category_spend(Inputs(spark, tables_dir).category_star)
 
 
 def category_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find which categories the same users buy from in the same month."""
-    return spend.category_affinity(Inputs(spark, tables_dir).star)
+    return spend.category_affinity(Inputs(spark, tables_dir).category_star)
 
 
 def user_monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:

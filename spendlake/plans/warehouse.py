@@ -196,9 +196,9 @@ def layer_report(spark: SparkSession, tables_dir: str, output: str | None = None
 def layer_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the first five rows by key of bronze, silver and each gold table."""
     inputs = Inputs(spark, tables_dir)
-    silver = inputs.silver.drop("source_file", "received_at")
-    tables = overview.lake_tables(lambda: inputs.bronze, lambda: silver, inputs.star)
-    return overview.previews(tables)
+    silver = inputs.labelled_silver.drop("source_file", "labels")
+    gold = star.derive_star(loadable_rows(inputs.labelled_silver))
+    return overview.previews(overview.lake_tables(lambda: inputs.bronze, lambda: silver, gold))
 
 
 def csv_to_gold(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Small-file operations on any storage URI that the Spark session can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import Self
 from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
@@ -57,20 +58,7 @@ class Folder:
     def for_tasks(self) -> "TaskFolder":
         """The same folder, which must exist, in a form that Python code on executors can open."""
         uri = self._filesystem.resolvePath(self._path("")).toString()
-        scheme = urlsplit(uri).scheme
-        if scheme == "file":
-            return TaskFolder(arrow_fs.LocalFileSystem(), uri.removeprefix("file:"))
-        if scheme in ("s3", "s3a"):
-            option = self._configuration.get
-            store = arrow_fs.S3FileSystem(
-                access_key=option("fs.s3a.access.key"),
-                secret_key=option("fs.s3a.secret.key"),
-                session_token=option("fs.s3a.session.token"),
-                region=option("fs.s3a.endpoint.region"),
-                endpoint_override=option("fs.s3a.endpoint"),
-            )
-            return TaskFolder(store, uri.removeprefix(f"{scheme}://"))
-        return TaskFolder(*arrow_fs.FileSystem.from_uri(quote(uri, safe=":/@")))
+        return TaskFolder.at(uri, self._configuration.get)
 
 
 @dataclass(frozen=True)
@@ -80,6 +68,23 @@ class TaskFolder:
     filesystem: arrow_fs.FileSystem
     path: str
 
+    @classmethod
+    def at(cls, uri: str, hadoop_option: Callable[[str], str | None]) -> Self:
+        """The folder at a full URI, with the S3 endpoint and credentials that Hadoop uses."""
+        scheme = urlsplit(uri).scheme
+        if scheme == "file":
+            return cls(arrow_fs.LocalFileSystem(), uri.removeprefix("file:"))
+        if scheme in ("s3", "s3a"):
+            store = arrow_fs.S3FileSystem(
+                access_key=hadoop_option("fs.s3a.access.key"),
+                secret_key=hadoop_option("fs.s3a.secret.key"),
+                session_token=hadoop_option("fs.s3a.session.token"),
+                region=hadoop_option("fs.s3a.endpoint.region"),
+                endpoint_override=hadoop_option("fs.s3a.endpoint"),
+            )
+            return cls(store, uri.removeprefix(f"{scheme}://"))
+        return cls(*arrow_fs.FileSystem.from_uri(quote(uri, safe=":/@")))
+
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for random access."""
         return self.filesystem.open_input_file(f"{self.path}/{name}")

@@ -76,6 +76,7 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def publish(self, messages: DataFrame, batch: str) -> int:
         """Send each message's key and value. Messages with one key keep their order."""
@@ -89,14 +90,14 @@ class KafkaTopic:
             .observe(sent, F.expr("count(*) AS messages"))
         )
         producer = {"topic": self.name, "kafka.acks": "all", "kafka.compression.type": "snappy"}
-        records.write.format("kafka").options(**self._settings(producer)).save()
+        records.write.save(format=self.connector, mode="append", **self._settings(producer))
         return sent.get["messages"]
 
     def stream(self) -> DataFrame:
         """The topic's records as a stream of messages."""
         consumer = {"subscribe": self.name, "startingOffsets": "earliest"}
-        records = self.spark.readStream.format("kafka").options(**self._settings(consumer)).load()
-        return from_kafka_records(records)
+        reader = self.spark.readStream.format(self.connector)
+        return from_kafka_records(reader.options(**self._settings(consumer)).load())
 
     def _settings(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}

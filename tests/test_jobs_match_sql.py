@@ -3,9 +3,11 @@
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendlake.plans.catalog import JOBS
+from spendlake.sources.tables import INPUT_TABLES
 from tests.awkward_tables import write_awkward_tables
 from tests.support import bag, physical_plan, run_sql
 
@@ -31,3 +33,28 @@ def test_job_matches_its_sql(spark, tables_dir, name):
     assert bag(result) == bag(expected.fetchall())
     assert "CartesianProduct" not in physical_plan(result)
     assert "NestedLoopJoin" not in physical_plan(result)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_column_profile",
+        "category_affinity",
+        "check_keys",
+        "evaluate_classifiers",
+        "file_counts",
+        "layer_report",
+        "similarity_threshold_sweep",
+        "stream_to_gold",
+        "union_drifting_files",
+        "weekday_hour_activity",
+    ],
+)
+def test_job_matches_its_sql_before_any_data_has_come(spark, data_dir, tmp_path, name):
+    for table in INPUT_TABLES:
+        sample = pq.read_table(data_dir / "sf0.001" / f"{table}.parquet")
+        rows = sample if table == "taxonomy" else sample.slice(0, 0)
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+
+    expected = run_sql(tmp_path, _statement(name)).fetchall()
+    assert bag(JOBS[name](spark, str(tmp_path))) == bag(expected)

@@ -10,7 +10,7 @@ from spendlake import cli
 from spendlake.layers.bronze import BronzeTotals
 from spendlake.layers.lake import Lake
 from spendlake.plans.catalog import JOBS
-from spendlake.schemas import FACT
+from spendlake.schemas import FACT, GOLD_TABLES
 from spendlake.sources.csv_files import upload_records
 from tests.support import VALID, column, failing_write, files_under, message_table, upload_table
 
@@ -128,6 +128,21 @@ def test_the_command_line_loads_queries_and_maintains_a_lake(command, tmp_path):
     assert "drinks" in command("report", "spend_by_category", "--lake", lake)
 
 
+def test_the_command_line_takes_over_the_files_of_another_tool(spark, command, tmp_path):
+    (tmp_path / "raw").mkdir()
+    pq.write_table(pa.Table.from_pylist([VALID]), tmp_path / "raw/old.parquet")
+    (tmp_path / "raw/bad.parquet").write_bytes(b"made-up damage")
+
+    assert "unreadable" in command("adopt", "--lake", tmp_path, "--bronze", tmp_path / "raw")
+    command("run", "--lake", tmp_path, "--stages", "gold")
+
+    star = Lake(spark, str(tmp_path)).warehouse.star()
+    for name in GOLD_TABLES:
+        star[name].where(f"'{name}' != 'dim_user'").write.parquet(f"{tmp_path}/old/{name}.parquet")
+    command("report", "orphan_keys", "--gold", tmp_path / "old", "--result", tmp_path / "orphans")
+    assert spark.read.parquet(f"{tmp_path}/orphans").collect() == [("fact_user", "U1", 1)]
+
+
 def test_the_command_line_lists_and_runs_jobs(command, data_dir, tmp_path):
     assert len(command("jobs").splitlines()) == len(JOBS)
     command("job", "file_counts", "--tables", data_dir / "sf0.001", "--result", tmp_path / "counts")

@@ -1,19 +1,18 @@
-"""Stored tables, scratch folders, topics and object store settings."""
+"""Stored tables, scratch folders and object store settings."""
 
-from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import S3FileSystem
 
-from spendlake.schemas import MESSAGE, MissingColumnsError
-from spendlake.session import object_store_settings
+from spendlake.schemas import MissingColumnsError
+from spendlake.session import default_settings, object_store_settings
 from spendlake.sources import scratch
-from spendlake.sources.filesystem import Folder
+from spendlake.sources.filesystem import Folder, TaskFolder
 from spendlake.sources.merging import UpsertTable, compact_tables, insert_absent
 from spendlake.sources.table_set import LOAD_NO, TableSet
 from spendlake.sources.tables import read_parquet, small_table
-from spendlake.sources.topics import FolderTopic, from_kafka_records
-from tests.support import column, message_table
+from tests.support import column
 
 PAIRS = {"key": "string", "value": "int"}
 
@@ -127,26 +126,6 @@ def test_a_cluster_has_to_name_its_shared_folder():
         scratch.shared_folder(cluster({}))
 
 
-def test_a_folder_topic_takes_each_batch_once(spark, tmp_path):
-    topic = FolderTopic(spark, str(tmp_path))
-    messages = message_table(spark, ["{}", "{}"])
-    assert [topic.publish(messages, "first"), topic.publish(messages, "first")] == [2, 0]
-    assert topic.read().count() == 2
-
-
-def test_kafka_offsets_become_unique_and_keep_their_order(spark):
-    records = spark.sql("""
-        SELECT X'01' AS key, X'02' AS value, partition, bigint(offset) AS offset,
-               TIMESTAMP '2024-03-10 02:30:00.000001Z' AS timestamp
-        FROM VALUES (0, 5), (1, 5), (0, 6) AS records (partition, offset)""")
-    messages = from_kafka_records(records)
-    first, other, second = messages.collect()
-
-    assert messages.dtypes == list(MESSAGE.items())
-    assert first.msg_offset < other.msg_offset < second.msg_offset
-    assert first.sent_at == datetime(2024, 3, 10, 2, 30, 0, 1)
-
-
 def test_a_custom_endpoint_is_addressed_by_path():
     # The credentials are made up for the test.
     assert object_store_settings("http://store.example:9000", "name", "not-a-secret") == {
@@ -156,3 +135,24 @@ def test_a_custom_endpoint_is_addressed_by_path():
         "spark.hadoop.fs.s3a.secret.key": "not-a-secret",
     }
     assert object_store_settings() == {}
+
+
+def test_tasks_reach_the_store_that_hadoop_is_set_up_for():
+    # The credentials are made up for the test.
+    store = {"access_key": "name", "secret_key": "not-a-secret", "region": "north"}
+    settings = object_store_settings("http://store.example:9000", **store)
+
+    folder = TaskFolder.at("s3a://bucket/lake", lambda name: settings.get(f"spark.hadoop.{name}"))
+
+    assert folder.path == "bucket/lake"
+    assert folder.filesystem == S3FileSystem(endpoint_override="http://store.example:9000", **store)
+
+
+def test_default_settings_yield_to_the_session_and_do_not_linger(spark):
+    def current():
+        return [spark.conf.get(name, None) for name in settings]
+
+    settings = {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "99"}
+    with default_settings(spark, settings):
+        assert current() == ["4", "99"]
+    assert current() == ["4", None]

@@ -57,6 +57,10 @@ def warehouse(spark, tmp_path, first_file):
     return loaded
 
 
+def _loaded_at_once(silver):
+    return derive_star(loadable_rows(silver), KeywordClassifier().label)
+
+
 def test_an_interrupted_second_load_ends_like_a_single_one(warehouse, silver, tmp_path):
     with failing_write(BRIDGE):
         warehouse.load_new_files(silver)
@@ -66,7 +70,7 @@ def test_an_interrupted_second_load_ends_like_a_single_one(warehouse, silver, tm
     report = warehouse.load_new_files(silver)
     gold = warehouse.export(f"{tmp_path}/gold")
 
-    assert star_content(gold) == star_content(derive_star(loadable_rows(silver), KeywordClassifier))
+    assert star_content(gold) == star_content(_loaded_at_once(silver))
     assert column(gold[FACT], "transaction_amount", "transaction_id") == [10, 5, 10]
     assert column(gold["dim_user"], "address") == ["1 Test Road"]
     assert audits.orphan_keys(gold).isEmpty()
@@ -126,7 +130,7 @@ def test_daily_spend_follows_loads_compaction_and_a_refresh(spark, warehouse, si
 
 
 def test_the_report_names_bad_tables_and_counts_the_rest(spark, silver, tmp_path):
-    star = derive_star(loadable_rows(silver), KeywordClassifier)
+    star = _loaded_at_once(silver)
     export_star(star, str(tmp_path), ["dim_user", FACT])
     for path in files_under(Path(tmp_path, "dim_user")):
         path.write_bytes(b"made-up damage")
