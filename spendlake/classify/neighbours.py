@@ -77,18 +77,21 @@ def nearest_reviewed_text(
     spark = texts.sparkSession
     ship_package(spark)
     vectors = texts.where(has_direction("embedding", dimensions)).select("text_id", "embedding")
-    known = materialize(vectors.join(review_categories(reviews), "text_id", "left"), "vectors")
-    reviewed = first_per_key(known.where("categories IS NOT NULL"), ["embedding"], ["text_id"])
-    unreviewed = known.where("categories IS NULL").drop("categories")
-
-    total, reviewed_count = known.selectExpr("count(*)", "count(categories)").first()
-    if reviewed_count in (0, total):
+    truth = review_categories(reviews)
+    unreviewed = vectors.join(truth, "text_id", "left_anti")
+    # One text stands for all copies of a vector. The hash only makes grouping them cheaper.
+    hashed = vectors.join(truth, "text_id").withColumn("hash", F.xxhash64("embedding"))
+    distinct = first_per_key(hashed, ["hash", "embedding"], ["text_id"]).drop("hash")
+    reviewed = materialize(distinct, "reviewed")
+
+    cell_count = min(MAX_CELLS, math.isqrt(reviewed.count()))
+    _, trial = _sample(unreviewed, _TRIAL_TEXTS, dimensions)
+    if not cell_count or not len(trial):
         return empty_table(spark, _NEIGHBOURS)
-    cell_count = min(MAX_CELLS, math.isqrt(reviewed_count))
     cells = spark.sparkContext.broadcast(_Cells(*_sample(reviewed, cell_count, dimensions)))
 
     members = materialize(reviewed.withColumn("cells", _nearest_cells(cells, 1)), "members")
-    probes = _probes_needed(members, _sample(unreviewed, _TRIAL_TEXTS, dimensions)[1], cells, goal)
+    probes = _probes_needed(members, trial, cells, goal)
     log.info("Searching %d of %d cells for each text", probes, len(cells.value.units))
     seekers = materialize(unreviewed.withColumn("cells", _nearest_cells(cells, probes)), "seekers")
 
