@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _SAMPLED_SHARE = 0.002
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 32
+_MIN_ROWS_PER_SALT = 50
 _MAX_SALTS = 4096
 
 
@@ -69,12 +70,13 @@ def salted_lookup(
     the work is done, never the result.
     """
     key_hash = F.xxhash64(*key)
-    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
+    counts = rows.sample(fraction=_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
     frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
     hot = dict(frequent.take(_MAX_HOT_KEYS))
     if not hot:
         return lookup(rows, table, key, how)
-    salts = F.when(key_hash.isin(*hot), min(max(hot.values()), _MAX_SALTS)).otherwise(1)
+    needed = round(max(hot.values()) / _SAMPLED_SHARE / _MIN_ROWS_PER_SALT)
+    salts = F.when(key_hash.isin(*hot), min(needed, _MAX_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

@@ -34,7 +34,7 @@ def test_full_sketches_stay_close_and_ignore_repeats(spark):
 
     once = estimates(rows)
     assert once == pytest.approx([60_000, 60_000, 100_000], rel=0.05)
-    assert estimates(rows.union(rows.sample(0.5, seed=1)).repartition(3)) == once
+    assert estimates(rows.union(rows.sample(fraction=0.5, seed=1)).repartition(3)) == once
 
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
