@@ -10,7 +10,7 @@ from spendlake.functions.keys import surrogate_key
 from spendlake.functions.parsing import to_money
 from spendlake.operators import star
 from spendlake.operators.cleaning import IS_REJECTED, quarantine_reason, with_parsed_values
-from spendlake.operators.keyed import lookup, union_all
+from spendlake.operators.keyed import salted_lookup, union_all
 from spendlake.operators.star import Classifier, Star
 from spendlake.schemas import (
     BRIDGE,
@@ -127,7 +127,7 @@ def resent_transactions(loadable: DataFrame) -> DataFrame:
     """Each transaction id that came more than once, and how the later rows differ."""
     repeated = loadable.groupBy("transaction_id").count().where("count > 1").drop("count")
     variants = (
-        lookup(loadable, repeated, ["transaction_id"], "left_semi")
+        salted_lookup(loadable, repeated, ["transaction_id"], "arrival_seq", "left_semi")
         .groupBy(*TRANSACTION_FIELDS)
         .agg(
             F.expr("count(*) AS copies"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.operators.keyed import lookup
+from spendlake.operators.keyed import lookup, salted_lookup
 from spendlake.operators.ordered import BLOCK, BlockWindow, RunningSum
 from spendlake.sources.tables import small_table
 
@@ -59,7 +59,8 @@ def file_counts(objects: DataFrame, ledger: DataFrame, bucket: str) -> DataFrame
 def rows_of_files(rows: DataFrame, ledger: DataFrame, *, ledgered: bool) -> DataFrame:
     """The rows whose ``source_file`` is in the ledger, or those whose file is not."""
     files = ledger.selectExpr("file_path AS source_file")
-    return rows.join(files, "source_file", "left_semi" if ledgered else "left_anti")
+    how = "left_semi" if ledgered else "left_anti"
+    return salted_lookup(rows, files, ["source_file"], "arrival_seq", how)
 
 
 def ingest_totals(bronze: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from spendlake.layers.daily_spend import DailySpend
 from spendlake.layers.lake import Lake
 from spendlake.layers.warehouse import Warehouse
 from spendlake.operators import overview, star
-from spendlake.operators.cleaning import loadable_rows
+from spendlake.operators.cleaning import clean_transactions, loadable_rows
 from spendlake.operators.files import rows_of_files
 from spendlake.operators.keyed import union_all
 from spendlake.plans.inputs import Inputs, output_root, store
@@ -174,7 +174,8 @@ def merge_daily_spend(spark: SparkSession, tables_dir: str, output: str | None =
     daily = DailySpend(spark, f"{root}/daily_spend")
     ledger = inputs.table("file_ledger")
     for ledgered in (True, False):
-        rows = loadable_rows(rows_of_files(inputs.silver, ledger, ledgered=ledgered))
+        bronze = rows_of_files(inputs.bronze, ledger, ledgered=ledgered)
+        rows = loadable_rows(clean_transactions(bronze))
         load = facts.begin()
         insert_absent(load, FACT, star.transaction_fact(rows), GOLD_TABLES[FACT].key)
         daily.merge(load.commit())

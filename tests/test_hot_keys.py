@@ -99,6 +99,13 @@ def test_a_salted_lookup_spreads_the_hot_key_and_loses_no_row(spark, configure,
     assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 30_000 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_salting_changes_no_kind_of_join(spark, how):
+    rows = spark.range(45_000).selectExpr("id", "IF(id % 3 = 2, id, id % 3) AS key")
+    table = spark.range(1, 45_000, 2).toDF("key")
+    assert bag(salted_lookup(rows, table, ["key"], "id", how)) == bag(rows.join(table, "key", how))
+
+
 def test_components_of_chains_and_hubs_across_many_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     nodes = random.Random(7).sample(range(10_000), 330)
