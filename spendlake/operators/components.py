@@ -1,19 +1,14 @@
-"""Connected components of a graph of any size and diameter.
+"""Connected components of a graph of any size and diameter, in DataFrame operations alone.
 
 This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014), whose number grows with the logarithm of a component's size. Before
-each pair of steps, tasks merge what they can see in a bounded batch of edges, which settles most
-small components at once.
+MapReduce and Beyond" (2014), whose number grows with the logarithm of a component's size. No step
+gathers a node's neighbours, so a hub may have any number of them.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.operators.keyed import lookup
-from spendlake.shipping import ship_package
 from spendlake.sources.scratch import materialize
 
 
@@ -22,11 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one type, without nulls. Their direction doesn't matter.
     """
-    ship_package(links.sparkSession)
     edges = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
-        distinct = edges.where("node != parent").distinct().sortWithinPartitions("parent")
-        edges = materialize(distinct.mapInArrow(_merge_batches, distinct.schema), "edges")
+        edges = materialize(edges.where("node != parent").distinct(), "edges")
         if _is_star_forest(edges):
             break
         edges = _small_star(_large_star(edges))
@@ -34,25 +27,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 
 
-def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch's edges by edges to the lowest node that the batch connects them to."""
-    for batch in batches:
-        parents = {}
-        for ends in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
-            low, high = sorted(_root(parents, end) for end in ends)
-            if low != high:
-                parents[high] = low
-        stars = {"node": list(parents), "parent": [_root(parents, node) for node in parents]}
-        yield pa.record_batch(stars, schema=batch.schema)
-
-
-def _root(parents: dict, node):
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
-
-
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether each node that has a parent has only that one edge."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (id, has_parent)")
