@@ -1,5 +1,6 @@
 """Working folders and intermediate tables, under the cluster's ``spark.checkpoint.dir``."""
 
+import gc
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,12 +33,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def _release(spark: SparkSession, folder: str) -> None:
+def release(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`scratch_folder` gave to this process. Others are refused."""
     _made_in_this_run.remove(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs now, before the next large one starts.
+
+    Spark frees them once their plans are garbage collected, which may otherwise take half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the ``with`` block ends, the scratch folders that this process made in it.
@@ -49,7 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         for folder in _made_in_this_run - earlier:
-            _release(spark, folder)
+            release(spark, folder)
 
 
 def write_parquet(rows: DataFrame, folder: str, **options: object) -> int:
@@ -76,7 +87,7 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[tuple[DataFrame, int]]:
         count = write_parquet(rows, folder)
         yield spark.read.schema(rows.schema).parquet(folder), count
     finally:
-        _release(spark, folder)
+        release(spark, folder)
 
 
 @contextmanager
