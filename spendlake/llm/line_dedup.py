@@ -40,12 +40,13 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     kept_places = F.array_except(_below(F.size("lines")), "covered")
     kept = F.array_join(F.transform(kept_places, lambda place: F.col("lines")[place]), "\n")
-    return rows.select(
-        "others.*",
+    results = rows.select(
+        "others",
         F.when(F.size("covered") > 0, kept).otherwise(F.col("text")).alias("text"),
         F.size("filled").cast("long").alias("n_lines"),
         F.size("covered").cast("long").alias("n_removed_lines"),
     )
+    return results.select("others.*", *_RESULTS)
 
 
 def _with_lines(docs: DataFrame) -> DataFrame:

@@ -7,24 +7,49 @@ themselves return the cleaned texts, token ids and files.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.llm import recipe
 from spendlake.llm.corpus import read_corpus_table
+from spendlake.llm.inner_product_search import top_inner_products
+from spendlake.llm.jaccard_join import JaccardJoin
 from spendlake.llm.language_id import LanguageModel
 from spendlake.llm.line_dedup import remove_repeated_lines
 from spendlake.llm.packing import pack_documents
 from spendlake.llm.quality_rules import clean_lines
+from spendlake.llm.substring_dedup import remove_repeated_substrings
 from spendlake.llm.token_store import TokenStore
-from spendlake.llm.tokens import PACKED_ID, DocumentEncoder, tokenizer_file
+from spendlake.llm.tokens import PACKED_ID
+from spendlake.llm.url_filter import judge_pages, rule_table
 from spendlake.sources.scratch import scratch_folder
 
-VOCABULARY = "byte_bpe_50k.json"
-PACKING_END_ID = 1
-STORE_END_ID = 2
-
 
 def _documents(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
     return read_corpus_table(spark, tables_dir, "documents", "doc_id", "text", *more)
 
 
+def exact_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each id divisible by 50, the five other vectors with the highest inner product.
+
+    Components are scaled by 256 and rounded down first, so the scores are exact integers.
+    """
+
+    def quantized(x: Column) -> Column:
+        return F.when(F.abs(x) < float("inf"), F.floor(256 * x))
+
+    vectors = read_corpus_table(spark, tables_dir, "embeddings")
+    vectors = vectors.withColumn("embedding", F.transform("embedding", quantized))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def domain_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's posteriors, and the ``rate`` and ``copies`` that give the target mix."""
+    rates = recipe.domain_rates(spark, _documents(spark, tables_dir), tables_dir)
+    posteriors = (
+        F.round(F.col("posteriors")[domain], 6).alias(f"p_{domain}")
+        for domain in recipe.DOMAIN_WEIGHTS
+    )
+    return rates.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
+
+
 def token_store(
     spark: SparkSession,
     tables_dir: str,
@@ -36,12 +61,22 @@ def token_store(
     Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, from the files alone.
     """
     docs, root = _documents(spark, tables_dir), output or scratch_folder(spark, "tokens")
-    vocabulary = tokenizer_file(VOCABULARY, tokenizer_dir)
-    TokenStore.write(docs, DocumentEncoder.from_file(spark, vocabulary, STORE_END_ID), root)
+    TokenStore.write(docs, recipe.encoder(spark, recipe.STORE_END_ID, tokenizer_dir), root)
     stored = TokenStore.open(spark, root).fetch(docs)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses to 100-byte strings that occur earlier, and a hash of the rest."""
+    return remove_repeated_substrings(_documents(spark, tables_dir), length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without its runs of three lines that have occurred before."""
     return remove_repeated_lines(_documents(spark, tables_dir))
@@ -69,8 +104,7 @@ def harmonic_packing(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
-    vocabulary = tokenizer_file(VOCABULARY, tokenizer_dir)
-    encoder = DocumentEncoder.from_file(spark, vocabulary, PACKING_END_ID)
+    encoder = recipe.encoder(spark, recipe.PACKING_END_ID, tokenizer_dir)
 
     def described(piece: Column) -> Column:
         width = PACKED_ID.itemsize
@@ -90,3 +124,14 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model = LanguageModel.fit(docs.where("NOT held_out"))
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by four-word shingles at a Jaccard of 0.85."""
+    return JaccardJoin(_documents(spark, tables_dir), shingle_words=4, threshold=0.85).components()
+
+
+def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own URL or by an alias."""
+    pages = read_corpus_table(spark, tables_dir, "pages")
+    return judge_pages(pages, rule_table(spark, recipe.URL_RULES))
