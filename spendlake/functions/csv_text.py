@@ -12,6 +12,8 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+{_BARE_TEXT}'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
+# A byte order mark is no part of the header. Spark's line reader drops it too.
+_HEADER = rf"\A\uFEFF?+{_RECORD}"
 
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _UP_TO_OPEN_FIELD = rf'(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z'
@@ -19,12 +21,12 @@ _UP_TO_OPEN_FIELD = rf'(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 def header_line(csv_text: Column | str) -> Column:
     """The first record of a file, unparsed. It is empty for an empty file."""
-    return F.regexp_extract(csv_text, rf"\A{_RECORD}", 1)
+    return F.regexp_extract(csv_text, _HEADER, 1)
 
 
 def record_lines(csv_text: Column | str) -> Column:
     """The records after the header, unparsed and in order. Empty lines are left out."""
-    body = F.regexp_replace(csv_text, rf"\A{_RECORD}", "")
+    body = F.regexp_replace(csv_text, _HEADER, "")
     return F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
 
 

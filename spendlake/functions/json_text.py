@@ -19,28 +19,10 @@ _STANDARD_JSON = {
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# A member value that the parser would print differently. Most messages have none.
-_RESPELLED_NUMBER = r":\s*+(?:-0|-?\d++[.eE])[\d.eE+-]*+\s*+[,}]"
-_NESTING_SKIPPED = 8
-
-
-def _nested_value(depth: int) -> str:
-    """A pattern for an array or object with up to ``depth`` levels."""
-    inner = f"|{_nested_value(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
-
-
-# Everything up to the object's next own number, past strings and nested values; then the number.
-_TOP_LEVEL_NUMBER = (
-    rf'((?:\A\s*+\{{|\G(?!\A))(?:[^"\[\]{{}}\d-]++|{_STRING}|{_nested_value(_NESTING_SKIPPED)})*+)'
-    rf"({_NUMBER})(?=\s*+[,}}])"
-)
-
-
-def _quote_numbers(text: Column) -> Column:
-    """Turn an object's own numbers into strings, so that ``12.50`` keeps its spelling."""
-    quoted = F.regexp_replace(text, _TOP_LEVEL_NUMBER, '$1"$2"')
-    return F.when(text.rlike(_RESPELLED_NUMBER), quoted).otherwise(text)
+# A number that the parser would print differently. Most messages have none.
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])[\d.eE+-]*+\s*+[,}\]]"
+# Everything up to the next number that is a value, past any strings; then the number.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 
 def _parse_sealed(text: Column, members: Sequence[str] = ()) -> Column:
@@ -82,9 +64,25 @@ def decode_object(text: Column, names: Sequence[str]) -> Column:
     """The named members of a JSON object as a struct of strings; null for any other text.
 
     Names match exactly and the last of a repeated name wins. A value that is no string gives
-    its JSON text.
+    its JSON text, in which every number keeps its spelling however deep it lies.
     """
-    return _parse_sealed(_quote_numbers(text), names)[1]
+    with_spelling = with_value(F.md5(text), lambda mark: _decode_with_spelling(text, names, mark))
+    return F.when(text.rlike(_RESPELLED_NUMBER), with_spelling).otherwise(
+        _parse_sealed(text, names)[1]
+    )
+
+
+def _decode_with_spelling(text: Column, names: Sequence[str], mark: Column) -> Column:
+    """Carry numbers through the parser as strings, between marks that the text cannot hold."""
+    as_string = F.concat(F.lit('$1"<'), mark, F.lit("$2>"), mark, F.lit('"'))
+    marks = F.concat(F.lit('"?<'), mark, F.lit("|>"), mark, F.lit('"?'))
+
+    def unmarked(record: Column) -> Column:
+        fields = (F.regexp_replace(record[name], marks, "").alias(name) for name in names)
+        return F.when(record.isNotNull(), F.struct(*fields))
+
+    marked = F.regexp_replace(text, F.lit(_NEXT_NUMBER), as_string)
+    return with_value(_parse_sealed(marked, names)[1], unmarked)
 
 
 def encode_object(members: Column | str) -> Column:

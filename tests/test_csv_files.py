@@ -106,3 +106,11 @@ def test_files_with_their_own_columns_read_back_as_one_table(spark, tmp_path, te
         values = [record.get(name) for record in expected.values()]
         assert filled == sum(map(bool, values))
         assert (empty, null) == (values.count(""), values.count(None))
+
+
+@pytest.mark.parametrize("header", ["user_id,amount", '"user_id",amount'])
+def test_a_byte_order_mark_is_dropped_whatever_the_file_size(spark, tmp_path, header):
+    (tmp_path / "export.csv").write_text(f"\ufeff{header}\nu1,5\n")
+    for large_file_bytes in (1, 1000):
+        records = csv_files.read_csv_folder(spark, str(tmp_path), large_file_bytes)
+        assert records.first().fields == {"user_id": "u1", "amount": "5"}

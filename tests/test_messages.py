@@ -17,6 +17,8 @@ PAYLOADS = [
     ' {"amount":7,"amount":1e400,"Email":"x","email":null,"na\\u006de":"\\u0416\\n"}\r\n',
     '{"terminal": {"amount": 1.50, "flags": [true, {"a": "}"}]}, "amount": 0.10, "city": false}',
     '{"merchant": [1, 2], "description": {"a": 1, "a": 2}, "user_id": 123456789012345678901}',
+    '{"amount": [1.50, 1e2, 0.12345678901234567890123], "city": {"v": 1e400, "w": "1.0,"}}',
+    '{"name": ' + "[" * 50 + "2.50" + "]" * 50 + ', "amount": 12.50, "transaction_id": 1e2}',
     '{"amount": 1}, {"user_id": 0}]}',
     '{"amount": 1}], "items": [{"amount": 2}',
     '[{"amount": 1}]',
@@ -80,6 +82,7 @@ def test_each_message_lands_or_gets_its_reason(spark, payloads):
                 assert row[name] == value, row.msg_value
             else:
                 assert json.loads(row[name]) == json.loads(row.msg_value)[name]
+                assert json.loads(row[name], parse_int=Number, parse_float=Number) == value
 
 
 def test_schema_profile_counts_the_last_member_of_each_name(spark, payloads):
