@@ -6,7 +6,6 @@ never serialized.
 """
 
 import hashlib
-import textwrap
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import batched
@@ -50,26 +49,35 @@ class HashingEncoder:
 class SentenceTransformerEncoder:
     """A pretrained model by name, through the optional ``sentence-transformers`` package.
 
-    Such a model ignores what is beyond its input length, so a long text is encoded piece by
-    piece and gets the mean of their vectors, weighted by length.
+    A text that fits the model's input is encoded whole. The model would ignore the end of a
+    longer one, so that is encoded in pieces, whose vectors are averaged by their tokens.
     """
 
     def __init__(self, name: str = DEFAULT_MODEL):
         from sentence_transformers import SentenceTransformer
 
         self._model = SentenceTransformer(name)
+        self._tokenizer = self._model.tokenizer
+        self._room = self._model.max_seq_length - self._tokenizer.num_special_tokens_to_add()
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        # A token has at least one character, and the model adds two tokens of its own.
-        width = self._model.max_seq_length - 2
-        wrapped = [textwrap.wrap(text, width) or [""] for text in texts]
-        vectors = iter(self._model.encode([piece for pieces in wrapped for piece in pieces]))
+        split = [self._fitting_pieces(text) for text in texts]
+        vectors = iter(self._model.encode([piece for pieces in split for piece, _ in pieces]))
         means = []
-        for pieces in wrapped:
-            weights = [max(len(piece), 1) for piece in pieces]
+        for pieces in split:
+            weights = [max(tokens, 1) for _, tokens in pieces]
             means.append(np.average([next(vectors) for _ in pieces], axis=0, weights=weights))
         return np.array(means)
 
+    def _fitting_pieces(self, text: str) -> list[tuple[str, int]]:
+        """The text, halved at a space where it has one until all pieces fit, with their tokens."""
+        tokens = len(self._tokenizer.tokenize(text))
+        if tokens <= self._room or len(text) < 2:
+            return [(text, tokens)]
+        middle = len(text) // 2
+        cut = max(text.find(" ", middle, middle + middle // 2), middle)
+        return self._fitting_pieces(text[:cut]) + self._fitting_pieces(text[cut:])
+
 
 class OnnxSentenceEncoder:
     """A pretrained model exported to ONNX: the mean of a transformer's token vectors.

@@ -101,8 +101,10 @@ def choose_classifier(
     load_encoder: EncoderLoader = HashingEncoder,
     rule: LabelRule = LabelRule(),
     batch_size: int = BATCH_SIZE,
+    *,
+    strict: bool = False,
 ) -> EncoderClassifier | KeywordClassifier:
-    """Classify with the encoder if it loads, and otherwise with keywords.
+    """Classify with the encoder if it loads. Otherwise use keywords, or fail if ``strict``.
 
     The choice is made once, before any row is labelled, so one run never mixes the two. It is
     logged, and every labelled row names its ``method``.
@@ -110,6 +112,8 @@ def choose_classifier(
     try:
         prototypes = encode_prototypes(spark, taxonomy, load_encoder, batch_size)
     except EncoderUnavailableError as error:
+        if strict:
+            raise
         log.warning("Labelling by keywords, because the encoder cannot be loaded: %s", error)
         return KeywordClassifier(taxonomy)
     log.info("Labelling by embeddings of %d dimensions", prototypes.dimensions)

@@ -12,7 +12,7 @@ from spendlake.sources.tables import small_table
 
 # A taxonomy is sent to every task, so its size is checked when it is read from a table.
 MAX_CATEGORIES = 1_000
-MAX_KEYWORDS_PER_CATEGORY = 20_000
+MAX_KEYWORD_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -70,20 +70,21 @@ class Taxonomy:
         A table beyond the size limits is refused, never cut short.
         """
         require_columns(table.columns, TAXONOMY, "taxonomy")
-        keywords = F.slice(F.array_compact("keywords"), 1, MAX_KEYWORDS_PER_CATEGORY + 1)
+        keywords = F.array_compact("keywords")
         prototype = "prototype" if "prototype" in table.columns else F.lit(None)
-        ordered = table.orderBy("category_pos", "category").select("category", keywords, prototype)
-        categories = tuple(
-            Category(name, tuple(words or ()), None if vector is None else tuple(vector))
-            for name, words, vector in ordered.take(MAX_CATEGORIES + 1)
-        )
-        longest = max((len(category.keywords) for category in categories), default=0)
-        if len(categories) > MAX_CATEGORIES or longest > MAX_KEYWORDS_PER_CATEGORY:
+        size = F.octet_length(F.concat_ws(" ", keywords))
+        count, keyword_bytes = table.coalesce(1).agg(F.count("*"), F.sum(size)).first()
+        if count > MAX_CATEGORIES or (keyword_bytes or 0) > MAX_KEYWORD_BYTES:
             raise ValueError(
                 f"A taxonomy may have {MAX_CATEGORIES} categories"
-                f" of {MAX_KEYWORDS_PER_CATEGORY} keywords at most"
+                f" and {MAX_KEYWORD_BYTES} bytes of keywords at most"
             )
-        return cls(categories)
+        ordered = table.orderBy("category_pos", "category").select("category", keywords, prototype)
+        categories = (
+            Category(name, tuple(words or ()), None if vector is None else tuple(vector))
+            for name, words, vector in ordered.take(MAX_CATEGORIES)
+        )
+        return cls(tuple(categories))
 
 
 # The built-in vocabulary: 17 everyday spending categories in tie-breaking order, with keywords.

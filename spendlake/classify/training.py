@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +93,10 @@ class CategoryModel(ABC):
 
 
 class TextModel(CategoryModel):
-    """Naive Bayes on the words of ``description`` and ``merchant``. It needs no encoder."""
+    """Naive Bayes on the words of ``description`` and ``merchant``. It needs no encoder.
+
+    Words are hashed, so every one counts however many there are.
+    """
 
     def with_input(self, texts: DataFrame) -> DataFrame:
         # Upper case first, so that letters with several lower-case forms end up alike.
@@ -102,8 +105,8 @@ class TextModel(CategoryModel):
 
     def stages(self) -> list[Estimator | Transformer]:
         return [
-            CountVectorizer(inputCol="input", outputCol="features", binary=True),
-            NaiveBayes(smoothing=0.3),
+            HashingTF(inputCol="input", outputCol="features", numFeatures=2**17, binary=True),
+            NaiveBayes(smoothing=0.01),
         ]
 
 

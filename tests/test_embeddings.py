@@ -92,17 +92,21 @@ def test_keywords_take_over_when_the_encoder_does_not_load(spark, tmp_path, capl
     assert "cannot be loaded" in caplog.text
 
 
-def test_a_named_model_sees_every_piece_of_a_long_text(monkeypatch):
-    # A made-up stand-in for the optional package. It counts two letters, up to its input length.
-    model = SimpleNamespace(
-        max_seq_length=6, encode=lambda texts: [[t[:4].count("a"), t[:4].count("b")] for t in texts]
-    )
+def test_a_named_model_gets_texts_whole_unless_they_have_too_many_tokens(monkeypatch):
+    # A made-up stand-in for the optional package. It counts two words, up to its input length.
+    def encode(texts):
+        return [[text.split()[:4].count(word) for word in ("alpha", "beta")] for text in texts]
+
+    tokenizer = SimpleNamespace(tokenize=str.split, num_special_tokens_to_add=lambda: 2)
+    model = SimpleNamespace(max_seq_length=6, encode=encode, tokenizer=tokenizer)
     package = SimpleNamespace(SentenceTransformer=lambda name: model)
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
 
-    vectors = SentenceTransformerEncoder()(["ab", "", "aaaa aaaa aaaa bbbb"])
+    texts = ["alpha beta alpha alpha", "", " ".join(["alpha"] * 12 + ["beta "] * 4)]
+    whole, empty, long = SentenceTransformerEncoder()(texts).tolist()
 
-    assert vectors.tolist() == [[1, 1], [0, 0], [3, 1]]
+    assert (whole, empty) == ([3, 1], [0, 0])
+    assert long == pytest.approx([3, 1])
 
 
 def _proto(*fields):

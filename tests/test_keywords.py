@@ -83,3 +83,6 @@ def test_an_oversized_taxonomy_is_refused(spark):
     )
     with pytest.raises(ValueError, match="at most"):
         Taxonomy.from_table(table)
+    wordy = f"array(repeat('x', {taxonomies.MAX_KEYWORD_BYTES // 2})) AS keywords"
+    with pytest.raises(ValueError, match="at most"):
+        Taxonomy.from_table(table.limit(3).selectExpr("category", "category_pos", wordy))
