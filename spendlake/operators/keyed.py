@@ -1,16 +1,21 @@
 """Operators on keyed rows that hold up when one key has a large share of all rows."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 8 * 2**20
+"""A dimension whose files are no larger than this is sent to every executor."""
+
 _SAMPLED_SHARE = 0.002
 _MIN_SAMPLED_ROWS = 10
-_MAX_HOT_KEYS = 32
+_HOT_SHARE = 0.001
 _MIN_ROWS_PER_SALT = 50
-_MAX_SALTS = 4096
+_SALTS_FOR_ALL_ROWS = 16_384
 
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -59,29 +64,56 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(rekeyed.drop(*key).withColumnsRenamed(fresh_key), list(key), how)
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table, scaled by Spark to the columns that it keeps."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def dimension_lookup(
+    rows: DataFrame, dimension: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored dimension without shuffling the rows, or by :func:`lookup` if it is large."""
+    if estimated_bytes(dimension) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(dimension), list(key), how)
+    return lookup(rows, dimension, key, how)
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """A :func:`lookup` that also spreads the rows of the most frequent keys by their ``row_id``.
+    """A :func:`lookup` that also spreads the rows of hot keys by their ``row_id``.
 
     Adaptive execution measures skew in bytes and so underrates a key whose rows are all alike.
-    Here a sample names the hot keys, and only their rows of the table are repeated for each
-    salt. The sample costs a scan of ``rows``, which should be cheap to read. It decides where
-    the work is done, never the result.
+    Here a sample names every key with a thousandth of the rows or more. Each gets salts by its
+    share, and only its rows of the table are repeated. The sample costs a scan of ``rows``, and
+    is left out if Spark will broadcast the table. It decides where work is done, never the result.
     """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    is_small = estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
     key_hash = F.xxhash64(*key)
-    counts = rows.sample(fraction=_SAMPLED_SHARE, seed=0).groupBy(key_hash).count()
-    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    hot = dict(frequent.take(_MAX_HOT_KEYS))
+    hot = {} if is_small else _salts_of_hot_keys(rows.select(key_hash.alias("key_hash")))
     if not hot:
         return lookup(rows, table, key, how)
-    needed = round(max(hot.values()) / _SAMPLED_SHARE / _MIN_ROWS_PER_SALT)
-    salts = F.when(key_hash.isin(*hot), min(needed, _MAX_SALTS)).otherwise(1)
+    by_key = F.map_from_arrays(F.lit(np.array(list(hot))), F.lit(np.array(list(hot.values()))))
+    salts = F.when(key_hash.isin(*hot), by_key[key_hash]).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
+    # The rollup's row without a key is the size of the whole sample.
+    counted = hashes.sample(fraction=_SAMPLED_SHARE, seed=0).rollup("key_hash").count()
+    counts = dict(counted.orderBy(F.desc("count")).take(round(1 / _HOT_SHARE) + 1))
+    total = counts.pop(None, 0)
+    all_salts = min(total / _SAMPLED_SHARE / _MIN_ROWS_PER_SALT, _SALTS_FOR_ALL_ROWS)
+    return {
+        key_hash: math.ceil(all_salts * count / total)
+        for key_hash, count in counts.items()
+        if count >= max(_HOT_SHARE * total, _MIN_SAMPLED_ROWS)
+    }
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.dates import WEEKDAYS, date_parts, day_of_key, month_of_key
 from spendlake.functions.parsing import money_sum
 from spendlake.functions.text import labels_or_other
-from spendlake.operators.keyed import lookup, top_ranked_per_group
+from spendlake.operators.keyed import dimension_lookup, lookup, top_ranked_per_group
 from spendlake.operators.star import Star, categorized_bridge
 from spendlake.schemas import FACT, MONEY_TOTAL
 from spendlake.sources.scratch import materialize
@@ -25,7 +25,7 @@ def _with_payment(rows: DataFrame, star: Star) -> DataFrame:
     This comes after any join by transaction, so that the facts keep their partitioning for it.
     """
     payments = star["dim_payment"].withColumnRenamed("payment_currency", "currency")
-    return lookup(rows, payments, ["payment_id"])
+    return dimension_lookup(rows, payments, ["payment_id"])
 
 
 def _with_categories(facts: DataFrame, star: Star, how: str = "inner") -> DataFrame:

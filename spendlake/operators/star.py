@@ -5,7 +5,7 @@ resent transaction loses its place in the fact table but still feeds dimensions
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from spendlake.functions.dates import date_key, date_parts
 from spendlake.functions.keys import category_key, payment_key
 from spendlake.functions.parsing import to_money
-from spendlake.operators.keyed import first_per_key, lookup, salted_lookup
+from spendlake.operators.keyed import dimension_lookup, first_per_key, salted_lookup
 from spendlake.schemas import BRIDGE, FACT, GOLD_TABLES, PAYMENT_ATTRIBUTES, USER_ATTRIBUTES
+from spendlake.session import run_together
+from spendlake.sources.scratch import materialize
 
 
 class Classifier(Protocol):
@@ -39,6 +41,12 @@ class Star:
             raise KeyError(table)
         return self._open_table(table)
 
+    def with_stored(self, *dimensions: str) -> "Star":
+        """The same star with these derived tables written down once, so that their size is known."""
+        writes = {name: partial(materialize, self[name], name) for name in dimensions}
+        stored = run_together(self[FACT].sparkSession, writes)
+        return Star(lambda table: stored[table] if table in stored else self[table])
+
 
 def derive_star(
     loadable: DataFrame, label: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -144,7 +152,7 @@ def category_bridge(links: DataFrame) -> DataFrame:
 
 def categorized_bridge(star: Star) -> DataFrame:
     """The bridge with each row's ``category_type`` and ``merchant``."""
-    return lookup(star[BRIDGE], star["dim_category"], ["category_id"])
+    return dimension_lookup(star[BRIDGE], star["dim_category"], ["category_id"])
 
 
 def with_user_address(facts: DataFrame, users: DataFrame) -> DataFrame:
@@ -166,7 +174,7 @@ def flatten_star(star: Star) -> DataFrame:
     facts = with_user_address(star[FACT], star["dim_user"])
     for table, attribute in [("dim_date", "weekday"), ("dim_payment", "payment_currency")]:
         key = GOLD_TABLES[table].key
-        facts = lookup(facts, star[table].select(*key, attribute), key, "left")
+        facts = dimension_lookup(facts, star[table].select(*key, attribute), key, "left")
     return facts.join(categories, "transaction_id", "left").selectExpr(
         *GOLD_TABLES[FACT].columns,
         "weekday",

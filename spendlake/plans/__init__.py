@@ -2,7 +2,7 @@
 
 A job that stores anything also takes ``output``, the URI to store it under. Running it again
 with the same ``output`` goes on from what is there; without one, it uses a new scratch folder.
-Trained models and compacted files are never written over, so those jobs need a new ``output``.
+Trained models and compacted files are never written over: each run adds a version.
 
 Each ``*_sql`` module states in DuckDB SQL what the jobs of the module beside it return. The
 tests compare the two.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlake.layers.silver import SilverLayer
 from spendlake.operators import cleaning, files
-from spendlake.plans.inputs import Inputs, output_root, store
+from spendlake.plans.inputs import Inputs, new_version, output_root, store
 from spendlake.schemas import SILVER
 from spendlake.sources.tables import read_table
 
@@ -68,5 +68,5 @@ def compact_small_files(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the bronze files of under 10 rows into a new folder, without losing a row."""
-    folder = f"{output_root(spark, output)}/compacted"
+    folder = new_version(spark, output, "compacted")
     return files.compact_small_files(Inputs(spark, tables_dir).bronze, folder)

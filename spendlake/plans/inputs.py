@@ -11,6 +11,7 @@ from spendlake.operators.cleaning import clean_transactions, loadable_rows
 from spendlake.operators.files import rows_of_files
 from spendlake.operators.star import Star, derive_star
 from spendlake.schemas import FACT_FIELDS, SILVER
+from spendlake.sources.filesystem import Folder
 from spendlake.sources.scratch import materialize, scratch_folder
 from spendlake.sources.table_set import replace_table
 from spendlake.sources.tables import read_table, table_path
@@ -87,7 +88,14 @@ class Inputs:
         """All gold tables but ``dim_user``, on one narrow copy of the cleaned, labelled rows."""
         fields = (name for name in FACT_FIELDS if name != "description")
         labelled = self.classifier.label(self.loadable).select("arrival_seq", *fields, "labels")
-        return derive_star(materialize(labelled, "labelled"))
+        star = derive_star(materialize(labelled, "labelled"))
+        return star.with_stored("dim_payment", "dim_category")
+
+    @cached_property
+    def payment_star(self) -> Star:
+        """The gold tables that need no labels, on one copy of the cleaned rows without texts."""
+        rows = self.loadable.select(*SILVER).drop("description", "merchant", "source_file")
+        return derive_star(materialize(rows, "loadable")).with_stored("dim_payment")
 
 
 def output_root(spark: SparkSession, output: str | None) -> str:
@@ -95,6 +103,13 @@ def output_root(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else scratch_folder(spark, "job")
 
 
+def new_version(spark: SparkSession, output: str | None, name: str) -> str:
+    """The first of ``<name>/v1``, ``<name>/v2``, ... under the output that no run has used."""
+    folder = Folder(spark, f"{output_root(spark, output)}/{name}")
+    used = (int(version.removeprefix("v")) for version in folder.matches("v[0-9]*"))
+    return f"{folder.uri}/v{max(used, default=0) + 1}"
+
+
 def store(rows: DataFrame, table: str, output: str | None) -> DataFrame:
     """Write a job's result as a table that replaces the last run's, and read it back."""
     return replace_table(rows, output_root(rows.sparkSession, output), table)

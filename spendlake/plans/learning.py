@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.classify import clustering, neighbours
 from spendlake.classify.training import CategoryModel, TextModel, VectorModel
-from spendlake.plans.inputs import Inputs, output_root, store
+from spendlake.plans.inputs import Inputs, new_version, output_root, store
 
 TEST_FROM = date(2024, 4, 1)
 """Reviews from this day on are held out for testing, unless a caller names another."""
@@ -40,7 +40,7 @@ def train_text_classifier(
     spark: SparkSession, tables_dir: str, output: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn categories from the words of reviewed texts, and predict one for every text."""
-    model = TextModel(f"{output_root(spark, output)}/text_model")
+    model = TextModel(new_version(spark, output, "text_model"))
     return _train(Inputs(spark, tables_dir), model, test_from).drop("confidence")
 
 
@@ -48,7 +48,7 @@ def train_vector_classifier(
     spark: SparkSession, tables_dir: str, output: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn categories from the vectors of reviewed texts, and predict one for every vector."""
-    model = VectorModel(f"{output_root(spark, output)}/vector_model")
+    model = VectorModel(new_version(spark, output, "vector_model"))
     return _train(Inputs(spark, tables_dir), model, test_from)
 
 

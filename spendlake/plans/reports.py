@@ -24,13 +24,13 @@ def calendar_spend_rollup(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the spend totals of every day, month, quarter and year as a gold table."""
-    totals = spend.calendar_spend_rollup(Inputs(spark, tables_dir).star)
+    totals = spend.calendar_spend_rollup(Inputs(spark, tables_dir).payment_star)
     return store(totals, "calendar_spend", output)
 
 
 def payment_mix_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Break spend down by every combination of country, payment type and payment method."""
-    return spend.payment_mix_cube(Inputs(spark, tables_dir).star)
+    return spend.payment_mix_cube(Inputs(spark, tables_dir).payment_star)
 
 
 def weekday_hour_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def category_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_monthly_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give every user a monthly statement for each currency."""
-    return spend.user_monthly_statement(Inputs(spark, tables_dir).star)
+    return spend.user_monthly_statement(Inputs(spark, tables_dir).payment_star)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

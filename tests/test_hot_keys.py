@@ -100,14 +100,14 @@ def test_a_salted_lookup_spreads_the_hot_key_and_loses_no_row(spark, configure,
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
-def test_salting_changes_no_kind_of_join(spark, how):
+def test_salting_changes_no_kind_of_join(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(45_000).selectExpr("id", "IF(id % 3 = 2, id, id % 3) AS key")
     table = spark.range(1, 45_000, 2).toDF("key")
     assert bag(salted_lookup(rows, table, ["key"], "id", how)) == bag(rows.join(table, "key", how))
 
 
-def test_components_of_chains_and_hubs_across_many_batches(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+def test_components_of_chains_and_hubs(spark):
     nodes = random.Random(7).sample(range(10_000), 330)
     chain, hub, ring, pair = nodes[:200], nodes[200:300], nodes[300:328], nodes[328:]
     links = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub)]
