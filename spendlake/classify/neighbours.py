@@ -1,8 +1,9 @@
 """Approximate nearest-neighbour search, to pass reviews on to the texts nobody has seen.
 
-A sample of the reviewed vectors serves as the centres of cells, so dense regions get many
-cells. Each reviewed text lives in its nearest cell, and each unreviewed text is compared only
-with the texts in its few nearest cells. How many cells that takes is measured on the data.
+Cells of about equal size are trained on a sample of the reviewed vectors, so their number grows
+with the data and the work for each text does not. A reviewed text lives in its nearest cell. An
+unreviewed text is compared with the texts of its nearest cell, and of any that is within a margin
+of being as near, so only texts near a border visit several. The margin is measured on the data.
 """
 
 import logging
@@ -29,7 +30,14 @@ log = logging.getLogger(__name__)
 MAX_CELLS = 2**16
 """The centres are broadcast, and this bounds them."""
 
+MAX_TRAINING_TEXTS = 2**18
+"""The centres are trained on a sample of the reviewed texts, and this bounds it."""
+
+_TRAINING_TEXTS_PER_CELL = 200
+_TRAINING_STEPS = 10
 _TRIAL_TEXTS = 512
+# The last margin takes in every cell, since cosines lie between -1 and 1.
+_MARGINS = np.array([0, 0.01, 0.02, 0.04, 0.06, 0.08, 0.11, 0.15, 0.2, 0.27, 0.35, 0.5, 3])
 _PRODUCTS_AT_ONCE = 2**22
 _NEIGHBOURS = {
     "text_id": "bigint",
@@ -43,28 +51,14 @@ _NEIGHBOURS = {
 class SearchGoal:
     """For a share ``recall`` of texts, find a cosine within ``tolerance`` of the best.
 
-    ``block_rows`` is about how many vectors of either side one task compares at a time.
+    A cell has about ``cell_rows`` reviewed texts, and one task compares about ``block_rows``
+    vectors of either side at a time.
     """
 
     recall: float = 0.97
     tolerance: float = 0.05
     block_rows: int = 20_000
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The reviewed texts that are the centres of the cells."""
-
-    text_ids: np.ndarray
-    units: np.ndarray
-
-    def nearest(self, text_ids: np.ndarray, units: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` nearest cells of each vector. A centre's is its own, so none is empty."""
-        cells = np.empty((len(units), count), dtype=np.int32)
-        for rows in _slices(len(units), len(self.units)):
-            closeness = units[rows] @ self.units.T + (text_ids[rows, None] == self.text_ids)
-            cells[rows] = np.argpartition(-closeness, count - 1, axis=1)[:, :count]
-        return cells
+    cell_rows: int = 2_000
 
 
 def nearest_reviewed_text(
@@ -84,16 +78,19 @@ def nearest_reviewed_text(
     distinct = first_per_key(hashed, ["hash", "embedding"], ["text_id"]).drop("hash")
     reviewed = materialize(distinct, "reviewed")
 
-    cell_count = min(MAX_CELLS, math.isqrt(reviewed.count()))
-    _, trial = _sample(unreviewed, _TRIAL_TEXTS, dimensions)
+    cell_count = min(MAX_CELLS, math.ceil(reviewed.count() / goal.cell_rows))
+    trial = _sample(unreviewed, _TRIAL_TEXTS, dimensions)
     if not cell_count or not len(trial):
         return empty_table(spark, _NEIGHBOURS)
-    cells = spark.sparkContext.broadcast(_Cells(*_sample(reviewed, cell_count, dimensions)))
+    sample_size = min(cell_count * _TRAINING_TEXTS_PER_CELL, MAX_TRAINING_TEXTS)
+    centres = _train_centres(_sample(reviewed, sample_size, dimensions), cell_count)
+    cells = spark.sparkContext.broadcast(centres)
 
-    members = materialize(reviewed.withColumn("cells", _nearest_cells(cells, 1)), "members")
-    probes = _probes_needed(members, trial, cells, goal)
-    log.info("Searching %d of %d cells for each text", probes, len(cells.value.units))
-    seekers = materialize(unreviewed.withColumn("cells", _nearest_cells(cells, probes)), "seekers")
+    # A text at the very border lives on both sides, so that rounding leaves no cell empty.
+    members = materialize(reviewed.withColumn("cells", _cells_within(cells, 1e-9)), "members")
+    margin = _margin_needed(members, trial, cells, goal)
+    log.info("Searching those of %d cells that are within %s of the nearest", len(centres), margin)
+    seekers = materialize(unreviewed.withColumn("cells", _cells_within(cells, margin)), "seekers")
 
     candidates = _best_in_blocks(seekers, members, goal.block_rows, dimensions)
     return last_per_key(candidates, ["text_id"], ["similarity", "neighbour_id"])
@@ -105,37 +102,69 @@ def _slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def _sample(texts: DataFrame, size: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and unit vectors of a repeatable random sample."""
+def _sample(texts: DataFrame, size: int, dimensions: int) -> np.ndarray:
+    """The unit vectors of a repeatable random sample."""
     chosen = texts.orderBy(F.xxhash64("text_id"), "text_id").limit(size)
-    table = chosen.select("text_id", "embedding").toArrow()
-    return table["text_id"].to_numpy(), unit_rows(to_matrix(table["embedding"], dimensions))
+    return unit_rows(to_matrix(chosen.select("embedding").toArrow()["embedding"], dimensions))
+
+
+def _nearest(units: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each unit vector, the place of the most similar of ``others``."""
+    places = np.empty(len(units), dtype=np.int64)
+    for rows in _slices(len(units), len(others)):
+        places[rows] = (units[rows] @ others.T).argmax(axis=1)
+    return places
+
+
+def _k_means(units: np.ndarray, count: int) -> np.ndarray:
+    centres = units[:count]
+    for _ in range(_TRAINING_STEPS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest(units, centres), units)
+        centres = unit_rows(sums)
+    return centres
+
+
+def _train_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """About ``count`` centres, none of them unused: first regions, then cells in each by its size."""
+    regions = _nearest(sample, _k_means(sample, math.isqrt(count)))
+    parts = (sample[regions == region] for region in np.unique(regions))
+    cells = [_k_means(part, math.ceil(count * len(part) / len(sample))) for part in parts]
+    centres = np.vstack(cells)
+    return centres[np.unique(_nearest(sample, centres))]
+
 
+def _cells_within(cells: Broadcast, margin: float) -> Column:
+    """The cells whose centre has a cosine within ``margin`` of that of the nearest."""
 
-def _nearest_cells(cells: Broadcast, count: int) -> Column:
     @F.arrow_udf("array<int>")
-    def nearest_cells(text_ids: pa.Array, vectors: pa.Array) -> pa.Array:
-        units = unit_rows(to_matrix(vectors, cells.value.units.shape[1]))
-        return from_matrix(cells.value.nearest(text_ids.to_numpy(), units, count))
+    def cells_within(vectors: pa.Array) -> pa.Array:
+        centres, found = cells.value, []
+        units = unit_rows(to_matrix(vectors, centres.shape[1]))
+        for rows in _slices(len(units), len(centres)):
+            cosines = units[rows] @ centres.T
+            is_near = cosines >= cosines.max(axis=1, keepdims=True) - margin
+            offsets = np.append(0, np.cumsum(is_near.sum(axis=1)))
+            found.append(pa.ListArray.from_arrays(offsets, is_near.nonzero()[1].astype(np.int32)))
+        return pa.concat_arrays(found)
 
-    return nearest_cells("text_id", "embedding")
+    return cells_within("embedding")
 
 
-def _probes_needed(
+def _margin_needed(
     members: DataFrame, trial: np.ndarray, cells: Broadcast, goal: SearchGoal
-) -> int:
-    """The power of two of nearest cells with which the trial texts meet the goal.
+) -> float:
+    """The least of the margins with which the trial texts meet the goal.
 
     The trial is of fixed size, so comparing it with every reviewed text is one linear scan.
     """
-    cell_count = len(cells.value.units)
-    levels = (cell_count - 1).bit_length() + 1
+    levels = len(_MARGINS)
 
     def best_by_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level_of_cell = np.empty((len(trial), cell_count), dtype=np.int8)
-        level_of_rank = np.ceil(np.log2(np.arange(1, cell_count + 1)))
+        level_of_cell = np.empty((len(trial), len(cells.value)), dtype=np.int8)
         for row, unit in enumerate(trial):
-            level_of_cell[row, np.argsort(-cells.value.units @ unit)] = level_of_rank
+            cosines = cells.value @ unit
+            level_of_cell[row] = np.searchsorted(_MARGINS, cosines.max() - cosines)
         best = np.full((len(trial), levels), -np.inf)
         for batch in batches:
             cosines = trial @ unit_rows(to_matrix(batch["embedding"], trial.shape[1])).T
@@ -155,7 +184,7 @@ def _probes_needed(
     )
     best = np.reshape([cosine for _, cosine in sorted(maxima)], (len(trial), levels))
     recall = (best >= best[:, -1:] - goal.tolerance).mean(axis=0)
-    return min(2 ** int(np.argmax(recall >= goal.recall)), cell_count)
+    return float(_MARGINS[np.argmax(recall >= goal.recall)])
 
 
 def _best_in_blocks(
@@ -191,9 +220,7 @@ def _best_in_blocks(
         seeking = seeking if len(stored) else seeking.slice(0, 0)
         units = unit_rows(to_matrix(seeking["embedding"], dimensions))
         candidates = unit_rows(to_matrix(stored["embedding"], dimensions))
-        best = np.empty(len(units), dtype=np.int64)
-        for rows in _slices(len(units), len(candidates)):
-            best[rows] = (units[rows] @ candidates.T).argmax(axis=1)
+        best = _nearest(units, candidates)
         return pa.table(
             {
                 "text_id": seeking["text_id"],

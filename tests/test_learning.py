@@ -68,7 +68,7 @@ def test_search_copes_with_shapeless_vectors_and_many_copies(spark):
     texts = _text_table(spark, [[place, "", "", v.tolist()] for place, v in enumerate(vectors)])
     reviews = _review_table(spark, [[text_id, "pets", NOON] for text_id in truths])
 
-    rows = nearest_reviewed_text(texts, reviews, SearchGoal(block_rows=40)).collect()
+    rows = nearest_reviewed_text(texts, reviews, SearchGoal(block_rows=40, cell_rows=30)).collect()
 
     _check_neighbours(rows, dict(enumerate(map(_unit, vectors))), truths)
     assert nearest_reviewed_text(texts, reviews.limit(0)).isEmpty()
