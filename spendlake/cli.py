@@ -13,14 +13,14 @@ from spendlake.classify.encoding import choose_classifier
 from spendlake.classify.keywords import KeywordClassifier
 from spendlake.classify.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 from spendlake.layers.bronze import RECORDS_PER_FILE
+from spendlake.layers.export import read_star
 from spendlake.layers.lake import STAGES, Lake
-from spendlake.layers.warehouse import read_star
 from spendlake.operators.star import Classifier
 from spendlake.plans.catalog import JOBS, STAR_REPORTS
 from spendlake.session import build_session, object_store_settings
 from spendlake.sources.csv_files import read_csv_folder
 from spendlake.sources.scratch import scratch_scope
-from spendlake.sources.topics import KafkaTopic
+from spendlake.sources.topics import FolderTopic, KafkaTopic, Topic
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,7 +54,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(Lake(spark, args.lake).silver.load_folder(args.bronze), args.result)
+    _deliver(Lake(spark, args.lake).adopt(args.bronze), args.result)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,8 +100,15 @@ def _deliver(rows: DataFrame, result: str | None) -> None:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    topic = KafkaTopic(spark, args.kafka_servers, args.kafka_topic) if args.kafka_servers else None
-    return Lake(spark, args.lake, _classifier(spark, args), topic, args.records_per_file)
+    classifier = _classifier(spark, args)
+    return Lake(spark, args.lake, classifier, _topic(spark, args), args.records_per_file)
+
+
+def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+    if not args.kafka_servers:
+        return FolderTopic(spark, f"{args.lake.rstrip('/')}/topic", args.max_messages)
+    options = dict(args.kafka_option)
+    return KafkaTopic(spark, args.kafka_servers, args.kafka_topic, options, args.max_messages)
 
 
 def _classifier(spark: SparkSession, args: argparse.Namespace) -> Classifier:
@@ -109,10 +116,12 @@ def _classifier(spark: SparkSession, args: argparse.Namespace) -> Classifier:
     if args.taxonomy:
         taxonomy = Taxonomy.from_table(spark.read.parquet(args.taxonomy))
     if args.model_dir:
-        return choose_classifier(spark, taxonomy, partial(OnnxSentenceEncoder, args.model_dir))
-    if args.model:
-        return choose_classifier(spark, taxonomy, partial(SentenceTransformerEncoder, args.model))
-    return KeywordClassifier(taxonomy)
+        load_encoder = partial(OnnxSentenceEncoder, args.model_dir)
+    elif args.model:
+        load_encoder = partial(SentenceTransformerEncoder, args.model)
+    else:
+        return KeywordClassifier(taxonomy)
+    return choose_classifier(spark, taxonomy, load_encoder, strict=args.strict_model)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -137,8 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     model = lake.add_mutually_exclusive_group()
     model.add_argument("--model", help="the name of a sentence-transformers model to label with")
     model.add_argument("--model-dir", help="the folder of an ONNX sentence model to label with")
+    lake.add_argument("--strict-model", action="store_true", help="never fall back to keywords")
     lake.add_argument("--kafka-servers", help="use Kafka, in place of a topic folder in the lake")
     lake.add_argument("--kafka-topic", default="transactions")
+    lake.add_argument(
+        "--kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE"
+    )
+    lake.add_argument("--max-messages", type=int, help="the most that one micro-batch takes")
     lake.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE)
 
     result = argparse.ArgumentParser(add_help=False)
@@ -172,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=STAR_REPORTS)
     stored = report.add_mutually_exclusive_group(required=True)
     stored.add_argument("--lake", help="the lake's root URI")
-    stored.add_argument("--gold", help="a folder that holds each gold table as <table>.parquet")
+    stored.add_argument("--gold", help="a gold export, or a folder with each <table>.parquet")
     report.set_defaults(action=_report)
 
     unused = commands.add_parser("unused", parents=[place], help="list folders no table needs")

@@ -4,12 +4,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlake.functions.dates import utc_now
+from spendlake.operators.arrival import POSITION, arrival_order, partition_clocks
 from spendlake.operators.messages import dead_letters, decode_messages, good_messages
 from spendlake.schemas import BRONZE, MESSAGE, RAW_TRANSACTION
 from spendlake.session import run_together
-from spendlake.sources.scratch import cached
+from spendlake.sources.scratch import cached, scratch_scope
 from spendlake.sources.table_set import Load, Snapshot
 from spendlake.sources.tables import empty_table
 from spendlake.streaming.job import StreamJob
@@ -18,6 +20,8 @@ log = logging.getLogger(__name__)
 
 RECORDS_PER_FILE = 1_000_000
 
+_ARRIVAL = {"arrival_seq": "bigint", "batch_no": "bigint", "msg_partition": "bigint"}
+
 
 @dataclass(frozen=True)
 class BronzeTotals:
@@ -29,17 +33,24 @@ class BronzeTotals:
 
 
 class BronzeLayer(StreamJob):
-    """Lands good messages in ``records`` and keeps all others, as bytes, in ``dead_letters``."""
+    """Lands good messages in ``records`` and keeps all others, as bytes, in ``dead_letters``.
+
+    Both get the ``batch_no`` that took them, from 1, and an ``arrival_seq``. In a single log that
+    is the offset. Partitioned messages are numbered batch after batch, each batch in its
+    :func:`arrival_order`, and have the broker's time as ``sent_at``.
+    """
 
     schemas = {
         "records": {
+            **_ARRIVAL,
             "msg_offset": "bigint",
             "sent_at": "timestamp_ntz",
             **RAW_TRANSACTION,
             "raw_payload": "binary",
             "ingested_at": "timestamp_ntz",
         },
-        "dead_letters": {**MESSAGE, "reason": "string"},
+        "dead_letters": {**_ARRIVAL, **MESSAGE, "reason": "string"},
+        "clocks": {"msg_partition": "bigint", "appended_at": "timestamp_ntz"},
     }
 
     def __init__(self, spark: SparkSession, root: str, records_per_file: int = RECORDS_PER_FILE):
@@ -51,15 +62,26 @@ class BronzeLayer(StreamJob):
 
     def write(self, batch: DataFrame, load: Load) -> None:
         with cached(batch) as decoded:
-            records = good_messages(decoded).withColumnRenamed("msg_value", "raw_payload")
-            stamped = records.withColumn("ingested_at", utc_now())
-            writes = {
-                "records": lambda: load.append(
-                    "records", stamped, maxRecordsPerFile=self.records_per_file
-                ),
-                "dead_letters": lambda: load.append("dead_letters", dead_letters(decoded)),
-            }
-            run_together(batch.sparkSession, writes)
+            if "msg_partition" in decoded.columns:
+                with scratch_scope(batch.sparkSession):
+                    self._store(_merge_partitions(decoded, load), load)
+            else:
+                single_log = decoded.selectExpr("*", "msg_offset arrival_seq", "0 msg_partition")
+                self._store(single_log, load)
+
+    def _store(self, decoded: DataFrame, load: Load) -> None:
+        batch_no = load.notes.get("batches", 0) + 1
+        decoded = decoded.withColumn("batch_no", F.lit(batch_no))
+        records = good_messages(decoded).withColumnRenamed("msg_value", "raw_payload")
+        stamped = records.withColumn("ingested_at", utc_now())
+        writes = {
+            "records": lambda: load.append(
+                "records", stamped, maxRecordsPerFile=self.records_per_file
+            ),
+            "dead_letters": lambda: load.append("dead_letters", dead_letters(decoded)),
+        }
+        if any(run_together(decoded.sparkSession, writes).values()):
+            load.notes["batches"] = batch_no
         load.notes["files"] = load.notes.get("files", 0) + len(load.written("records").inputFiles())
 
     def totals(self) -> BronzeTotals:
@@ -79,12 +101,22 @@ class BronzeLayer(StreamJob):
         return totals
 
 
+def _merge_partitions(messages: DataFrame, load: Load) -> DataFrame:
+    """Number a batch on from the messages landed so far, and note how far each clock has come."""
+    clocks = load.before.read("clocks")
+    landed = load.row_count("records") + load.row_count("dead_letters")
+    numbered = messages.join(arrival_order(messages, clocks), POSITION)
+    load.replace("clocks", partition_clocks(messages.select(*clocks.columns).union(clocks)))
+    numbered = numbered.withColumn("arrival_seq", F.col("arrival_seq") + landed)
+    return numbered.withColumnRenamed("appended_at", "sent_at")
+
+
 def landed_transactions(snapshot: Snapshot, after_load: int = 0) -> DataFrame:
     """A bronze layer's records with the columns of :data:`spendlake.schemas.BRONZE`."""
     if not snapshot.row_count("records", after_load):
         return empty_table(snapshot.tables.spark, BRONZE)
     return snapshot.read("records", after_load).selectExpr(
-        "msg_offset AS arrival_seq",
+        "arrival_seq",
         *RAW_TRANSACTION,
         "_metadata.file_path AS source_file",
         "ingested_at AS received_at",

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendlake.layers.bronze import RECORDS_PER_FILE, BronzeLayer, BronzeTotals, landed_transactions
+from spendlake.layers.export import GoldExport
 from spendlake.layers.publisher import Publisher
 from spendlake.layers.silver import SilverLayer
-from spendlake.layers.warehouse import LoadReport, Warehouse, exported_tables, open_export
+from spendlake.layers.warehouse import LoadReport, Warehouse
 from spendlake.operators import overview
 from spendlake.operators.star import Classifier, Star
+from spendlake.sources.merging import compact_tables
+from spendlake.sources.table_set import Snapshot
 from spendlake.sources.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -104,7 +107,16 @@ class Lake:
         done = self.silver.tables.snapshot().notes.get("bronze_load", 0)
         if not bronze.row_count("records", done):
             return 0
-        return self.silver.load(landed_transactions(bronze, done), bronze_load=bronze.load_no)
+        written = self.silver.load(landed_transactions(bronze, done), bronze_load=bronze.load_no)
+        _compact_consumed(bronze)
+        return written
+
+    def adopt(self, folder: str) -> DataFrame:
+        """Clean another tool's bronze files into silver, and return those that are bad."""
+        bad_files = self.silver.adopt_folder(folder)
+        if count := bad_files.count():
+            log.warning("%d files in %s cannot be used and stay pending", count, folder)
+        return bad_files
 
     def load(self) -> LoadReport:
         """Load the new silver rows into the warehouse."""
@@ -112,7 +124,9 @@ class Lake:
         done = self.warehouse.tables.snapshot().notes.get("silver_load", 0)
         if not silver.row_count("transactions", done):
             return LoadReport()
-        return self.warehouse.load(silver.read("transactions", done), silver_load=silver.load_no)
+        report = self.warehouse.load(silver.read("transactions", done), silver_load=silver.load_no)
+        _compact_consumed(silver)
+        return report
 
     def full_refresh(self) -> LoadReport:
         """Drop the warehouse and build it anew from all of silver."""
@@ -132,7 +146,7 @@ class Lake:
         openers = overview.lake_tables(
             partial(landed_transactions, self.bronze.tables.snapshot()),
             self.silver.transactions,
-            open_export(self.spark, self.export_root),
+            GoldExport(self.spark, self.export_root).star(),
         )
         sizes = overview.table_sizes(self.spark, openers).collect()
         readable = {row.table_name: openers[row.table_name] for row in sizes if not row.problem}
@@ -143,5 +157,11 @@ class Lake:
     def unused_folders(self) -> list[str]:
         """The folders in all layers that no current table needs. The lake never removes any."""
         layers = (self.publisher, self.bronze, self.silver, self.warehouse)
-        sets = [*(layer.tables for layer in layers), exported_tables(self.spark, self.export_root)]
+        sets = [*(layer.tables for layer in layers), GoldExport(self.spark, self.export_root)]
         return [folder for tables in sets for folder in tables.unused_folders()]
+
+
+def _compact_consumed(consumed: Snapshot) -> None:
+    """Merge a layer's small folders, now that the next layer has no need to tell them apart."""
+    unsorted = dict.fromkeys(consumed.live, ())
+    compact_tables(consumed.tables, unsorted, up_to_load=consumed.load_no)

@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.dates import utc_now
 from spendlake.functions.json_text import encode_object
+from spendlake.operators.keyed import salted_lookup
 from spendlake.operators.ordered import BlockWindow, RunningSum
+from spendlake.sources.scratch import staged
 from spendlake.sources.table_set import TableSet
 from spendlake.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-_FILES = {"file": "string", "records": "bigint", "first_offset": "bigint"}
+# One row for each time that a file had new records, after so many earlier ones.
+_FILES = {
+    "file": "string",
+    "earlier": "bigint",
+    "records": "bigint",
+    "checksum": "bigint",
+    "first_offset": "bigint",
+}
 
 
 def to_messages(records: DataFrame) -> DataFrame:
@@ -24,10 +33,14 @@ def to_messages(records: DataFrame) -> DataFrame:
     ).drop("fields")
 
 
+class ChangedFileError(ValueError):
+    """Records of a file were altered or removed after they had been published."""
+
+
 class Publisher:
     """Publishes each file's records once, in the order of ``file_id`` and then ``record_no``.
 
-    New files are first given their offsets in a stored list, and sent afterwards. A run that
+    New records are first given their offsets in a stored list, and sent afterwards. A run that
     stopped in between sends the same batch again under the same name.
     """
 
@@ -36,29 +49,35 @@ class Publisher:
         self.topic = topic
 
     def publish(self, records: DataFrame) -> int:
-        """Send the records of all files that were not sent before, and return their number."""
-        records = records.withColumn("file", F.col("file_id").cast("string"))
+        """Send the records of new files and those appended to known ones. Returns their number.
+
+        If a known file has changed in any other way, it is named in a :class:`ChangedFileError`
+        and nothing new is sent.
+        """
+        encoded = to_messages(records.withColumn("file", F.col("file_id").cast("string")))
         sent = 0
-        if interrupted := self._unsent_offsets():
-            if self._unsent_messages(records).count() != len(interrupted):
-                raise ValueError("The files of an interrupted run must be given again, unchanged")
-            sent += self._send(records)
-        self._list_new_files(records)
-        if self._unsent_offsets():
-            sent += self._send(records)
+        with staged(encoded, "messages") as (messages, _):
+            if interrupted := self._unsent_offsets():
+                if self._unsent(messages).count() != len(interrupted):
+                    raise ValueError("The files of an interrupted run must be given again")
+                sent += self._send(messages)
+            self._list_new_records(messages)
+            if self._unsent_offsets():
+                sent += self._send(messages)
         log.info("Published %d messages", sent)
         return sent
 
-    def _list_new_files(self, records: DataFrame) -> None:
+    def _list_new_records(self, messages: DataFrame) -> None:
         load = self.tables.begin()
-        new = records.join(load.before.read("files"), "file", "left_anti")
         in_order = BlockWindow(order=["file_id"])
-        files = in_order.split(new.groupBy("file_id", "file").agg(F.expr("count(*) AS records")))
-        total = files.agg(F.sum("records")).first()[0]
+        files = in_order.split(_compare_files(messages, load.before.read("files")))
+        total, changed = files.selectExpr("sum(records)", "min(IF(changed, file, NULL))").first()
+        if changed:
+            raise ChangedFileError(f"{changed} has changed since it was published; rename it")
         if not total:
             return
         start = load.notes.get("listed", 0)
-        counted = in_order.apply(files, so_far=RunningSum(F.col("records")))
+        counted = in_order.apply(files.where("records > 0"), so_far=RunningSum(F.col("records")))
         load.append("files", counted.selectExpr("*", f"{start} + so_far - records AS first_offset"))
         load.notes["listed"] = start + total
         load.commit()
@@ -67,11 +86,12 @@ class Publisher:
         notes = self.tables.snapshot().notes
         return range(notes.get("sent", 0), notes.get("listed", 0))
 
-    def _unsent_messages(self, records: DataFrame) -> DataFrame:
+    def _unsent(self, messages: DataFrame) -> DataFrame:
         snapshot = self.tables.snapshot()
         last_listed = snapshot.read("files", after_load=snapshot.load_no - 1)
-        return to_messages(records.join(last_listed, "file")).select(
-            F.expr("first_offset + record_no - 1 AS msg_offset"),
+        listed = salted_lookup(messages, last_listed, ["file"], "record_no")
+        return listed.where("record_no - earlier BETWEEN 1 AND records").select(
+            F.expr("first_offset + record_no - earlier - 1 AS msg_offset"),
             "msg_key",
             "msg_value",
             utc_now().alias("sent_at"),
@@ -79,10 +99,27 @@ class Publisher:
             "record_no",
         )
 
-    def _send(self, records: DataFrame) -> int:
+    def _send(self, messages: DataFrame) -> int:
         load, offsets = self.tables.begin(), self._unsent_offsets()
-        batch = f"offsets-{offsets[0]}-{offsets[-1]}"
-        sent = self.topic.publish(self._unsent_messages(records), batch)
+        sent = self.topic.publish(self._unsent(messages), f"offsets-{offsets[0]}-{offsets[-1]}")
         load.notes["sent"] = offsets.stop
         load.commit()
         return sent
+
+
+def _compare_files(messages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each file's ``earlier`` and new ``records``, and whether the earlier ones have ``changed``."""
+    known = listed.groupBy("file").agg(
+        F.expr("sum(records) AS earlier"), F.expr("bit_xor(checksum) AS earlier_checksum")
+    )
+    hashed = messages.selectExpr("file_id", "file", "record_no", "xxhash64(record_no, msg_value) h")
+    return (
+        salted_lookup(hashed, known, ["file"], "record_no", "left")
+        .fillna(0, ["earlier", "earlier_checksum"])
+        .groupBy("file_id", "file", "earlier", "earlier_checksum")
+        .agg(
+            F.expr("count_if(record_no > earlier) AS records"),
+            F.expr("bit_xor(IF(record_no > earlier, h, 0)) AS checksum"),
+            F.expr("bit_xor(IF(record_no > earlier, 0, h)) != earlier_checksum AS changed"),
+        )
+    )

@@ -1,31 +1,29 @@
 """The silver layer: valid, typed transactions, and a ledger of the bronze files behind them."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.dates import utc_now
 from spendlake.operators.cleaning import clean_transactions, rejected_rows
-from spendlake.operators.keyed import lookup, union_all
+from spendlake.operators.files import rows_of_files
+from spendlake.operators.ordered import BlockWindow, RunningSum
 from spendlake.schemas import LEDGER, RAW_TRANSACTION, SILVER
 from spendlake.session import run_together
-from spendlake.sources import parquet_files
+from spendlake.sources.parquet_files import ROWS_PER_TASK, scan_new_files
 from spendlake.sources.scratch import materialize, staged
 from spendlake.sources.table_set import LOAD_NO, Load, TableSet
-from spendlake.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+_FILE_FIGURES = {"first_seq": "bigint", "rows_read": "bigint", "rows_written": "bigint"}
 _SCHEMAS = {
     "transactions": SILVER,
     "rejects": {**SILVER, **RAW_TRANSACTION, "reasons": "array<string>"},
-    "ledger": {**LEDGER, "rows_read": "bigint", "rows_written": "bigint", **LOAD_NO},
+    "ledger": {**LEDGER, **_FILE_FIGURES, **LOAD_NO},
 }
-_BAD_FILE = {"file_path": "string", "error": "string"}
 
 
 @dataclass(frozen=True)
@@ -43,6 +41,10 @@ class SilverLayer:
     A file's rows and its ledger entry belong to one load, so a run that stops between the two
     writes shows neither, and its restart repeats no row. With ``keep_rejects``, the rows that
     cleaning drops are stored too.
+
+    :meth:`load` and :meth:`adopt_folder` put their rows after all that are stored, whatever
+    source those came from. So ``arrival_seq`` alone says which row came first, and a warehouse
+    that is rebuilt from silver keeps the rows that it had.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, keep_rejects: bool = False):
@@ -60,76 +62,81 @@ class SilverLayer:
 
     def adopt_ledger(self, ledger: DataFrame) -> None:
         """Start a new layer from a ledger kept elsewhere. Its entries have no row counts."""
-        self.tables.seed("ledger", ledger.selectExpr("*", "NULL rows_read", "NULL rows_written"))
+        self.tables.seed("ledger", ledger.withColumns(dict.fromkeys(_FILE_FIGURES, F.lit(None))))
 
     def load(self, bronze: DataFrame, **notes: object) -> int:
         """Clean the rows of files that are known to be new. Returns the rows written."""
         load = self.tables.begin()
         load.notes.update(notes)
-        return self._clean(load, bronze, _rows_per_file(bronze, "rows_read"))
+        if (last_stored := load.notes.get("last_seq")) is not None:
+            first = bronze.agg(F.min("arrival_seq")).first()[0] or 0
+            shift = max(last_stored + 1 - first, 0)
+            bronze = bronze.withColumn("arrival_seq", F.col("arrival_seq") + shift)
+        return self._clean(load, bronze, _file_figures(bronze))
 
     def load_new_files(self, bronze: DataFrame) -> FileProgress:
         """Clean the rows whose ``source_file`` is not in the ledger. Without any, write nothing."""
         load = self.tables.begin()
-        with staged(_rows_per_file(bronze, "rows_read"), "files") as (files, total):
+        with staged(_file_figures(bronze), "files") as (files, total):
             pending = files.join(load.before.read("ledger"), "file_path", "left_anti")
             new = pending.count()
             if new:
-                names = pending.selectExpr("file_path AS source_file")
-                self._clean(load, lookup(bronze, names, ["source_file"], "left_semi"), pending)
+                self._clean(load, rows_of_files(bronze, pending, ledgered=True), pending)
         progress = FileProgress(total_files=total, processed_files=total - new, new_files=new)
         log.info("Silver: %s", progress)
         return progress
 
-    def load_folder(self, folder: str, files_per_load: int = 20_000) -> DataFrame:
-        """Clean a folder's Parquet files that are not in the ledger, despite bad ones among them.
+    def load_folder(self, folder: str) -> DataFrame:
+        """Clean a folder's bronze files that are not in the ledger, despite bad ones among them.
 
         Returns ``file_path`` and ``error`` of each bad file. Those add no row and stay out of
-        the ledger, so the next run tries them again. Files without an ``arrival_seq`` column
-        get one, in the order of their modification times.
+        the ledger, so the next run tries them again. Rows keep the ``arrival_seq`` they have.
+        """
+        load, columns = self.tables.begin(), {"arrival_seq": "bigint", **RAW_TRANSACTION}
+        with scan_new_files(load.before.read("ledger"), folder, columns) as scanned:
+            if not (sound := scanned.sound_files()).isEmpty():
+                starts = _file_figures(scanned.rows).drop("rows_read")
+                self._clean(load, scanned.rows_of(sound), sound.join(starts, "file_path", "left"))
+        return scanned.bad_files()
+
+    def adopt_folder(self, folder: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+        """Like :meth:`load_folder`, for files of another tool, whose column types may differ.
+
+        Their rows arrive in the order of the files' names, and then in that of each file.
         """
-        listed = parquet_files.list_files(self.spark, folder)
-        pending = listed.join(self.ledger(), "file_path", "left_anti")
-        inspected = materialize(parquet_files.inspect_bronze_files(pending, folder), "footers")
-        bad_files = [inspected.where("error IS NOT NULL").select(*_BAD_FILE)]
-        sound = inspected.where("error IS NULL").orderBy("modified_at", "file_path")
-        for files in batched(sound.toLocalIterator(), files_per_load):
-            cut_short = [[path, parquet_files.UNREADABLE] for path in self._load_files(files)]
-            bad_files.append(small_table(self.spark, cut_short, _BAD_FILE))
-        return union_all(bad_files)
-
-    def _load_files(self, files: Sequence[Row]) -> list[str]:
-        """Load those of the files that can be read to their end, and return the others."""
         load = self.tables.begin()
-        with staged(parquet_files.read_bronze_files(self.spark, files), "bronze") as (rows, _):
-            found = dict(rows.groupBy("source_file").count().collect())
-            whole = [file for file in files if found.get(file.file_path, 0) == file.footer_rows]
-            if whole:
-                sizes = [file.footer_rows for file in whole]
-                starts = list(accumulate(sizes, initial=load.notes.get("rows_numbered", 0)))
-                load.notes["rows_numbered"] = starts[-1]
-                entries = small_table(
-                    self.spark,
-                    list(zip((file.file_path for file in whole), sizes, starts)),
-                    {"file_path": "string", "rows_read": "bigint", "first_seq": "bigint"},
-                )
-                bronze = rows.join(F.broadcast(entries), F.expr("source_file = file_path"))
-                arrival_seq = F.expr("coalesce(arrival_seq, first_seq + row_index)")
-                self._clean(load, bronze.withColumn("arrival_seq", arrival_seq), entries)
-        return sorted({file.file_path for file in files} - {file.file_path for file in whole})
+        ledger, last_stored = load.before.read("ledger"), load.notes.get("last_seq", -1)
+        with scan_new_files(ledger, folder, RAW_TRANSACTION, rows_per_task) as scanned:
+            if not (sound := scanned.sound_files()).isEmpty():
+                by_name = BlockWindow(order=["file_path"])
+                counted = by_name.apply(by_name.split(sound), so_far=RunningSum(F.col("rows_read")))
+                first_seq = F.col("so_far") - F.col("rows_read") + (last_stored + 1)
+                files = materialize(counted.withColumn("first_seq", first_seq), "files")
+                rows = scanned.rows_of(files.select("file_path", "first_seq"))
+                self._clean(load, rows.selectExpr("*", "first_seq + row_no - 1 arrival_seq"), files)
+        return scanned.bad_files()
 
     def _clean(self, load: Load, bronze: DataFrame, files: DataFrame) -> int:
-        writes = {"transactions": lambda: load.append("transactions", clean_transactions(bronze))}
+        steps = {
+            "transactions": lambda: load.append("transactions", clean_transactions(bronze)),
+            "last_seq": lambda: bronze.agg(F.max("arrival_seq")).first()[0],
+        }
         if self.keep_rejects:
-            writes["rejects"] = lambda: load.append("rejects", rejected_rows(bronze))
-        rows_written = run_together(self.spark, writes)["transactions"]
+            steps["rejects"] = lambda: load.append("rejects", rejected_rows(bronze))
+        done = run_together(self.spark, steps)
+        if (last := done["last_seq"]) is not None:
+            load.notes["last_seq"] = max(last, load.notes.get("last_seq", last))
 
-        written = _rows_per_file(load.written("transactions"), "rows_written")
+        written = _by_file(load.written("transactions")).agg(F.count("*").alias("rows_written"))
         entries = files.join(written, "file_path", "left").fillna(0, "rows_written")
         load.append("ledger", entries.withColumn("processed_at", utc_now()))
         load.commit()
-        return rows_written
+        return done["transactions"]
+
+
+def _by_file(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(F.col("source_file").alias("file_path"))
 
 
-def _rows_per_file(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(F.col("source_file").alias("file_path")).agg(F.count("*").alias(name))
+def _file_figures(bronze: DataFrame) -> DataFrame:
+    return _by_file(bronze).agg(F.expr("min(arrival_seq) first_seq"), F.expr("count(*) rows_read"))

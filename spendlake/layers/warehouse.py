@@ -1,7 +1,7 @@
-"""The gold layer: a star schema that grows load by load, and its exported snapshots."""
+"""The gold layer: a star schema that grows load by load."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlake.classify.keywords import KeywordClassifier
 from spendlake.functions.dates import utc_now
+from spendlake.layers.export import GoldExport
 from spendlake.operators import star
 from spendlake.operators.cleaning import loadable_rows, quarantined_rows
 from spendlake.operators.files import rows_of_files
@@ -19,9 +20,9 @@ from spendlake.operators.star import Classifier, Star
 from spendlake.schemas import BRIDGE, FACT, GOLD_TABLES, LEDGER, SILVER, Columns, require_columns
 from spendlake.session import run_together
 from spendlake.sources.merging import compact_tables, insert_absent
+from spendlake.sources.parquet_files import scan_new_files
 from spendlake.sources.scratch import staged
 from spendlake.sources.table_set import LOAD_NO, Load, Snapshot, TableSet
-from spendlake.sources.tables import read_parquet, table_path
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +66,7 @@ class Warehouse:
 
     A load only inserts keys that are absent, so a stored row never changes and loading the same
     rows twice adds nothing. Readers see a load in all tables at once, or not at all.
+    Its note ``labelled`` tells how many rows each method labelled.
     ``before_write`` is told the name of each table that a load is about to write.
     """
 
@@ -100,6 +102,19 @@ class Warehouse:
         with staged(new, "new-files") as (rows, count):
             return self.load(rows) if count else LoadReport()
 
+    def load_folder(self, folder: str) -> DataFrame:
+        """Load a folder's silver files that are not in the ledger, despite bad ones among them.
+
+        Returns ``file_path`` and ``error`` of each bad file. Those add no row and stay out of
+        the ledger, so the next run tries them again.
+        """
+        load = self.tables.begin()
+        columns = {name: kind for name, kind in SILVER.items() if name != "source_file"}
+        with scan_new_files(load.before.read("ledger"), folder, columns) as scanned:
+            if not (sound := scanned.sound_files().select("file_path")).isEmpty():
+                self._fill(load, scanned.rows_of(sound), sound)
+        return scanned.bad_files()
+
     def full_refresh(self, silver: DataFrame, **notes: object) -> LoadReport:
         """Drop all tables and the ledger, and load everything anew.
 
@@ -132,12 +147,10 @@ class Warehouse:
         return load.written("bridge_changes")
 
     def export(self, root: str) -> Star:
-        """Replace the snapshot under ``root``, unless it is up to date, and return it."""
-        snapshot = self.tables.snapshot()
-        source = f"{self.tables.root}@{snapshot.load_no}"
-        if exported_tables(self.spark, root).snapshot().notes.get("source") != source:
-            export_star(_star_of(snapshot), root, source=source)
-        return open_export(self.spark, root)
+        """Publish the tables as a :class:`GoldExport`, unless that is up to date, and return it."""
+        snapshot, export = self.tables.snapshot(), GoldExport(self.spark, root)
+        export.publish(_star_of(snapshot), source=f"{self.tables.root}@{snapshot.load_no}")
+        return export.star()
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Make the gold tables queryable by name, and list them in order from Spark's catalog."""
@@ -155,9 +168,11 @@ class Warehouse:
             return labelled
         return labelled.withColumn("similarities", F.lit(None).cast("array<double>"))
 
-    def _fill(self, load: Load, silver: DataFrame) -> LoadReport:
+    def _fill(self, load: Load, silver: DataFrame, files: DataFrame | None = None) -> LoadReport:
         require_columns(silver.columns, SILVER, "silver")
         loadable = loadable_rows(silver)
+        if files is None:
+            files = silver.selectExpr("source_file AS file_path").distinct()
 
         def insert(table: str, build: Callable, rows: DataFrame) -> Callable:
             self._before_write(table)
@@ -181,10 +196,11 @@ class Warehouse:
                 "methods": lambda: dict(labelled.groupBy("method").count().collect()),
                 "dim_category": insert("dim_category", star.dim_category, links),
                 BRIDGE: insert(BRIDGE, star.category_bridge, links),
-                "ledger": insert("ledger", _ledger_entries, silver),
+                "ledger": insert("ledger", _ledger_entries, files),
             }
             inserted |= run_together(self.spark, last_steps)
             rows_by_method = inserted.pop("methods")
+        load.notes["labelled"] = rows_by_method
         # Only now, with all six tables written, do the files count as entered in the ledger.
         load.commit()
         compact_tables(self.tables, _KEYS)
@@ -208,49 +224,10 @@ class Warehouse:
         load.commit()
 
 
-def export_star(
-    tables: Star, root: str, names: Iterable[str] = GOLD_TABLES, source: str | None = None
-) -> None:
-    """Write the named gold tables as plain Parquet snapshots, which replace the earlier ones."""
-    chosen = {name: tables[name] for name in names}
-    spark = next(iter(chosen.values())).sparkSession
-    load = TableSet(spark, root, {name: dict(rows.dtypes) for name, rows in chosen.items()}).begin()
-    run_together(spark, {name: partial(load.replace, name, rows) for name, rows in chosen.items()})
-    load.notes["source"] = source
-    if BRIDGE in chosen:
-        load.notes["scored"] = "similarity" in chosen[BRIDGE].columns
-    load.commit()
-
-
-def open_export(spark: SparkSession, root: str) -> Star:
-    """The newest exported tables. Opening one that was never exported fails."""
-    snapshot = exported_tables(spark, root).snapshot()
-    tables = _star_of(snapshot)
-
-    def open_table(name: str) -> DataFrame:
-        if not snapshot.folders(name):
-            raise FileNotFoundError(f"{name} has not been exported to {root}")
-        return tables[name]
-
-    return Star(open_table)
-
-
-def read_star(spark: SparkSession, folder: str) -> Star:
-    """Six gold tables that any tool has stored as ``<folder>/<table>.parquet``."""
-    columns = gold_columns(scored=False)
-    return Star(lambda name: read_parquet(spark, table_path(folder, name), columns[name]))
-
-
-def exported_tables(spark: SparkSession, root: str) -> TableSet:
-    """The stored tables of an export."""
-    return TableSet(spark, root, gold_columns(scored=True))
-
-
 def _star_of(snapshot: Snapshot) -> Star:
     columns = gold_columns(scored=snapshot.notes.get("scored", False))
     return Star(lambda name: snapshot.read(name).select(*columns[name]))
 
 
-def _ledger_entries(silver: DataFrame) -> DataFrame:
-    files = silver.selectExpr("source_file AS file_path").distinct()
+def _ledger_entries(files: DataFrame) -> DataFrame:
     return files.withColumn("processed_at", utc_now())

@@ -12,7 +12,7 @@ from spendlake.functions.json_text import decode_object, is_json, member_types
 from spendlake.operators.cleaning import clean_transactions, loadable_rows
 from spendlake.operators.keyed import with_pinned
 from spendlake.operators.ordered import BLOCK, BlockWindow, Previous, RunningMax, RunningSum
-from spendlake.schemas import MESSAGE, TRANSACTION_FIELDS
+from spendlake.schemas import TRANSACTION_FIELDS
 from spendlake.sources.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
         .when(~is_json(text), "bad_json")
         .otherwise("not_object")
     )
-    return decoded.where("record IS NULL").select(*MESSAGE, reason.alias("reason"))
+    return decoded.where("record IS NULL").drop("record").withColumn("reason", reason)
 
 
 def loadable_messages(messages: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sizes, previews and catalogs of the lake's tables, for checking a finished run."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +14,7 @@ from spendlake.operators.keyed import top_ranked, union_all
 from spendlake.operators.star import Star
 from spendlake.schemas import GOLD_TABLES
 from spendlake.session import run_together
-from spendlake.sources.tables import empty_table, small_table
+from spendlake.sources.tables import empty_table, small_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -120,3 +120,34 @@ def column_fill(rows: DataFrame) -> DataFrame:
         .select(F.get(F.lit(rows.columns), "place"), "fill.*")
         .toDF(*_FILL)
     )
+
+
+def snapshot_history(spark: SparkSession, folders: Sequence[str], table: str) -> DataFrame:
+    """One gold table in successive snapshots, each read as ordinary Parquet.
+
+    For each ``export_no`` from 1: its ``path``, ``column_names`` and ``row_count``, and how many
+    keys were added and removed since the snapshot before.
+    """
+    key, described, seen = GOLD_TABLES[table].key, [], []
+    for number, folder in enumerate(folders, start=1):
+        rows = spark.read.parquet(table_path(folder, table))
+        described.append([number, table, table_path(folder, table), rows.columns])
+        seen.append(rows.select(*key, F.lit(number).alias("seen_in")))
+
+    copies = F.array(*(F.count_if(F.col("seen_in") == each) for each in range(len(folders) + 1)))
+    figures = (
+        union_all(seen)
+        .groupBy(*key)
+        .agg(copies.alias("copies"))
+        .selectExpr("copies", f"explode(sequence(1, {len(folders)})) AS export_no")
+        .selectExpr("export_no", "copies[export_no] AS now", "copies[export_no - 1] AS before")
+        .groupBy("export_no")
+        .agg(
+            F.expr("sum(now) AS row_count"),
+            F.expr("count_if(now > 0 AND before = 0) AS added_keys"),
+            F.expr("count_if(now = 0 AND before > 0) AS removed_keys"),
+        )
+    )
+    names = {"table_name": "string", "path": "string", "column_names": "array<string>"}
+    snapshots = small_table(spark, described, {"export_no": "int", **names})
+    return snapshots.join(figures, "export_no", "left").fillna(0)

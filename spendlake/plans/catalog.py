@@ -13,13 +13,25 @@ from spendlake.plans import (
     ingest,
     keywords,
     learning,
+    migration,
     quality,
     reports,
     streams,
     warehouse,
 )
 
-_MODULES = (ingest, cleaning, warehouse, keywords, embeddings, learning, quality, reports, streams)
+_MODULES = (
+    ingest,
+    cleaning,
+    warehouse,
+    migration,
+    keywords,
+    embeddings,
+    learning,
+    quality,
+    reports,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

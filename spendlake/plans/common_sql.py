@@ -108,8 +108,8 @@ _PIVOT_FIELDS = ", ".join(
     f"max(value) FILTER (field_name = '{name}') AS {name}" for name in TRANSACTION_FIELDS
 )
 
-FROM_MESSAGES = rf"""
-WITH decoded AS (SELECT *, try(decode(msg_value)) AS body FROM topic_messages),
+_FROM_LOG = rf"""
+decoded AS (SELECT *, try(decode(msg_value)) AS body FROM log),
 judged AS MATERIALIZED (
     SELECT *,
            CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'
@@ -131,8 +131,26 @@ raw AS (
     FROM good LEFT JOIN members USING (msg_offset) GROUP BY msg_offset, sent_at
 ),
 {_LAYERS}"""
+
+FROM_MESSAGES = f"WITH log AS (SELECT * FROM topic_messages), {_FROM_LOG}"
 """The same from the topic, and before that its judged messages and their members."""
 
+FROM_PARTITIONS = f"""
+WITH timed AS (
+    SELECT *, max(appended_at) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS sent_at
+    FROM partitioned_messages
+),
+log AS (
+    SELECT * REPLACE (
+               row_number() OVER (ORDER BY sent_at, msg_partition, msg_offset, message_id)
+               AS msg_offset
+           ),
+           msg_offset AS partition_offset
+    FROM timed
+),
+{_FROM_LOG}"""
+"""The same from the partitioned topic, merged into one log."""
+
 FROM_UPLOADS = rf"""
 WITH files AS (
     SELECT file_id, regexp_extract_all(csv_text, '("[^"]*"|[^"\r\n])+') AS lines FROM csv_uploads

@@ -1,10 +1,14 @@
 """Jobs that bring CSV uploads and topic messages into the lake."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlake.layers.bronze import RECORDS_PER_FILE, BronzeLayer
 from spendlake.layers.publisher import Publisher
 from spendlake.operators import files, messages, overview
+from spendlake.operators.keyed import lookup
 from spendlake.plans.inputs import Inputs, output_root, store
 from spendlake.schemas import MESSAGE, TRANSACTION_FIELDS
 from spendlake.sources import csv_files, parquet_files
@@ -78,6 +82,33 @@ def ingest_bronze_stream(
     return bronze.tables.read("records").select("msg_offset", "sent_at", *TRANSACTION_FIELDS)
 
 
+def drain_message_backlog(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    max_messages: int | None = None,
+) -> DataFrame:
+    """Work off a backlog in bounded batches, with a restart after two, and list what is stored.
+
+    A batch takes ``max_messages`` at most: by default an eighth of the backlog, but 100 or more.
+    """
+    root, backlog = output_root(spark, output), read_table(spark, tables_dir, "topic_messages")
+    limit = max_messages or max(math.ceil(backlog.count() / 8), 100)
+
+    def work_off(stream: DataFrame) -> None:
+        BronzeLayer(spark, f"{root}/bronze").drain(stream, max_batches=2)
+        BronzeLayer(spark, f"{root}/bronze").drain(stream)
+
+    replay(backlog, FolderTopic(spark, f"{root}/topic", limit), work_off, segments=1)
+    bronze = BronzeLayer(spark, f"{root}/bronze").tables
+    landed = ["msg_offset", "'landed' AS outcome", "transaction_id", "batch_no"]
+    quarantined = ["msg_offset", "'quarantined'", "NULL", "batch_no"]
+    stored = bronze.read("records").selectExpr(*landed)
+    stored = stored.union(bronze.read("dead_letters").selectExpr(*quarantined))
+    sizes = stored.groupBy("batch_no").agg(F.count("*").alias("batch_messages"))
+    return lookup(stored, sizes, ["batch_no"]).select(*stored.columns, "batch_messages")
+
+
 def malformed_messages(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:

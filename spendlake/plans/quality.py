@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.layers.warehouse import export_star, open_export
+from spendlake.layers.export import GoldExport
 from spendlake.operators import audits
 from spendlake.operators.cleaning import loadable_rows
 from spendlake.operators.star import derive_star
@@ -29,12 +29,13 @@ def check_foreign_keys(
     old, new = derive_star(inputs.ledgered(loadable)), derive_star(loadable)
     parents = {key.parent for key in FOREIGN_KEYS.values()}
     children = {key.child for key in FOREIGN_KEYS.values()}
+    stale, fresh = GoldExport(spark, f"{root}/old"), GoldExport(spark, f"{root}/new")
     exports = {
-        "old": lambda: export_star(old, f"{root}/old", parents),
-        "new": lambda: export_star(new, f"{root}/new", children),
+        "old": lambda: stale.publish(old, parents),
+        "new": lambda: fresh.publish(new, children),
     }
     run_together(spark, exports)
-    return audits.orphan_keys(open_export(spark, f"{root}/new"), open_export(spark, f"{root}/old"))
+    return audits.orphan_keys(fresh.star(), stale.star())
 
 
 def surrogate_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Jobs that build, extend, repair and describe the star schema."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.classify.similarity import StoredVectorClassifier
 from spendlake.layers.daily_spend import DailySpend
+from spendlake.layers.export import GoldExport
 from spendlake.layers.lake import Lake
 from spendlake.layers.warehouse import Warehouse
 from spendlake.operators import overview, star
@@ -117,6 +119,28 @@ def warehouse_full_refresh(
     return overview.catalog({name: spark.table(name) for name in refreshed.register_views()})
 
 
+def export_gold_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export after two loads and a refresh, and compare the snapshots as another tool sees them.
+
+    Returns each table's path, columns and rows in each export, and the keys that came and went.
+    """
+    inputs, root = Inputs(spark, tables_dir), output_root(spark, None)
+    silver = inputs.stored_silver
+    warehouse = Warehouse(spark, f"{root}/warehouse", inputs.classifier)
+    revised = Warehouse(spark, f"{root}/warehouse", inputs.next_classifier)
+    changes = [
+        partial(warehouse.load_new_files, inputs.ledgered(silver)),
+        partial(warehouse.load_new_files, silver),
+        partial(revised.full_refresh, silver),
+    ]
+    folders = []
+    for change in changes:
+        change()
+        warehouse.export(f"{root}/gold")
+        folders.append(GoldExport(spark, f"{root}/gold").current_folder())
+    return union_all(overview.snapshot_history(spark, folders, name) for name in GOLD_TABLES)
+
+
 def relabel_after_taxonomy_change(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:

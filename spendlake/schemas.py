@@ -57,6 +57,14 @@ MESSAGE = {
     "msg_value": "binary",
     "sent_at": "timestamp_ntz",
 }
+PARTITIONED_MESSAGE = {
+    "message_id": "bigint",
+    "msg_partition": "bigint",
+    "msg_offset": "bigint",
+    "msg_key": "binary",
+    "msg_value": "binary",
+    "appended_at": "timestamp_ntz",
+}
 BRONZE = {
     "arrival_seq": "bigint",
     **RAW_TRANSACTION,

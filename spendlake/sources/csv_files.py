@@ -5,9 +5,6 @@ a map from each header name to its text. An empty field is the empty string and
 short record lacks is null. Of a repeated name the last wins, and surplus fields are dropped.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +13,8 @@ from spendlake.functions.csv_text import ends_inside_quotes, header_line, record
 from spendlake.operators.keyed import lookup, with_pinned
 from spendlake.operators.ordered import BlockWindow, Previous, RunningMax, RunningSum
 from spendlake.schemas import FACT_FIELDS, TRANSACTION_FIELDS, USER_FIELDS
-from spendlake.shipping import ship_package
-from spendlake.sources.filesystem import Folder
 from spendlake.sources.scratch import materialize
+from spendlake.sources.unpacking import unpack_files
 
 LARGE_FILE_BYTES = 64 * 2**20
 """Files above this size are read in parallel pieces, and smaller ones by one task each."""
@@ -53,20 +49,8 @@ def read_csv_folder(
 
 def write_csv_files(uploads: DataFrame, folder: str) -> None:
     """Store each upload, byte for byte, as ``<file_id>.csv`` in the folder."""
-    ship_package(uploads.sparkSession)
-    target = Folder(uploads.sparkSession, folder)
-    target.create()
-    files = target.for_tasks()
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, text in zip(batch["file_id"], batch["csv_text"]):
-                with files.writing(f"{file_id}.csv") as stream:
-                    stream.write(text.as_buffer())
-            yield batch.select(["file_id"])
-
-    written = uploads.select("file_id", "csv_text").mapInArrow(write, "file_id bigint")
-    written.write.format("noop").mode("append").save()
+    name = "file_id || '.csv' AS file_name"
+    unpack_files(uploads.selectExpr(name, "binary(csv_text) AS file_bytes"), folder)
 
 
 def raw_transactions(records: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Small-file operations on any storage URI that the Spark session can reach."""
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import Self
 from urllib.parse import quote, urlsplit
 from uuid import uuid4
@@ -17,6 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._gateway = spark.sparkContext._gateway
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_class(uri)
         self._filesystem = given.getFileSystem(self._configuration)
@@ -45,10 +48,25 @@ class Folder:
 
     def write_new(self, name: str, content: bytes) -> None:
         """Write a file that appears whole or not at all, and never replaces another."""
+        self.publish(self._write_draft(content), name)
+
+    def replace(self, name: str, content: bytes) -> None:
+        """Give a small file new content, such that readers see either the old or the new."""
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        overwrite = self._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._filesystem.getUri(), self._configuration)
+        context.rename(self._path(self._write_draft(content)), self._path(name), overwrite)
+
+    def _write_draft(self, content: bytes) -> str:
         draft = f"_draft-{uuid4().hex}"
         with closing(self._filesystem.create(self._path(draft), False)) as stream:
             stream.write(content)
-        self.publish(draft, name)
+        return draft
+
+    def touch(self, name: str) -> None:
+        """Set a file's modification time to now."""
+        self._filesystem.setTimes(self._path(name), time.time_ns() // 1_000_000, -1)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder the name under which readers look for it."""
@@ -85,6 +103,13 @@ class TaskFolder:
             return cls(store, uri.removeprefix(f"{scheme}://"))
         return cls(*arrow_fs.FileSystem.from_uri(quote(uri, safe=":/@")))
 
+    def entries(self, subfolder: str) -> Iterator[tuple[str, int | None, bool]]:
+        """For each entry of a subfolder: its relative path, its size, and whether it is a folder."""
+        selector = arrow_fs.FileSelector(f"{self.path}/{subfolder}")
+        for entry in self.filesystem.get_file_info(selector):
+            is_folder = entry.type == arrow_fs.FileType.Directory
+            yield str(PurePosixPath(subfolder, entry.base_name)), entry.size, is_folder
+
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for random access."""
         return self.filesystem.open_input_file(f"{self.path}/{name}")
@@ -92,6 +117,11 @@ class TaskFolder:
     @contextmanager
     def writing(self, name: str) -> Iterator[pa.NativeFile]:
         """Write under a name that readers skip, so that a lost task leaves no half of a file."""
+        *subfolders, _ = parts = name.split("/")
+        if ".." in parts:
+            raise ValueError(f"{name} would lie outside the folder")
+        if subfolders:
+            self.filesystem.create_dir("/".join([self.path, *subfolders]))
         draft = f"{self.path}/_draft-{uuid4().hex}"
         with self.filesystem.open_output_stream(draft) as stream:
             yield stream

@@ -1,9 +1,9 @@
 """Insert-if-absent, upsert and compaction, at a write cost that follows the batch."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.operators.keyed import last_per_key
@@ -13,6 +13,9 @@ from spendlake.sources.table_set import Load, Part, Snapshot, TableSet
 MAX_BROADCAST_KEYS = 2_000_000
 """Up to this many keys of a batch are broadcast, as hashes of eight bytes each."""
 
+MAX_PROBED_KEYS = 512
+"""Up to this many keys of a batch are looked up one by one, in a page of a sorted folder each."""
+
 LARGE_TABLE_ROWS = 10_000_000
 """Below this size, shuffling a table's keys costs less than the extra steps that avoid it."""
 
@@ -29,8 +32,9 @@ def insert_absent(
 ) -> int:
     """Append the batch's rows whose key is not stored yet, and return their number.
 
-    The batch has one row for each key, and no stored row ever changes. A large table's keys are
-    filtered where they lie if the batch proves small, so a micro-batch never shuffles history.
+    The batch has one row for each key, and no stored row ever changes. A large table is read
+    only where its files' statistics allow for the batch's keys. If the batch proves small, the
+    rest is filtered where it lies, so a micro-batch never shuffles history.
     """
     stored_rows = load.row_count(table)
     if not stored_rows:
@@ -39,6 +43,7 @@ def insert_absent(
     if stored_rows < large_table_rows:
         return load.append(table, batch.join(stored, list(key), "left_anti"))
     with staged(batch, "batch") as (rows, count):
+        stored = stored.where(_might_occur_in(rows, count, key[0]))
         if count <= MAX_BROADCAST_KEYS:
             key_hash = F.xxhash64(*key)
             wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
@@ -46,18 +51,42 @@ def insert_absent(
         return load.append(table, rows.join(stored, list(key), "left_anti"))
 
 
-def compact_tables(tables: TableSet, names: Iterable[str], max_folders: int = MAX_FOLDERS) -> None:
-    """Rewrite the small folders that many loads have added to the named tables, if it is due.
+def _might_occur_in(rows: DataFrame, count: int, name: str) -> Column:
+    """A condition on a column that all these rows meet, and by which Parquet can skip pages."""
+    if count > MAX_PROBED_KEYS:
+        return F.col(name).between(*rows.agg(F.min(name), F.max(name)).first())
+
+    # Parquet would judge a long IN list by its extremes alone, and a flat chain is too deep.
+    def is_any_of(values: list) -> Column:
+        if len(values) < 2:
+            return F.col(name).isin(values)
+        return is_any_of(values[::2]) | is_any_of(values[1::2])
+
+    return is_any_of([value for (value,) in rows.select(name).collect()])
+
+
+def compact_tables(
+    tables: TableSet,
+    keys: Mapping[str, Sequence[str]],
+    max_folders: int = MAX_FOLDERS,
+    up_to_load: int | None = None,
+) -> None:
+    """Rewrite the small folders that many loads have added to some tables, if it is due.
 
     An older folder is taken along only if the newer ones together are as large. A row is
-    therefore rewritten a logarithmic number of times, and most calls write nothing.
+    therefore rewritten a logarithmic number of times, and most calls write nothing. A table whose
+    key is not empty is sorted by it for :func:`insert_absent`, and then a large folder is taken
+    along once to be sorted too. Loads after ``up_to_load`` stay apart, for a reader yet to come.
     """
-    load = tables.begin()
-    small = {name: _small_parts(load.before.parts(name)) for name in names}
-    due = {name: parts for name, parts in small.items() if len(parts) >= max_folders}
-    for name, parts in due.items():
-        load.compact(name, parts)
-    if due:
+    load, is_due = tables.begin(), False
+    for name, key in keys.items():
+        unread = [] if up_to_load is None else load.before.parts(name, up_to_load)
+        parts = load.before.parts(name)[len(unread) :]
+        if len(small := _small_parts(parts)) >= max_folders:
+            unsorted = [part for part in parts if key and not part.is_sorted]
+            load.compact(name, max(small, unsorted, key=len), key)
+            is_due = True
+    if is_due:
         load.commit()
 
 

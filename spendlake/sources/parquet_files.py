@@ -1,102 +1,212 @@
-"""Folders of Parquet files that others wrote, and that may be damaged or differ in columns."""
+"""Folders of Parquet files that others wrote, and that may be damaged or differ in columns.
+
+Spark's own reader passes over empty files, wants one schema for all, and either fails on a
+damaged file or hides the damage. So these folders are listed and read by tasks, through PyArrow.
+"""
 
 import hashlib
-import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spendlake.operators.keyed import union_all
-from spendlake.schemas import RAW_TRANSACTION, TRANSACTION_FIELDS, ddl
+from spendlake.operators.keyed import salted_lookup, union_all
+from spendlake.schemas import Columns, ddl
 from spendlake.shipping import ship_package
 from spendlake.sources.filesystem import Folder, TaskFolder
-from spendlake.sources.tables import conform
+from spendlake.sources.scratch import materialize, staged
+from spendlake.sources.tables import small_table
 
 UNREADABLE = "unreadable"
 MISSING_COLUMN = "missing_column"
 
-_FILE_COLUMNS = {"arrival_seq": "bigint", **RAW_TRANSACTION}
-_FOOTER = pa.struct({"footer_rows": pa.int64(), "stored_as": pa.string(), "error": pa.string()})
-_ROWS_PER_ROW_GROUP = 50_000
+ROWS_PER_TASK = 500_000
+"""A file with more rows than this is shared out among tasks by its row groups."""
+
+_FILES_PER_TASK = 2_000
+_ENTRIES_PER_BATCH = 10_000
+_READ_ERRORS = (OSError, ValueError, pa.ArrowException)
+_ENTRY = {"file_name": "string", "size_bytes": "bigint", "is_folder": "boolean"}
+_PIECE = {"file_name": "string", "row_groups": "array<int>", "skipped": "bigint", "rows": "bigint"}
 _PLACEHOLDER = "_spendlake_record"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty ``*.parquet`` files at any depth under a folder. No file is opened.
+@dataclass(frozen=True)
+class ScannedFiles:
+    """``files`` has ``file_path``, ``rows_read`` and any ``error``. ``rows`` is all that was read.
 
-    ``file_path`` is the URI that ledgers record, and ``path`` the same without URL escapes.
+    Each row has the wanted columns, its file's path as ``source_file`` and its ``row_no`` from 1.
     """
-    listing = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.parquet", recursiveFileLookup=True
-    )
-    return listing.selectExpr(
-        "_metadata.file_path AS file_path",
-        "path",
-        "length AS size_bytes",
-        "modificationTime AS modified_at",
-    )
 
+    files: DataFrame
+    rows: DataFrame
+
+    def bad_files(self) -> DataFrame:
+        """``file_path`` and ``error`` of the files that cannot be used."""
+        return self.files.where("error IS NOT NULL").select("file_path", "error")
+
+    def sound_files(self) -> DataFrame:
+        """``file_path`` and ``rows_read`` of the others."""
+        return self.files.where("error IS NULL").drop("error")
 
-def inspect_bronze_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add what the footer of each listed file says: ``footer_rows``, ``stored_as`` or ``error``.
+    def rows_of(self, files: DataFrame) -> DataFrame:
+        """The rows of some of the sound files, with the further columns of those."""
+        chosen = files.withColumnRenamed("file_path", "source_file")
+        return salted_lookup(self.rows, chosen, ["source_file"], "row_no")
 
-    Footers are read on the executors. ``stored_as`` is the schema to read the file with.
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.parquet`` files at any depth under a folder, empty ones too. No file is opened.
+
+    ``file_path`` is the URI that ledgers record, and ``file_name`` its part inside the folder.
     """
-    ship_package(files.sparkSession)
-    root = Folder(files.sparkSession, folder)
-    storage, prefix = root.for_tasks(), f"{root.uri}/"
-
-    @F.arrow_udf(from_arrow_type(_FOOTER))
-    def read_footers(paths: pa.Array) -> pa.Array:
-        names = (path.removeprefix(prefix) for path in paths.to_pylist())
-        return pa.array([_read_footer(storage, name) for name in names], _FOOTER)
-
-    return files.select("*", F.inline(F.array(read_footers("path"))))
-
-
-def _read_footer(storage: TaskFolder, name: str) -> dict:
-    try:
-        with storage.open(name) as stream:
-            file = pq.ParquetFile(stream)
-            schema, rows = file.schema_arrow, file.metadata.num_rows
-        stored = {
-            field.name: from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
-            for field in schema
-            if field.name in _FILE_COLUMNS and not pa.types.is_null(field.type)
-        }
-    except (OSError, TypeError, ValueError, pa.ArrowException):
-        return {"error": UNREADABLE}
-    if not set(TRANSACTION_FIELDS) <= set(schema.names):
-        return {"error": MISSING_COLUMN}
-    return {"footer_rows": rows, "stored_as": ddl({"arrival_seq": "bigint", **stored})}
-
-
-def read_bronze_files(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
-    """The rows of inspected files as text, with ``source_file`` and their ``row_index`` in it.
-
-    Damage behind a sound footer cuts a file's rows short without failing the scan, so callers
-    compare the rows they get with ``footer_rows``.
+    ship_package(spark)
+    root, levels = Folder(spark, folder), []
+    list_entries = partial(_list_entries, root.for_tasks(), _arrow_schema(_ENTRY))
+    folders = small_table(spark, [[""]], {"file_name": "string"})
+    while not folders.isEmpty():
+        levels.append(materialize(folders.mapInArrow(list_entries, ddl(_ENTRY)), "listing"))
+        folders = levels[-1].where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+    files = union_all(levels).where("NOT is_folder AND endswith(file_name, '.parquet')")
+    file_path = F.concat(F.lit(f"{root.uri}/"), "file_name")
+    return files.select(file_path.alias("file_path"), "file_name", "size_bytes")
+
+
+@contextmanager
+def scan_new_files(
+    ledger: DataFrame, folder: str, columns: Columns, rows_per_task: int = ROWS_PER_TASK
+) -> Iterator[ScannedFiles]:
+    """Read the folder's files that the ledger lacks. Their rows last for the ``with`` block.
+
+    A file is :data:`UNREADABLE` unless all of it can be read, and otherwise has a
+    :data:`MISSING_COLUMN` if it lacks one of ``columns`` by exact name. A column that is wanted
+    as text may be stored as any type.
     """
-    paths_by_schema = defaultdict(list)
-    for file in files:
-        paths_by_schema[file.stored_as].append(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file.path))
-
-    def read(stored_as: str, paths: list[str]) -> DataFrame:
-        rows = spark.read.schema(stored_as).option("ignoreCorruptFiles", True).parquet(*paths)
-        absent = (f"NULL AS {name}" for name in _FILE_COLUMNS if name not in rows.columns)
-        rows = rows.selectExpr(
-            "*", *absent, "_metadata.file_path AS source_file", "_metadata.row_index"
+    spark = ledger.sparkSession
+    root, cores = Folder(spark, folder), spark.sparkContext.defaultParallelism
+    scanned = {"file_name": "string", "row_no": "bigint", "error": "string", **columns}
+    cut = partial(_cut_into_pieces, root.for_tasks(), _arrow_schema(_PIECE), rows_per_task)
+    read = partial(_read_pieces, root.for_tasks(), _arrow_schema(scanned), list(columns))
+
+    listed = list_files(spark, folder)
+    tasks = max(listed.count() // _FILES_PER_TASK, cores)
+    pending = listed.join(ledger, "file_path", "left_anti").repartition(tasks)
+    pieces = materialize(pending.mapInArrow(cut, ddl(_PIECE)), "pieces")
+    tasks += (pieces.agg(F.sum("rows")).first()[0] or 0) // rows_per_task
+
+    with staged(pieces.repartition(tasks).mapInArrow(read, ddl(scanned)), "scanned") as (rows, _):
+        rows = rows.withColumn("source_file", F.concat(F.lit(f"{root.uri}/"), "file_name"))
+        files = rows.groupBy(F.col("source_file").alias("file_path")).agg(
+            F.count("row_no").alias("rows_read"), F.max("error").alias("error")
         )
-        return conform(rows, {**_FILE_COLUMNS, "source_file": "string", "row_index": "bigint"})
+        records = rows.where("row_no IS NOT NULL").drop("file_name", "error")
+        yield ScannedFiles(materialize(files, "files"), records)
+
+
+def _arrow_schema(columns: Columns) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl(columns)))
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
 
-    return union_all(read(stored_as, paths) for stored_as, paths in paths_by_schema.items())
+def _list_entries(
+    storage: TaskFolder, schema: pa.Schema, folders: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for folder in _each_row(folders):
+        entries = [dict(zip(schema.names, entry)) for entry in storage.entries(folder["file_name"])]
+        yield from pa.Table.from_pylist(entries, schema).to_batches(_ENTRIES_PER_BATCH)
+
+
+def _cut_into_pieces(
+    storage: TaskFolder, schema: pa.Schema, rows_per_task: int, files: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def pieces(name: str) -> Iterator[tuple]:
+        try:
+            with storage.open(name) as stream:
+                footer = pq.read_metadata(stream)
+            sizes = [footer.row_group(number).num_rows for number in range(footer.num_row_groups)]
+        except _READ_ERRORS:
+            # The file still gets its one piece, whose reader meets the error again and reports it.
+            sizes = []
+        first = skipped = rows = 0
+        for number, size in enumerate(sizes):
+            if rows >= rows_per_task:
+                yield name, list(range(first, number)), skipped, rows
+                first, skipped, rows = number, skipped + rows, 0
+            rows += size
+        yield name, list(range(first, len(sizes))), skipped, rows
+
+    for batch in files:
+        found = [piece for name in batch["file_name"].to_pylist() for piece in pieces(name)]
+        yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(schema)))
+
+
+def _read_pieces(
+    storage: TaskFolder, schema: pa.Schema, wanted: list[str], pieces: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each piece's rows, and then one row without a number that tells of any error."""
+
+    def rows(file: pq.ParquetFile, piece: dict, is_complete: bool) -> Iterator[pa.RecordBatch]:
+        row_no = piece["skipped"] + 1
+        for batch in file.iter_batches(_ENTRIES_PER_BATCH, piece["row_groups"], use_threads=False):
+            if is_complete:
+                stored = dict(zip(batch.schema.names, batch.columns))
+                values = {name: _convert(stored[name], schema.field(name).type) for name in wanted}
+                values["file_name"] = pa.repeat(piece["file_name"], len(batch))
+                values["row_no"] = np.arange(row_no, row_no + len(batch))
+                yield pa.record_batch({**values, "error": pa.nulls(len(batch))}, schema)
+            row_no += len(batch)
+        if row_no != piece["skipped"] + piece["rows"] + 1:
+            raise OSError("The file has fewer rows than its footer says")
+
+    for piece in _each_row(pieces):
+        try:
+            with storage.open(piece["file_name"]) as stream:
+                file = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
+                is_complete = set(wanted) <= set(file.schema_arrow.names)
+                yield from rows(file, piece, is_complete) if piece["rows"] else ()
+            error = None if is_complete else MISSING_COLUMN
+        except _READ_ERRORS:
+            error = UNREADABLE
+        yield pa.RecordBatch.from_pylist([{"file_name": piece["file_name"], "error": error}], schema)
+
+
+def _convert(values: pa.Array, kind: pa.DataType) -> pa.Array:
+    if pa.types.is_dictionary(values.type):
+        values = values.dictionary_decode()
+    return _as_text(values) if pa.types.is_string(kind) else values.cast(kind)
+
+
+def _as_text(values: pa.Array) -> pa.Array:
+    """Numbers as decimals without an exponent, and times to the microsecond, in UTC if zoned."""
+    if pa.types.is_timestamp(values.type):
+        clock = values.cast(pa.timestamp(values.type.unit))
+        if clock.type.unit == "ns":
+            clock = pc.floor_temporal(clock, unit="microsecond").cast(pa.timestamp("us"))
+        return clock.cast(pa.string())
+    if pa.types.is_floating(values.type):
+        spell = partial(np.format_float_positional, trim="0")
+    elif pa.types.is_decimal(values.type):
+        spell = "{:f}".format
+    elif pa.types.is_nested(values.type):
+        spell = str
+    else:
+        return values.cast(pa.string())
+    return pa.array([None if x is None else spell(x) for x in values.to_pylist()], pa.string())
 
 
 def write_own_columns(records: DataFrame, folder: str) -> int:
@@ -113,21 +223,32 @@ def write_own_columns(records: DataFrame, folder: str) -> int:
     storage = target.for_tasks()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (dict(fields) for batch in batches for fields in batch["fields"].to_pylist())
-        for names, same_columns in groupby(rows, key=sorted):
-            # Every file has one column more, so that records with no field at all still count.
-            schema = pa.schema(dict.fromkeys([*names, _PLACEHOLDER], pa.string()))
-            layout = hashlib.sha256(repr(names).encode()).hexdigest()[:24]
+        for schema, tables in groupby(_by_layout(batches), key=itemgetter(0)):
+            layout = hashlib.sha256(repr(schema.names).encode()).hexdigest()[:24]
             name = f"part-{TaskContext.get().partitionId():05d}-{layout}.parquet"
             with storage.writing(name) as stream, pq.ParquetWriter(stream, schema) as writer:
-                for group in batched(same_columns, _ROWS_PER_ROW_GROUP):
-                    writer.write_table(pa.Table.from_pylist(list(group), schema))
-                    yield pa.record_batch({"rows": [len(group)]})
+                for _, table in tables:
+                    writer.write_table(table)
+                    yield pa.record_batch({"rows": [len(table)]})
 
-    ordered = records.select("fields").sortWithinPartitions(F.sort_array(F.map_keys("fields")))
+    entries = records.select(F.sort_array(F.map_entries("fields")).alias("entries"))
+    laid_out = entries.selectExpr("entries.key AS names", "entries.value AS texts")
+    ordered = laid_out.withColumn("layout", F.to_json("names")).sortWithinPartitions("layout")
     return ordered.mapInArrow(write, "rows bigint").agg(F.sum("rows")).first()[0] or 0
 
 
+def _by_layout(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Schema, pa.Table]]:
+    """Each run of records with one layout, as a table with that layout's columns."""
+    for batch in batches:
+        run_ends = pc.run_end_encode(batch["layout"]).run_ends.to_pylist()
+        for start, end in pairwise([0, *run_ends]):
+            names, texts = batch["names"][start].as_py(), batch["texts"][start:end]
+            # Every file has one column more, so that records with no field at all still count.
+            schema = pa.schema(dict.fromkeys([*names, _PLACEHOLDER], pa.string()))
+            columns = [pc.list_element(texts, place) for place in range(len(names))]
+            yield schema, pa.table([*columns, pa.nulls(end - start, pa.string())], schema=schema)
+
+
 def read_all_columns(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of Parquet files as one table with the union of their columns.
 

@@ -1,8 +1,8 @@
 """Parquet tables that change together, one numbered load at a time.
 
 A load writes ordinary Parquet folders under new names, and then one small marker file that
-lists them. Readers follow the markers only. A load that dies halfway is thus never seen, its
-retry needs no cleanup, and nothing is ever overwritten or removed::
+lists all folders in use. Readers follow the newest marker only. A load that dies halfway is thus
+never seen, its retry needs no cleanup, and nothing is ever overwritten or removed::
 
     <root>/<table>/load-000002-<attempt>/part-*.parquet
     <root>/_loads/000002.json
@@ -34,13 +34,15 @@ LOAD_NO = {"load_no": "int"}
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. The table's older folders are those it had after load ``base``."""
+    """One folder of a table, with rows of loads up to ``load_no``.
+
+    If it ``is_sorted``, each of its files holds one range of keys, in order.
+    """
 
     folder: str
     load_no: int
-    base: int
     rows: int
-    table_rows: int
+    is_sorted: bool = False
 
 
 class TableSet:
@@ -52,7 +54,7 @@ class TableSet:
         self.schemas = schemas
         self._markers = Folder(spark, f"{self.root}/_loads")
         self._last_seen = 0
-        self._read_marker = lru_cache(maxsize=1024)(self._read_marker)
+        self._read_marker = lru_cache(maxsize=8)(self._read_marker)
 
     def snapshot(self, load_no: int | None = None) -> Snapshot:
         """All tables as that load left them, or else as the newest finished load did."""
@@ -87,7 +89,7 @@ class TableSet:
         be using a replaced folder.
         """
         snapshot = self.snapshot()
-        used = {part.folder for table in snapshot.newest for part in snapshot.parts(table)}
+        used = {part.folder for parts in snapshot.live.values() for part in parts}
         return [
             f"{self.root}/{folder}"
             for folder in Folder(self.spark, self.root).matches("*/load-*-*")
@@ -96,10 +98,10 @@ class TableSet:
 
     def _read_marker(self, load_no: int) -> Snapshot:
         if load_no == 0:
-            return Snapshot(self, load_no, newest={}, notes={})
+            return Snapshot(self, load_no, live={}, notes={})
         marker = json.loads(self._markers.read_text(_marker_name(load_no)))
-        newest = {table: Part(**part) for table, part in marker["newest"].items()}
-        return Snapshot(self, load_no, newest, marker["notes"])
+        live = {table: [Part(**part) for part in parts] for table, parts in marker["live"].items()}
+        return Snapshot(self, load_no, live, marker["notes"])
 
     def _last_load(self) -> int:
         def is_absent(load_no: int) -> bool:
@@ -120,25 +122,19 @@ class Snapshot:
 
     tables: TableSet
     load_no: int
-    newest: Mapping[str, Part]
+    live: Mapping[str, Sequence[Part]]
     notes: Mapping[str, Any]
 
     def parts(self, table: str, after_load: int = 0) -> list[Part]:
-        """The table's folders, newest first, or only those written after a load."""
-        parts, part = [], self.newest.get(table)
-        while part and part.load_no > after_load:
-            parts.append(part)
-            part = self.tables.snapshot(part.base).newest.get(table)
-        return parts
+        """The table's folders, newest first, or only those with rows from after a load."""
+        return [part for part in self.live.get(table, ()) if part.load_no > after_load]
 
     def read(self, table: str, after_load: int = 0) -> DataFrame:
         """The rows in :meth:`parts`."""
         return self.tables.read_parts(table, self.parts(table, after_load))
 
     def row_count(self, table: str, after_load: int = 0) -> int:
-        """How many rows :meth:`read` gives, taken from the markers alone."""
-        if table in self.newest and not after_load:
-            return self.newest[table].table_rows
+        """How many rows :meth:`read` gives, taken from the marker alone."""
         return sum(part.rows for part in self.parts(table, after_load))
 
     def folders(self, table: str) -> list[str]:
@@ -161,48 +157,52 @@ class Load:
         self._tables = before.tables
         self._markers = markers
         self._attempt = uuid4().hex[:12]
-        self._newest = dict(before.newest)
+        self._live = dict(before.live)
 
     def append(self, table: str, rows: DataFrame, **writer_options: object) -> int:
         """Add rows to a table and return their number."""
+        part = self._write(table, rows, writer_options)
+        self._live[table] = [part, *self._live.get(table, ())]
+        return part.rows
+
+    def _write(self, table: str, rows: DataFrame, options: Mapping[str, object]) -> Part:
         columns = self._tables.schemas[table]
         if "load_no" in columns and "load_no" not in rows.columns:
             rows = rows.withColumn("load_no", F.lit(self.load_no))
         folder = f"{table}/load-{self.load_no:06d}-{self._attempt}"
         target = f"{self._tables.root}/{folder}"
-        count = write_parquet(conform(rows, columns, table), target, **writer_options)
-        base = self._newest[table].load_no if table in self._newest else 0
-        self._newest[table] = Part(folder, self.load_no, base, count, self.row_count(table) + count)
-        return count
+        count = write_parquet(conform(rows, columns, table), target, **options)
+        return Part(folder, self.load_no, count)
 
     def clear(self, table: str) -> None:
         """Take the rows of all earlier loads out of a table."""
-        self._newest.pop(table, None)
+        self._live.pop(table, None)
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make these rows the whole table. They may be computed from its old content."""
         self.clear(table)
         return self.append(table, rows)
 
-    def compact(self, table: str, newest_parts: Sequence[Part]) -> None:
-        """Rewrite a table's newest folders as one folder of large files."""
-        self.clear(table)
-        if kept := self._tables.snapshot(newest_parts[-1].base).newest.get(table):
-            self._newest[table] = kept
-        self.append(table, self._tables.read_parts(table, newest_parts).hint("rebalance"))
+    def compact(self, table: str, parts: Sequence[Part], key: Sequence[str] = ()) -> None:
+        """Rewrite adjacent folders, given newest first, as one of large files sorted by any key."""
+        rows = self._tables.read_parts(table, parts)
+        written = self._write(table, rows.orderBy(*key) if key else rows.hint("rebalance"), {})
+        merged = Part(written.folder, parts[0].load_no, written.rows, is_sorted=bool(key))
+        kept = [part for part in self._live[table] if part not in parts]
+        self._live[table] = sorted([merged, *kept], key=lambda part: -part.load_no)
 
     def row_count(self, table: str) -> int:
         """How many rows the table would have if the load were committed now."""
-        return self._newest[table].table_rows if table in self._newest else 0
+        return sum(part.rows for part in self._live.get(table, ()))
 
     def written(self, table: str) -> DataFrame:
         """The rows that this load has just written to a table, read back."""
-        return self._tables.read_parts(table, [self._newest[table]])
+        return self._tables.read_parts(table, self._live[table][:1])
 
     def commit(self) -> Snapshot:
         """Show the load to readers. Fails if another writer has committed in the meantime."""
-        newest = {table: asdict(part) for table, part in self._newest.items()}
-        marker = json.dumps({"newest": newest, "notes": self.notes})
+        live = {table: list(map(asdict, parts)) for table, parts in self._live.items()}
+        marker = json.dumps({"live": live, "notes": self.notes})
         self._markers.write_new(_marker_name(self.load_no), marker.encode())
         return self._tables.snapshot(self.load_no)
 

@@ -11,6 +11,8 @@ from spendlake.schemas import Columns, ddl, require_columns
 INPUT_TABLES: dict[str, Columns] = {
     "bronze_transactions": schemas.BRONZE,
     "topic_messages": schemas.MESSAGE,
+    "partitioned_messages": schemas.PARTITIONED_MESSAGE,
+    "foreign_bronze": {"file_name": "string", "file_bytes": "binary"},
     "csv_uploads": {"file_id": "bigint", "csv_text": "string"},
     "lake_objects": {
         "object_key": "string",

@@ -1,5 +1,7 @@
 """Message topics: a Kafka topic, or a folder that plays the same part without a broker."""
 
+import re
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,11 +14,12 @@ from spendlake.schemas import MESSAGE, Columns, ddl
 from spendlake.sources.filesystem import Folder
 from spendlake.sources.scratch import write_parquet
 
-MAX_KAFKA_PARTITIONS = 2**16
+MESSAGES_PER_FILE = 100_000
+_SIZE_MARKER = "_messages-per-file-"
 
 
 class Topic(Protocol):
-    """A log of messages with the columns of :data:`spendlake.schemas.MESSAGE`."""
+    """A log of messages. Its stream has the columns of a ``MESSAGE`` or ``PARTITIONED_MESSAGE``."""
 
     def publish(self, messages: DataFrame, batch: str) -> int:
         """Append a named batch of messages and return how many were sent."""
@@ -30,52 +33,88 @@ class FolderTopic:
 
     A batch is written aside and then renamed into place, so consumers get whole batches in
     order, and publishing a batch again sends nothing. This needs storage with atomic renames.
+
+    Messages have the given ``columns`` and are delivered in the order of ``position``. With
+    ``max_messages``, a micro-batch takes no more than that many. It takes whole files, so files
+    are then also published no larger than that.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_messages: int | None = None,
+        columns: Columns = MESSAGE,
+        position: str = "msg_offset",
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._max_messages = max_messages
+        self._columns = columns
+        self.position = position
 
     def publish(self, messages: DataFrame, batch: str) -> int:
         """Append a named batch. Columns besides those of a message are stored with it."""
         if self._folder.exists(batch):
             return 0
         draft = f"_draft-{uuid4().hex}"
-        sent = write_parquet(messages, f"{self._folder.uri}/{draft}")
+        per_file = min(self._max_messages or MESSAGES_PER_FILE, MESSAGES_PER_FILE)
+        in_order = messages.orderBy(self.position)
+        sent = write_parquet(in_order, f"{self._folder.uri}/{draft}", maxRecordsPerFile=per_file)
+        # Files are named in the order of their messages, but a stream takes them by their times.
+        for name in sorted(self._folder.matches(f"{draft}/part-*"), key=_part_numbers):
+            time.sleep(0.001)
+            self._folder.touch(name)
+        self._folder.write_new(f"{draft}/{_SIZE_MARKER}{min(sent, per_file)}", b"")
         self._folder.publish(draft, batch)
         return sent
 
     def stream(self) -> DataFrame:
-        """The messages as a stream. Each trigger takes all batches that are new."""
+        """The messages as a stream. Without ``max_messages``, a trigger takes all that are new."""
         self._folder.create()
-        reader = self._spark.readStream.schema(ddl(MESSAGE))
+        reader = self._spark.readStream.schema(ddl(self._columns))
+        if self._max_messages:
+            reader = reader.option("maxFilesPerTrigger", self._files_per_trigger())
         return reader.parquet(self._folder.uri, recursiveFileLookup=True)
 
-    def read(self, columns: Columns = MESSAGE) -> DataFrame:
+    def _files_per_trigger(self) -> int:
+        markers = self._folder.matches(f"[^_]*/{_SIZE_MARKER}*")
+        largest = max((int(marker.rpartition("-")[2]) for marker in markers), default=0)
+        if largest > self._max_messages:
+            raise ValueError(f"{self._folder.uri} has files of {largest} messages; allow that many")
+        return max(self._max_messages // MESSAGES_PER_FILE, 1)
+
+    def read(self, columns: Columns | None = None) -> DataFrame:
         """The messages published so far."""
         self._folder.create()
-        reader = self._spark.read.schema(ddl(columns))
+        reader = self._spark.read.schema(ddl(columns or self._columns))
         return reader.parquet(self._folder.uri, recursiveFileLookup=True)
 
-    def last_offset(self) -> int | None:
-        """The highest offset published so far, if there is one."""
-        published = self.read()
-        return published.agg(F.max("msg_offset")).first()[0] if published.inputFiles() else None
+    def last_position(self) -> int | None:
+        """The highest position published so far, if there is one."""
+        published = self.read({self.position: "bigint"})
+        return published.agg(F.max(self.position)).first()[0] if published.inputFiles() else None
+
+
+def _part_numbers(name: str) -> tuple[int, ...]:
+    """The task that wrote one of Spark's files, and the file's number in that task."""
+    return tuple(map(int, re.search(r"part-(\d+)-.*c(\d+)\.", name).groups()))
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. The session needs the ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector as they are, for instance ``maxOffsetsPerTrigger`` or
-    ``kafka.security.protocol``. Publishing delivers at least once; the warehouse ignores a
-    repeated transaction.
+    ``max_messages`` bounds a micro-batch, and ``options`` go to the connector as they are, for
+    instance ``kafka.security.protocol``. Publishing delivers at least once; the warehouse ignores
+    a repeated transaction.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    max_messages: int | None = None
     connector: str = "kafka"
 
     def publish(self, messages: DataFrame, batch: str) -> int:
@@ -96,6 +135,8 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         """The topic's records as a stream of messages."""
         consumer = {"subscribe": self.name, "startingOffsets": "earliest"}
+        if self.max_messages:
+            consumer["maxOffsetsPerTrigger"] = str(self.max_messages)
         reader = self.spark.readStream.format(self.connector)
         return from_kafka_records(reader.options(**self._settings(consumer)).load())
 
@@ -104,14 +145,13 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns as messages.
-
-    Kafka counts offsets within a partition. ``msg_offset`` also holds the partition, so it is
-    unique in the topic and still orders the messages of any one key.
-    """
+    """Kafka's columns as partitioned messages. No two share partition and offset."""
+    clock = "TIMESTAMP_NTZ '1970-01-01' + unix_micros(`timestamp`) * INTERVAL 1 MICROSECOND"
     return records.selectExpr(
-        f"`offset` * {MAX_KAFKA_PARTITIONS} + `partition` AS msg_offset",
+        "0L AS message_id",
+        "bigint(`partition`) AS msg_partition",
+        "`offset` AS msg_offset",
         "key AS msg_key",
         "value AS msg_value",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(`timestamp`) * INTERVAL 1 MICROSECOND AS sent_at",
+        f"{clock} AS appended_at",
     )

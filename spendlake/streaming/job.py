@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,8 +34,8 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[Mapping[str, str]] = {}
     """Settings for this job's query, where the session has not set its own."""
-    compacted: ClassVar[Sequence[str]] = ()
-    """The tables that every batch both reads and extends, and whose folders must stay few."""
+    compacted: ClassVar[Mapping[str, Sequence[str]]] = {}
+    """The tables that every batch both searches and extends, each with the key searched for."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.tables = TableSet(spark, root, self.schemas)
@@ -89,6 +90,20 @@ class StreamJob(ABC):
         with default_settings(messages.sparkSession, self.settings):
             return writer.foreachBatch(handle).start(checkpointLocation=self._checkpoint.uri)
 
-    def drain(self, messages: DataFrame) -> None:
-        """Consume all messages that are there now, however few, and stop."""
-        self.start(messages).awaitTermination()
+    def drain(self, messages: DataFrame, max_batches: int | None = None) -> None:
+        """Consume all messages that are there now, however few, or stop after ``max_batches``."""
+        first_batch = self.tables.snapshot().notes.get("batch_id", -1) + 1
+
+        def has_had_enough() -> bool:
+            return self.tables.snapshot().notes.get("batch_id", -1) + 1 - first_batch == max_batches
+
+        def stop_when_done() -> None:
+            # Only the stream's own thread can end it exactly between two batches.
+            if has_had_enough():
+                raise InterruptedError(f"Stopping after {max_batches} batches, as asked")
+
+        try:
+            self.start(messages, after_batch=stop_when_done).awaitTermination()
+        except StreamingQueryException:
+            if not has_had_enough():
+                raise

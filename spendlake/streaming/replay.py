@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from spendlake.sources.topics import FolderTopic
 
-_MESSAGES_PER_SCAN_TASK = 200_000
-
 
 def replay(
     messages: DataFrame,
@@ -17,25 +15,20 @@ def replay(
     drain: Callable[[DataFrame], object],
     segments: int = 2,
 ) -> None:
-    """Publish a table of messages in offset order, one range of offsets after the other.
+    """Publish a table of messages in the topic's order, one range of positions after the other.
 
     ``drain`` gets the topic's stream after each range. The consumer thus stops and restarts
-    between ranges, and ``segments`` bounds how much one micro-batch has to take on. Offsets
+    between ranges, and ``segments`` bounds how much one micro-batch has to take on. Positions
     that the topic holds already are skipped, so a log that has grown can be replayed again.
     """
-    offset = F.col("msg_offset")
-    if (published := topic.last_offset()) is not None:
+    position = F.col(topic.position)
+    if (published := topic.last_position()) is not None:
         drain(topic.stream())
-        messages = messages.where(offset > published)
-    first, last, count = messages.agg(F.min(offset), F.max(offset), F.count(offset)).first()
-    if not count:
+        messages = messages.where(position > published)
+    first, last = messages.agg(F.min(position), F.max(position)).first()
+    if first is None:
         return
-    # A short log lies in too few row groups to keep all cores busy decoding it.
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    is_short = count < segments * cores * _MESSAGES_PER_SCAN_TASK
     ends = {first - 1 + (last - first + 1) * step // segments for step in range(segments + 1)}
     for after, end in pairwise(sorted(ends)):
-        segment = messages.where(offset.between(after + 1, end))
-        batch = f"offsets-{after + 1}-{end}"
-        topic.publish(segment.hint("rebalance") if is_short else segment, batch)
+        topic.publish(messages.where(position.between(after + 1, end)), f"range-{after + 1}-{end}")
         drain(topic.stream())

@@ -14,7 +14,7 @@ from spendlake.functions.text import labels_or_other
 from spendlake.operators.messages import loadable_messages
 from spendlake.operators.star import Classifier, transaction_fact, winning_rows
 from spendlake.schemas import FACT, GOLD_TABLES, MONEY, MONEY_TOTAL
-from spendlake.sources.merging import insert_absent
+from spendlake.sources.merging import MAX_FOLDERS, insert_absent
 from spendlake.sources.table_set import Load
 from spendlake.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ class NewTransactions(StreamJob):
     """Appends to a fact table the streamed transactions whose id it has never held."""
 
     schemas = {FACT: {**GOLD_TABLES[FACT].columns, "msg_offset": "bigint"}}
-    compacted = (FACT,)
+    compacted = {FACT: ["transaction_id"]}
 
     def start_from(self, facts: DataFrame) -> None:
         """Store the facts that exist before the stream. They have no ``msg_offset``."""
@@ -45,6 +45,7 @@ class HourlyCategorySpend(StreamJob):
     """Keeps transactions and spend for each hour, category and currency.
 
     A transaction counts in full for each of its labels, or for ``other``, in the hour it is dated.
+    A batch stores only what it adds, and these additions are folded together now and then.
     """
 
     _COUNTED = {
@@ -64,7 +65,7 @@ class HourlyCategorySpend(StreamJob):
             "spend": MONEY_TOTAL,
         },
     }
-    compacted = ("counted",)
+    compacted = {"counted": ["transaction_id"]}
 
     def __init__(self, spark: SparkSession, root: str, classifier: Classifier | None = None):
         super().__init__(spark, root)
@@ -84,13 +85,17 @@ class HourlyCategorySpend(StreamJob):
             F.expr("1L AS transactions"),
             F.expr("transaction_amount AS spend"),
         )
-        totals = (
-            additions.unionByName(load.before.read("totals"))
-            .groupBy("hour_start", "category", "currency")
-            .agg(F.expr("sum(transactions) AS transactions"), money_sum("spend").alias("spend"))
-        )
-        load.replace("totals", totals)
+        if len(load.before.parts("totals")) < MAX_FOLDERS:
+            load.append("totals", _summed(additions))
+        else:
+            load.replace("totals", _summed(additions.unionByName(load.before.read("totals"))))
 
     def totals(self) -> DataFrame:
         """The current totals."""
-        return self.tables.read("totals")
+        return _summed(self.tables.read("totals"))
+
+
+def _summed(additions: DataFrame) -> DataFrame:
+    return additions.groupBy("hour_start", "category", "currency").agg(
+        F.expr("sum(transactions) AS transactions"), money_sum("spend").alias("spend")
+    )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.operators.keyed import lookup
+from spendlake.operators.keyed import lookup, salted_lookup
 from spendlake.operators.messages import loadable_messages
 from spendlake.operators.star import winning_rows
 from spendlake.operators.users import latest_user_details
@@ -99,7 +99,7 @@ class UserSessions(StreamJob):
             **LOAD_NO,
         },
     }
-    compacted = ("visits",)
+    compacted = {"visits": ["transaction_id"]}
     table = UpsertTable("sessions", ["user_id", "session_start"], is_live="session_end IS NOT NULL")
 
     def __init__(
@@ -125,7 +125,7 @@ class UserSessions(StreamJob):
                 .groupBy("user_id")
                 .agg(F.expr("min(since) AS since"))
             )
-            stored = lookup(load.before.read("visits"), since, ["user_id"])
+            stored = salted_lookup(load.before.read("visits"), since, ["user_id"], "transaction_id")
             visits = new.unionByName(stored.where("transaction_date >= since").drop("since"))
             # A reopened session that is not rebuilt under the same start is left without an end.
             changes = sessionize(visits, self.max_pause).join(reopened, reopened.columns, "full")
@@ -137,6 +137,7 @@ class UserSessions(StreamJob):
 
     def _reopened(self, stored: Snapshot, earliest: DataFrame) -> DataFrame:
         """The keys of the sessions that do not end for good before their user's first new row."""
-        sessions = self.table.current(lookup(stored.read("sessions"), earliest, ["user_id"]))
+        versions = salted_lookup(stored.read("sessions"), earliest, ["user_id"], "session_start")
+        sessions = self.table.current(versions)
         is_within_reach = F.expr("since - session_end") <= F.lit(self.max_pause)
         return sessions.where(is_within_reach).select(*self.table.key)

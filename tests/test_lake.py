@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendlake import cli
+from spendlake.classify.encoding import EncoderUnavailableError
 from spendlake.layers.bronze import BronzeTotals
 from spendlake.layers.lake import Lake
+from spendlake.layers.publisher import ChangedFileError
 from spendlake.plans.catalog import JOBS
 from spendlake.schemas import FACT, GOLD_TABLES
 from spendlake.sources.csv_files import upload_records
@@ -67,6 +69,28 @@ def test_a_stop_while_publishing_sends_each_record_once(spark, tmp_path, monkeyp
     assert column(lake.topic.read(), "msg_offset") == [0, 1, 2]
 
 
+def test_a_grown_file_sends_its_new_records_and_an_altered_one_is_named(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+
+    def publish(*amounts):
+        text = _csv(*({"amount": amount} for amount in amounts))
+        return lake.publisher.publish(upload_records(upload_table(spark, [text])))
+
+    assert [publish("1"), publish("1", "2", "3"), publish("1", "2", "3")] == [1, 2, 0]
+    for altered in (["1", "9", "3", "4"], ["1", "2"]):
+        with pytest.raises(ChangedFileError, match="1 has changed"):
+            publish(*altered)
+    values = column(lake.topic.read(), "msg_value", "msg_offset")
+    assert [json.loads(value)["amount"] for value in values] == ["1", "2", "3"]
+
+
+@pytest.mark.parametrize("name", ["compact_small_files", "train_text_classifier"])
+def test_a_job_that_never_overwrites_can_run_again(spark, data_dir, tmp_path, name):
+    runs = [JOBS[name](spark, str(data_dir / "sf0.001"), str(tmp_path)).count() for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert sorted(path.name for path in tmp_path.glob("*/v*")) == ["v1", "v2"]
+
+
 def test_bronze_lands_the_last_small_file_too(spark, tmp_path):
     lake = Lake(spark, str(tmp_path), records_per_file=100)
     lake.topic.publish(_messages(spark, range(205)).coalesce(1), "good")
@@ -118,7 +142,7 @@ def test_the_command_line_loads_queries_and_maintains_a_lake(command, tmp_path):
     assert "restaurants" in command("report", "spend_by_category", "--lake", lake)
 
     assert command("unused", "--lake", lake) == ""
-    replaced = set(map(str, [*lake.glob("warehouse/*/load-*"), *lake.glob("gold/*/load-*")]))
+    replaced = set(map(str, [*lake.glob("warehouse/*/load-*"), *lake.glob("gold/export-*")]))
     command("refresh", "--lake", lake)
     assert set(command("unused", "--lake", lake).splitlines()) == replaced
 
@@ -126,6 +150,12 @@ def test_the_command_line_loads_queries_and_maintains_a_lake(command, tmp_path):
     pq.write_table(taxonomy, tmp_path / "taxonomy.parquet")
     command("relabel", "--lake", lake, "--taxonomy", tmp_path / "taxonomy.parquet")
     assert "drinks" in command("report", "spend_by_category", "--lake", lake)
+    assert "restaurants" not in command("report", "spend_by_category", "--gold", lake / "gold")
+
+
+def test_a_strict_run_fails_if_its_model_does_not_load(command, tmp_path):
+    with pytest.raises(EncoderUnavailableError):
+        command("run", "--lake", tmp_path, "--model-dir", tmp_path / "absent", "--strict-model")
 
 
 def test_the_command_line_takes_over_the_files_of_another_tool(spark, command, tmp_path):

@@ -1,7 +1,5 @@
 """The silver layer: each bronze file is cleaned once, whatever goes wrong on the way."""
 
-import os
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -70,34 +68,36 @@ def test_bad_files_stay_pending_until_repaired(silver, tmp_path):
     folder = tmp_path / "bronze files"
     folder.mkdir()
 
-    def write(name, modified_at, rows=4, without=(), **changes):
-        table = pa.Table.from_pylist([{**VALID, "transaction_id": name, **changes}] * 4)
+    def write(name, first_seq, rows=4, without=(), **changes):
+        row = {**VALID, "transaction_id": name, **changes}
+        table = pa.Table.from_pylist([{**row, "arrival_seq": first_seq + n} for n in range(4)])
         path = folder / f"{name}.parquet"
         pq.write_table(table.slice(0, rows).drop_columns(list(without)), path, row_group_size=2)
-        os.utime(path, (modified_at, modified_at))
         return path
 
-    write("sound [1]", 2)
-    write("typed", 1, amount=12.5, phone=None)
-    write("empty", 3, rows=0)
-    # The damage is made up for the test: a lost column, a lost half, and a spoilt last row group.
-    write("narrow", 4, without=["amount"])
-    cut, spoilt = write("cut", 5), write("spoilt", 6)
+    write("sound [1]", 4)
+    write("typed", 0, amount=12.5, phone=None)
+    write("empty", 0, rows=0)
+    # The damage is made up for the test: a lost column, a lost half, a spoilt last row group,
+    # and an upload that failed before its first byte.
+    write("narrow", 8, without=["amount"])
+    (folder / "zero.parquet").touch()
+    cut, spoilt = write("cut", 12), write("spoilt", 16)
     cut.write_bytes(cut.read_bytes()[: cut.stat().st_size // 2])
     with spoilt.open("r+b") as file:
         file.seek(pq.read_metadata(spoilt).row_group(1).column(3).dictionary_page_offset)
         file.write(b"\xff" * 30)
 
-    errors = column(silver.load_folder(str(folder), files_per_load=3), "error", "file_path")
+    errors = column(silver.load_folder(str(folder)), "error", "file_path")
 
-    assert errors == ["unreadable", "missing_column", "unreadable"]
+    assert errors == ["unreadable", "missing_column", "unreadable", "unreadable"]
     assert column(silver.transactions(), "amount", "arrival_seq") == [12.5] * 4 + [10.0] * 4
 
-    for place, name in enumerate(["narrow", "cut", "spoilt"]):
-        write(name, 10 + place)
+    for place, name in enumerate(["narrow", "cut", "spoilt", "zero"]):
+        write(name, 8 + 4 * place)
     assert silver.load_folder(str(folder)).isEmpty()
-    assert column(silver.transactions(), "arrival_seq") == list(range(20))
-    assert column(silver.ledger(), "rows_written") == [0, 4, 4, 4, 4, 4]
+    assert column(silver.transactions(), "arrival_seq") == list(range(24))
+    assert column(silver.ledger(), "rows_written") == [0, 4, 4, 4, 4, 4, 4]
 
 
 @pytest.mark.parametrize("sizes", [[9, 1, 5, 9, 9, 2, 10, 7, 3, 8, 9, 1], [2, 3], [10]])

@@ -1,6 +1,7 @@
 """Stored tables, scratch folders and object store settings."""
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyarrow.fs import S3FileSystem
@@ -93,7 +94,7 @@ def test_compaction_merges_small_folders_and_leaves_a_large_one(open_tables, pai
         load = tables.begin()
         load.append("a", pairs(new=load.load_no))
         load.commit()
-        compact_tables(tables, ["a", "b"], max_folders=3)
+        compact_tables(tables, {"a": (), "b": ()}, max_folders=3)
 
         *small, oldest = open_tables().snapshot().parts("a")
         assert ([part.rows for part in small], oldest) == (sizes, large)
@@ -101,6 +102,46 @@ def test_compaction_merges_small_folders_and_leaves_a_large_one(open_tables, pai
     assert tables.read("a").where("value = load_no").count() == 7
 
 
+def test_compaction_spares_loads_that_a_reader_has_yet_to_take(open_tables, pairs):
+    tables = open_tables()
+    for number in range(1, 5):
+        load = tables.begin()
+        load.append("b", pairs(x=number))
+        load.commit()
+    compact_tables(tables, {"b": ()}, max_folders=2, up_to_load=3)
+
+    with mock.patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as read:
+        snapshot = open_tables().snapshot()
+        assert [part.rows for part in snapshot.parts("b")] == [1, 3]
+    assert read.call_count == 1
+    assert column(snapshot.read("b", after_load=3), "value") == [4]
+
+
+def test_a_small_batch_reads_one_page_for_each_key_however_long_the_history(spark, tmp_path):
+    def rows_read():
+        context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+        context.listenerBus().waitUntilEmpty()
+        jobs = tracker.getJobIdsForGroup(group)
+        stages = [at for job in jobs for at in tracker.getJobInfo(job).stageIds]
+        return sum(context.statusStore().lastStageAttempt(at).inputRecords() for at in stages)
+
+    def keys(*numbers):
+        return spark.range(*numbers).selectExpr("md5(string(id)) AS key", "0 AS value")
+
+    for history in (100_000, 1_000_000):
+        tables, group = TableSet(spark, f"{tmp_path}/{history}", {"b": PAIRS}), f"probe-{history}"
+        tables.seed("b", keys(history))
+        load = tables.begin()
+        load.compact("b", load.before.parts("b"), ["key"])
+        load.commit()
+
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        assert insert_absent(tables.begin(), "b", keys(-1, 2), ["key"], large_table_rows=1) == 1
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        # A Parquet page has 20,000 rows at most, and the batch itself is read a few times.
+        assert 0 < rows_read() <= 3 * (20_000 + 10)
+
+
 def test_missing_input_columns_are_named(spark, tmp_path, pairs):
     pairs(x=1).write.parquet(f"{tmp_path}/input")
     with pytest.raises(MissingColumnsError, match="amount, email"):

@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime
 from uuid import uuid4
 
+import pytest
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceWriter,
@@ -12,30 +13,55 @@ from pyspark.sql.datasource import (
 )
 
 from spendlake.layers.bronze import BronzeLayer
-from spendlake.schemas import MESSAGE
+from spendlake.plans.common_sql import FROM_MESSAGES
+from spendlake.plans.ingest import drain_message_backlog
+from spendlake.schemas import PARTITIONED_MESSAGE
 from spendlake.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
-from tests.support import column, message_table
+from tests.support import column, message_table, run_sql
 
 
 def test_a_folder_topic_takes_each_batch_once(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     messages = message_table(spark, ["{}", "{}"])
-    assert topic.last_offset() is None
+    assert topic.last_position() is None
     assert [topic.publish(messages, "first"), topic.publish(messages, "first")] == [2, 0]
-    assert (topic.read().count(), topic.last_offset()) == (2, 1)
+    assert (topic.read().count(), topic.last_position()) == (2, 1)
 
 
-def test_kafka_offsets_become_unique_and_keep_their_order(spark):
+def test_a_backlog_is_taken_in_order_and_in_bounded_batches(spark, data_dir, tmp_path):
+    folder = data_dir / "sf0.001"
+    stored = drain_message_backlog(spark, str(folder), str(tmp_path), max_messages=60)
+    rows = stored.orderBy("msg_offset").collect()
+
+    outcomes = f"""{FROM_MESSAGES}
+        SELECT msg_offset, IF(fault IS NULL, 'landed', 'quarantined'), transaction_id
+        FROM judged LEFT JOIN raw ON arrival_seq = msg_offset ORDER BY msg_offset"""
+    assert [row[:3] for row in rows] == run_sql(folder, outcomes).fetchall()
+    batches = [row.batch_no for row in rows]
+    assert batches == sorted(batches)
+    assert set(batches) == set(range(1, batches[-1] + 1))
+    assert all(row.batch_messages == batches.count(row.batch_no) <= 60 for row in rows)
+    with pytest.raises(ValueError, match="files of 60 messages"):
+        FolderTopic(spark, f"{tmp_path}/topic", max_messages=59).stream()
+
+
+def test_a_drain_can_stop_with_backlog_left(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic", max_messages=2)
+    topic.publish(message_table(spark, ["{}"] * 5), "all")
+    bronze = BronzeLayer(spark, f"{tmp_path}/bronze")
+    for landed in (2, 4, 5):
+        bronze.drain(topic.stream(), max_batches=1)
+        assert column(bronze.tables.read("records"), "msg_offset") == list(range(landed))
+
+
+def test_kafka_records_keep_partition_offset_and_time(spark):
     records = spark.sql("""
-        SELECT X'01' AS key, X'02' AS value, partition, bigint(offset) AS offset,
-               TIMESTAMP '2024-03-10 02:30:00.000001Z' AS timestamp
-        FROM VALUES (0, 5), (1, 5), (0, 6) AS records (partition, offset)""")
+        SELECT X'01' AS key, X'02' AS value, 1 AS partition, 5L AS offset,
+               TIMESTAMP '2024-03-10 02:30:00.000001Z' AS timestamp""")
     messages = from_kafka_records(records)
-    first, other, second = messages.collect()
 
-    assert messages.dtypes == list(MESSAGE.items())
-    assert first.msg_offset < other.msg_offset < second.msg_offset
-    assert first.sent_at == datetime(2024, 3, 10, 2, 30, 0, 1)
+    assert messages.dtypes == list(PARTITIONED_MESSAGE.items())
+    assert messages.first()[1:] == (1, 5, b"\1", b"\2", datetime(2024, 3, 10, 2, 30, 0, 1))
 
 
 def _stand_in_connector(folder):

@@ -2,14 +2,15 @@
 
 import json
 from decimal import Decimal
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendlake.classify.keywords import KeywordClassifier
 from spendlake.classify.taxonomy import Taxonomy
 from spendlake.layers.daily_spend import DailySpend
-from spendlake.layers.warehouse import LoadReport, Warehouse, export_star, open_export
+from spendlake.layers.export import GoldExport
+from spendlake.layers.warehouse import LoadReport, Warehouse
 from spendlake.operators import audits, overview
 from spendlake.operators.cleaning import loadable_rows
 from spendlake.operators.star import categorized_bridge, derive_star
@@ -75,6 +76,7 @@ def test_an_interrupted_second_load_ends_like_a_single_one(warehouse, silver, tm
     assert column(gold["dim_user"], "address") == ["1 Test Road"]
     assert audits.orphan_keys(gold).isEmpty()
     assert (report.inserted[FACT], report.labelled) == (2, {"keyword": 3})
+    assert warehouse.tables.snapshot().notes["labelled"] == {"keyword": 3}
     assert column(warehouse.tables.read("quarantine"), "reason") == ["amount_not_finite"]
     assert column(warehouse.tables.read("ledger"), "file_path") == ["a.parquet", "b.parquet"]
 
@@ -90,6 +92,25 @@ def test_loading_again_changes_nothing(warehouse, first_file, tmp_path):
     assert set(warehouse.load(first_file).inserted.values()) == {0}
 
 
+def test_bad_silver_files_wait_and_then_displace_no_row(spark, tmp_path):
+    rows = silver_table(spark, {"amount": "1"}, {"transaction_id": "T1", "amount": "2"}, {}).toArrow()
+    folder, warehouse = tmp_path / "silver", Warehouse(spark, f"{tmp_path}/warehouse")
+    folder.mkdir()
+    # The damage is made up for the test: a file without content, and one without a column.
+    (folder / "0.parquet").touch()
+    pq.write_table(rows.slice(1, 1), folder / "1.parquet")
+    pq.write_table(rows.slice(2).drop_columns("user_id"), folder / "2.parquet")
+
+    errors = column(warehouse.load_folder(str(folder)), "error", "file_path")
+    assert errors == ["unreadable", "missing_column"]
+    assert warehouse.tables.read("ledger").count() == 1
+
+    for place in (0, 2):
+        pq.write_table(rows.slice(place, 1), folder / f"{place}.parquet")
+    assert warehouse.load_folder(str(folder)).isEmpty()
+    assert column(warehouse.star()[FACT], "transaction_amount", "transaction_id") == [2, 10]
+
+
 def test_silver_without_a_required_column_is_refused(spark, silver, tmp_path):
     with pytest.raises(MissingColumnsError, match="user_id"):
         Warehouse(spark, str(tmp_path)).load(silver.drop("user_id"))
@@ -118,7 +139,7 @@ def test_daily_spend_follows_loads_compaction_and_a_refresh(spark, warehouse, si
 
     assert merged_spend() == [Decimal(10)]
     warehouse.load_new_files(silver)
-    compact_tables(warehouse.tables, [FACT], max_folders=2)
+    compact_tables(warehouse.tables, {FACT: ["transaction_id"]}, max_folders=2)
     assert len(warehouse.tables.snapshot().folders(FACT)) == 1
     assert merged_spend() == [Decimal(10), Decimal(15)]
 
@@ -131,11 +152,12 @@ def test_daily_spend_follows_loads_compaction_and_a_refresh(spark, warehouse, si
 
 def test_the_report_names_bad_tables_and_counts_the_rest(spark, silver, tmp_path):
     star = _loaded_at_once(silver)
-    export_star(star, str(tmp_path), ["dim_user", FACT])
-    for path in files_under(Path(tmp_path, "dim_user")):
+    export = GoldExport(spark, str(tmp_path))
+    export.publish(star, ["dim_user", FACT])
+    for path in tmp_path.glob("*/dim_user.parquet/part-*"):
         path.write_bytes(b"made-up damage")
 
-    tables = overview.lake_tables(lambda: silver, lambda: silver, open_export(spark, str(tmp_path)))
+    tables = overview.lake_tables(lambda: silver, lambda: silver, export.star())
     sizes = {row.table_name: row for row in overview.table_sizes(spark, tables).collect()}
 
     assert (sizes[FACT].row_count, sizes[FACT].problem) == (3, None)
