@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm.corpus import one_row_per_id, texts_of
-from spendlake.operators.keyed import top_ranked_per_group, with_pinned
+from spendlake.llm.sampling import lowest_draws
+from spendlake.operators.keyed import with_pinned
 from spendlake.sources.scratch import materialize, staged
 
 _SMOOTHING = 0.05
-_MIN_G_STATISTIC = 20
+_MIN_G_STATISTIC = 12
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,8 @@ class DomainClassifier:
         sizes = dict(known.groupBy("domain").count().collect())
         priors = tuple(sizes.get(name, 0) + share for name, share in expected_shares.items())
 
-        order = [F.xxhash64("doc_id")]
-        drawn = top_ranked_per_group(known, ["domain"], order, documents_per_domain, "rank")
+        draws = known.withColumn("draw", F.xxhash64("doc_id"))
+        drawn = lowest_draws(draws, "domain", sizes, documents_per_domain)
         chosen = texts.join(F.broadcast(drawn), "doc_id").select("domain", "text").distinct()
         with staged(chosen.select("domain", _words().alias("words")), "sample") as (sample, _):
             words = materialize(_telling_words(sample, domains, max_words), "domain-words")
