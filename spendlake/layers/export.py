@@ -29,6 +29,7 @@ class GoldExport:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._uri = root.rstrip("/")
         self._root = Folder(spark, root)
 
     def publish(
@@ -39,7 +40,7 @@ class GoldExport:
         if source and self._describe(current).get("source") == source:
             return
         snapshot = f"export-{_number(current) + 1:06d}-{uuid4().hex[:12]}"
-        folder, chosen = f"{self._root.uri}/{snapshot}", {name: tables[name] for name in names}
+        folder, chosen = f"{self._uri}/{snapshot}", {name: tables[name] for name in names}
         writes = {
             name: partial(rows.write.parquet, table_path(folder, name))
             for name, rows in chosen.items()
@@ -53,7 +54,7 @@ class GoldExport:
     def current_folder(self) -> str | None:
         """The URI of the folder that holds each current table as ``<table>.parquet``."""
         current = self._current()
-        return current and f"{self._root.uri}/{current}"
+        return current and f"{self._uri}/{current}"
 
     def star(self) -> Star:
         """The current tables. Opening one that was not exported fails."""
@@ -62,8 +63,8 @@ class GoldExport:
 
         def open_table(name: str) -> DataFrame:
             if name not in columns:
-                raise FileNotFoundError(f"{name} has not been exported to {self._root.uri}")
-            path = table_path(f"{self._root.uri}/{current}", name)
+                raise FileNotFoundError(f"{name} has not been exported to {self._uri}")
+            path = table_path(f"{self._uri}/{current}", name)
             return self._spark.read.schema(ddl(columns[name])).parquet(path)
 
         return Star(open_table)
@@ -72,7 +73,7 @@ class GoldExport:
         """The snapshots that were replaced or never finished, for their owner to remove."""
         current = self._current()
         return [
-            f"{self._root.uri}/{snapshot}"
+            f"{self._uri}/{snapshot}"
             for snapshot in self._root.matches("export-*-*")
             if snapshot != current and _number(snapshot) <= _number(current)
         ]
