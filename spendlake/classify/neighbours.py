@@ -126,7 +126,7 @@ def _k_means(units: np.ndarray, count: int) -> np.ndarray:
 
 
 def _train_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """About ``count`` centres, none of them unused: first regions, then cells in each by its size."""
+    """About ``count`` centres, none unused: first regions, then cells in each by its size."""
     regions = _nearest(sample, _k_means(sample, math.isqrt(count)))
     parts = (sample[regions == region] for region in np.unique(regions))
     cells = [_k_means(part, math.ceil(count * len(part) / len(sample))) for part in parts]

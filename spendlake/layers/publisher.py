@@ -108,7 +108,7 @@ class Publisher:
 
 
 def _compare_files(messages: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each file's ``earlier`` and new ``records``, and whether the earlier ones have ``changed``."""
+    """Each file's ``earlier`` and new ``records``, and whether the former have ``changed``."""
     known = listed.groupBy("file").agg(
         F.expr("sum(records) AS earlier"), F.expr("bit_xor(checksum) AS earlier_checksum")
     )

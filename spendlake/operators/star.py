@@ -42,7 +42,7 @@ class Star:
         return self._open_table(table)
 
     def with_stored(self, *dimensions: str) -> "Star":
-        """The same star with these derived tables written down once, so that their size is known."""
+        """The same star with these derived tables written down once, so their size is known."""
         writes = {name: partial(materialize, self[name], name) for name in dimensions}
         stored = run_together(self[FACT].sparkSession, writes)
         return Star(lambda table: stored[table] if table in stored else self[table])

@@ -104,7 +104,7 @@ class TaskFolder:
         return cls(*arrow_fs.FileSystem.from_uri(quote(uri, safe=":/@")))
 
     def entries(self, subfolder: str) -> Iterator[tuple[str, int | None, bool]]:
-        """For each entry of a subfolder: its relative path, its size, and whether it is a folder."""
+        """Each entry of a subfolder: its relative path, its size, and whether it is a folder."""
         selector = arrow_fs.FileSelector(f"{self.path}/{subfolder}")
         for entry in self.filesystem.get_file_info(selector):
             is_folder = entry.type == arrow_fs.FileType.Directory

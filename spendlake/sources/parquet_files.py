@@ -182,7 +182,8 @@ def _read_pieces(
             error = None if is_complete else MISSING_COLUMN
         except _READ_ERRORS:
             error = UNREADABLE
-        yield pa.RecordBatch.from_pylist([{"file_name": piece["file_name"], "error": error}], schema)
+        outcome = {"file_name": piece["file_name"], "error": error}
+        yield pa.RecordBatch.from_pylist([outcome], schema)
 
 
 def _convert(values: pa.Array, kind: pa.DataType) -> pa.Array:

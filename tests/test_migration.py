@@ -30,8 +30,8 @@ def _write(path, **columns):
 def _messages(spark, *entries):
     """Messages from their partition, offset, minutes after noon and changed fields."""
     rows = [
-        [0, partition, offset, None, json.dumps(VALID | change).encode(), NOON + timedelta(0, 60 * at)]
-        for partition, offset, at, change in entries
+        [0, *position, None, json.dumps(VALID | change).encode(), NOON + timedelta(minutes=minutes)]
+        for *position, minutes, change in entries
     ]
     return small_table(spark, rows, PARTITIONED_MESSAGE)
 
@@ -71,7 +71,8 @@ def test_columns_of_any_type_are_adopted_in_the_order_of_file_names(spark, tmp_p
 
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     _write(tmp_path / "large.parquet", user_id=list(range(1, 1501)))
-    with scan_new_files(empty_table(spark, LEDGER), str(tmp_path), {"user_id": "int"}, 200) as found:
+    ledger = empty_table(spark, LEDGER)
+    with scan_new_files(ledger, str(tmp_path), {"user_id": "int"}, rows_per_task=200) as found:
         assert len(found.rows.inputFiles()) >= 4
         assert found.rows.where("user_id = row_no").count() == 1500
 
@@ -106,7 +107,8 @@ def test_partitions_merge_by_the_latest_time_so_far(spark, many_partitions):
         return log_time, row[1], row[2], row[0]
 
     ordered = arrival_order(small_table(spark, rows, PARTITIONED_MESSAGE))
-    assert column(ordered, "message_id", "arrival_seq") == [row[0] for row in sorted(rows, key=place)]
+    expected = [row[0] for row in sorted(rows, key=place)]
+    assert column(ordered, "message_id", "arrival_seq") == expected
 
 
 def test_no_resend_displaces_a_row_even_in_a_rebuild(spark, tmp_path):

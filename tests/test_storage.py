@@ -110,7 +110,8 @@ def test_compaction_spares_loads_that_a_reader_has_yet_to_take(open_tables, pair
         load.commit()
     compact_tables(tables, {"b": ()}, max_folders=2, up_to_load=3)
 
-    with mock.patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as read:
+    watched = mock.patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text)
+    with watched as read:
         snapshot = open_tables().snapshot()
         assert [part.rows for part in snapshot.parts("b")] == [1, 3]
     assert read.call_count == 1

@@ -93,7 +93,8 @@ def test_loading_again_changes_nothing(warehouse, first_file, tmp_path):
 
 
 def test_bad_silver_files_wait_and_then_displace_no_row(spark, tmp_path):
-    rows = silver_table(spark, {"amount": "1"}, {"transaction_id": "T1", "amount": "2"}, {}).toArrow()
+    resend = {"transaction_id": "T1", "amount": "2"}
+    rows = silver_table(spark, {"amount": "1"}, resend, {}).toArrow()
     folder, warehouse = tmp_path / "silver", Warehouse(spark, f"{tmp_path}/warehouse")
     folder.mkdir()
     # The damage is made up for the test: a file without content, and one without a column.
