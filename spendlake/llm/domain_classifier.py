@@ -78,7 +78,8 @@ class DomainClassifier:
             "log_rates IS NOT NULL OR coalesce(place, 0) = 0"
         )
         met = F.when(F.col("log_rates").isNotNull(), F.struct("word", "log_rates"))
-        rows = found.groupBy("doc_id", "n_tokens").agg(F.array_sort(F.collect_set(met)).alias("met"))
+        distinct = F.array_sort(F.collect_set(met))
+        rows = found.groupBy("doc_id", "n_tokens").agg(distinct.alias("met"))
 
         rows = with_pinned(rows, logits=F.array(*map(self._logit, places)))
         odds = [F.exp(F.col("logits")[place] - F.array_max("logits")) for place in places]

@@ -161,8 +161,8 @@ class JaccardJoin:
             | (4 * via_hub >= F.col("n_signatures"))
             | (F.col("documents") > _MAX_PAIRED_BUCKET)
         )
-        columns = ["signature", "hub", "doc_id", "n_shingles", "guarantee", is_near.alias("is_near")]
-        return materialize(shared.select(*columns), "postings")
+        marked = shared.withColumn("is_near", is_near)
+        return materialize(marked.drop("documents", "n_signatures"), "postings")
 
     def _neighbourhoods(self) -> DataFrame:
         """Rows of ``hub`` and ``doc_id``, such that every similar pair has a hub in common.
@@ -196,8 +196,8 @@ class JaccardJoin:
     @cached_property
     def _blocked_members(self) -> DataFrame:
         """The neighbourhoods, each dealt into as many ``blocks`` as its ``weight`` calls for."""
-        lightest = F.lit(self._block_shingles // _DOCUMENTS_PER_BLOCK)
-        weights = self._profiles.select("doc_id", F.greatest("n_shingles", lightest).alias("weight"))
+        weight = F.greatest("n_shingles", F.lit(self._block_shingles // _DOCUMENTS_PER_BLOCK))
+        weights = self._profiles.select("doc_id", weight.alias("weight"))
         members = materialize(self._neighbourhoods().join(weights, "doc_id"), "neighbourhoods")
         sizes = members.groupBy("hub").agg(self._blocks_for(F.sum("weight")).alias("blocks"))
         blocked = lookup(members, sizes, ["hub"]).withColumn("block", _block_among("blocks"))

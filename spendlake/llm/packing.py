@@ -96,8 +96,9 @@ class _Packer:
             self.end_lane()
             self._lane, self._next_id = lane, lane << 32
         document, start = _Piece(doc_id, len(ids), 0, ids), 0
+        tolerated_padding = self._slack * min(len(ids), self._capacity)
         while start < len(ids):
-            length = self._next_length(len(ids) - start, self._slack * min(len(ids), self._capacity))
+            length = self._next_length(len(ids) - start, tolerated_padding)
             self._place(document.part(start, length))
             start += length
 

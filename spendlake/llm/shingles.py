@@ -54,7 +54,7 @@ def counter_of(shingles: np.ndarray, counters: int) -> np.ndarray:
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
-    """Each counter's class: rare if chance explains its count, then a class for each factor of 4."""
+    """Each counter's class: rare if chance explains its count, and one up for each factor of 4."""
     expected = float(counts.mean(dtype=np.float64))
     noise = 6 * math.sqrt(expected) + 8
     classes = np.zeros(len(counts), np.uint8)
@@ -65,7 +65,7 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PrefixScheme:
-    """Signatures for a Jaccard threshold. Any table of classes is sound; a good one is selective."""
+    """Signatures for a Jaccard threshold. Any classes are sound, and good ones are selective."""
 
     threshold: Fraction
     classes: np.ndarray

@@ -31,7 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Remove runs of three lines that have occurred before, and documents left without a word."""
     cleaned = remove_repeated_lines(_wrapped(docs, "text"))
     kept = cleaned.where("n_removed_lines < n_lines").select("document.*", "text")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*other_columns(docs, ()))
+    measured = kept.withColumn("n_chars", F.length("text").cast("long"))
+    return measured.select(*other_columns(docs, ()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ class SuffixIndex:
                 yield _parcels(entries, repeats, splitters.value)
 
         # A range that gets nothing from this batch still has levels to merge.
-        every_range = self._spark.range(ranges, numPartitions=1).select("id", F.lit(b""), F.lit(b""))
+        every_range = self._spark.range(ranges, numPartitions=1).selectExpr("id", "X''", "X''")
         parcels = map_batches(texts, deal, _PARCELS).union(every_range)
         by_range = parcels.repartition(ranges, "range").groupBy("range")
         return by_range.applyInArrow(lambda rows: scan.run(rows, splitters.value), _MATCHES)

@@ -19,12 +19,16 @@ from spendlake.llm.arrays import GOLDEN, TextBytes, mix, opens_run
 
 HEAD_BYTES = 24
 KEY_BYTES = HEAD_BYTES + 8
-ENTRY = np.dtype([("key", f"S{KEY_BYTES}"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4")])
+ENTRY = np.dtype(
+    [("key", f"S{KEY_BYTES}"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4")]
+)
 
 _WINDOWS_PER_STEP = 1 << 16
 
 
-def suffix_array(text: TextBytes, doc_ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(
+    text: TextBytes, doc_ids: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The sorted entries of these texts, each key once, and the runs that repeat one of them."""
     steps = range(0, len(text.data) - length + 1, _WINDOWS_PER_STEP)
     parts = [sort_distinct(_sample(text, doc_ids, length, start)) for start in steps]

@@ -52,7 +52,8 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     labelled = read_corpus_table(spark, folder, "labels").selectExpr(
         "doc_id", "IF(quality = 0, 'junk', IF(toxic = 1, 'toxic', 'clean')) AS domain"
     )
-    docs, shares = read_corpus_table(spark, folder, "documents"), {"clean": 1, "junk": 1, "toxic": 1}
+    docs = read_corpus_table(spark, folder, "documents")
+    shares = {"clean": 1, "junk": 1, "toxic": 1}
     classifier = DomainClassifier.fit(docs, labelled.where("doc_id % 4 > 0"), shares)
     rows = classifier.predict(docs).join(labelled.where("doc_id % 4 = 0"), "doc_id").collect()
     hits = [max(row.posteriors, key=row.posteriors.get) == row.domain for row in rows]

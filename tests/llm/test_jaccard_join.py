@@ -10,7 +10,15 @@ import pytest
 from spendlake.llm import jaccard_join
 from spendlake.llm.jaccard_join import JaccardJoin
 from spendlake.llm.shingles import COMBINATION_SIZES, PrefixScheme
-from tests.llm.support import ODD_TEXTS, by_id, document_rows, documents, edited, prose, sample_texts
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    document_rows,
+    documents,
+    edited,
+    prose,
+    sample_texts,
+)
 
 
 def shingles(text, size):
@@ -68,7 +76,9 @@ def test_similar_sets_share_the_signatures_that_they_guarantee(percent):
 
 
 @pytest.mark.parametrize(("size", "percent", "block"), [(4, 85, 1 << 18), (5, 80, 3000)])
-def test_components_and_links_match_all_pairs(spark, data_dir, many_partitions, size, percent, block):
+def test_components_and_links_match_all_pairs(
+    spark, data_dir, many_partitions, size, percent, block
+):
     texts = hard_corpus() + sample_texts(data_dir)
     sets = [shingles(text, size) for text in texts]
     links = all_links(sets, percent)
@@ -89,7 +99,8 @@ def test_no_link_is_lost_with_useless_counters_and_tiny_buckets(spark, monkeypat
 
 def test_the_threshold_itself_links_and_whole_texts_count(spark):
     words, long = prose(1, 23).split(), prose(2, 200_000)
-    texts = [" ".join(words), " ".join(words[:20]), long, f"{long} end", f"{long} {prose(3, 90_000)}"]
+    texts = [" ".join(words), " ".join(words[:20])]
+    texts += [long, f"{long} end", f"{long} {prose(3, 90_000)}"]
     result = JaccardJoin(documents(spark, texts), 4, 0.85).components().orderBy("doc_id")
     assert [row.component_id for row in result.collect()] == [0, 0, 2, 2, 4]
 

@@ -77,6 +77,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, model):
 
 
 def test_nothing_to_learn_from(spark):
-    model = LanguageModel.fit(small_table(spark, [(None, "en"), ("a", None), ("1", "en")], LABELLED))
+    useless = [(None, "en"), ("a", None), ("1", "en")]
+    model = LanguageModel.fit(small_table(spark, useless, LABELLED))
     assert model.predict(documents(spark, ["text"])).first()[2:] == (UNDETERMINED, 0.0)
     assert model.predict(documents(spark, [])).isEmpty()

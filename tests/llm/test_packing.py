@@ -57,7 +57,8 @@ def test_a_class_has_a_fixed_count_of_pieces_of_its_size(spark, encoder, data_di
     for sequence in regular:
         assert len(sequence.pieces) == sequence.size_class
         assert {2048 // piece.length for piece in sequence.pieces} == {sequence.size_class}
-        assert all(each.length == each.doc_tokens or each.doc_tokens > 2048 for each in sequence.pieces)
+        cut = [piece for piece in sequence.pieces if piece.length < piece.doc_tokens]
+        assert all(piece.doc_tokens > 2048 for piece in cut)
 
 
 def test_lanes_pack_alike_in_any_partitioning(spark, encoder, data_dir, configure):
@@ -71,7 +72,8 @@ def test_lanes_pack_alike_in_any_partitioning(spark, encoder, data_dir, configur
 def test_repeated_rows_and_rows_without_an_id_are_packed_too(spark, encoder):
     docs = document_rows(spark, [(1, "hello"), (1, "hello"), (None, None)])
     (sequence,) = pack_documents(docs.selectExpr("*", "0 AS lane", "'' AS ids"), encoder).collect()
-    assert Counter((each.doc_id, each.length) for each in sequence.pieces) == {(1, 2): 2, (None, 1): 1}
+    pieces = Counter((each.doc_id, each.length) for each in sequence.pieces)
+    assert pieces == {(1, 2): 2, (None, 1): 1}
 
 
 def test_no_documents_give_no_sequences(spark, encoder):

@@ -31,7 +31,8 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, data_dir, tmp
     assert len(distinct) < len(unrepeated)
 
     def kept_share(condition):
-        labelled = {key for (key,) in run_sql(folder, f"SELECT doc_id FROM labels WHERE {condition}")}
+        statement = f"SELECT doc_id FROM labels WHERE {condition}"
+        labelled = {key for (key,) in run_sql(folder, statement)}
         return len(labelled & mixed.keys()) / len(labelled & distinct.keys())
 
     assert mixed.items() <= distinct.items()

@@ -6,7 +6,15 @@ from collections import Counter
 
 from spendlake.llm import queries
 from spendlake.llm.quality_rules import clean_lines
-from tests.llm.support import ODD_TEXTS, by_id, document_rows, documents, prose, run_sql, sample_texts
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    document_rows,
+    documents,
+    prose,
+    run_sql,
+    sample_texts,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

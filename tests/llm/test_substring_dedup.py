@@ -8,7 +8,15 @@ import pytest
 from spendlake.llm.corpus import texts_of
 from spendlake.llm.substring_dedup import cut_out, remove_repeated_substrings, repeated_runs
 from spendlake.llm.suffix_index import SuffixIndex
-from tests.llm.support import ODD_TEXTS, by_id, document_rows, documents, edited, prose, sample_texts
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    document_rows,
+    documents,
+    edited,
+    prose,
+    sample_texts,
+)
 
 
 def brute_force(texts, length):
@@ -35,7 +43,8 @@ def hard_corpus():
         start = chance.randrange(100)
         part = passage[start : start + chance.randrange(95, 140)]
         texts.append(f"{prose(seed, 5)}é{part}{prose(-seed, chance.randrange(3))}")
-    texts += ["".join(chance.choices(["a" * 30, "ab" * 20, "\0" * 26, "ü"], k=20)) for _ in range(40)]
+    periodic = ["a" * 30, "ab" * 20, "\0" * 26, "ü"]
+    texts += ["".join(chance.choices(periodic, k=20)) for _ in range(40)]
     texts += [prose(5, 30_000), edited(prose(5, 30_000), 6, 50), *ODD_TEXTS, *ODD_TEXTS]
     chance.shuffle(texts)
     return texts
@@ -82,7 +91,8 @@ def test_odd_ids_and_clashing_columns(spark):
     text = prose(1, 30)
     docs = document_rows(spark, [(-5, text), (-5, text), (None, text), (2**62 + 1, text)])
     result = remove_repeated_substrings(docs.selectExpr("*", "1 AS spans", "2 AS start"))
-    assert sorted(result.select("doc_id", "kept").collect()) == [(-5, text.encode()), (2**62 + 1, b"")]
+    kept = sorted(result.select("doc_id", "kept").collect())
+    assert kept == [(-5, text.encode()), (2**62 + 1, b"")]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -76,7 +76,7 @@ def test_a_hub_with_many_repeated_aliases(spark, many_partitions):
 
 def test_references_resolve_as_in_a_browser(spark):
     bases = ["http://a.net/b/c/d?q=1", "https://a.net"]
-    references = ["g", "./g", "g/", "/g", "//h.net/g", "?y", "#s", "g?y#s", "..", "../g", "../../../g"]
+    references = "g ./g g/ /g //h.net/g ?y #s g?y#s .. ../g ../../../g".split()
     pages = [(base, canonical(reference)) for base in bases for reference in references]
     expected = [(base, urljoin(base, reference)) for base in bases for reference in references]
     assert sorted(declared_aliases(page_table(spark, pages)).collect()) == sorted(expected)
