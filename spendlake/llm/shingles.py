@@ -27,6 +27,9 @@ from spendlake.llm.arrays import (
 # How many shingles make a signature in each frequency class, from the rarest class up.
 COMBINATION_SIZES = np.array([1, 2, 2, 3, 3, 3])
 
+# A signature with more documents than this is too common to tell which of them are alike.
+MAX_RARE_DOCUMENTS = 256
+
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct runs of ``size`` words.
@@ -54,13 +57,16 @@ def counter_of(shingles: np.ndarray, counters: int) -> np.ndarray:
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
-    """Each counter's class: rare if chance explains its count, and one up for each factor of 4."""
+    """Each counter's class: rare if chance explains its count, and one up for each factor of 4.
+
+    If the counters are so crowded that they could hide a frequent shingle, none counts as rare.
+    """
     expected = float(counts.mean(dtype=np.float64))
     noise = 6 * math.sqrt(expected) + 8
     classes = np.zeros(len(counts), np.uint8)
     for step in range(len(COMBINATION_SIZES) - 1):
         classes += counts > expected + noise * 4**step
-    return classes
+    return np.maximum(classes, noise > MAX_RARE_DOCUMENTS)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import pytest
 
 from spendlake.llm import jaccard_join
 from spendlake.llm.jaccard_join import JaccardJoin
-from spendlake.llm.shingles import COMBINATION_SIZES, PrefixScheme
+from spendlake.llm.shingles import COMBINATION_SIZES, PrefixScheme, frequency_classes
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -113,3 +113,10 @@ def test_odd_ids_and_clashing_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().isEmpty()
+
+
+def test_crowded_counters_call_no_shingle_rare():
+    for expected, lowest_class in [(100, 0), (10_000, 1)]:
+        counts = np.array([10 * expected + 500, *[expected] * 100_000], np.float32)
+        hot, *others = frequency_classes(counts)
+        assert hot > lowest_class == min(others) == max(others)
