@@ -10,6 +10,7 @@ the new batch and reads the matching files, so only the new batch is ever shuffl
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -33,6 +34,7 @@ from spendlake.llm.suffixes import (
     sort_entries,
     suffix_array,
 )
+from spendlake.operators.ordered import BlockWindow, RunningSum
 from spendlake.sources.filesystem import Folder, TaskFolder
 from spendlake.sources.scratch import materialize, release, release_shuffle_files, scratch_folder
 
@@ -41,8 +43,7 @@ _PARCELS = "range long, entries binary, repeats binary"
 _RUN_FIELDS = ENTRY.names[1:]
 _RANGE_FILE = "range-{:07d}.parquet"
 _SLICE_BYTES = 8 << 20
-_SAMPLED_KEYS_PER_RANGE = 100
-_SAMPLED_BYTES_PER_RANGE = 200_000
+_SAMPLED_BYTES_PER_RANGE = 50_000
 
 
 class Level(NamedTuple):
@@ -74,17 +75,9 @@ class SuffixIndex:
             raise ValueError(f"Repeats must be at least {HEAD_BYTES} bytes long")
         total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         ranges = math.ceil(total_bytes / range_bytes)
-
-        def list_keys(batches: Batches) -> Batches:
-            for entries, _ in _suffix_arrays(batches, length):
-                yield pa.record_batch({"key": _key_column(entries).cast(pa.binary())})
-
-        share = min(_SAMPLED_BYTES_PER_RANGE / range_bytes, 1.0)
-        keys = map_batches(texts.sample(fraction=share, seed=0), list_keys, "key binary")
-        drawn = keys.orderBy(F.xxhash64("key")).limit(_SAMPLED_KEYS_PER_RANGE * (ranges - 1))
-        sample = np.unique(np.array(drawn.toArrow()["key"].to_pylist(), ENTRY["key"]))
-        step = max(math.ceil(len(sample) / ranges), 1)
-        return cls(texts.sparkSession, length, sample[step::step].copy())
+        sample = texts.sample(fraction=min(_SAMPLED_BYTES_PER_RANGE / range_bytes, 1.0), seed=0)
+        splitters = _evenly_spaced_keys(sample, length, ranges) if ranges > 1 else []
+        return cls(texts.sparkSession, length, np.array(sorted(splitters), ENTRY["key"]))
 
     def __enter__(self) -> Self:
         return self
@@ -131,7 +124,9 @@ class SuffixIndex:
 
         # A range that gets nothing from this batch still has levels to merge.
         every_range = self._spark.range(ranges, numPartitions=1).selectExpr("id", "X''", "X''")
-        parcels = map_batches(texts, deal, _PARCELS).union(every_range)
+        # In a fixed order, a task that is run again deals out the very same parcels.
+        in_order = texts.sortWithinPartitions("doc_id")
+        parcels = map_batches(in_order, deal, _PARCELS).union(every_range)
         by_range = parcels.repartition(ranges, "range").groupBy("range")
         return by_range.applyInArrow(lambda rows: scan.run(rows, splitters.value), _MATCHES)
 
@@ -173,7 +168,21 @@ class _RangeScan:
         return pa.concat_tables([_matches(repeats, True), _matches(doubtful, False)])
 
 
-def _suffix_arrays(batches: Batches, length: int):
+def _evenly_spaced_keys(texts: DataFrame, length: int, ranges: int) -> list[bytes]:
+    """The keys that cut the suffix array of these texts into so many equal ranges."""
+
+    def list_keys(batches: Batches) -> Batches:
+        for entries, _ in _suffix_arrays(batches, length):
+            yield pa.record_batch({"key": _key_column(entries).cast(pa.binary())})
+
+    in_order = BlockWindow(order=["key"])
+    keys = in_order.split(map_batches(texts, list_keys, "key binary").distinct())
+    numbered = in_order.apply(keys, place=RunningSum(F.lit(1)))
+    chosen = numbered.where(F.col("place") % (keys.count() // ranges + 1) == 0)
+    return chosen.select("key").toArrow()["key"].to_pylist()
+
+
+def _suffix_arrays(batches: Batches, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in text_slices(batches, _SLICE_BYTES):
         yield suffix_array(TextBytes.of(batch["text"]), batch["doc_id"].to_numpy(), length)
 
