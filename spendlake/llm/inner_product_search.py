@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegralType
 from spendlake.llm.arrays import positions_in
 from spendlake.llm.batches import sum_over_tasks
 from spendlake.llm.corpus import one_row_per_id
-from spendlake.operators.keyed import top_ranked_per_group, with_pinned
+from spendlake.operators.keyed import lookup, top_ranked_per_group, with_pinned
 from spendlake.sources.scratch import materialize
 from spendlake.sources.tables import empty_table
 
@@ -69,26 +69,29 @@ def top_inner_products(
     )
     # Block boundaries come from a sample, so they are written down for retried tasks to see.
     blocks = materialize(by_length.withColumn("block", F.spark_partition_id()), "vector-blocks")
-    groups = F.lit(math.ceil(n_queries / group_queries))
-    queries = queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), groups))
+    groups = math.ceil(n_queries / group_queries)
+    queries = queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
 
-    def scan(asked: DataFrame) -> DataFrame:
-        tiles = asked.select("group", "block").distinct().toDF("tile_group", "tile_block")
-        offered = blocks.withColumnRenamed("block", "tile_block").join(tiles, "tile_block")
-        paired = asked.groupBy("group", "block").cogroup(offered.groupBy(*tiles.columns))
+    def scan(asked: DataFrame, offered: DataFrame) -> DataFrame:
+        """Let the queries of each group and block meet the vectors that are offered to them."""
+        offered = offered.withColumnsRenamed({"group": "to_group", "block": "of_block"})
+        paired = asked.groupBy("group", "block").cogroup(offered.groupBy("to_group", "of_block"))
         return paired.applyInArrow(
             lambda left, right: scanner.scan(left, right),
             f"query_id long, vec_id long, score {kind}",
         )
 
     opening = queries.withColumns({"block": F.lit(0), "floor": F.lit(-math.inf)})
-    best = materialize(scan(opening), "first-block")
+    every_group = F.expr(f"explode(sequence(0L, {groups - 1}))")
+    longest = blocks.where("block = 0").repartition(groups).withColumn("group", every_group)
+    best = materialize(scan(opening, longest), "first-block")
     kth_best = F.when(F.count("*") == k, F.min("score").cast("double")).otherwise(-math.inf)
     floors = best.groupBy(F.col("query_id").alias("vec_id")).agg(kth_best.alias("floor"))
     further = queries.join(floors, "vec_id").withColumn("block", F.explode(_within_reach(blocks)))
+    reached = lookup(blocks, further.select("block", "group").distinct(), ["block"])
 
-    order = [F.desc("score"), "vec_id"]
-    ranked = top_ranked_per_group(best.union(scan(further)), ["query_id"], order, k, "rank")
+    found = best.union(scan(further, reached))
+    ranked = top_ranked_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
