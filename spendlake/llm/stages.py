@@ -48,8 +48,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents, and return the training sequences of :func:`pack_documents`."""
-    return pack_documents(docs, recipe.encoder(spark, recipe.PACKING_END_ID))
+    """Return the training sequences of :func:`pack_documents`, each with its ``doc_ids``."""
+    sequences = pack_documents(docs, recipe.encoder(spark, recipe.PACKING_END_ID))
+    return sequences.withColumn("doc_ids", F.array_distinct("pieces.doc_id"))
 
 
 def _wrapped(docs: DataFrame, *but: str) -> DataFrame:
