@@ -100,7 +100,8 @@ def compact_small_files(
     groups = by_name.apply(small, so_far=RunningSum(F.col("rows"))).selectExpr(
         "source_file", f"least((so_far - rows) DIV {target_rows:d}, {last_group}) AS merged"
     )
-    grouped = lookup(bronze, groups, ["source_file"]).select(*bronze.columns, "merged")
+    grouped = salted_lookup(bronze, groups, ["source_file"], "arrival_seq")
+    grouped = grouped.select(*bronze.columns, "merged")
     writer = grouped.repartition("merged").write.option("maxRecordsPerFile", 0)
     writer.partitionBy("merged").parquet(folder)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.binding import with_value
 from spendlake.functions.csv_text import ends_inside_quotes, header_line, record_lines, split_fields
-from spendlake.operators.keyed import lookup, with_pinned
+from spendlake.operators.keyed import salted_lookup, with_pinned
 from spendlake.operators.ordered import BlockWindow, Previous, RunningMax, RunningSum
 from spendlake.schemas import FACT_FIELDS, TRANSACTION_FIELDS, USER_FIELDS
 from spendlake.sources.scratch import materialize
@@ -141,6 +141,5 @@ def _join_physical_lines(physical_lines: DataFrame) -> DataFrame:
     )
     records = materialize(records.drop("parts"), "csv-records")
     layouts = _with_layout(records.where("record_no = 0"), F.col("line"))
-    return lookup(
-        records.where("record_no > 0"), layouts.select("file_id", "names", "places"), ["file_id"]
-    )
+    layouts = layouts.select("file_id", "names", "places")
+    return salted_lookup(records.where("record_no > 0"), layouts, ["file_id"], "record_no")
