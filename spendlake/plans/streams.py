@@ -73,7 +73,6 @@ def stream_user_sessions(
     """Group each user's streamed transactions into sessions that end after 30 idle minutes."""
     job = UserSessions(spark, output_root(spark, output))
     _run(job, Inputs(spark, tables_dir), segments)
-    job.table.fold(job.tables)
     return job.sessions()
 
 

@@ -43,7 +43,7 @@ def insert_absent(
     if stored_rows < large_table_rows:
         return load.append(table, batch.join(stored, list(key), "left_anti"))
     with staged(batch, "batch") as (rows, count):
-        stored = stored.where(_might_occur_in(rows, count, key[0]))
+        stored = stored.where(might_span(rows.select(key[0]), key[0], key[0]))
         if count <= MAX_BROADCAST_KEYS:
             key_hash = F.xxhash64(*key)
             wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
@@ -51,18 +51,23 @@ def insert_absent(
         return load.append(table, rows.join(stored, list(key), "left_anti"))
 
 
-def _might_occur_in(rows: DataFrame, count: int, name: str) -> Column:
-    """A condition on a column that all these rows meet, and by which Parquet can skip pages."""
-    if count > MAX_PROBED_KEYS:
-        return F.col(name).between(*rows.agg(F.min(name), F.max(name)).first())
+def might_span(values: DataFrame, low: str, high: str) -> Column:
+    """True at least where the columns ``low`` to ``high`` span one of a column of values.
+
+    Parquet can skip the pages of a sorted folder by this condition.
+    """
+    few = [value for (value,) in values.take(MAX_PROBED_KEYS + 1)]
+    if len(few) > MAX_PROBED_KEYS:
+        least, greatest = values.agg(F.min(values[0]), F.max(values[0])).first()
+        return (F.col(low) <= greatest) & (F.col(high) >= least)
 
     # Parquet would judge a long IN list by its extremes alone, and a flat chain is too deep.
-    def is_any_of(values: list) -> Column:
-        if len(values) < 2:
-            return F.col(name).isin(values)
-        return is_any_of(values[::2]) | is_any_of(values[1::2])
+    def spans_any(some: list) -> Column:
+        if len(some) == 1:
+            return (F.col(low) <= some[0]) & (F.col(high) >= some[0])
+        return spans_any(some[::2]) | spans_any(some[1::2])
 
-    return is_any_of([value for (value,) in rows.select(name).collect()])
+    return spans_any(few) if few else F.lit(False)
 
 
 def compact_tables(

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.operators.keyed import lookup, salted_lookup
@@ -10,8 +10,8 @@ from spendlake.operators.messages import loadable_messages
 from spendlake.operators.star import winning_rows
 from spendlake.operators.users import latest_user_details
 from spendlake.schemas import GOLD_TABLES, USER_ATTRIBUTES
-from spendlake.sources.merging import UpsertTable, insert_absent
-from spendlake.sources.scratch import staged
+from spendlake.sources.merging import UpsertTable, insert_absent, might_span
+from spendlake.sources.scratch import materialize, scratch_scope
 from spendlake.sources.table_set import LOAD_NO, Load, Snapshot
 from spendlake.streaming.job import StreamJob
 
@@ -49,8 +49,8 @@ class LatestUserDetails(StreamJob):
         )
 
 
-def sessionize(visits: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Group each user's rows into sessions, which end at a pause longer than ``max_pause``.
+def _place_in_sessions(visits: DataFrame, max_pause: timedelta) -> DataFrame:
+    """The ``visits`` to each merchant, counted, with the ``session_start`` that they fall under.
 
     Rows in one stretch of clock time as long as ``max_pause`` always share a session. They are
     merged first, so the window sees one row for each stretch however busy the user is.
@@ -70,37 +70,44 @@ def sessionize(visits: DataFrame, max_pause: timedelta) -> DataFrame:
     starts = stretches.withColumn("goes_on", goes_on).select(
         "user_id", "stretch", session_start.alias("session_start")
     )
-    return (
-        lookup(merchants, starts, ["user_id", "stretch"])
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.expr("max(last_at) AS session_end"),
-            F.expr("sum(visits) AS transactions"),
-            F.expr("count(DISTINCT merchant) AS merchants"),
-        )
-    )
+    return lookup(merchants, starts, ["user_id", "stretch"]).drop("stretch", "first_at")
+
+
+def _with_merged_start(sessions: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Add ``merged_start``, which sessions share if they overlap or pause too briefly."""
+    in_time = Window.partitionBy("user_id").orderBy("session_start", "is_stored")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn("goes_on", F.col("session_start") - reached <= F.lit(max_pause))
+    start = F.max(F.expr("IF(goes_on, NULL, session_start)")).over(in_time)
+    return marked.withColumn("merged_start", start).drop("goes_on")
+
+
+def _day(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
 
 
 class UserSessions(StreamJob):
-    """Keeps each user's shopping sessions. A late row can start, extend or join sessions.
+    """Keeps each user's shopping sessions, which end at a pause longer than ``max_pause``.
 
-    A batch rebuilds the sessions of its own users only, from the first session that it touches.
+    A late row can start, extend or join sessions. A batch is cut into sessions by itself, and
+    these are merged with the stored sessions of the same days. Each session's merchants are kept
+    beside it, so old visits are never read again, however long a session has been going on.
     """
 
     _VISIT = {"user_id": "string", "transaction_date": "timestamp_ntz", "merchant": "string"}
+    _KEY = {"user_id": "string", "session_start": "timestamp_ntz"}
+    _FIGURES = {"session_end": "timestamp_ntz", "transactions": "bigint", "merchants": "bigint"}
     schemas = {
         "visits": {"transaction_id": "string", **_VISIT},
-        "sessions": {
-            "user_id": "string",
-            "session_start": "timestamp_ntz",
-            "session_end": "timestamp_ntz",
-            "transactions": "bigint",
-            "merchants": "bigint",
-            **LOAD_NO,
-        },
+        "sessions": {**_KEY, **_FIGURES, "first_day": "int", "last_day": "int", **LOAD_NO},
+        "merchants": {**_KEY, "merchant": "string", "first_day": "int"},
     }
-    compacted = {"visits": ["transaction_id"]}
-    table = UpsertTable("sessions", ["user_id", "session_start"], is_live="session_end IS NOT NULL")
+    compacted = {
+        "visits": ["transaction_id"],
+        "sessions": ["last_day", *_KEY],
+        "merchants": ["first_day", *_KEY, "merchant"],
+    }
+    table = UpsertTable("sessions", list(_KEY), is_live="transactions > 0")
 
     def __init__(
         self, spark: SparkSession, root: str, max_pause: timedelta = timedelta(minutes=30)
@@ -114,30 +121,60 @@ class UserSessions(StreamJob):
     def write(self, batch: DataFrame, load: Load) -> None:
         if not insert_absent(load, "visits", winning_rows(batch, *self._VISIT), ["transaction_id"]):
             return
-        new = load.written("visits")
-        if not load.before.row_count("sessions"):
-            self.table.upsert(load, sessionize(new, self.max_pause))
-            return
-        earliest = new.groupBy("user_id").agg(F.expr("min(transaction_date) AS since"))
-        with staged(self._reopened(load.before, earliest), "sessions") as (reopened, _):
-            since = (
-                earliest.unionByName(reopened.selectExpr("user_id", "session_start AS since"))
-                .groupBy("user_id")
-                .agg(F.expr("min(since) AS since"))
+        with scratch_scope(batch.sparkSession):
+            new = materialize(_place_in_sessions(load.written("visits"), self.max_pause), "visits")
+            fresh = new.groupBy(*self._KEY).agg(
+                F.expr("max(last_at) AS session_end"),
+                F.expr("sum(visits) AS transactions"),
+                F.expr("false AS is_stored"),
             )
-            stored = salted_lookup(load.before.read("visits"), since, ["user_id"], "transaction_id")
-            visits = new.unionByName(stored.where("transaction_date >= since").drop("since"))
-            # A reopened session that is not rebuilt under the same start is left without an end.
-            changes = sessionize(visits, self.max_pause).join(reopened, reopened.columns, "full")
-            self.table.upsert(load, changes)
+            both = fresh.unionByName(self._within_reach(load.before, fresh).select(*fresh.columns))
+            pieces = materialize(_with_merged_start(both, self.max_pause), "sessions")
+            merchants = materialize(self._merged_merchants(load.before, new, pieces), "merchants")
+            self._store(load, pieces, merchants)
 
     def sessions(self) -> DataFrame:
         """The current sessions."""
-        return self.table.read(self.tables.snapshot()).drop("load_no")
+        return self.table.current(self.tables.read("sessions")).select(*self._KEY, *self._FIGURES)
+
+    def _within_reach(self, stored: Snapshot, fresh: DataFrame) -> DataFrame:
+        """The stored sessions that share a user and a day with the surroundings of a fresh one.
+
+        A session only ever grows, so if an old version of it is found, the newest is too.
+        """
+        pause = F.lit(self.max_pause)
+        days = F.sequence(_day(F.col("session_start") - pause), _day(F.col("session_end") + pause))
+        touched = fresh.select("user_id", F.explode(days).alias("day")).distinct()
+        on_such_days = might_span(touched.select("day").distinct(), "first_day", "last_day")
+        versions = stored.read("sessions").where(on_such_days)
+        by_day = versions.withColumn("day", F.expr("explode(sequence(first_day, last_day))"))
+        found = self.table.current(by_day.join(touched, ["user_id", "day"], "left_semi"))
+        return found.withColumn("is_stored", F.lit(True))
+
+    def _merged_merchants(self, stored: Snapshot, new: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The merchants of each merged session, and whether each ``is_listed`` under it yet."""
+        days = pieces.where("is_stored").select(_day(F.col("session_start"))).distinct()
+        listed = stored.read("merchants").where(might_span(days, "first_day", "first_day"))
+        visited = new.where("merchant IS NOT NULL").select(*self._KEY, "merchant")
+        both = listed.unionByName(visited, allowMissingColumns=True)
+        starts = pieces.select(*self._KEY, "merged_start").distinct()
+        return (
+            salted_lookup(both, starts, list(self._KEY), "merchant")
+            .groupBy("user_id", "merged_start", "merchant")
+            .agg(F.expr("any(first_day IS NOT NULL AND session_start = merged_start) is_listed"))
+            .withColumnRenamed("merged_start", "session_start")
+        )
 
-    def _reopened(self, stored: Snapshot, earliest: DataFrame) -> DataFrame:
-        """The keys of the sessions that do not end for good before their user's first new row."""
-        versions = salted_lookup(stored.read("sessions"), earliest, ["user_id"], "session_start")
-        sessions = self.table.current(versions)
-        is_within_reach = F.expr("since - session_end") <= F.lit(self.max_pause)
-        return sessions.where(is_within_reach).select(*self.table.key)
+    def _store(self, load: Load, pieces: DataFrame, merchants: DataFrame) -> None:
+        counts = merchants.groupBy(*self._KEY).agg(F.expr("count(*) AS merchants"))
+        merged = pieces.groupBy("user_id", F.expr("merged_start AS session_start")).agg(
+            F.expr("max(session_end) AS session_end"), F.expr("sum(transactions) AS transactions")
+        )
+        absorbed = pieces.where("is_stored AND session_start != merged_start")
+        emptied = absorbed.selectExpr(*self._KEY, "session_end", "0L AS transactions")
+        changes = merged.unionByName(emptied).join(counts, list(self._KEY), "left").fillna(0)
+
+        first_day, last_day = _day(F.col("session_start")), _day(F.col("session_end"))
+        load.append("sessions", changes.withColumns({"first_day": first_day, "last_day": last_day}))
+        unlisted = merchants.where("NOT is_listed")
+        load.append("merchants", unlisted.withColumn("first_day", first_day))

@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,11 +13,12 @@ from spendlake.operators.messages import loadable_messages
 from spendlake.operators.star import winning_rows
 from spendlake.plans import streams
 from spendlake.plans.streams_sql import EXACT_MERCHANT_MESSAGES
+from spendlake.sources.merging import compact_tables
 from spendlake.sources.topics import FolderTopic
 from spendlake.streaming.monitors import HeavyMerchants, QualityAlerts, VelocityAlerts
 from spendlake.streaming.replay import replay
 from spendlake.streaming.transactions import HourlyCategorySpend
-from spendlake.streaming.users import UserSessions, sessionize
+from spendlake.streaming.users import UserSessions
 from tests.support import NOON, VALID, bag, message_table, run_sql
 
 
@@ -83,12 +85,44 @@ def test_a_job_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, messages
         job.drain(FolderTopic(spark, f"{tmp_path}/topic").stream())
 
 
+def _walk_sessions(visits, pause):
+    sessions = []
+    for user, time, merchant in sorted(visits, key=lambda visit: visit[:2]):
+        if not sessions or sessions[-1][0] != user or time - sessions[-1][1][-1] > pause:
+            sessions.append((user, [], set()))
+        sessions[-1][1].append(time)
+        sessions[-1][2].add(merchant)
+    return [(user, at[0], at[-1], len(at), len(names - {None})) for user, at, names in sessions]
+
+
 def test_sessions_built_batch_by_batch_equal_those_built_at_once(spark, tmp_path, messages):
     job = UserSessions(spark, str(tmp_path))
     _apply_in_batches(job, messages, size=45)
 
     visits = winning_rows(loadable_messages(messages), "user_id", "transaction_date", "merchant")
-    assert bag(job.sessions()) == bag(sessionize(visits, job.max_pause))
+    rows = visits.select("user_id", "transaction_date", "merchant").collect()
+    assert bag(job.sessions()) == bag(_walk_sessions(rows, job.max_pause))
+
+
+def test_late_rows_join_sessions_that_span_days(spark, tmp_path):
+    chance, pause = random.Random(9), timedelta(hours=7)
+    visits = [
+        (chance.choice("AB"), NOON + timedelta(hours=chance.randrange(400)), merchant)
+        for merchant in chance.choices([None, *"pqrstuvw"], k=200)
+    ]
+    changes = [
+        {"transaction_id": str(n), "user_id": user, "transaction_date": str(at), "merchant": name}
+        for n, (user, at, name) in enumerate(visits)
+    ]
+    job = UserSessions(spark, str(tmp_path), pause)
+    for number, batch in enumerate(batched(changes, 50)):
+        values = [json.dumps(VALID | change) for change in batch]
+        job.apply_batch(job.transform(message_table(spark, values, 50 * number)), number)
+        compact_tables(job.tables, job.compacted, max_folders=2)
+
+    expected = _walk_sessions(visits, pause)
+    assert bag(job.sessions()) == bag(expected)
+    assert max(end - start for _, start, end, *_ in expected) > timedelta(days=2)
 
 
 def test_merchant_counters_stay_few_and_within_their_bound(spark, tmp_path):
