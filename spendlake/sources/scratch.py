@@ -4,6 +4,7 @@ import gc
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_this_run: set[str] = set()
+_made_in_this_scope: ContextVar[set[str]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,6 +32,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The URI of a new folder that all executors can reach and that outlives any of them."""
     folder = f"{shared_folder(spark)}/spendlake-{purpose}-{uuid4().hex}"
     _made_in_this_run.add(folder)
+    _made_in_this_scope.get(set()).add(folder)
     return folder
 
 
@@ -51,15 +54,17 @@ def release_shuffle_files(spark: SparkSession) -> None:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the ``with`` block ends, the scratch folders that this process made in it.
+    """Remove, when the ``with`` block ends, the scratch folders that its own code made.
 
     Results are lazy and may read from scratch, so save them inside the block.
     """
-    earlier = set(_made_in_this_run)
+    made: set[str] = set()
+    outer = _made_in_this_scope.set(made)
     try:
         yield
     finally:
-        for folder in _made_in_this_run - earlier:
+        _made_in_this_scope.reset(outer)
+        for folder in made & _made_in_this_run:
             release(spark, folder)
 
 

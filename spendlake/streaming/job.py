@@ -12,6 +12,7 @@ from spendlake.schemas import Columns
 from spendlake.session import default_settings
 from spendlake.sources.filesystem import Folder
 from spendlake.sources.merging import compact_tables
+from spendlake.sources.scratch import scratch_scope
 from spendlake.sources.table_set import Load, TableSet
 
 STATE_ON_DISK = {
@@ -47,7 +48,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write(self, batch: DataFrame, load: Load) -> None:
-        """Write one transformed batch to the job's tables."""
+        """Write one transformed batch to the job's tables. Scratch tables last for the call."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write and commit a transformed batch, unless that was done before."""
@@ -56,7 +57,8 @@ class StreamJob(ABC):
             # Stateful operators save their state only once their output has been consumed.
             batch.write.format("noop").mode("append").save()
             return
-        self.write(batch, load)
+        with scratch_scope(batch.sparkSession):
+            self.write(batch, load)
         load.notes["batch_id"] = batch_id
         load.commit()
         compact_tables(self.tables, self.compacted)

@@ -1,5 +1,6 @@
 """Stored tables, scratch folders and object store settings."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 from unittest import mock
 
@@ -154,8 +155,10 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark, pairs):
     with scratch.scratch_scope(spark):
         folder = Folder(spark, scratch.scratch_folder(spark, "passing"))
         folder.create()
+        with ThreadPoolExecutor() as unrelated:
+            elsewhere = unrelated.submit(scratch.materialize, kept, "elsewhere").result()
     assert not folder.exists()
-    assert kept.count() == 1
+    assert kept.count() == elsewhere.count() == 1
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
