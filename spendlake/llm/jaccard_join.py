@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 from spendlake.llm.arrays import offsets_of, opens_run, run_bounds
 from spendlake.llm.batches import Batches, map_batches, sum_over_tasks, text_slices, whole_groups
 from spendlake.llm.corpus import filter_by_ids, one_row_per_id, texts_of
-from spendlake.llm.shingles import PrefixScheme, counter_of, frequency_classes, shingle_sets
+from spendlake.llm.shingles import (
+    MAX_RARE_DOCUMENTS,
+    PrefixScheme,
+    counter_of,
+    frequency_classes,
+    shingle_sets,
+)
 from spendlake.operators.components import connected_components
 from spendlake.operators.keyed import lookup
 from spendlake.sources.scratch import materialize, release_shuffle_files
 
 _COUNTERS_PER_DOCUMENT = 32
-_MAX_PAIRED_BUCKET = 256
+_DOCUMENTS_PER_COUNT = 50_000
 _DOCUMENTS_PER_BLOCK = 512
 _CELLS_PER_PRODUCT = 1 << 22
 
@@ -102,15 +108,18 @@ class JaccardJoin:
         return materialize(copies.selectExpr("doc_id", "n_shingles", representative), "copies")
 
     def _prefix_scheme(self) -> PrefixScheme:
-        size, wanted = self._shingle_words, self._texts.count() * _COUNTERS_PER_DOCUMENT
-        counters = min(1 << wanted.bit_length(), self._max_counters)
+        size, documents = self._shingle_words, self._texts.count()
+        counters = min(1 << (documents * _COUNTERS_PER_DOCUMENT).bit_length(), self._max_counters)
+        # Every task sends on all its counters, so it should have read far more than that.
+        cores = self._texts.sparkSession.sparkContext.defaultParallelism
+        texts = self._texts.select("text").coalesce(max(documents // _DOCUMENTS_PER_COUNT, cores))
 
         def count(counts: np.ndarray, batch: pa.RecordBatch) -> None:
             for rows in text_slices([batch]):
                 shingles = np.concatenate(shingle_sets(rows["text"], size))
                 np.add.at(counts, counter_of(shingles, counters), np.float32(1))
 
-        counts = sum_over_tasks(self._texts.select("text"), count, counters, np.float32)
+        counts = sum_over_tasks(texts, count, counters, np.float32)
         return PrefixScheme(self._threshold, frequency_classes(counts))
 
     @cached_property
@@ -159,7 +168,7 @@ class JaccardJoin:
         is_near = (
             (F.col("doc_id") == F.col("hub"))
             | (4 * via_hub >= F.col("n_signatures"))
-            | (F.col("documents") > _MAX_PAIRED_BUCKET)
+            | (F.col("documents") > MAX_RARE_DOCUMENTS)
         )
         marked = shared.withColumn("is_near", is_near)
         return materialize(marked.drop("documents", "n_signatures"), "postings")

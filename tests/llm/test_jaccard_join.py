@@ -91,7 +91,7 @@ def test_components_and_links_match_all_pairs(
 
 
 def test_no_link_is_lost_with_useless_counters_and_tiny_buckets(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_MAX_PAIRED_BUCKET", 3)
+    monkeypatch.setattr(jaccard_join, "MAX_RARE_DOCUMENTS", 3)
     sets = [shingles(text, 5) for text in hard_corpus()]
     result = JaccardJoin(documents(spark, hard_corpus()), max_counters=1).components()
     assert by_id(result) == expected_rows(sets, all_links(sets, 80))
