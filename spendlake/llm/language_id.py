@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.batches import Batches, map_batches, sum_over_tasks, text_function
 from spendlake.llm.corpus import with_fields
-from spendlake.operators.keyed import top_ranked_per_group
+from spendlake.llm.sampling import lowest_draws
 from spendlake.sources.scratch import staged
 from spendlake.sources.tables import conform
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
-MAX_LANGUAGES = 1024
+MAX_LANGUAGES = 256
 
 _PREDICTION = {"lang_pred": "string", "score": "double"}
 _LETTER = regex.compile(r"\p{L}")
@@ -62,18 +62,16 @@ class LanguageModel:
         usable = conform(labelled, {"text": "string", "lang": "string"}).dropna()
         usable = usable.where(F.col("text").rlike(_LETTER.pattern))
         usable = usable.withColumn("draw", F.xxhash64("text"))
-        draws = usable.select("lang", "draw").distinct()
-        ranked = top_ranked_per_group(draws, ["lang"], ["draw"], texts_per_language, "rank")
-        with staged(ranked, "language-draws") as (drawn, _):
-            found = drawn.where("rank = 1").take(MAX_LANGUAGES + 1)
-            languages = tuple(sorted(row.lang for row in found))
-            if len(languages) > MAX_LANGUAGES:
+        with staged(usable.select("lang", "draw").distinct(), "language-draws") as (draws, _):
+            counts = dict(draws.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+            if len(counts) > MAX_LANGUAGES:
                 raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-            if not languages:
+            if not counts:
                 return cls((UNDETERMINED,), np.zeros((1, _COLUMNS), np.float32))
+            drawn = lowest_draws(draws, "lang", counts, texts_per_language)
             sample = usable.join(F.broadcast(drawn), ["lang", "draw"]).distinct()
             with staged(sample, "language-sample") as (sample, _):
-                share = max(landmarks // len(languages), 2)
+                languages, share = tuple(sorted(counts)), max(landmarks // len(counts), 2)
                 chosen = _packed_presence(sample.where(F.col("rank") <= share))
                 return cls(languages, _regress(sample, languages, chosen, ridge))
 
@@ -91,7 +89,7 @@ class LanguageModel:
         return with_fields(docs, prediction, _PREDICTION)
 
     def _judge(self, texts: pa.Array) -> dict[str, object]:
-        strings = texts.fill_null("").to_pylist()
+        strings = _decoded(texts)
         has_letter = np.array([bool(_LETTER.search(text)) for text in strings])
         outputs = _kernel_products(strings, self.weights)
         winners = np.where(has_letter, outputs.argmax(axis=1), len(self.languages))
@@ -101,6 +99,11 @@ class LanguageModel:
         }
 
 
+def _decoded(texts: pa.Array) -> list[str]:
+    contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [content.decode(errors="replace") for content in contents]
+
+
 def _mark_ngrams(text: str, presence: np.ndarray) -> None:
     """Set the column that each of the text's lower-cased n-grams hashes to."""
     padded = f" {text.lower()} "
@@ -136,7 +139,7 @@ def _packed_presence(landmarks: DataFrame) -> np.ndarray:
 
     def pack(batches: Batches) -> Batches:
         for batch in batches:
-            packed = np.packbits(_presence(batch["text"].to_pylist()), axis=1)
+            packed = np.packbits(_presence(_decoded(batch["text"])), axis=1)
             yield pa.record_batch({"bits": pa.array(map(bytes, packed), pa.binary())})
 
     rows = map_batches(landmarks.select("text"), pack, "bits binary").collect()
@@ -153,7 +156,7 @@ def _regress(
 
     def add_moments(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         vectors = np.unpackbits(shared.value, axis=1).astype(np.float32)
-        kernel = _kernel_products(batch["text"].to_pylist(), vectors) / lengths
+        kernel = _kernel_products(_decoded(batch["text"]), vectors) / lengths
         wanted = np.eye(len(languages))[list(map(languages.index, batch["lang"].to_pylist()))]
         totals += (kernel.T @ np.hstack([kernel, wanted])).ravel()
 
