@@ -30,7 +30,7 @@ from spendlake.llm.shingles import (
 )
 from spendlake.operators.components import connected_components
 from spendlake.operators.keyed import lookup
-from spendlake.sources.scratch import materialize, release_shuffle_files
+from spendlake.sources.scratch import materialize, release_shuffle_files, staged
 
 _COUNTERS_PER_DOCUMENT = 32
 _DOCUMENTS_PER_COUNT = 50_000
@@ -153,25 +153,36 @@ class JaccardJoin:
     def _shared_postings(self) -> DataFrame:
         """The index entries of signatures that several representatives have.
 
-        The least id under a signature is its hub. A document ``is_near`` that hub if a quarter of
-        its signatures lead there, or if the signature has too many documents to pair them.
+        The least id under a signature leads it. A document is close to a leader that has a
+        quarter of its signatures, and its *home* is the least such leader, or else itself. The
+        ``hub`` of a signature is its leader's home. A document ``is_near`` that hub if it is close
+        to the leader or has the same home, or if the signature has too many documents to pair.
         """
         later_copies = self.copies.where("doc_id != representative_id")
         indexed = filter_by_ids(self._profiles, later_copies, "anti")
         postings = indexed.select("doc_id", F.explode("signatures").alias("signature"))
         buckets = postings.groupBy("signature").agg(
-            F.min("doc_id").alias("hub"), F.count("*").alias("documents")
+            F.min("doc_id").alias("leader"), F.count("*").alias("documents")
         )
         shared = lookup(postings, buckets.where("documents > 1"), ["signature"])
         shared = shared.join(self._profiles.drop("set_hash", "signatures"), "doc_id")
-        via_hub = F.count("*").over(Window.partitionBy("doc_id", "hub"))
-        is_near = (
-            (F.col("doc_id") == F.col("hub"))
-            | (4 * via_hub >= F.col("n_signatures"))
-            | (F.col("documents") > MAX_RARE_DOCUMENTS)
+
+        of_document = Window.partitionBy("doc_id")
+        with_leader = F.count("*").over(Window.partitionBy("doc_id", "leader"))
+        shared = shared.withColumn("is_close", 4 * with_leader >= F.col("n_signatures"))
+        shared = shared.withColumns(
+            {
+                "home": F.min(F.expr("IF(is_close, leader, doc_id)")).over(of_document),
+                "n_shared": F.count("*").over(of_document),
+            }
         )
-        marked = shared.withColumn("is_near", is_near)
-        return materialize(marked.drop("documents", "n_signatures"), "postings")
+        with staged(shared, "postings") as (shared, _):
+            hubs = shared.where("doc_id = leader").selectExpr("leader", "home AS hub").distinct()
+            is_near = f"is_close OR home = hub OR documents > {MAX_RARE_DOCUMENTS} AS is_near"
+            marked = lookup(shared, hubs, ["leader"]).selectExpr(
+                "signature", "hub", "doc_id", "n_shingles", "n_shared", "guarantee", is_near
+            )
+            return materialize(marked, "postings")
 
     def _neighbourhoods(self) -> DataFrame:
         """Rows of ``hub`` and ``doc_id``, such that every similar pair has a hub in common.
@@ -186,6 +197,7 @@ class JaccardJoin:
         low, high = self._threshold.as_integer_ratio()
         could_be_similar = F.expr(
             "a.signature = b.signature AND (b.is_near OR a.doc_id < b.doc_id)"
+            " AND least(a.n_shared, b.n_shared) >= least(a.guarantee, b.guarantee)"
             f" AND {high} * least(a.n_shingles, b.n_shingles)"
             f" >= {low} * greatest(a.n_shingles, b.n_shingles)"
         )
