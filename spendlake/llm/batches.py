@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import offsets_of, run_bounds
@@ -18,11 +18,19 @@ type Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 20
 _NUMBERS_PER_STRIPE = 1 << 16
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship this library, and have texts sent to Python in small batches unless told otherwise."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -55,7 +63,7 @@ def text_function(
     docs: DataFrame, compute: Callable[[pa.Array], dict[str, object]], fields: Columns
 ) -> Column:
     """A struct of ``fields`` for each ``text``, from a function of a slice of texts."""
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
 
     @F.arrow_udf(ddl(fields))
     def by_slices(texts: pa.Array) -> pa.Array:
