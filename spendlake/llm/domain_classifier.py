@@ -1,8 +1,8 @@
 """A naive Bayes classifier of documents into domains, in DataFrame functions alone.
 
-It knows only the words whose presence tells the domains apart best. In each domain such a word
-turns up at some rate for each token, so both the words that a text has and its length without
-them are evidence.
+A text's *terms* are its distinct words, and one more that tells how much it repeats itself. The
+classifier knows only the telling terms, each far more common in one domain than in any other. Both
+those that a text has and its length without them are evidence.
 """
 
 import math
@@ -20,16 +20,18 @@ from spendlake.sources.scratch import materialize, staged
 
 _SMOOTHING = 0.05
 _MIN_G_STATISTIC = 12
+_MIN_RATE_RATIO = 4
+_VARIETY_STEPS = 8
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """For each domain its prior, its rate of all telling words, and their single ``log_rates``."""
+    """For each domain its prior, its rate of all telling terms, and their single ``log_rates``."""
 
     domains: tuple[str, ...]
     priors: tuple[float, ...]
     total_rates: tuple[float, ...]
-    telling_words: DataFrame
+    telling_terms: DataFrame
 
     @classmethod
     def fit(
@@ -38,7 +40,7 @@ class DomainClassifier:
         labelled: DataFrame,
         expected_shares: Mapping[str, float],
         documents_per_domain: int = 1000,
-        max_words: int = 2000,
+        max_terms: int = 2000,
     ) -> Self:
         """Learn from at most ``documents_per_domain`` of the ``docs`` that ``labelled`` names.
 
@@ -55,10 +57,10 @@ class DomainClassifier:
         draws = known.withColumn("draw", F.xxhash64("doc_id"))
         drawn = lowest_draws(draws, "domain", sizes, documents_per_domain)
         chosen = texts.join(F.broadcast(drawn), "doc_id").select("domain", "text").distinct()
-        with staged(chosen.select("domain", _words().alias("words")), "sample") as (sample, _):
-            words = materialize(_telling_words(sample, domains, max_words), "domain-words")
+        with staged(_with_terms(chosen).select("domain", "terms"), "sample") as (sample, _):
+            terms = materialize(_telling_terms(sample, domains, max_terms), "domain-terms")
         rates = (F.sum(F.exp(F.col("log_rates")[place])) for place in range(len(domains)))
-        return cls(domains, priors, tuple(rate or 0.0 for rate in words.agg(*rates).first()), words)
+        return cls(domains, priors, tuple(rate or 0.0 for rate in terms.agg(*rates).first()), terms)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens`` (words) and ``posteriors``, a map of domain to probability.
@@ -67,20 +69,14 @@ class DomainClassifier:
         of rows that share one, that with the greatest text is used.
         """
         places = range(len(self.domains))
-        worded = with_pinned(one_row_per_id(texts_of(docs)), words=_words())
-        tokens = worded.select(
-            "doc_id",
-            F.size("words").cast("long").alias("n_tokens"),
-            F.posexplode_outer("words").alias("place", "word"),
+        sums = F.array(*(F.sum(F.col("log_rates")[place]) for place in places))
+        rows = (
+            _with_terms(one_row_per_id(texts_of(docs)))
+            .select("doc_id", "n_tokens", "n_terms", F.explode_outer("terms").alias("term"))
+            .join(F.broadcast(self.telling_terms), "term", "left")
+            .groupBy("doc_id", "n_tokens", "n_terms")
+            .agg(sums.alias("log_rates"))
         )
-        # The first word stays in any case, so that every document has a row.
-        found = tokens.join(F.broadcast(self.telling_words), "word", "left").where(
-            "log_rates IS NOT NULL OR coalesce(place, 0) = 0"
-        )
-        met = F.when(F.col("log_rates").isNotNull(), F.struct("word", "log_rates"))
-        distinct = F.array_sort(F.collect_set(met))
-        rows = found.groupBy("doc_id", "n_tokens").agg(distinct.alias("met"))
-
         rows = with_pinned(rows, logits=F.array(*map(self._logit, places)))
         odds = [F.exp(F.col("logits")[place] - F.array_max("logits")) for place in places]
         shares = F.array(*(each / sum(odds) for each in odds))
@@ -88,31 +84,41 @@ class DomainClassifier:
         return rows.select("doc_id", "n_tokens", posteriors.alias("posteriors"))
 
     def _logit(self, place: int) -> Column:
-        present = F.aggregate("met", F.lit(0.0), lambda total, word: total + word.log_rates[place])
-        evidence = present - F.col("n_tokens") * self.total_rates[place]
+        present = F.coalesce(F.col("log_rates")[place], F.lit(0.0))
+        evidence = present - F.col("n_terms") * self.total_rates[place]
         prior = math.log(self.priors[place]) if self.priors[place] else -math.inf
         return prior + evidence
 
 
-def _words() -> Column:
+def _with_terms(texts: DataFrame) -> DataFrame:
     spaced = F.regexp_replace("text", r"[\x09-\x0D]", " ")
-    return F.array_remove(F.split(spaced, " "), "")
-
-
-def _telling_words(sample: DataFrame, domains: tuple[str, ...], max_words: int) -> DataFrame:
-    """The words that a G-test finds most unevenly spread, with their ``log_rates``."""
-    tokens = dict(sample.groupBy("domain").agg(F.sum(F.size("words"))).collect())
-    exposures = [tokens.get(domain, 0) + 1 for domain in domains]
-    present = sample.select("domain", F.explode(F.array_distinct("words")).alias("word"))
+    rows = with_pinned(texts, words=F.array_remove(F.split(spaced, " "), ""))
+    rows = with_pinned(rows, n_tokens=F.expr("bigint(size(words))"), once=F.array_distinct("words"))
+    # The space keeps this term apart from every word.
+    variety = F.expr(f"'variety ' || ({_VARIETY_STEPS} * size(once) DIV greatest(n_tokens, 1))")
+    terms = F.when(F.col("n_tokens") > 0, F.array_append("once", variety)).otherwise(F.array())
+    return with_pinned(rows, terms=terms, n_terms=F.expr("size(once) + int(n_tokens > 0)"))
+
+
+def _telling_terms(sample: DataFrame, domains: tuple[str, ...], max_terms: int) -> DataFrame:
+    """The telling terms that a G-test finds most unevenly spread, with their ``log_rates``."""
+    sizes = dict(sample.groupBy("domain").agg(F.sum(F.size("terms"))).collect())
+    exposures = [sizes.get(domain, 0) + 1 for domain in domains]
+    present = sample.select("domain", F.explode("terms").alias("term"))
     in_domains = F.array(*(F.count_if(F.col("domain") == domain) for domain in domains))
-    counted = present.groupBy("word").agg(in_domains.alias("counts"), F.count("*").alias("total"))
+    counted = present.groupBy("term").agg(in_domains.alias("counts"), F.count("*").alias("total"))
 
     surprises, log_rates = [], []
     for place, exposure in enumerate(exposures):
         count, share = F.col("counts")[place], exposure / sum(exposures)
         surprise = 2 * count * F.log(count / (F.col("total") * share))
         surprises.append(F.when(count > 0, surprise).otherwise(0.0))
-        log_rates.append(F.log((count + _SMOOTHING * share) / exposure))
-    scored = counted.withColumn("g", sum(surprises)).where(F.col("g") >= _MIN_G_STATISTIC)
-    best = scored.orderBy(F.desc("g"), "word").limit(max_words)
-    return best.select("word", F.array(*log_rates).alias("log_rates"))
+        # A domain without examples is given the average rate.
+        smoothed = count + _SMOOTHING * share if exposure > 1 else F.col("total") * share
+        log_rates.append(F.log(smoothed / exposure))
+    scored = counted.withColumns({"g": sum(surprises), "log_rates": F.array(*log_rates)})
+    seen = [F.col("log_rates")[place] for place, domain in enumerate(domains) if sizes.get(domain)]
+    highest_first = F.sort_array(F.array(*seen).cast("array<double>"), asc=False)
+    stands_out = F.get(highest_first, 0) - F.get(highest_first, 1) >= math.log(_MIN_RATE_RATIO)
+    telling = scored.where(stands_out & (F.col("g") >= _MIN_G_STATISTIC))
+    return telling.orderBy(F.desc("g"), "term").limit(max_terms).select("term", "log_rates")
