@@ -10,11 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.llm import stages
 from spendlake.llm.corpus import read_corpus_table
 from spendlake.session import build_session
-from spendlake.sources.scratch import (
-    release_shuffle_files,
-    scratch_folder,
-    scratch_scope,
-)
+from spendlake.sources.scratch import release_shuffle_files, scratch_folder, scratch_scope
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
