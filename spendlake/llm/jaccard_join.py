@@ -34,6 +34,8 @@ from spendlake.sources.scratch import materialize, release_shuffle_files, staged
 
 _COUNTERS_PER_DOCUMENT = 32
 _DOCUMENTS_PER_COUNT = 50_000
+# Shuffling a pair of ids costs about as much as shuffling this many words.
+_WORDS_PER_PAIR = 2
 _DOCUMENTS_PER_BLOCK = 512
 _CELLS_PER_PRODUCT = 1 << 22
 
@@ -156,7 +158,8 @@ class JaccardJoin:
         The least id under a signature leads it. A document is close to a leader that has a
         quarter of its signatures, and its *home* is the least such leader, or else itself. The
         ``hub`` of a signature is its leader's home. A document ``is_near`` that hub if it is close
-        to the leader or has the same home, or if the signature has too many documents to pair.
+        to the leader or has the same home. It also is if pairing it with the leader's documents
+        would cost more than sending its text there, which bounds the pairs by the text's length.
         """
         later_copies = self.copies.where("doc_id != representative_id")
         indexed = filter_by_ids(self._profiles, later_copies, "anti")
@@ -168,8 +171,15 @@ class JaccardJoin:
         shared = shared.join(self._profiles.drop("set_hash", "signatures"), "doc_id")
 
         of_document = Window.partitionBy("doc_id")
-        with_leader = F.count("*").over(Window.partitionBy("doc_id", "leader"))
-        shared = shared.withColumn("is_close", 4 * with_leader >= F.col("n_signatures"))
+        with_leader = Window.partitionBy("doc_id", "leader")
+        pairs = F.sum(F.col("documents") - 1).over(with_leader)
+        is_crowded = F.col("documents") > MAX_RARE_DOCUMENTS
+        shared = shared.withColumns(
+            {
+                "is_close": 4 * F.count("*").over(with_leader) >= F.col("n_signatures"),
+                "is_costly": is_crowded | (pairs * _WORDS_PER_PAIR >= F.col("n_shingles")),
+            }
+        )
         shared = shared.withColumns(
             {
                 "home": F.min(F.expr("IF(is_close, leader, doc_id)")).over(of_document),
@@ -178,7 +188,7 @@ class JaccardJoin:
         )
         with staged(shared, "postings") as (shared, _):
             hubs = shared.where("doc_id = leader").selectExpr("leader", "home AS hub").distinct()
-            is_near = f"is_close OR home = hub OR documents > {MAX_RARE_DOCUMENTS} AS is_near"
+            is_near = "is_close OR home = hub OR is_costly AS is_near"
             marked = lookup(shared, hubs, ["leader"]).selectExpr(
                 "signature", "hub", "doc_id", "n_shingles", "n_shared", "guarantee", is_near
             )
