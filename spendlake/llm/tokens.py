@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import islice
@@ -20,7 +21,7 @@ from spendlake.llm.arrays import SPACE, TextBytes, offsets_of, positions_in
 PACKED_ID = np.dtype("<u4")
 
 TOKENIZER_SLICE_BYTES = 4 << 20
-_MAX_CACHED_WORDS = 500_000
+_MAX_CACHED_WORDS = 340_000
 _MAX_CACHED_WORD_BYTES = 40
 _WORDS_PER_CALL = 2000
 
@@ -57,21 +58,26 @@ class DocumentEncoder:
 class _WordCachingTokenizer:
     """Gives the library's ids, but asks it about a frequent word only once.
 
-    A byte-level tokenizer never lets a token run from a visible character into the space after
-    it, so a text can be cut there. Tokenizers of other kinds are given whole texts.
+    A byte-level tokenizer never lets a token run from a letter into a non-letter, nor from a
+    visible character into a space, so a text can be cut there. Other kinds get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _can_cut_at_spaces(json.loads(definition))
+        self._cuts_words = _is_plain_byte_level(json.loads(definition))
+        added = map(str, self._tokenizer.get_added_tokens_decoder().values())
+        longest_first = sorted(added, key=len, reverse=True)
+        self._added = re.compile("|".join(map(re.escape, longest_first)).encode())
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
         is_cut = np.zeros(len(text.data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[2:-1] = _is_space_after_visible(text.data)
+        if self._cuts_words:
+            is_cut[2:-1] = _follows_word(text.data)
+            for added_token in self._added.finditer(text.data) if self._added.pattern else ():
+                is_cut[added_token.start() + 1 : added_token.end()] = False
         is_cut[text.offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -109,18 +115,22 @@ class _WordCachingTokenizer:
 _worker_tokenizer = lru_cache(maxsize=1)(_WordCachingTokenizer)
 
 
-def _can_cut_at_spaces(definition: dict) -> bool:
+def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space", True)
         and not definition.get("normalizer")
-        and not any(" " in each["content"] or each["rstrip"] for each in definition["added_tokens"])
+        and not any(each["rstrip"] or each["single_word"] for each in definition["added_tokens"])
     )
 
 
-def _is_space_after_visible(data: np.ndarray) -> np.ndarray:
-    """From the third byte on: is it a space after printable ASCII, or after U+00C0 to U+07FF?"""
+def _follows_word(data: np.ndarray) -> np.ndarray:
+    """For each byte from the third on, whether it is sure to begin a token."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    after_letters = is_letter[1:-1] & ~is_letter[2:] & (data[2:] < 0x80)
+    # Visible are, among others, printable ASCII and the two-byte characters from U+00C0 on.
     printable = (data[1:-1] > SPACE) & (data[1:-1] < 0x7F)
     two_bytes = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return (data[2:] == SPACE) & (printable | two_bytes)
+    return after_letters | ((data[2:] == SPACE) & (printable | two_bytes))

@@ -22,7 +22,7 @@ from tests.llm.support import (
     unpacked,
 )
 
-TRICKY_PARTS = [*" \n\t\u00a0\u0085\u2003\u3000'sa1.éж日", "  ", "'ll", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\t\u00a0\u0085\u2003\u3000'saZ1.@[éж日", "  ", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,7 @@ def encoded(encoder, texts):
     return [each.tolist() for each in np.split(ids, offsets[1:-1])]
 
 
-def test_cutting_at_spaces_gives_the_ids_of_whole_texts(encoder):
+def test_cutting_after_words_gives_the_ids_of_whole_texts(encoder):
     chance = np.random.default_rng(0)
     texts = ["".join(chance.choice(TRICKY_PARTS, chance.integers(12))) for _ in range(20_000)]
     assert encoded(encoder, texts) == library_ids(texts, 2)
