@@ -1,11 +1,8 @@
 """Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
-import json
 import os
-import re
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 from typing import Self
 
@@ -15,15 +12,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spendlake.llm.arrays import SPACE, TextBytes, offsets_of, positions_in
+from spendlake.llm.arrays import TextBytes
+from spendlake.llm.word_cache import WordCachingTokenizer
 
 # How ids lie in a binary column: little-endian unsigned 32-bit integers.
 PACKED_ID = np.dtype("<u4")
 
 TOKENIZER_SLICE_BYTES = 4 << 20
-_MAX_CACHED_WORDS = 340_000
-_MAX_CACHED_WORD_BYTES = 40
-_WORDS_PER_CALL = 2000
+
+_worker_tokenizer = lru_cache(maxsize=1)(WordCachingTokenizer)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -52,85 +49,5 @@ class DocumentEncoder:
         A null text is empty. No special token is added but the end id.
         """
         ids, offsets = _worker_tokenizer(self.definition.value).encode(TextBytes.of(texts))
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-
-
-class _WordCachingTokenizer:
-    """Gives the library's ids, but asks it about a frequent word only once.
-
-    A byte-level tokenizer never lets a token run from a letter into a non-letter, nor from a
-    visible character into a space, so a text can be cut there. Other kinds get whole texts.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_words = _is_plain_byte_level(json.loads(definition))
-        added = map(str, self._tokenizer.get_added_tokens_decoder().values())
-        longest_first = sorted(added, key=len, reverse=True)
-        self._added = re.compile("|".join(map(re.escape, longest_first)).encode())
-        self._cache: dict[bytes, bytes] = {}
-
-    def encode(self, text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
-        is_cut = np.zeros(len(text.data) + 1, bool)
-        if self._cuts_words:
-            is_cut[2:-1] = _follows_word(text.data)
-            for added_token in self._added.finditer(text.data) if self._added.pattern else ():
-                is_cut[added_token.start() + 1 : added_token.end()] = False
-        is_cut[text.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = text.cut_at(cuts).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // PACKED_ID.itemsize
-        chosen = words.indices.to_numpy()
-        lengths = counts[chosen]
-        distinct_ids = np.frombuffer(b"".join(packed), PACKED_ID)
-        ids = distinct_ids[positions_in(offsets_of(counts)[chosen], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text.offsets)]
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._cache.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._cache) + len(unknown) > _MAX_CACHED_WORDS:
-            # The words that came first are, by and large, the frequent ones.
-            self._cache = dict(islice(self._cache.items(), _MAX_CACHED_WORDS // 2))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._ask_library([words[each] for each in places])):
-                packed[place] = ids
-                if len(words[place]) <= _MAX_CACHED_WORD_BYTES:
-                    self._cache[words[place]] = ids
-        return packed
-
-    def _ask_library(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, PACKED_ID).tobytes()
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * PACKED_ID.itemsize
-        return [ids[start:end] for start, end in zip(offsets.tolist(), offsets[1:].tolist())]
-
-
-_worker_tokenizer = lru_cache(maxsize=1)(_WordCachingTokenizer)
-
-
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and not definition.get("normalizer")
-        and not any(each["rstrip"] or each["single_word"] for each in definition["added_tokens"])
-    )
-
-
-def _follows_word(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third on, whether it is sure to begin a token."""
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    after_letters = is_letter[1:-1] & ~is_letter[2:] & (data[2:] < 0x80)
-    # Visible are, among others, printable ASCII and the two-byte characters from U+00C0 on.
-    printable = (data[1:-1] > SPACE) & (data[1:-1] < 0x7F)
-    two_bytes = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return after_letters | ((data[2:] == SPACE) & (printable | two_bytes))
+        ended = np.insert(ids, offsets[1:], self.end_id).astype(PACKED_ID, copy=False)
+        return ended, offsets + np.arange(len(offsets))

@@ -1,5 +1,6 @@
 """Tokenizing, the perfect hash and the token store."""
 
+import json
 from itertools import accumulate
 
 import numpy as np
@@ -7,8 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import AddedToken, Tokenizer
 
-from spendlake.llm import recipe, tokens
+from spendlake.llm import recipe, word_cache
+from spendlake.llm.arrays import TextBytes
 from spendlake.llm.perfect_hash import PerfectHash
 from spendlake.llm.token_store import TokenStore
 from spendlake.llm.tokens import DocumentEncoder, tokenizer_file
@@ -22,7 +25,7 @@ from tests.llm.support import (
     unpacked,
 )
 
-TRICKY_PARTS = [*" \n\t\u00a0\u0085\u2003\u3000'saZ1.@[éж日", "  ", "'ll", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\t\u00a0\u0085\u2003\u3000'saZ1.@[éж日×÷ÿł", "  ", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +44,34 @@ def test_cutting_after_words_gives_the_ids_of_whole_texts(encoder):
     assert encoded(encoder, texts) == library_ids(texts, 2)
 
 
+def test_every_two_byte_character_gets_the_ids_of_whole_texts(encoder):
+    texts = [f"a{c}b {c}{c}, {c}\n{c}e.\n{c} {c}'s" for c in map(chr, range(0x800))]
+    assert encoded(encoder, texts) == library_ids(texts, 2)
+
+
+@pytest.mark.parametrize("text", ODD_TEXTS + ["a", "ab", "a\nb"], ids=lambda text: repr(text)[:12])
+def test_a_text_alone_in_its_batch(encoder, text):
+    assert encoded(encoder, [text]) == library_ids([text], 2)
+
+
+@pytest.mark.parametrize(
+    "added, options",
+    [(["ell"], {}), ([AddedToken("he!", lstrip=True)], {}), ([], {"ignore_merges": True})],
+)
+def test_vocabularies_that_forbid_a_shortcut_get_the_same_ids(added, options):
+    settings = json.loads(tokenizer_file(recipe.VOCABULARY).read_text())
+    settings["model"].update(options)
+    library = Tokenizer.from_str(json.dumps(settings))
+    library.add_tokens(added)
+    text = "hello fellow\nhe! said he! well"
+
+    cached = word_cache.WordCachingTokenizer(library.to_str())
+
+    assert cached.encode(TextBytes.of(pa.array([text])))[0].tolist() == library.encode(text).ids
+
+
 def test_a_full_word_cache_changes_no_id(encoder, data_dir, monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_CACHED_WORDS", 50)
+    monkeypatch.setattr(word_cache, "_MAX_CACHED_WORDS", 50)
     texts = sample_texts(data_dir)[:40]
     assert [encoded(encoder, [text])[0] for text in texts] == library_ids(texts, 2)
 
