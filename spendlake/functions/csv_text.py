@@ -7,10 +7,11 @@ a short record lacks. Both matter here, so records and fields are cut with patte
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Only a quote that begins a field opens it. Possessive repeats keep long fields off the stack.
+# Only a quote that begins a field, and is closed later, opens it. Possessive repeats keep long
+# fields off the stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+{_BARE_TEXT}'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+{_BARE_TEXT}'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 # A byte order mark is no part of the header. Spark's line reader drops it too.
 _HEADER = rf"\A\uFEFF?+{_RECORD}"
@@ -43,6 +44,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(plain_fields)
 
 
+def can_close_quotes(line: Column) -> Column:
+    """Whether a physical line has a quote that is not doubled."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"')
+
+
 def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
     """Whether a quoted field is still open at the end of one physical line."""
     if starts_inside:

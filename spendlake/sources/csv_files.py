@@ -3,13 +3,20 @@
 Both readers return *records*: ``file_id``, ``record_no`` from 1 in file order, and ``fields``,
 a map from each header name to its text. An empty field is the empty string and a field that a
 short record lacks is null. Of a repeated name the last wins, and surplus fields are dropped.
+A quote that is never closed encloses nothing, so the records after it are still read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.binding import with_value
-from spendlake.functions.csv_text import ends_inside_quotes, header_line, record_lines, split_fields
+from spendlake.functions.csv_text import (
+    can_close_quotes,
+    ends_inside_quotes,
+    header_line,
+    record_lines,
+    split_fields,
+)
 from spendlake.operators.keyed import salted_lookup, with_pinned
 from spendlake.operators.ordered import BlockWindow, Previous, RunningMax, RunningSum
 from spendlake.schemas import FACT_FIELDS, TRANSACTION_FIELDS, USER_FIELDS
@@ -114,20 +121,26 @@ def _join_physical_lines(physical_lines: DataFrame) -> DataFrame:
 
     Whether a line ends inside quotes depends on all lines before it. But each line either
     *settles* the matter, *flips* it or leaves it alone, so the state after a line is that of
-    the last settling line, flipped once for each flipping line since.
+    the last settling line, flipped once for each flipping line since. From the last line that
+    could close a field onwards, none is open.
     """
     in_file = BlockWindow(key=["file_id"], order=["place"])
     effects = physical_lines.withColumns(
         {
             "opens": ends_inside_quotes(F.col("value"), starts_inside=False),
             "stays_open": ends_inside_quotes(F.col("value"), starts_inside=True),
+            "can_close": can_close_quotes(F.col("value")),
         }
     )
-    lines = in_file.split(materialize(effects, "csv-lines"))
+    effects = materialize(effects, "csv-lines")
+    last_close = F.expr("max(IF(can_close, place, NULL)) AS last_close")
+    last_closes = materialize(effects.groupBy("file_id").agg(last_close), "csv-last-quotes")
+    lines = in_file.split(effects)
     lines = in_file.apply(lines, flips=RunningSum(F.expr("int(opens AND NOT stays_open)")))
     settling = F.expr("IF(opens = stays_open, struct(place, flips - int(opens) AS base), NULL)")
     lines = in_file.apply(lines, settled=RunningMax(settling))
-    ends_open = F.expr("(flips - coalesce(settled.base, 0)) % 2 = 1")
+    lines = salted_lookup(lines, last_closes, ["file_id"], "place")
+    ends_open = F.expr("IF(place < last_close, (flips - coalesce(settled.base, 0)) % 2 = 1, false)")
     lines = materialize(lines.withColumn("ends_open", ends_open), "csv-lines")
 
     lines = in_file.apply(lines, continues=Previous(F.col("ends_open")))

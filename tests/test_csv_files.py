@@ -81,6 +81,26 @@ def test_broken_quoting_stays_in_its_file(spark):
     assert _by_record(csv_files.upload_records(uploads))[2, 1] == {"name": "fine"}
 
 
+@pytest.mark.parametrize("large_file_bytes", [1, 10_000])
+def test_a_quote_that_is_never_closed_swallows_no_record(
+    spark, tmp_path, configure, many_partitions, large_file_bytes
+):
+    later = "".join(f'u{number},""\r\n' for number in range(100))
+    (tmp_path / "1.csv").write_text(f'name,note\na,"two\nlines"\n"b\nc","open\n{later}')
+    (tmp_path / "2.csv").write_text('name,note\n"open,x\nlast,y')
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
+
+    records = _by_record(csv_files.read_csv_folder(spark, str(tmp_path), large_file_bytes))
+
+    assert [(fields["name"], fields["note"]) for _, fields in sorted(records.items())] == [
+        ("a", "two\nlines"),
+        ("b\nc", "open"),
+        *((f"u{number}", "") for number in range(100)),
+        ("open", "x"),
+        ("last", "y"),
+    ]
+
+
 def test_published_messages_decode_to_their_records(spark, tmp_path, texts, expected):
     upload_table(spark, texts).write.parquet(f"{tmp_path}/csv_uploads.parquet")
 
