@@ -1,8 +1,9 @@
 """A naive Bayes classifier of documents into domains, in DataFrame functions alone.
 
-A text's *terms* are its distinct words, and one more that tells how much it repeats itself. The
-classifier knows only the telling terms, each far more common in one domain than in any other. Both
-those that a text has and its length without them are evidence.
+A text's *terms* are its distinct words, and a mark for every word that repeats the one before it
+or has stray signs, so that a flaw weighs by how much of the text it spoils. The classifier knows
+only the telling terms, each far more common in one domain than in any other. Both those that a text
+has and its length without them are evidence.
 """
 
 import math
@@ -19,9 +20,10 @@ from spendlake.operators.keyed import with_pinned
 from spendlake.sources.scratch import materialize, staged
 
 _SMOOTHING = 0.05
-_MIN_G_STATISTIC = 12
+_MIN_G_STATISTIC = 20
 _MIN_RATE_RATIO = 4
-_VARIETY_STEPS = 8
+# A punctuation sign that stands between spaces, or a run of the same one.
+_STRAY_SIGNS = r"\p{Punct}(?:(?<= .) |(?<=(.))\1++)"
 
 
 @dataclass(frozen=True)
@@ -93,11 +95,15 @@ class DomainClassifier:
 def _with_terms(texts: DataFrame) -> DataFrame:
     spaced = F.regexp_replace("text", r"[\x09-\x0D]", " ")
     rows = with_pinned(texts, words=F.array_remove(F.split(spaced, " "), ""))
-    rows = with_pinned(rows, n_tokens=F.expr("bigint(size(words))"), once=F.array_distinct("words"))
-    # The space keeps this term apart from every word.
-    variety = F.expr(f"'variety ' || ({_VARIETY_STEPS} * size(once) DIV greatest(n_tokens, 1))")
-    terms = F.when(F.col("n_tokens") > 0, F.array_append("once", variety)).otherwise(F.array())
-    return with_pinned(rows, terms=terms, n_terms=F.expr("size(once) + int(n_tokens > 0)"))
+    repeated = F.filter("words", lambda word, place: word == F.get("words", place - 1))
+    # The space keeps the marks apart from every word.
+    terms = F.concat(
+        F.array_distinct("words"),
+        F.array_repeat(F.lit("repeated word"), F.size(repeated)),
+        F.array_repeat(F.lit("stray signs"), F.regexp_count("text", F.lit(_STRAY_SIGNS))),
+    )
+    rows = with_pinned(rows, n_tokens=F.expr("bigint(size(words))"), terms=terms)
+    return rows.withColumn("n_terms", F.size("terms"))
 
 
 def _telling_terms(sample: DataFrame, domains: tuple[str, ...], max_terms: int) -> DataFrame:

@@ -35,11 +35,12 @@ def encoder(spark: SparkSession, end_id: int, tokenizer_dir: str | None = None)
 def domain_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, **options) -> DataFrame:
     """Learn the domains from the ``labels`` table, and fit rates to :data:`DOMAIN_WEIGHTS`.
 
+    Toxic junk counts as low quality, or the marks of junk would be learned as signs of toxicity.
     The ``options`` are those of :func:`fit_rates`.
     """
     domain = (
-        F.when(F.col("toxic") == 1, "toxic")
-        .when(F.col("quality") == 0, "low_quality")
+        F.when(F.col("quality") == 0, "low_quality")
+        .when(F.col("toxic") == 1, "toxic")
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), "clean")
     )
     labelled = read_corpus_table(spark, tables_dir, "labels").withColumn("domain", domain)

@@ -8,7 +8,7 @@ from spendlake.llm.corpus import read_corpus_table
 from spendlake.llm.domain_classifier import DomainClassifier
 from spendlake.llm.domain_mixing import fit_rates, resample
 from spendlake.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, by_id, document_rows, documents
+from tests.llm.support import ODD_TEXTS, by_id, document_rows, documents, prose
 from tests.support import column
 
 LABELLED = {"doc_id": "bigint", "domain": "string"}
@@ -60,6 +60,22 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     assert np.mean(hits) > 0.9 > np.mean([row.domain == "clean" for row in rows])
 
 
+def test_long_junk_of_one_kind_is_not_taken_for_clean(spark):
+    def spoiled(kind, text):
+        forms = ["{0} |", "{0} {0}", "{0} spam{1}", "{0}", "{0}", "{0}"]
+        words = enumerate(text.split())
+        return " ".join(forms[kind].format(word, place % 80) for place, word in words)
+
+    examples = documents(spark, [spoiled(key % 6, prose(key, 80)) for key in range(240)])
+    domains = [(key, "junk" if key % 6 < 3 else "clean") for key in range(240)]
+    shares = {"clean": 1, "junk": 1}
+    classifier = DomainClassifier.fit(examples, small_table(spark, domains, LABELLED), shares)
+
+    unseen = documents(spark, [spoiled(kind, prose(1000 + kind, 3000)) for kind in (0, 1, 3)])
+    predicted = by_id(classifier.predict(unseen))
+    assert [round(predicted[key].posteriors["junk"]) for key in range(3)] == [1, 1, 0]
+
+
 def test_the_mixed_corpus_has_the_target_weights(spark, data_dir, no_python_tasks):
     mixed = queries.domain_mixing(spark, str(data_dir / "sf0.01")).toPandas()
     sampled = mixed.rate * mixed.n_tokens
