@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.batches import Batches, map_batches, text_slices
 from spendlake.llm.corpus import texts_of
-from spendlake.llm.tokens import TOKENIZER_SLICE_BYTES, DocumentEncoder
+from spendlake.llm.tokens import DocumentEncoder
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _PIECES = pa.list_(pa.struct([(name, pa.int64()) for name in _PIECE_FIELDS]))
@@ -58,7 +58,7 @@ def pack_documents(
 
     def pack(batches: Batches) -> Batches:
         packer = _Packer(capacity, classes, slack)
-        for batch in text_slices(batches, TOKENIZER_SLICE_BYTES):
+        for batch in text_slices(batches):
             ids, offsets = encoder.encode(batch["text"])
             documents = np.split(ids, offsets[1:-1])
             for row in zip(batch["lane"].to_pylist(), batch["doc_id"].to_pylist(), documents):

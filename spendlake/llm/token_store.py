@@ -29,7 +29,7 @@ from spendlake.llm.arrays import GOLDEN, mix, offsets_of, opens_run, run_bounds
 from spendlake.llm.batches import Batches, map_batches, text_slices
 from spendlake.llm.corpus import one_row_per_id, texts_of
 from spendlake.llm.perfect_hash import PerfectHash
-from spendlake.llm.tokens import PACKED_ID, TOKENIZER_SLICE_BYTES, DocumentEncoder
+from spendlake.llm.tokens import PACKED_ID, DocumentEncoder
 from spendlake.sources.filesystem import Folder, TaskFolder
 from spendlake.sources.scratch import staged
 
@@ -165,7 +165,7 @@ def _write_shards(
     texts: DataFrame, encoder: DocumentEncoder, files: TaskFolder, id_type: str
 ) -> DataFrame:
     def write(batches: Batches) -> Batches:
-        slices = text_slices(batches, TOKENIZER_SLICE_BYTES)
+        slices = text_slices(batches)
         if (first := next(slices, None)) is None:
             return
         shard, written = TaskContext.get().partitionId(), 0

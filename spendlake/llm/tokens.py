@@ -18,8 +18,6 @@ from spendlake.llm.word_cache import WordCachingTokenizer
 # How ids lie in a binary column: little-endian unsigned 32-bit integers.
 PACKED_ID = np.dtype("<u4")
 
-TOKENIZER_SLICE_BYTES = 4 << 20
-
 _worker_tokenizer = lru_cache(maxsize=1)(WordCachingTokenizer)
 
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from spendlake.llm.arrays import NEWLINE, SPACE, TextBytes, offsets_of, positions_in
 
-_MAX_CACHED_WORDS = 250_000
+_MAX_CACHED_WORDS = 200_000
 _MAX_CACHED_WORD_BYTES = 40
 _WORDS_PER_CALL = 200
 _USES_DECAY = 0.95
