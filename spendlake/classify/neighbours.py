@@ -22,7 +22,7 @@ from spendlake.functions.vectors import DIMENSIONS, from_matrix, has_direction,
 from spendlake.operators.keyed import first_per_key, last_per_key
 from spendlake.schemas import ddl
 from spendlake.shipping import ship_package
-from spendlake.sources.scratch import materialize
+from spendlake.sources.scratch import materialize, release_shuffle_files, staged
 from spendlake.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,7 @@ _TRIAL_TEXTS = 512
 # The last margin takes in every cell, since cosines lie between -1 and 1.
 _MARGINS = np.array([0, 0.01, 0.02, 0.04, 0.06, 0.08, 0.11, 0.15, 0.2, 0.27, 0.35, 0.5, 3])
 _PRODUCTS_AT_ONCE = 2**22
+_STORAGE = {"compression": "zstd"}
 _NEIGHBOURS = {
     "text_id": "bigint",
     "neighbour_id": "bigint",
@@ -70,28 +71,32 @@ def nearest_reviewed_text(
     """For each unreviewed text, a most similar reviewed one, their cosine and its categories."""
     spark = texts.sparkSession
     ship_package(spark)
-    vectors = texts.where(has_direction("embedding", dimensions)).select("text_id", "embedding")
-    truth = review_categories(reviews)
-    unreviewed = vectors.join(truth, "text_id", "left_anti")
-    # One text stands for all copies of a vector. The hash only makes grouping them cheaper.
-    hashed = vectors.join(truth, "text_id").withColumn("hash", F.xxhash64("embedding"))
-    distinct = first_per_key(hashed, ["hash", "embedding"], ["text_id"]).drop("hash")
-    reviewed = materialize(distinct, "reviewed")
-
-    cell_count = min(MAX_CELLS, math.ceil(reviewed.count() / goal.cell_rows))
-    trial = _sample(unreviewed, _TRIAL_TEXTS, dimensions)
-    if not cell_count or not len(trial):
-        return empty_table(spark, _NEIGHBOURS)
-    sample_size = min(cell_count * _TRAINING_TEXTS_PER_CELL, MAX_TRAINING_TEXTS)
-    centres = _train_centres(_sample(reviewed, sample_size, dimensions), cell_count)
-    cells = spark.sparkContext.broadcast(centres)
-
-    # A text at the very border lives on both sides, so that rounding leaves no cell empty.
-    members = materialize(reviewed.withColumn("cells", _cells_within(cells, 1e-9)), "members")
-    margin = _margin_needed(members, trial, cells, goal)
-    log.info("Searching those of %d cells that are within %s of the nearest", len(centres), margin)
-    seekers = materialize(unreviewed.withColumn("cells", _cells_within(cells, margin)), "seekers")
+    vectors = texts.where(has_direction("embedding", dimensions))
+    packed = vectors.select("text_id", _packed("embedding", dimensions).alias("vector"))
+    joined = packed.join(review_categories(reviews), "text_id", "left")
+    with staged(joined, "texts", **_STORAGE) as (known, _):
+        release_shuffle_files(spark)
+        unreviewed = known.where("categories IS NULL").drop("categories")
+        unreviewed_count = unreviewed.count()
+        with staged(_distinct_reviewed(known), "reviewed", **_STORAGE) as (reviewed, count):
+            if not count or not unreviewed_count:
+                return empty_table(spark, _NEIGHBOURS)
+            cell_count = min(MAX_CELLS, math.ceil(count / goal.cell_rows))
+            sample_size = min(cell_count * _TRAINING_TEXTS_PER_CELL, MAX_TRAINING_TEXTS)
+            centres = _train_centres(_sample(reviewed, count, sample_size, dimensions), cell_count)
+            cells = spark.sparkContext.broadcast(centres)
+
+            # A text at the very border lives on both sides, so that rounding leaves no cell empty.
+            placed = reviewed.withColumn("cells", _cells_within(cells, 1e-9))
+            members = materialize(placed, "members", **_STORAGE)
+        release_shuffle_files(spark)
+
+        trial = _sample(unreviewed, unreviewed_count, _TRIAL_TEXTS, dimensions)
+        margin = _margin_needed(members, trial, cells, goal)
+        probing = unreviewed.withColumn("cells", _cells_within(cells, margin))
+        seekers = materialize(probing, "seekers", **_STORAGE)
 
+    log.info("Searching those of %d cells that are within %s of the nearest", len(centres), margin)
     candidates = _best_in_blocks(seekers, members, goal.block_rows, dimensions)
     return last_per_key(candidates, ["text_id"], ["similarity", "neighbour_id"])
 
@@ -102,10 +107,49 @@ def _slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def _sample(texts: DataFrame, size: int, dimensions: int) -> np.ndarray:
-    """The unit vectors of a repeatable random sample."""
-    chosen = texts.orderBy(F.xxhash64("text_id"), "text_id").limit(size)
-    return unit_rows(to_matrix(chosen.select("embedding").toArrow()["embedding"], dimensions))
+def _packed(vector: str, dimensions: int) -> Column:
+    """A usable vector as the bytes of its floats, which Spark moves far faster than an array."""
+
+    @F.arrow_udf("binary")
+    def packed(vectors: pa.Array) -> pa.Array:
+        precision = np.float32 if vectors.type.value_type == pa.float32() else np.float64
+        # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+        matrix = (to_matrix(vectors, dimensions) + 0.0).astype(precision)
+        row = pa.binary(dimensions * matrix.itemsize)
+        rows = pa.Array.from_buffers(row, len(matrix), [None, pa.py_buffer(matrix.tobytes())])
+        return rows.cast(pa.binary())
+
+    return packed(vector)
+
+
+def _units(packed: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Packed vectors at unit length, as a matrix of doubles. Their size tells their precision."""
+    if not len(packed):
+        return np.empty((0, dimensions))
+    content = b"".join(packed.to_numpy(zero_copy_only=False))
+    values = np.frombuffer(content, f"f{len(content) // len(packed) // dimensions}")
+    return unit_rows(values.astype(np.float64).reshape(len(packed), dimensions))
+
+
+def _distinct_reviewed(texts: DataFrame) -> DataFrame:
+    """The reviewed texts, with one standing for all copies of a vector."""
+    # The hash only makes grouping them cheaper.
+    hashed = texts.where("categories IS NOT NULL").withColumn("hash", F.xxhash64("vector"))
+    return first_per_key(hashed, ["hash", "vector"], ["text_id"]).drop("hash")
+
+
+def _sample(texts: DataFrame, count: int, size: int, dimensions: int) -> np.ndarray:
+    """The unit vectors of a repeatable random sample of ``count`` texts: the lowest id hashes.
+
+    One task ranks them, so it only gets the hashes under a bound, which rises if they are too few.
+    """
+    rank, share = F.xxhash64("text_id"), 1.25 * size / count
+    while True:
+        chosen = texts.where(rank / 2.0**64 + 0.5 <= share).orderBy(rank, "text_id").limit(size)
+        vectors = chosen.select("vector").toArrow()["vector"]
+        if len(vectors) == size or share >= 1:
+            return _units(vectors, dimensions)
+        share *= 4
 
 
 def _nearest(units: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -140,7 +184,7 @@ def _cells_within(cells: Broadcast, margin: float) -> Column:
     @F.arrow_udf("array<int>")
     def cells_within(vectors: pa.Array) -> pa.Array:
         centres, found = cells.value, []
-        units = unit_rows(to_matrix(vectors, centres.shape[1]))
+        units = _units(vectors, centres.shape[1])
         for rows in _slices(len(units), len(centres)):
             cosines = units[rows] @ centres.T
             is_near = cosines >= cosines.max(axis=1, keepdims=True) - margin
@@ -148,7 +192,12 @@ def _cells_within(cells: Broadcast, margin: float) -> Column:
             found.append(pa.ListArray.from_arrays(offsets, is_near.nonzero()[1].astype(np.int32)))
         return pa.concat_arrays(found)
 
-    return cells_within("embedding")
+    return cells_within("vector")
+
+
+def _by_cell(texts: DataFrame) -> DataFrame:
+    """One row for each text and each ``cell`` among its ``cells``."""
+    return texts.withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def _margin_needed(
@@ -167,15 +216,19 @@ def _margin_needed(
             level_of_cell[row] = np.searchsorted(_MARGINS, cosines.max() - cosines)
         best = np.full((len(trial), levels), -np.inf)
         for batch in batches:
-            cosines = trial @ unit_rows(to_matrix(batch["embedding"], trial.shape[1])).T
-            level = level_of_cell[:, batch["cells"].flatten().to_numpy()]
+            ordered = batch.sort_by("cell")
+            present, starts = np.unique(ordered["cell"].to_numpy(), return_index=True)
+            cosines = trial @ _units(ordered["vector"], trial.shape[1]).T
+            best_in_cell = np.maximum.reduceat(cosines, starts, axis=1)
+            level = level_of_cell[:, present]
             for each in range(levels):
-                found = cosines.max(axis=1, where=level <= each, initial=-np.inf)
+                found = best_in_cell.max(axis=1, where=level <= each, initial=-np.inf)
                 best[:, each] = np.maximum(best[:, each], found)
         yield pa.record_batch({"best": from_matrix(best.reshape(1, -1))})
 
     maxima = (
-        members.select("embedding", "cells")
+        _by_cell(members)
+        .select("vector", "cell")
         .mapInArrow(best_by_level, "best array<double>")
         .selectExpr("posexplode(best) AS (place, cosine)")
         .groupBy("place")
@@ -195,10 +248,7 @@ def _best_in_blocks(
     Both sides of a crowded cell are cut into parts, and each pair of parts is a block of its
     own, so no task holds a whole cell and no comparison is left out.
     """
-    sides = {
-        "seeker": seekers.withColumn("cell", F.explode("cells")).drop("cells"),
-        "member": members.withColumn("cell", F.explode("cells")).drop("cells"),
-    }
+    sides = {"seeker": _by_cell(seekers), "member": _by_cell(members)}
     seeker_parts, member_parts = (
         rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_parts"))
         for side, rows in sides.items()
@@ -218,8 +268,8 @@ def _best_in_blocks(
 
     def best_member(seeking: pa.Table, stored: pa.Table) -> pa.Table:
         seeking = seeking if len(stored) else seeking.slice(0, 0)
-        units = unit_rows(to_matrix(seeking["embedding"], dimensions))
-        candidates = unit_rows(to_matrix(stored["embedding"], dimensions))
+        units = _units(seeking["vector"], dimensions)
+        candidates = _units(stored["vector"], dimensions)
         best = _nearest(units, candidates)
         return pa.table(
             {

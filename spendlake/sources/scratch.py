@@ -75,21 +75,21 @@ def write_parquet(rows: DataFrame, folder: str, **options: object) -> int:
     return written.get["rows"]
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
     """Write the rows to scratch and read them back, which cuts their lineage for good."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def staged(rows: DataFrame, purpose: str) -> Iterator[tuple[DataFrame, int]]:
+def staged(rows: DataFrame, purpose: str, **options: object) -> Iterator[tuple[DataFrame, int]]:
     """The rows, materialized for the length of a ``with`` block, and their number."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     try:
-        count = write_parquet(rows, folder)
+        count = write_parquet(rows, folder, **options)
         yield spark.read.schema(rows.schema).parquet(folder), count
     finally:
         release(spark, folder)

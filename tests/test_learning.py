@@ -74,6 +74,40 @@ def test_search_copes_with_shapeless_vectors_and_many_copies(spark):
     assert nearest_reviewed_text(texts, reviews.limit(0)).isEmpty()
 
 
+def test_search_finds_reviewed_texts_on_the_border_between_cells(spark):
+    axes = np.eye(64)
+    clustered = [axes[axis] * length for axis in range(4) for length in range(1, 21)]
+    # These two cancel out in training, so every centre is equally far from them.
+    on_the_border = [axes[4], -axes[4]]
+    reviewed = clustered + on_the_border
+    vectors = [*reviewed, *axes[:4], *on_the_border]
+    truths = {text_id: {"pets"} for text_id in range(len(reviewed))}
+    texts = _text_table(spark, [[place, "", "", v.tolist()] for place, v in enumerate(vectors)])
+    reviews = _review_table(spark, [[text_id, "pets", NOON] for text_id in truths])
+
+    rows = nearest_reviewed_text(texts, reviews, SearchGoal(cell_rows=10)).collect()
+
+    _check_neighbours(rows, dict(enumerate(map(_unit, vectors))), truths)
+    assert [row.similarity for row in rows] == pytest.approx([1] * 6)
+
+
+@pytest.mark.parametrize(("element", "dtype"), [("float", np.float32), ("double", np.float64)])
+def test_search_keeps_the_precision_of_vectors_across_batches(spark, configure, element, dtype):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    vectors = np.random.default_rng(6).normal(size=(120, 5)).astype(dtype)
+    units = dict(enumerate(map(_unit, vectors)))
+    truths = {text_id: {f"category {text_id}"} for text_id in range(0, 120, 2)}
+    columns = {"text_id": "bigint", "embedding": f"array<{element}>"}
+    texts = small_table(spark, list(enumerate(vectors.tolist())), columns)
+    reviews = _review_table(spark, [[text_id, *names, NOON] for text_id, names in truths.items()])
+
+    rows = nearest_reviewed_text(texts, reviews, SearchGoal(cell_rows=20), dimensions=5).collect()
+
+    _check_neighbours(rows, units, truths)
+    cosines = [units[row.text_id] @ units[row.neighbour_id] for row in rows]
+    assert [row.similarity for row in rows] == pytest.approx(cosines, abs=1e-14)
+
+
 def test_refined_prototypes_equal_a_plain_computation(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.01"
     units = np.array(list(_unit_vectors(folder).values()))
